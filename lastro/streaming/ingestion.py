@@ -1,0 +1,59 @@
+"""Landing and validation as streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lastro.entities import Entity
+from lastro.functions.sql import literal
+from lastro.operators.dedup import IS_REPEAT
+from lastro.operators.frames import derive
+from lastro.operators.lookups import lookup
+from lastro.operators.rules import REASON
+from lastro.plans import validation
+from lastro.runtime.scratch import materialize
+from lastro.sources.drop_folder import DropFolder, file_paths
+from lastro.sources.warehouse import Warehouse
+from lastro.streaming.increments import Increment, StreamJob, no_rows
+
+
+def landing_job(warehouse: Warehouse, folder: DropFolder, entity: Entity) -> StreamJob:
+    """Append the records of each new batch file to the entity's Landing table, exactly once.
+
+    The stream carries file names only, so every file is still read by its own header.
+    """
+    warehouse.landing(entity).create(folder.read(entity, paths=[]).schema)
+
+    def apply(increment: Increment) -> None:
+        records = folder.read(entity, file_paths(increment.rows))
+        increment.append_once(warehouse.landing(entity), records)
+
+    return StreamJob(f"landing_{entity.name}", warehouse, folder.watch(entity), apply)
+
+
+def validation_job(warehouse: Warehouse, entity: Entity, stream: DataFrame) -> StreamJob:
+    """Send each arriving row to the entity's validated table or to its quarantine.
+
+    A copy is recognized however late it comes, because the two tables remember every first copy.
+    The quarantine is written first. Whether a row is valid depends on the validated table alone,
+    so a stop between the two writes changes no verdict.
+    """
+    stored = validation.for_storage(validation.judge(no_rows(stream), entity))
+    warehouse.validated(entity).create(stored.drop(REASON).schema)
+    warehouse.rejected(entity).create(stored.schema)
+
+    def apply(increment: Increment) -> None:
+        validated, quarantine = warehouse.validated(entity), warehouse.rejected(entity)
+        malformed = quarantine.read().where(f"NOT endswith({REASON}, {literal(validation.DUPLICATE)})")
+        firsts = validated.read().select(*validation.COPY_OF).union(malformed.select(*validation.COPY_OF))
+        batches = increment.rows.selectExpr("min(_batch_id)", "max(_batch_id)").first()
+        seen = derive(firsts.where(F.col("_batch_id").between(*batches)), _seen="true")
+
+        marked = lookup(validation.mark_copies(increment.rows, entity), seen, *validation.COPY_OF)
+        marked = derive(marked, **{IS_REPEAT: f"{IS_REPEAT} OR _seen"}).drop("_seen")
+        judged = materialize(validation.for_storage(validation.with_reason(marked, entity)))
+        increment.append_once(quarantine, judged.where(f"NOT {validation.IS_VALID}"))
+        increment.append_once(validated, judged.where(validation.IS_VALID).drop(REASON))
+
+    return StreamJob(f"validation_{entity.name}", warehouse, stream, apply)

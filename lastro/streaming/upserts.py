@@ -1,0 +1,89 @@
+"""Keep Silver tables current from streams of raw rows, however late or repeated those are.
+
+The tables are the state. An increment reads the stored rows of its own keys, applies the batch
+definitions to them and its new rows together, and writes only what changed. No watermark is
+needed, so no row is ever dropped for being late.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lastro.entities import Entity
+from lastro.operators.changes import changes_between
+from lastro.operators.frames import derive, summarize, union_all
+from lastro.operators.lookups import lookup
+from lastro.operators.references import orphans
+from lastro.operators.skew import KeyedRows, by_key
+from lastro.plans import silver
+from lastro.plans.bronze import to_bronze
+from lastro.plans.validation import valid_rows
+from lastro.runtime.scratch import materialize
+from lastro.sources.tables import Table
+from lastro.sources.warehouse import Warehouse
+from lastro.streaming.increments import Increment, StreamJob, no_rows
+
+
+def event_upsert_job(
+    warehouse: Warehouse, entity: Entity, known: silver.KnownKeys, stream: DataFrame
+) -> StreamJob:
+    """Keep each id's winning row in the entity's Silver table, or with its orphans.
+
+    Orphans compete like any other row, so a losing delivery never takes the place of one.
+    """
+
+    def winners(*parts: DataFrame) -> DataFrame:
+        return silver.check_parents(silver.latest(_together(entity, *parts), entity), entity, known)
+
+    empty = winners(_arrivals(no_rows(stream), entity))
+    warehouse.silver(entity).create(silver.stamped(silver.trusted(empty, entity)).schema)
+    warehouse.orphans(entity).create(silver.stamped(orphans(empty)).schema)
+
+    def apply(increment: Increment) -> None:
+        trusted_table, orphan_table = warehouse.silver(entity), warehouse.orphans(entity)
+        ids = increment.rows.select(entity.key).distinct()
+        held_trusted = trusted_table.read().join(ids, entity.key, "left_semi")
+        held_orphans = orphan_table.read().join(ids, entity.key, "left_semi")
+        checked = materialize(winners(_arrivals(increment.rows, entity), held_trusted, held_orphans))
+        _replace_rows(trusted_table, entity, held_trusted, silver.trusted(checked, entity))
+        _replace_rows(orphan_table, entity, held_orphans, orphans(checked))
+
+    return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)
+
+
+def history_job(warehouse: Warehouse, entity: Entity, stream: DataFrame) -> StreamJob:
+    """Keep the version history of a change log.
+
+    Only the tail of a key's history is rebuilt, from the version before its earliest new change.
+    So changes that come in order cost the same however long the history has grown.
+    """
+    key = entity.key
+    empty = silver.history(_together(entity, _arrivals(no_rows(stream), entity)), entity)
+    warehouse.silver(entity).create(silver.stamped(empty).schema)
+
+    def apply(increment: Increment) -> None:
+        table = warehouse.silver(entity)
+        changes = materialize(_arrivals(increment.rows, entity))
+        earliest = summarize(changes, [key], _earliest=f"min({entity.event_time})")
+        in_tail = "vigencia_fim IS NULL OR vigencia_fim >= _earliest - INTERVAL 1 MICROSECOND"
+        tail = materialize(lookup(table.read(), earliest, key, how="inner").where(in_tail))
+
+        untouched = summarize(tail, [key], _untouched="min(versao_registro) - 1")
+        rebuilt = lookup(silver.history(_together(entity, changes, tail), entity), untouched, key)
+        renumbered = derive(rebuilt, versao_registro="versao_registro + coalesce(_untouched, 0)")
+        _replace_rows(table, entity, tail, renumbered.drop("_untouched"))
+
+    return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)
+
+
+def _arrivals(raw: DataFrame, entity: Entity) -> DataFrame:
+    return silver.deliveries(to_bronze(valid_rows(raw, entity), entity), entity)
+
+
+def _together(entity: Entity, *parts: DataFrame) -> KeyedRows:
+    return by_key(union_all(silver.deliveries(part, entity) for part in parts), entity.key)
+
+
+def _replace_rows(table: Table, entity: Entity, held: DataFrame, fresh: DataFrame) -> None:
+    keys, ignore = silver.merge_keys(entity), [silver.PROCESSED_AT]
+    table.patch(changes_between(held, silver.stamped(fresh), keys, ignore, delete_missing=True), keys)
