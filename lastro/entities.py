@@ -78,6 +78,9 @@ class Entity:
         """What the rows are about: the name without the suffix of a change log."""
         return self.name.removesuffix("_cdc")
 
+    def allowed(self, column: str) -> tuple[str, ...]:
+        return self.fields[self.columns.index(column)].allowed
+
 
 _CHANGE_FIELDS = (
     Field("data_atualizacao", TIMESTAMP),

@@ -1,4 +1,4 @@
-"""Tests on raw text values."""
+"""Tests on raw text, and its normal forms."""
 
 from __future__ import annotations
 
@@ -39,6 +39,11 @@ def digits(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9]+', '')"
 
 
+def percent_decoded(text: str) -> str:
+    """Undo the ``%XX`` escapes of a URI or of a partition folder's name."""
+    return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
+
+
 def ascii_lower(text: str) -> str:
     """A to Z in lower case; accented letters stay as they are."""
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

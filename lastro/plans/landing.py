@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from lastro.entities import ENTITIES, Entity
 from lastro.functions import csv_lines
 from lastro.functions.sql import array_of, literal
-from lastro.functions.text import is_blank
+from lastro.functions.text import is_blank, percent_decoded
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import lookup
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
-from lastro.sources.drop_folder import DropFolder, batch_files_only, percent_decoded
+from lastro.sources.drop_folder import DropFolder, batch_files_only
 from lastro.sources.warehouse import Warehouse, profile_tables
 
 TABLE_PROFILE = "landing_tables"

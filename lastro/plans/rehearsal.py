@@ -8,7 +8,18 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from lastro.entities import ACCOUNTS, CARDS, CLIENTS, MONEY, OPERATION, TRANSACTIONS, Entity
+from lastro.entities import (
+    ACCOUNTS,
+    CARDS,
+    CLIENTS,
+    MONEY,
+    OPERATION,
+    REFUNDS,
+    RISK_EVENTS,
+    TIMESTAMP,
+    TRANSACTIONS,
+    Entity,
+)
 from lastro.functions.hashing import tagged_hash
 from lastro.functions.sql import array_of, literal
 from lastro.operators.frames import derive, union_all
@@ -17,7 +28,6 @@ from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 
 NEW_ID_SUFFIX = "_N"
-CHANNELS = ("APP", "INTERNET_BANKING", "ATM", "AGENCIA")
 
 
 @dataclass(frozen=True)
@@ -74,7 +84,7 @@ CHANGE_MIXES = {
     ),
 }
 
-# The scenarios of a fault batch, with their places in every 1000 consecutive transactions.
+# The scenarios of a fault batch, with their places in every 1000 consecutive keys.
 FAULT_CYCLE = 1000
 FAULT_PLACES = {
     "ATRASADO": range(20),
@@ -85,13 +95,63 @@ FAULT_PLACES = {
 
 # The defects that invalid rows take in turn.
 DEFECTS = {
-    "transacao_id": None,
-    "conta_id": "CTA_INEXISTENTE",
-    "cartao_id": "CAR_INEXISTENTE",
-    "valor": "VALOR_INVALIDO",
-    "tipo_transacao": "TIPO_INVALIDO",
-    "status_transacao": "STATUS_INVALIDO",
-    "data_transacao": "DATA_INVALIDA",
+    CLIENTS: {
+        "cliente_id": None,
+        "nome": None,
+        "data_nascimento": "DATA_INVALIDA",
+        "uf": "XX",
+        "status_cliente": "STATUS_INVALIDO",
+        "operacao_cdc": "X",
+        "data_atualizacao": "DATA_INVALIDA",
+    },
+    ACCOUNTS: {
+        "conta_id": None,
+        "cliente_id": "CLI_INEXISTENTE",
+        "tipo_conta": "TIPO_INVALIDO",
+        "saldo": "VALOR_INVALIDO",
+        "status_conta": "STATUS_INVALIDO",
+        "operacao_cdc": "X",
+    },
+    CARDS: {
+        "cartao_id": None,
+        "conta_id": "CTA_INEXISTENTE",
+        "bandeira": "BANDEIRA_INVALIDA",
+        "limite_cartao": "VALOR_INVALIDO",
+        "operacao_cdc": "X",
+    },
+    TRANSACTIONS: {
+        "transacao_id": None,
+        "conta_id": "CTA_INEXISTENTE",
+        "cartao_id": "CAR_INEXISTENTE",
+        "valor": "VALOR_INVALIDO",
+        "tipo_transacao": "TIPO_INVALIDO",
+        "status_transacao": "STATUS_INVALIDO",
+        "data_transacao": "DATA_INVALIDA",
+    },
+    RISK_EVENTS: {
+        "evento_risco_id": None,
+        "transacao_id": "TRX_INEXISTENTE",
+        "score_risco": "VALOR_INVALIDO",
+        "nivel_risco": "NIVEL_INVALIDO",
+        "data_evento": "DATA_INVALIDA",
+    },
+    REFUNDS: {
+        "estorno_id": None,
+        "transacao_id": "TRX_INEXISTENTE",
+        "valor_estorno": "VALOR_INVALIDO",
+        "status_estorno": "STATUS_INVALIDO",
+        "data_estorno": "DATA_INVALIDA",
+    },
+}
+
+# The values that evolved rows take in turn in the evolution column.
+EVOLVED_VALUES = {
+    CLIENTS: ("VAREJO", "ALTA_RENDA", "EMPRESARIAL"),
+    ACCOUNTS: ("DIGITAL", "AGENCIA", "HIBRIDO"),
+    CARDS: ("SIM", "NAO"),
+    TRANSACTIONS: ("APP", "INTERNET_BANKING", "ATM", "AGENCIA"),
+    RISK_EVENTS: ("v2",),
+    REFUNDS: ("APP", "CENTRAL_ATENDIMENTO", "AGENCIA"),
 }
 
 
@@ -121,38 +181,30 @@ def change_batch(live: DataFrame, entity: Entity, day: date) -> DataFrame:
     return union_all(parts)
 
 
-def fault_batch(transactions: DataFrame, late_event: datetime, intake: datetime) -> DataFrame:
-    """Raw transaction rows that are late, repeated, broken or evolved, as ``cenario`` says."""
-
-    def to_seconds(column: str) -> str:
-        return f"date_format({column}, 'yyyy-MM-dd HH:mm:ss')"
-
-    text = derive(
-        transactions.select(*TRANSACTIONS.columns),
-        valor="string(valor)",
-        data_transacao=to_seconds("data_transacao"),
-        data_ingestao_origem=to_seconds("data_ingestao_origem"),
-        canal_transacao="string(NULL)",
-    )
-    cases = " ".join(f"WHEN {_is_at(places)} THEN '{name}'" for name, places in FAULT_PLACES.items())
-    rows = derive(_ranked(text, TRANSACTIONS.key, FAULT_CYCLE), cenario=f"CASE {cases} END")
-
-    def altered(rows: DataFrame, condition: str, **values: str) -> DataFrame:
-        return derive(rows, **{name: f"if({condition}, {new}, {name})" for name, new in values.items()})
-
-    rows = altered(
-        rows.where("cenario IS NOT NULL"),
-        "cenario = 'ATRASADO'",
-        data_transacao=to_seconds(literal(late_event)),
-        data_ingestao_origem=to_seconds(literal(intake)),
-    )
-    channel = f"{array_of(CHANNELS)}[int(_rank % {len(CHANNELS)})]"
-    rows = altered(rows, "cenario = 'EVOLUIDO'", canal_transacao=channel)
-    for turn, (column, value) in enumerate(DEFECTS.items()):
-        its_turn = f"cenario = 'INVALIDO' AND _rank % {len(DEFECTS)} = {turn}"
-        rows = altered(rows, its_turn, **{column: literal(value)})
+def fault_batch(rows: DataFrame, entity: Entity, late_times: Mapping[str, datetime]) -> DataFrame:
+    """Raw rows that are late, repeated, broken or evolved, as ``cenario`` says.
+
+    ``rows`` has one typed row per key. The late ones get ``late_times`` in those columns.
+    """
+    as_text = {
+        field.name: _to_seconds(field.name) if field.data_type == TIMESTAMP else f"string({field.name})"
+        for field in entity.typed_fields
+    }
+    text = derive(rows.select(*entity.columns), **as_text, **{entity.evolution_column: "string(NULL)"})
+    cases = (f"WHEN {_is_at(places)} THEN '{name}'" for name, places in FAULT_PLACES.items())
+    batch = derive(_ranked(text, entity.key, FAULT_CYCLE), cenario=f"CASE {' '.join(cases)} END")
+
+    late = {name: _to_seconds(literal(moment)) for name, moment in late_times.items()}
+    batch = _altered(batch.where("cenario IS NOT NULL"), "cenario = 'ATRASADO'", late)
+    values = EVOLVED_VALUES[entity]
+    evolved = {entity.evolution_column: f"{array_of(values)}[int(_rank % {len(values)})]"}
+    batch = _altered(batch, "cenario = 'EVOLUIDO'", evolved)
+    for turn, (column, value) in enumerate(DEFECTS[entity].items()):
+        its_turn = f"cenario = 'INVALIDO' AND _rank % {len(DEFECTS[entity])} = {turn}"
+        batch = _altered(batch, its_turn, {column: literal(value)})
+
     copies = "explode(array_repeat(cenario, if(cenario = 'DUPLICADO', 2, 1))) AS cenario"
-    return rows.selectExpr(*TRANSACTIONS.columns, copies)
+    return batch.selectExpr(*entity.columns, copies)
 
 
 def publish_batch(folder: DropFolder, entity: Entity, rows: DataFrame, day: date, batch: str) -> None:
@@ -183,3 +235,11 @@ def _ranked(rows: DataFrame, key: str, cycle: int) -> DataFrame:
 
 def _is_at(places: range) -> str:
     return f"_place BETWEEN {places[0]} AND {places[-1]}"
+
+
+def _altered(rows: DataFrame, condition: str, values: Mapping[str, str]) -> DataFrame:
+    return derive(rows, **{name: f"if({condition}, {new}, {name})" for name, new in values.items()})
+
+
+def _to_seconds(time: str) -> str:
+    return f"date_format({time}, 'yyyy-MM-dd HH:mm:ss')"

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lastro.functions.measures import mean_amount, percentage
 from lastro.functions.risk import severity
 from lastro.operators.frames import derive, summarize
+from lastro.plans import gold, quality
 from lastro.runtime.scratch import materialize
+from lastro.sources.warehouse import Warehouse
 
 _VOLUME = {
     "quantidade_transacoes": "count(*)",
@@ -207,6 +209,33 @@ def active_client_features(features: DataFrame) -> DataFrame:
     )
 
 
+# Each report, and the Gold tables that it takes.
+STORED_REPORTS = {
+    "kpis": (kpis, gold.FACT),
+    "monthly_volume": (monthly_volume, gold.FACT),
+    "channel_share": (channel_share, gold.FACT),
+    "volume_by_type": (volume_by_type, gold.FACT),
+    "approval_rate": (approval_rate, gold.FACT),
+    "high_risk_transactions": (high_risk_transactions, gold.FACT, gold.CLIENT_DIM),
+    "refund_reasons": (refund_reasons, gold.FACT),
+    "risk_vs_refund": (risk_vs_refund, gold.FACT),
+    "top_merchants": (top_merchants, gold.MERCHANT_DIM),
+    "top_clients": (top_clients, gold.CLIENT_FEATURES, gold.CLIENT_DIM),
+    "segments": (segments, gold.CLIENT_FEATURES),
+    "risk_classes": (risk_classes, gold.RISK_INDICATORS),
+    "inactive_clients": (inactive_clients, gold.CLIENT_FEATURES),
+    "active_client_features": (active_client_features, gold.CLIENT_FEATURES),
+    "checks_per_status": (quality.checks_per_status, quality.RESULTS),
+    "check_exceptions": (quality.exceptions, quality.RESULTS),
+}
+
+
+def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """Run one of ``STORED_REPORTS`` on a warehouse."""
+    report, *tables = STORED_REPORTS[name]
+    return report(*(warehouse.gold(table).read() for table in tables))
+
+
 def _with_share(groups: DataFrame, count: str, name: str) -> DataFrame:
     groups = materialize(groups)
     totalled = groups.withColumn("_total", groups.agg(F.sum(count)).scalar())

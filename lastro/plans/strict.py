@@ -10,17 +10,18 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lastro.functions.sql import literal, one_of
 from lastro.functions.text import is_email, is_unreadable, is_white_space
 from lastro.operators.dedup import IS_REPEAT, mark_repeats
-from lastro.operators.frames import derive
+from lastro.operators.frames import derive, union_all
 from lastro.operators.rules import Rule, error_text
 from lastro.operators.skew import by_key
-from lastro.runtime.concurrency import together
+from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize
-from lastro.sources.drop_folder import CSV_WRITE_OPTIONS
+from lastro.sources.csv_files import WRITE_OPTIONS
+from lastro.sources.second_feed import read_dataset
 
 ERRORS = "_validation_errors"
 IS_VALID = "_is_valid"
@@ -191,10 +192,25 @@ def validate_strictly(rows: DataFrame, dataset: Dataset, output: str, run_date:
     """
     judged = materialize(judge_strictly(rows, dataset, run_date))
     valid = judged.where(IS_VALID).write.mode("overwrite")
-    rejected = judged.where(f"NOT {IS_VALID}").write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    rejected = judged.where(f"NOT {IS_VALID}").write.mode("overwrite").options(**WRITE_OPTIONS)
     together(
         rows.sparkSession,
         lambda: valid.parquet(f"{output}/valid/{dataset.name}"),
         lambda: rejected.csv(f"{output}/rejected/{dataset.name}"),
     )
     return judged
+
+
+def validate_folder(spark: SparkSession, root: str, output: str, run_date: date) -> DataFrame:
+    """Validate the files of all six datasets under ``root``, and count the rows of each."""
+
+    def validate(dataset: Dataset) -> DataFrame:
+        rows = read_dataset(spark, root, dataset.name)
+        return validate_strictly(rows, dataset, output, run_date).selectExpr(
+            f"{literal(dataset.name)} AS dataset",
+            "count(*) AS registros_origem",
+            f"count_if({IS_VALID}) AS registros_validos",
+            f"count_if(NOT {IS_VALID}) AS registros_quarentena",
+        )
+
+    return union_all(for_each(spark, DATASETS, validate))

@@ -2,46 +2,92 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.entities import ACCOUNTS, CARDS, CHILD_EVENTS, CLIENTS, TRANSACTIONS, Entity
+from lastro.entities import (
+    ACCOUNTS,
+    CARDS,
+    CHILD_EVENTS,
+    CLIENTS,
+    REFUNDS,
+    RISK_EVENTS,
+    TRANSACTIONS,
+    Entity,
+)
 from lastro.operators.frames import union_all
-from lastro.plans import rehearsal
+from lastro.plans import activity, rehearsal
 from lastro.plans.layers import Layers
 from lastro.queries.silver import event_listing
-from lastro.runtime.scratch import scratch_folder
+from lastro.runtime.concurrency import for_each
+from lastro.runtime.scratch import materialize, scratch_folder
 from lastro.sources.drop_folder import DropFolder
 
+SEED = 42
 CHANGE_DAY = date(2026, 7, 21)
 FAULT_INTAKE = datetime(2026, 7, 22, 8)
 LATE_EVENT = datetime(2026, 6, 1, 10)
 
 
-def derive_change_batch(spark: SparkSession, data_dir: str, day: date = CHANGE_DAY) -> DataFrame:
+def derive_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a batch of new, changed and closed accounts, and return its rows."""
-    return _change_batch(spark, data_dir, ACCOUNTS, day)
+    return _published(_changes(spark, data_dir, ACCOUNTS), ACCOUNTS)
 
 
-def derive_client_change_batch(spark: SparkSession, data_dir: str, day: date = CHANGE_DAY) -> DataFrame:
+def derive_client_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a batch of new, moved and deleted clients, and return its rows."""
-    return _change_batch(spark, data_dir, CLIENTS, day)
+    return _published(_changes(spark, data_dir, CLIENTS), CLIENTS)
 
 
-def derive_card_change_batch(spark: SparkSession, data_dir: str, day: date = CHANGE_DAY) -> DataFrame:
+def derive_card_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a batch of new cards, raised limits and cancelled cards, and return its rows."""
-    return _change_batch(spark, data_dir, CARDS, day)
+    return _published(_changes(spark, data_dir, CARDS), CARDS)
+
+
+def derive_opening_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish new accounts that belong to the new clients of the same day, and return them."""
+    accounts, clients = for_each(spark, (ACCOUNTS, CLIENTS), partial(_changes, spark, data_dir))
+    return _published(activity.opened_by_new_clients(accounts, clients, SEED), ACCOUNTS)
+
+
+def derive_transaction_batch(spark: SparkSession, data_dir: str, per_account: int = 2) -> DataFrame:
+    """Publish a day of new transactions on every live account, and return them."""
+    layers = Layers.of(spark, data_dir)
+    accounts, cards = layers.live(ACCOUNTS), layers.live(CARDS)
+    batch = activity.new_transactions(accounts, cards, CHANGE_DAY, per_account, SEED)
+    return _published(materialize(batch), TRANSACTIONS)
+
+
+def derive_risk_event_batch(spark: SparkSession, data_dir: str, per_thousand: int = 40) -> DataFrame:
+    """Publish new risk events on a random sample of the trusted transactions, and return them."""
+    batch = activity.new_risk_events(Layers.of(spark, data_dir).transactions(), per_thousand, SEED)
+    return _published(materialize(batch), RISK_EVENTS)
+
+
+def derive_refund_batch(spark: SparkSession, data_dir: str, per_thousand: int = 20) -> DataFrame:
+    """Publish new refunds of a random sample of the approved transactions, and return them."""
+    transactions, now = Layers.of(spark, data_dir).transactions(), datetime.combine(CHANGE_DAY, time())
+    return _published(materialize(activity.new_refunds(transactions, per_thousand, now, SEED)), REFUNDS)
 
 
 def derive_fault_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a batch of late, repeated, broken and evolved transactions, and return its rows."""
-    batch = rehearsal.fault_batch(Layers.of(spark, data_dir).transactions(), LATE_EVENT, FAULT_INTAKE)
-    return _published(batch, TRANSACTIONS, FAULT_INTAKE.date(), "batch_faults")
+    late = {"data_transacao": LATE_EVENT, "data_ingestao_origem": FAULT_INTAKE}
+    batch = rehearsal.fault_batch(Layers.of(spark, data_dir).transactions(), TRANSACTIONS, late)
+    return _published(batch, TRANSACTIONS, FAULT_INTAKE.date())
+
+
+def derive_account_fault_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a batch of late, repeated, broken and evolved account changes, and return it."""
+    accounts = Layers.of(spark, data_dir).live(ACCOUNTS)
+    batch = rehearsal.fault_batch(accounts, ACCOUNTS, {"data_atualizacao": LATE_EVENT})
+    return _published(batch, ACCOUNTS, FAULT_INTAKE.date())
 
 
 def sample_transactions_with_children(
-    spark: SparkSession, data_dir: str, size: int = 600, seed: int = 42
+    spark: SparkSession, data_dir: str, size: int = 600, seed: int = SEED
 ) -> DataFrame:
     """A repeatable sample of transactions, together with all their risk events and refunds."""
     layers = Layers.of(spark, data_dir)
@@ -51,13 +97,12 @@ def sample_transactions_with_children(
     return union_all(event_listing(entity, rows) for entity, rows in sample.items())
 
 
-def _change_batch(spark: SparkSession, data_dir: str, entity: Entity, day: date) -> DataFrame:
-    batch = rehearsal.change_batch(Layers.of(spark, data_dir).live(entity), entity, day)
-    return _published(batch, entity, day, "batch_changes")
+def _changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return rehearsal.change_batch(Layers.of(spark, data_dir).live(entity), entity, CHANGE_DAY)
 
 
-def _published(batch: DataFrame, entity: Entity, day: date, name: str) -> DataFrame:
+def _published(batch: DataFrame, entity: Entity, day: date = CHANGE_DAY) -> DataFrame:
     spark = batch.sparkSession
     folder = DropFolder(spark, scratch_folder(spark, "drop").path)
-    rehearsal.publish_batch(folder, entity, batch, day, name)
+    rehearsal.publish_batch(folder, entity, batch, day, "batch_rehearsal")
     return batch

@@ -1,50 +1,25 @@
-"""The folder in which CSV batches land, as ``ENTITY/data=DATE/lote=BATCH/FILE``."""
+"""The folder in which the main feed's CSV batches land, as ``ENTITY/data=DATE/lote=BATCH/FILE``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lastro.entities import ENTITIES, Entity
-from lastro.functions import csv_lines
-from lastro.functions.sql import literal, quoted
-from lastro.operators.frames import derive, summarize, union_all
+from lastro.functions.sql import literal
+from lastro.operators.frames import derive, summarize
 from lastro.operators.lookups import lookup
-from lastro.operators.sequences import number_as_read
 from lastro.runtime.files import Location
 from lastro.runtime.scratch import materialize
 from lastro.runtime.session import configure
+from lastro.sources.csv_files import WRITE_OPTIONS, CsvFiles, file_paths
 
 BATCH_FILE_PATTERN = (
     rf"\A({'|'.join(entity.name for entity in ENTITIES)})"
     r"/data=\d{4}-\d{2}-\d{2}/lote=[^/]+/[^_./][^/]*\z"
 )
 
-# Spark's CSV writer trims values unless told not to. A file with quoted line breaks can only be
-# read by one task, so the number of records in a file is bounded.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "1000000",
-}
-
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# The lines that Spark's CSV reader doesn't skip as blank.
-_VISIBLE_LINE_PATTERN = r"[^\x00-\x20]"
-
-
-def percent_decoded(text: str) -> str:
-    """Undo the ``%XX`` escapes of a URI or of a partition folder's name."""
-    return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
-
-
-_SCANNED_FILE = percent_decoded("substring_index(_metadata.file_path, '/', -4)")
-
 
 def batch_files_only(rows: DataFrame) -> DataFrame:
     """The rows whose relative ``file_path`` is that of a batch file, with what the path says."""
@@ -58,28 +33,19 @@ class DropFolder:
     def __init__(self, spark: SparkSession, root: str, multi_line: bool = False):
         self.spark = configure(spark)
         self.root = Location(spark, root)
-        self.multi_line = multi_line
+        self._csv = CsvFiles(self.root, depth=4, multiLine=multi_line)
 
     def files(self, entity: Entity | None = None) -> DataFrame:
-        """The batch files of one entity or of all, with their sizes. No file is opened."""
-        folder = self.root / entity.name if entity else self.root
-        reader = self.spark.read.format("binaryFile").schema(_LISTING_SCHEMA)
-        paths = [folder.pattern] if folder.exists() else []
-        return self._listed(reader.load(paths, recursiveFileLookup="true"))
+        """The batch files of one entity or of all, with their sizes."""
+        return batch_files_only(self._csv.listing(self.root / entity.name if entity else self.root))
 
     def watch(self, entity: Entity, files_per_increment: int = 10_000) -> DataFrame:
-        """``files`` as a stream, which yields each file once, whatever its modification time."""
-        folder = self.root / entity.name
-        folder.make_folder()
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        return self._listed(
-            reader.load(
-                folder.pattern,
-                recursiveFileLookup="true",
-                maxFilesPerTrigger=files_per_increment,
-                maxFileAge="36500d",
-            )
-        )
+        """The entity's ``files`` as a stream."""
+        return batch_files_only(self._csv.arrivals(self.root / entity.name, files_per_increment))
+
+    def paths(self, entity: Entity | None = None) -> list[str]:
+        """The relative paths of the batch files."""
+        return file_paths(self.files(entity))
 
     def inventory(self) -> DataFrame:
         """One row per batch folder, with its files and its entity's range of batches."""
@@ -102,26 +68,13 @@ class DropFolder:
             ultima_data=f"max(processing_date) {per_entity}",
         )
 
-    def paths(self, entity: Entity | None = None) -> list[str]:
-        """The relative paths of the batch files."""
-        return file_paths(self.files(entity))
-
     def read(
         self, entity: Entity, paths: Sequence[str] | None = None, numbered: bool = False
     ) -> DataFrame:
-        """The records of the entity's batch files, or of just ``paths``, as text with lineage.
-
-        One scan of files with different headers would put values under wrong names, so there is a
-        scan per distinct header. Declared columns that a header lacks are null; undeclared ones
-        follow them. With ``numbered``, ``_row_number`` counts the records of each file.
-        """
-        layouts = self._layouts(self.paths(entity) if paths is None else paths)
-        scans = [self._scan(entity, *layout) for layout in layouts or [([entity.key], False, [])]]
-        records = union_all(scans)
-        if numbered:
-            records = number_as_read(records, ["_source_file_path"], "_split", "_row_number")
+        """The records of the entity's batch files, or of just ``paths``, as text with lineage."""
+        paths = self.paths(entity) if paths is None else paths
         return derive(
-            _with_batch(records.drop("_split"), "_source_file_path"),
+            _with_batch(self._csv.records(paths, entity.columns, numbered), "_source_file_path"),
             _source_file="substring_index(_source_file_path, '/', -1)",
             _source_path="substring_index(_source_file_path, '/', 3)",
             _landing_ingestion_timestamp="current_timestamp()",
@@ -130,10 +83,7 @@ class DropFolder:
 
     def lines(self) -> DataFrame:
         """Every line of the batch files as ``file_path``, ``line_no`` and ``line_text``."""
-        lines = self._text(self.paths())
-        without_line_end = derive(lines, line_text=r"regexp_replace(line_text, '\\r\\z', '')")
-        numbered = number_as_read(without_line_end, ["file_path"], "_split", "line_no")
-        return numbered.select("file_path", "line_no", "line_text")
+        return self._csv.lines(self.paths())
 
     def publish(self, entity: Entity, rows: DataFrame) -> None:
         """Write rows into the folders of their ``_processing_date`` and ``_batch_id``.
@@ -141,7 +91,7 @@ class DropFolder:
         A batch that is there already is replaced, and the other batches stay. A batch in which the
         evolution column is never filled is written in the first schema, without that column.
         """
-        values = (f"CAST({name} AS STRING) AS {name}" for name in entity.columns)
+        values = (f"string({name}) AS {name}" for name in entity.columns)
         batches = rows.selectExpr(*values, "_processing_date AS data", "_batch_id AS lote")
         filled = batches.where(f"{entity.evolution_column} IS NOT NULL")
         evolved = materialize(filled.select("data", "lote").distinct())
@@ -149,61 +99,9 @@ class DropFolder:
             lookup(batches, evolved, "data", "lote", how="left_anti").drop(entity.evolution_column),
             lookup(batches, evolved, "data", "lote", how="left_semi"),
         ):
-            writer = part.write.options(partitionOverwriteMode="dynamic", **CSV_WRITE_OPTIONS)
+            writer = part.write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
             writer.partitionBy("data", "lote").csv((self.root / entity.name).path, mode="overwrite")
 
-    def _listed(self, listing: DataFrame) -> DataFrame:
-        relative = f"substring(path, {len(self.root.qualified()) + 2}) AS file_path"
-        return batch_files_only(listing.selectExpr(relative, "length AS file_size"))
-
-    def _text(self, paths: Sequence[str]) -> DataFrame:
-        lines = self.spark.read.text([(self.root / path).pattern for path in paths], lineSep="\n")
-        return lines.selectExpr(
-            f"{_SCANNED_FILE} AS file_path",
-            "_metadata.file_block_start AS _split",
-            "value AS line_text",
-        )
-
-    def _layouts(self, paths: Sequence[str]) -> list[tuple[list[str], bool, list[str]]]:
-        """Per distinct header: its names, whether lines end in CR LF, and the files' paths."""
-        visible = self._text(paths).where(f"line_text RLIKE {literal(_VISIBLE_LINE_PATTERN)}")
-        headers = summarize(
-            derive(visible, _counter="monotonically_increasing_id()"),
-            ["file_path"],
-            header="min_by(line_text, struct(_split, _counter))",
-        )
-        layouts = headers.groupBy("header").agg(F.collect_list("file_path").alias("paths"))
-        names = csv_lines.fields(r"trim(TRAILING '\r' FROM header)")
-        found = layouts.selectExpr(f"{names} AS names", r"endswith(header, '\r') AS crlf", "paths")
-        return sorted(map(tuple, found.collect()))
-
-    def _scan(
-        self, entity: Entity, header: Sequence[str], crlf: bool, paths: Sequence[str]
-    ) -> DataFrame:
-        records = self.spark.read.csv(
-            [(self.root / path).pattern for path in paths],
-            schema=", ".join(f"field_{index} string" for index in range(len(header))),
-            header=True,
-            mode="PERMISSIVE",
-            multiLine=self.multi_line,
-            lineSep=None if crlf else "\n",
-        )
-        values = dict.fromkeys(entity.columns, "CAST(NULL AS STRING)")
-        values |= {name: f"field_{index}" for index, name in _column_names(entity, header).items()}
-        return records.selectExpr(
-            *(f"{value} AS {quoted(name)}" for name, value in values.items()),
-            f"{_SCANNED_FILE} AS _source_file_path",
-            "_metadata.file_size AS _source_file_size",
-            "_metadata.file_modification_time AS _source_file_modification_timestamp",
-            f"{len(header)} AS _source_file_columns",
-            "_metadata.file_block_start AS _split",
-        )
-
-
-def file_paths(files: DataFrame) -> list[str]:
-    """The paths in a listing, as Spark's readers want them."""
-    return sorted(row.file_path for row in files.select("file_path").collect())
-
 
 def _with_batch(rows: DataFrame, path: str) -> DataFrame:
     return derive(
@@ -212,20 +110,3 @@ def _with_batch(rows: DataFrame, path: str) -> DataFrame:
         _processing_date=f"try_cast(substring(split_part({path}, '/', 2), 6) AS DATE)",
         _batch_id=f"substring(split_part({path}, '/', 3), 6)",
     )
-
-
-def _column_names(entity: Entity, header: Sequence[str]) -> dict[int, str]:
-    """The column that each named header position goes to; of equal names the first counts.
-
-    Spark ignores case in column names, and lineage columns start with an underscore. So an
-    undeclared name is kept in lower case, and prefixed where it could pass for another column.
-    """
-    names: dict[int, str] = {}
-    for index, name in enumerate(header):
-        if name not in entity.columns:
-            name = name.lower()
-            if name in entity.columns or name.startswith("_"):
-                name = f"extra_{name}"
-        if name and name not in names.values():
-            names[index] = name
-    return names

@@ -9,11 +9,13 @@ from lastro.entities import Entity
 from lastro.functions.sql import literal
 from lastro.operators.dedup import IS_REPEAT
 from lastro.operators.frames import derive
-from lastro.operators.lookups import lookup
 from lastro.operators.rules import REASON
 from lastro.plans import validation
+from lastro.plans.validation import COPY_OF
 from lastro.runtime.scratch import materialize
-from lastro.sources.drop_folder import DropFolder, file_paths
+from lastro.sources.csv_files import file_paths
+from lastro.sources.drop_folder import DropFolder
+from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.increments import Increment, StreamJob, no_rows
 
@@ -45,15 +47,27 @@ def validation_job(warehouse: Warehouse, entity: Entity, stream: DataFrame) -> S
 
     def apply(increment: Increment) -> None:
         validated, quarantine = warehouse.validated(entity), warehouse.rejected(entity)
-        malformed = quarantine.read().where(f"NOT endswith({REASON}, {literal(validation.DUPLICATE)})")
-        firsts = validated.read().select(*validation.COPY_OF).union(malformed.select(*validation.COPY_OF))
-        batches = increment.rows.selectExpr("min(_batch_id)", "max(_batch_id)").first()
-        seen = derive(firsts.where(F.col("_batch_id").between(*batches)), _seen="true")
-
-        marked = lookup(validation.mark_copies(increment.rows, entity), seen, *validation.COPY_OF)
-        marked = derive(marked, **{IS_REPEAT: f"{IS_REPEAT} OR _seen"}).drop("_seen")
-        judged = materialize(validation.for_storage(validation.with_reason(marked, entity)))
+        marked = materialize(validation.mark_copies(increment.rows, entity))
+        marked = _also_copies_of(marked, _first_copies(validated, quarantine))
+        judged = validation.for_storage(validation.with_reason(marked, entity))
         increment.append_once(quarantine, judged.where(f"NOT {validation.IS_VALID}"))
         increment.append_once(validated, judged.where(validation.IS_VALID).drop(REASON))
 
     return StreamJob(f"validation_{entity.name}", warehouse, stream, apply)
+
+
+def _first_copies(validated: Table, quarantine: Table) -> DataFrame:
+    malformed = quarantine.read().where(f"NOT endswith({REASON}, {literal(validation.DUPLICATE)})")
+    return validated.read().select(*COPY_OF).union(malformed.select(*COPY_OF))
+
+
+def _also_copies_of(marked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Flag the rows that are first in their increment, but repeat a stored one.
+
+    The range of the increment's batch ids lets the scan skip the files of other batches.
+    """
+    firsts = marked.where(f"NOT {IS_REPEAT}").drop(IS_REPEAT)
+    batches = marked.selectExpr("min(_batch_id)", "max(_batch_id)").first()
+    nearby = stored.where(F.col("_batch_id").between(*batches))
+    seen = derive(nearby.join(firsts, [*COPY_OF], "left_semi"), **{IS_REPEAT: "true"})
+    return marked.where(IS_REPEAT).unionByName(firsts.join(seen, [*COPY_OF], "left"))

@@ -122,6 +122,10 @@ def _sound(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _unseen(increment: Increment, seen: Table) -> DataFrame:
-    """The increment's distinct rows that aren't in ``seen`` yet."""
+    """The increment's distinct rows that aren't in ``seen`` yet.
+
+    The table is first cut down to its matches, which for a small increment takes no shuffle.
+    """
     rows = increment.rows.distinct()
-    return materialize(join_on_keys(rows, seen.read(), rows.columns, "left_anti"))
+    matches = join_on_keys(seen.read(), rows, rows.columns, "left_semi")
+    return materialize(join_on_keys(rows, matches, rows.columns, "left_anti"))
