@@ -39,9 +39,9 @@ def monthly_sketches(transactions: DataFrame) -> DataFrame:
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Distinct ids per month and in total, from ``monthly_sketches`` alone."""
-    periods = sketches.selectExpr("explode(array(periodo, 'TOTAL')) AS periodo", *REACH)
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in REACH}
-    return summarize(periods, ["periodo"], **estimates)
+    total = summarize(sketches, [], periodo="'TOTAL'", **estimates)
+    return summarize(sketches, ["periodo"], **estimates).union(total)
 
 
 def estimate_quantiles(

@@ -1,16 +1,19 @@
-"""Helpers that compare query results with DuckDB, and that build small feeds."""
+"""Helpers that compare query results with DuckDB."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lastro.entities import ENTITIES
+from lastro.operators.frames import report_frame
 from lastro.queries import sql
 
 OTHER_TABLES = ("landing_lines", "clientes_ext", "transacoes_ext", "eventos_risco_ext")
@@ -38,9 +41,12 @@ def expected(data_dir: str | Path, name: str, as_of: date | None = None) -> list
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times in UTC whatever the machine's zone."""
-    table = rows.toArrow()
-    naive = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
-    return table.cast(pa.schema(naive)).to_pylist()
+    found = rows.toArrow()
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in found.schema
+    ]
+    return found.cast(pa.schema(naive)).to_pylist()
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -60,6 +66,22 @@ def assert_same_rows(actual: DataFrame | list[dict], wanted: list[dict]) -> None
         assert all(map(_same, left, right)), f"{left} instead of {right}"
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
+def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    return report_frame(spark, rows, schema)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
