@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.sql import literal, quoted
@@ -22,6 +22,15 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFra
     return rows.groupBy(*map(F.expr, by)).agg(*aggregates)
 
 
+def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that are costly to compute.
+
+    A sort reads its input twice, first to sample it. With a shuffle in between, what it reads
+    twice is the finished rows.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Unite by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

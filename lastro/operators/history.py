@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.sql import array_of, literal, name_list, quoted, rows_of
-from lastro.operators.frames import derive, summarize, union_all
+from lastro.operators.frames import derive, sort_result, summarize, union_all
 from lastro.operators.sequences import following, in_order, last_seen, position, previous
 from lastro.operators.skew import KeyedRows, by_key
 from lastro.runtime.scratch import materialize
@@ -49,7 +49,7 @@ def live_versions(history: DataFrame) -> DataFrame:
 
 def deletions(history: DataFrame, key: str) -> DataFrame:
     """Every logical deletion. Those that still stand are current."""
-    return history.where("registro_excluido").orderBy(key, "vigencia_inicio", "versao_registro")
+    return sort_result(history.where("registro_excluido"), key, "versao_registro")
 
 
 def versions_on_days(history: DataFrame, days: Sequence[date], name: str) -> DataFrame:

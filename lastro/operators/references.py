@@ -11,6 +11,8 @@ from lastro.operators.frames import derive
 from lastro.operators.lookups import lookup
 from lastro.operators.rules import REASON, Rule, error_text
 
+IS_RESOLVED = f"{REASON} = ''"
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -43,9 +45,9 @@ def check_references(rows: DataFrame, references: Sequence[Reference]) -> DataFr
 
 def resolved(checked: DataFrame) -> DataFrame:
     """The checked rows whose parents all exist."""
-    return checked.where(f"{REASON} = ''").drop(REASON)
+    return checked.where(IS_RESOLVED).drop(REASON)
 
 
 def orphans(checked: DataFrame) -> DataFrame:
     """The checked rows that miss a parent."""
-    return checked.where(f"{REASON} <> ''")
+    return checked.where(f"NOT {IS_RESOLVED}")

@@ -117,18 +117,18 @@ def store_gold(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one Gold table, unless this run has done so already, and return what is stored."""
     table = warehouse.gold(name)
     if not warehouse.has_stored(table):
-        table.replace(_stamped(rows), _PARTITIONS.get(name, ()))
+        table.replace(table.stage(_stamped(rows), _PARTITIONS.get(name, ())))
     return table.read()
 
 
-def refresh_client_months(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Make the stored monthly product follow ``fact``, and return the rows that were restated.
+def refresh_client_months(warehouse: Warehouse, months: DataFrame) -> DataFrame:
+    """Make the stored monthly product equal ``months``, and return the rows that were restated.
 
     Late transactions, refunds and changes of owner can touch any month, so all months are
     compared. Only the rows that differ are written.
     """
     table, keys = warehouse.gold(CLIENT_MONTHS), products.CLIENT_MONTH_KEYS
-    fresh = _stamped(products.client_months(fact))
+    fresh = _stamped(months)
     table.create(fresh.schema)
     changes = materialize(
         changes_between(table.read(), fresh, keys, [PROCESSED_AT], delete_missing=True)

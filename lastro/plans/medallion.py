@@ -12,7 +12,7 @@ from lastro.plans.gold import build_gold
 from lastro.plans.integrity import check_silver, enforce_integrity
 from lastro.plans.landing import LandingRows, load_landing
 from lastro.plans.quality import check_gold, enforce_gate
-from lastro.plans.silver import load_silver
+from lastro.plans.silver_load import load_silver
 from lastro.plans.validation import validate_landing
 from lastro.runtime.concurrency import together
 from lastro.runtime.scratch import scratch_scope
@@ -61,12 +61,15 @@ def refine(run: Run, landing: LandingRows) -> None:
     def validation_flow(entity: Entity) -> dict[Table, set[str]]:
         return {stored.validated(entity): {READ, WRITTEN}, stored.rejected(entity): {READ, REJECTED}}
 
+    # The quarantine adds to no count in these two, but gives wholly rejected batches a record.
     def bronze_flow(entity: Entity) -> dict[Table, set[str]]:
-        return {stored.validated(entity): {READ}, stored.bronze(entity): {WRITTEN}}
+        tables = {stored.validated(entity): {READ}, stored.bronze(entity): {WRITTEN}}
+        return {**tables, stored.rejected(entity): set()}
 
     def silver_flow(entity: Entity) -> dict[Table, set[str]]:
+        tables = {stored.bronze(entity): {READ}, stored.silver(entity): {WRITTEN}}
         orphans = {stored.orphans(entity): {REJECTED}} if entity.parents else {}
-        return {stored.bronze(entity): {READ}, stored.silver(entity): {WRITTEN}, **orphans}
+        return {**tables, **orphans, stored.rejected(entity): set()}
 
     run.layer("validation", lambda target: validate_landing(target, landing), validation_flow)
     run.layer("bronze", load_bronze, bronze_flow)

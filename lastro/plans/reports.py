@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.measures import mean_amount, percentage
 from lastro.functions.risk import severity
-from lastro.operators.frames import derive, summarize
+from lastro.operators.frames import derive, sort_result, summarize
 from lastro.plans import gold, quality
 from lastro.runtime.scratch import materialize
 from lastro.sources.warehouse import Warehouse
@@ -190,7 +190,7 @@ def risk_classes(indicators: DataFrame) -> DataFrame:
 def inactive_clients(features: DataFrame) -> DataFrame:
     """The clients without any transaction, the richest first."""
     inactive = features.where("quantidade_transacoes = 0").select(*_CLIENT_HOLDINGS)
-    return inactive.orderBy(F.desc("saldo_total"), "cliente_id")
+    return sort_result(inactive, F.desc("saldo_total"), "cliente_id")
 
 
 def active_client_features(features: DataFrame) -> DataFrame:

@@ -6,27 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lastro.entities import CHANGE_LOGS, CHILD_EVENTS, OPERATION, TRANSACTIONS, Entity
+from lastro.entities import OPERATION, TRANSACTIONS, Entity
 from lastro.functions.measures import delay_seconds, is_late, to_hours
 from lastro.operators.dedup import last_per_group
 from lastro.operators.frames import derive
 from lastro.operators.history import build_history
-from lastro.operators.references import Reference, check_references, orphans, resolved
-from lastro.operators.skew import KeyedRows, by_key
+from lastro.operators.references import Reference, check_references, resolved
+from lastro.operators.skew import KeyedRows
 from lastro.plans.bronze import RECORD_HASH
-from lastro.runtime.concurrency import for_each
-from lastro.runtime.scratch import materialize
-from lastro.sources.upsert import MergeResult, upsert
-from lastro.sources.warehouse import Warehouse
 
 PROCESSED_AT = "_silver_processing_timestamp"
 
 # What orders rows of one key and event time: the later delivery, and at last the content.
 DELIVERY_ORDER = ("_processing_date", "_batch_id", RECORD_HASH)
 
-# What yields the Bronze rows of an entity, prepared for work on its key.
-BronzeRows = Callable[[Entity], KeyedRows]
-
 # What yields the distinct keys of a parent entity.
 KnownKeys = Callable[[Entity], DataFrame]
 
@@ -87,45 +80,3 @@ def merge_keys(entity: Entity) -> list[str]:
 def stamped(rows: DataFrame) -> DataFrame:
     """Add the processing time. It is stored with a row, but never counts as a change."""
     return derive(rows, **{PROCESSED_AT: "current_timestamp()"})
-
-
-def merge_into_silver(warehouse: Warehouse, entity: Entity, source: DataFrame) -> MergeResult:
-    """Upsert materialized rows into the entity's Silver table."""
-    return upsert(warehouse.silver(entity), stamped(source), merge_keys(entity), [PROCESSED_AT])
-
-
-def stored_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The keys in a stored Silver table that children may refer to.
-
-    A merge keeps the row of an event that has since become an orphan, so those are taken out.
-    """
-    keys = warehouse.silver(entity).read().select(entity.key)
-    if entity.is_change_log:
-        return keys.distinct()
-    return keys.join(warehouse.orphans(entity).read(), entity.key, "left_anti")
-
-
-def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> list[MergeResult]:
-    """Merge all six entities into Silver, parents first, and replace the tables of orphans.
-
-    The rows come from the warehouse's own Bronze tables unless ``bronze`` is given.
-    """
-
-    def stored_bronze(entity: Entity) -> KeyedRows:
-        return by_key(deliveries(warehouse.bronze(entity).read(), entity), entity.key)
-
-    def load(entity: Entity) -> MergeResult:
-        rows = (bronze or stored_bronze)(entity)
-        if entity.is_change_log:
-            return merge_into_silver(warehouse, entity, materialize(history(rows, entity)))
-        checked = materialize(
-            check_parents(latest(rows, entity), entity, lambda each: stored_keys(warehouse, each))
-        )
-        warehouse.orphans(entity).replace(stamped(orphans(checked)))
-        return merge_into_silver(warehouse, entity, trusted(checked, entity))
-
-    results = []
-    for generation in (CHANGE_LOGS, [TRANSACTIONS], CHILD_EVENTS):
-        pending = [each for each in generation if not warehouse.has_stored(warehouse.silver(each))]
-        results += for_each(warehouse.spark, pending, load)
-    return results

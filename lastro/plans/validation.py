@@ -93,10 +93,12 @@ def validate_landing(warehouse: Warehouse, landing: LandingRows) -> None:
     """Replace each entity's validated and quarantine tables, in one pass over its rows."""
 
     def validate(entity: Entity) -> None:
-        quarantine = warehouse.rejected(entity)
+        validated, quarantine = warehouse.validated(entity), warehouse.rejected(entity)
         if not warehouse.has_stored(quarantine):
             judged = for_storage(judge(declared_columns(landing(entity), entity), entity))
-            quarantine.replace(warehouse.validated(entity).replace_where(judged, IS_VALID, [REASON]))
+            valid, rejected = validated.stage_apart(judged, IS_VALID)
+            validated.replace(valid.without(REASON))
+            quarantine.replace(rejected.rows)
 
     for_each(warehouse.spark, ENTITIES, validate)
 

@@ -10,6 +10,8 @@ from lastro.entities import REFUNDS, RISK_EVENTS
 from lastro.plans import gold, products, quality, star
 from lastro.plans.layers import Layers
 from lastro.queries.silver import FIRST_LOAD, silver_warehouse
+from lastro.runtime.concurrency import together
+from lastro.runtime.scratch import materialize
 from lastro.sources.warehouse import Warehouse
 
 
@@ -96,9 +98,16 @@ def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_month_refresh(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
     """Store the monthly product of the first load, refresh it, and return what was restated."""
     warehouse = Warehouse.temporary(spark)
-    earlier = products.client_months(Layers.of(spark, data_dir, first_load).client_facts())
-    gold.store_gold(warehouse, gold.CLIENT_MONTHS, earlier)
-    return gold.refresh_client_months(warehouse, Layers.of(spark, data_dir).client_facts())
+
+    def product(as_of: date | None) -> DataFrame:
+        return products.client_months(Layers.of(spark, data_dir, as_of).client_facts())
+
+    _, current = together(
+        spark,
+        lambda: gold.store_gold(warehouse, gold.CLIENT_MONTHS, product(first_load)),
+        lambda: materialize(product(None)),
+    )
+    return gold.refresh_client_months(warehouse, current)
 
 
 def _built(spark: SparkSession, data_dir: str) -> Warehouse:

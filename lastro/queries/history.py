@@ -12,7 +12,7 @@ from lastro.analytics import timelines
 from lastro.entities import ACCOUNTS, CARDS, CHANGE_LOGS, CLIENTS, OPERATION, TRANSACTIONS, Entity
 from lastro.functions.sql import literal
 from lastro.operators import history
-from lastro.operators.frames import union_all
+from lastro.operators.frames import sort_result, union_all
 from lastro.operators.history import VALIDITY_COLUMNS
 from lastro.plans.layers import Layers
 from lastro.runtime.scratch import materialize
@@ -57,7 +57,7 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for entity in CHANGE_LOGS
     )
-    return conflicts.orderBy(F.desc("quantidade"), "table_name", "chave", "vigencia_inicio")
+    return sort_result(conflicts, F.desc("quantidade"), "table_name", "chave", "vigencia_inicio")
 
 
 def history_deleted_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.entities import CLIENTS, TRANSACTIONS
+from lastro.operators.frames import sort_result
 from lastro.plans import landing
 from lastro.runtime.scratch import scratch_folder
 from lastro.sources.drop_folder import DropFolder
@@ -67,7 +68,7 @@ def landing_evolved_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         "_source_file",
         "_source_file_path",
     )
-    return evolved.orderBy("cliente_id", "_source_file_path")
+    return sort_result(evolved, "cliente_id", "_source_file_path")
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

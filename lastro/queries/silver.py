@@ -18,8 +18,9 @@ from lastro.operators.rules import REASON
 from lastro.plans import integrity, silver
 from lastro.plans.bronze import RECORD_HASH
 from lastro.plans.layers import Layers
+from lastro.plans.silver_load import load_silver, merge_into_silver
 from lastro.plans.validation import well_formed
-from lastro.runtime.concurrency import for_each
+from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize
 from lastro.sources.upsert import merge_report
 from lastro.sources.warehouse import Warehouse
@@ -31,7 +32,7 @@ FIRST_LOAD = date(2026, 6, 30)
 def silver_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse with the Silver and orphan tables of all feed rows."""
     warehouse = Warehouse.temporary(spark)
-    silver.load_silver(warehouse, Layers.of(spark, data_dir).bronze)
+    load_silver(warehouse, Layers.of(spark, data_dir).bronze)
     return warehouse
 
 
@@ -112,7 +113,7 @@ def silver_load(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOA
     warehouse = Warehouse.temporary(spark)
     reports = []
     for run, as_of in enumerate((first_load, None, None), start=1):
-        results = silver.load_silver(warehouse, Layers.of(spark, data_dir, as_of).bronze)
+        results = load_silver(warehouse, Layers.of(spark, data_dir, as_of).bronze)
         reports.append(merge_report(spark, results).selectExpr(f"{run} AS run", "*"))
     return union_all(reports)
 
@@ -159,9 +160,12 @@ def _merged(
     silver_rows: Callable[[Layers, Entity], DataFrame],
 ) -> DataFrame:
     def source(as_of: date | None) -> DataFrame:
-        return materialize(silver_rows(Layers.of(spark, data_dir, as_of), entity))
+        return silver.stamped(silver_rows(Layers.of(spark, data_dir, as_of), entity))
 
     warehouse = Warehouse.temporary(spark)
-    earlier, current = for_each(spark, (first_load, None), source)
-    silver.merge_into_silver(warehouse, entity, earlier)
-    return silver.merge_into_silver(warehouse, entity, current).rows_with_action()
+    _, current = together(
+        spark,
+        lambda: merge_into_silver(warehouse, entity, source(first_load)),
+        lambda: materialize(source(None)),
+    )
+    return merge_into_silver(warehouse, entity, current).rows_with_action()

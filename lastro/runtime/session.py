@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# These only save time, and Spark accepts them only when the session starts.
-STARTUP_SETTINGS = {
+# These only save time. Validation costs much work per shuffled byte, so small shuffles are spread
+# wider than usual, and a load has more distinct plans than the cache of generated code holds.
+TUNING = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -30,10 +33,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(name: str = "lastro", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and partitions come from ``settings`` or the cluster."""
+def build_session(name: str = "lastro", config: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Master, memory and partitions come from ``config`` or the cluster."""
     builder = SparkSession.builder.appName(name)
-    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**TUNING, **(config or {})}).getOrCreate())
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -39,11 +39,14 @@ class Version:
 
 
 @dataclass(frozen=True)
-class Patch:
-    """Changes as they were stored, and how many there are of each action."""
+class Staged:
+    """Rows that are written in a table's folder, but are not yet part of the table."""
 
+    folder: str
     rows: DataFrame
-    counts: Mapping[str, int]
+
+    def without(self, *columns: str) -> Staged:
+        return Staged(self.folder, self.rows.drop(*columns))
 
 
 class Table:
@@ -94,44 +97,48 @@ class Table:
         if not self.exists:
             self._commit(Version(schema=schema.jsonValue()), {})
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **labels) -> None:
-        """Make ``rows``, with their schema, the table's whole content."""
-        folder = self.write_folder(rows, partition_by)
-        self._commit(Version(schema=rows.schema.jsonValue(), parts=[folder]), labels)
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+        """Write rows without effect on the table, so that they can be checked first."""
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet((self.location / folder).path)
+        return Staged(folder, self._scan([folder], rows.schema))
+
+    def stage_apart(self, rows: DataFrame, condition: str) -> tuple[Staged, Staged]:
+        """Stage the rows that meet ``condition`` and the others, in one pass."""
+        both = self.stage(derive(rows, meets=f"({condition}) IS TRUE"), ["meets"])
+
+        def side(meets: str) -> Staged:
+            folder = f"{both.folder}/meets={meets}"
+            (self.location / folder).make_folder()
+            return Staged(folder, self._scan([folder], rows.schema))
 
-    def replace_where(self, rows: DataFrame, condition: str, drop: Sequence[str] = ()) -> DataFrame:
-        """Replace the table with the rows that meet ``condition``, and return the others.
+        return side("true"), side("false")
 
-        ``rows`` is computed and written once for both. The table leaves out the ``drop`` columns.
-        """
-        folder = self.write_folder(derive(rows, kept=f"({condition}) IS TRUE"), ["kept"])
-        kept, others = f"{folder}/kept=true", f"{folder}/kept=false"
-        for side in (kept, others):
-            (self.location / side).make_folder()
-        self._commit(Version(schema=rows.drop(*drop).schema.jsonValue(), parts=[kept]), {})
-        return self._scan([others], rows.schema)
+    def stage_changes(self, changes: DataFrame) -> Staged:
+        """Stage the output of ``changes_between`` for ``patch``."""
+        return self.stage(derive(changes.drop(BEFORE), _patch=f"{self._version.number + 1}L"))
+
+    def replace(self, rows: DataFrame | Staged, **labels) -> None:
+        """Make ``rows``, with their schema, the table's whole content."""
+        staged = rows if isinstance(rows, Staged) else self.stage(rows)
+        self._commit(Version(schema=staged.rows.schema.jsonValue(), parts=[staged.folder]), labels)
 
     def append(self, rows: DataFrame, **labels) -> None:
         """Add ``rows``. Columns that are new to the table are null in its earlier rows."""
-        schema, parts = self._widened(rows), [*self._version.parts, self.write_folder(rows)]
+        schema, parts = self._widened(rows), [*self._version.parts, self.stage(rows).folder]
         self._commit(replace(self._version, schema=schema, parts=parts), labels)
 
-    def patch(self, changes: DataFrame, keys: Sequence[str], **labels) -> Patch:
+    def patch(self, changes: DataFrame | Staged, keys: Sequence[str], **labels) -> None:
         """Apply the output of ``changes_between``. Only the changed rows are written."""
         version = self._version
         if version.patches and list(keys) != list(version.keys):
             raise ValueError(f"{self.name} is keyed by {version.keys}; compact it to change that")
-        schema = self._widened(changes.drop(ACTION, BEFORE))
-        numbered = derive(changes.drop(BEFORE), _patch=f"{version.number + 1}L")
-        folder = self.write_folder(numbered)
-        stored = self._scan([folder], numbered.schema).drop("_patch")
-        counts = dict(stored.groupBy(ACTION).count().collect())
-        if not version.patches and not version.parts and DELETE not in counts:
-            version = replace(version, parts=[folder])
-        elif counts:
-            version = replace(version, patches=[*version.patches, folder], keys=list(keys))
-        self._commit(replace(version, schema=schema), labels)
-        return Patch(stored, counts)
+        staged = changes if isinstance(changes, Staged) else self.stage_changes(changes)
+        if not version.parts:
+            version = replace(version, parts=[staged.folder])
+        elif not staged.rows.isEmpty():
+            version = replace(version, patches=[*version.patches, staged.folder], keys=list(keys))
+        self._commit(replace(version, schema=self._widened(staged.rows.drop(ACTION, "_patch"))), labels)
 
     def label(self, **labels) -> None:
         """Change labels and leave the rows as they are."""
@@ -147,12 +154,6 @@ class Table:
         unused = set(self.location.names()) - used - {"versions"}
         return [(self.location / name).path for name in sorted(unused)]
 
-    def write_folder(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write rows that are not yet part of the table, and return their folder's name."""
-        folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet((self.location / folder).path)
-        return folder
-
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [(self.location / folder).pattern for folder in folders]
         rows = self.spark.read.schema(schema).parquet(*paths)

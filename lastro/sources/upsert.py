@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,12 @@ from lastro.operators.changes import (
 from lastro.operators.checks import FAIL, PASS
 from lastro.operators.dedup import key_census
 from lastro.operators.frames import derive, report_frame
-from lastro.sources.tables import Patch, Table
+from lastro.runtime.concurrency import together
+from lastro.sources.tables import Staged, Table
 
-REPORT_SCHEMA = (
+_COUNTS_SCHEMA = (
     "table_name string, operation string, source_count bigint, inserted bigint, updated bigint,"
-    " target_count bigint, duplicated_target_keys bigint, status string"
+    " target_count bigint, duplicated_target_keys bigint"
 )
 
 
@@ -32,68 +34,84 @@ class RepeatedKeys(ValueError):
     """The source has several rows for one key, so the merge would be ambiguous."""
 
 
-@dataclass(frozen=True)
-class MergeResult:
-    """What one merge did. ``stored`` is the table right after it."""
+class MergeCounts(NamedTuple):
+    """One line of a merge report."""
 
     table_name: str
     operation: str
-    keys: Sequence[str]
-    source: DataFrame
     source_count: int
-    patch: Patch
-    stored: DataFrame
+    inserted: int
+    updated: int
     target_count: int
     duplicated_target_keys: int
 
-    def report_line(self) -> tuple:
-        return (
-            self.table_name,
-            self.operation,
-            self.source_count,
-            self.patch.counts.get(INSERT, 0),
-            self.patch.counts.get(UPDATE, 0),
-            self.target_count,
-            self.duplicated_target_keys,
-            FAIL if self.duplicated_target_keys else PASS,
-        )
+
+@dataclass(frozen=True)
+class MergeResult:
+    """What one merge did. ``stored`` is the table right after it."""
+
+    counts: MergeCounts
+    keys: Sequence[str]
+    source: DataFrame
+    changes: DataFrame
+    stored: DataFrame
 
     def rows_with_action(self) -> DataFrame:
         """Every stored row, with what the merge did to it."""
-        changed = self.patch.rows.select(*self.keys, ACTION)
         offered = self.source.selectExpr(*self.keys, f"{literal(UNCHANGED)} AS _otherwise")
-        rows = join_on_keys(self.stored, changed, self.keys, "left")
+        rows = join_on_keys(self.stored, self.changes.select(*self.keys, ACTION), self.keys, "left")
         rows = join_on_keys(rows, offered, self.keys, "left")
         action = f"coalesce({ACTION}, _otherwise, {literal(KEPT)})"
         return derive(rows, **{ACTION: action}).drop("_otherwise")
 
 
 def upsert(
-    table: Table, source: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()
+    table: Table, source: DataFrame | Staged, keys: Sequence[str], ignore: Collection[str] = ()
 ) -> MergeResult:
     """Insert new keys, update the rows that differ outside ``ignore``, and keep all others.
 
-    The first load creates the table. ``source`` is read twice, so it should be stored rows.
+    The first load creates the table; rows that are staged in it are then not written again. Later
+    merges read ``source`` twice, so it should be stored rows.
     """
     if not keys:
         raise ValueError(f"a merge into {table.name} needs at least one key column")
-    source_count, repeated = key_census(source, keys).first()
-    if repeated:
-        raise RepeatedKeys(f"{repeated} values of {list(keys)} repeat in the source of {table.name}")
-
-    if table.exists:
-        operation, changes = "MERGE", changes_between(table.read(), source, keys, ignore)
-    else:
-        operation, changes = "INITIAL_LOAD", derive(source, **{ACTION: literal(INSERT)})
-    patch = table.patch(changes, keys)
+    if not table.exists:
+        return _first_load(table, source if isinstance(source, Staged) else table.stage(source), keys)
+
+    rows = source.rows if isinstance(source, Staged) else source
+    source_count, changes = together(
+        table.spark,
+        lambda: _count_unique(rows, keys, table),
+        lambda: table.stage_changes(changes_between(table.read(), rows, keys, ignore)),
+    )
+    table.patch(changes, keys)
 
     stored = table.read()
-    target_count, duplicated = key_census(stored, keys).first()
-    return MergeResult(
-        table.name, operation, keys, source, source_count, patch, stored, target_count, duplicated
+    actions = (f"count_if({ACTION} = {literal(action)})" for action in (INSERT, UPDATE))
+    changed, census = together(
+        table.spark, changes.rows.selectExpr(*actions).first, key_census(stored, keys).first
     )
+    counts = MergeCounts(table.name, "MERGE", source_count, *changed, *census)
+    return MergeResult(counts, keys, rows, changes.rows, stored)
 
 
 def merge_report(spark: SparkSession, results: Iterable[MergeResult]) -> DataFrame:
     """One row per merge with its counts. It passes if no key repeats in the table."""
-    return report_frame(spark, [result.report_line() for result in results], REPORT_SCHEMA)
+    report = report_frame(spark, [result.counts for result in results], _COUNTS_SCHEMA)
+    return derive(report, status=f"if(duplicated_target_keys = 0, {literal(PASS)}, {literal(FAIL)})")
+
+
+def _first_load(table: Table, source: Staged, keys: Sequence[str]) -> MergeResult:
+    """The source's files become the table, so checking them checks both."""
+    count = _count_unique(source.rows, keys, table)
+    table.replace(source)
+    counts = MergeCounts(table.name, "INITIAL_LOAD", count, count, 0, count, 0)
+    changes = derive(source.rows, **{ACTION: literal(INSERT)})
+    return MergeResult(counts, keys, source.rows, changes, table.read())
+
+
+def _count_unique(source: DataFrame, keys: Sequence[str], table: Table) -> int:
+    count, repeated = key_census(source, keys).first()
+    if repeated:
+        raise RepeatedKeys(f"the source of {table.name} repeats {repeated} values of {list(keys)}")
+    return count

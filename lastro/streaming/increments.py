@@ -6,13 +6,14 @@ gets an increment twice: it either merges by key, or labels its write with the i
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.runtime.scratch import materialize, scratch_scope
+from lastro.runtime.session import settings
 from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 
@@ -49,13 +50,14 @@ class Increment:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and what to do with each increment of it."""
+    """A stream, and what to do with each increment of it. It starts with its own ``config``."""
 
     name: str
     warehouse: Warehouse
     stream: DataFrame
     apply: Callable[[Increment], None]
     output_mode: str = "append"
+    config: Mapping[str, str] = field(default_factory=dict)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the saved progress, then stop."""
@@ -73,4 +75,5 @@ class StreamJob:
     def _start(self, **trigger) -> StreamingQuery:
         progress = self.warehouse.root / "streams" / self.name
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return writer.trigger(**trigger).start(checkpointLocation=progress.path)
+        with settings(self.stream.sparkSession, self.config):
+            return writer.trigger(**trigger).start(checkpointLocation=progress.path)

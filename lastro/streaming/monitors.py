@@ -25,6 +25,9 @@ DENIED_ATTEMPTS = "denied_attempts"
 
 SEVERE_LEVELS = ("ALTO", "CRITICO")
 
+# Tasks aggregate their rows first, so only a row per hour and task reaches these.
+_FRESHNESS_STATE_STORES = 8
+
 _ALERT_TRANSACTION = ("transacao_id", "conta_id", "data_transacao", "valor")
 _ALERT_EVENT = ("evento_risco_id", "transacao_id", "nivel_risco", "data_evento")
 
@@ -49,7 +52,8 @@ def freshness_job(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
         table = warehouse.audit(FRESHNESS)
         table.patch(changes_between(table.read(), increment.rows, ["hora"]), ["hora"])
 
-    return StreamJob(FRESHNESS, warehouse, hourly, apply, output_mode="update")
+    few_stores = {"spark.sql.shuffle.partitions": str(_FRESHNESS_STATE_STORES)}
+    return StreamJob(FRESHNESS, warehouse, hourly, apply, output_mode="update", config=few_stores)
 
 
 def risk_alert_job(

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 
 from lastro.operators.skew import HOT_KEY_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
-from lastro.runtime.session import build_session
+from lastro.runtime.session import build_session, settings
 from lastro.sources.warehouse import Warehouse
 from tests import feeds
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

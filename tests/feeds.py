@@ -141,6 +141,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {entity.name: _awkward_rows(entity, chance) for entity in ENTITIES}
     for entity in CHANGE_LOGS:
         tables[entity.name] += [row(entity, **{entity.key: f"quiet {n}"}) for n in range(120)]
+    tables[REFUNDS.name].append(row(REFUNDS, batch=9, valor_estorno="rejects the whole batch"))
     files = csv_files({name: rows[:60] for name, rows in tables.items()})
     files["estornos/data=2026-05-01/lote=odd/ragged.csv"] = (
         "\n  \nestorno_id,Transacao_ID,,novo,novo\nE1\n\nE2,a,b,c,d,e\nestorno_id,Transacao_ID,,novo,novo\n"

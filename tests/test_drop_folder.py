@@ -8,11 +8,12 @@ import pytest
 from lastro.entities import CLIENTS, ENTITIES, REFUNDS
 from lastro.plans import landing
 from lastro.queries.landing import landing_table_profile
+from lastro.runtime.session import settings
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
 from lastro.sources.line_archive import restore_drop_folder
 from tests.feeds import frame, row, write_files
-from tests.support import assert_same_rows, expected, records, settings, table, values
+from tests.support import assert_same_rows, expected, records, table, values
 
 BATCH = "estornos/data=2026-07-01/lote=b1"
 

@@ -9,7 +9,7 @@ from lastro.operators.frames import derive
 from lastro.plans import gold, products, quality, star
 from lastro.plans.layers import Layers
 from lastro.plans.reports import STORED_REPORTS, stored_report
-from lastro.plans.silver import load_silver
+from lastro.plans.silver_load import load_silver
 from lastro.queries import gold as queries
 from lastro.queries.silver import FIRST_LOAD, silver_warehouse
 from tests.feeds import layers, row
@@ -117,7 +117,8 @@ def test_a_refresh_reports_what_it_restates(spark, awkward_dir):
 
 def test_a_refreshed_product_equals_a_rebuilt_one(spark, awkward_dir, warehouse):
     for day in (FIRST_LOAD, None, None):
-        restated = gold.refresh_client_months(warehouse, Layers.of(spark, awkward_dir, day).client_facts())
+        months = products.client_months(Layers.of(spark, awkward_dir, day).client_facts())
+        restated = gold.refresh_client_months(warehouse, months)
     assert restated.isEmpty()
     stored = warehouse.gold(gold.CLIENT_MONTHS).read().drop(gold.PROCESSED_AT)
     assert_same_rows(stored, expected(awkward_dir, "gold_cliente_mes"))

@@ -50,17 +50,17 @@ def test_the_audit_log_counts_every_layer_entity_and_batch(spark, awkward_dir):
 
 
 def test_a_failed_run_resumes_where_it_stood(spark, awkward_dir, warehouse, monkeypatch):
-    write_folder, landing = Table.write_folder, Feeds(spark, awkward_dir).landing
+    stage, landing = Table.stage, Feeds(spark, awkward_dir).landing
     breaking = {"silver_estornos", gold.FACT}
 
     def write_and_break_once(table, *arguments):
-        folder = write_folder(table, *arguments)
+        staged = stage(table, *arguments)
         if table.name in breaking:
             breaking.remove(table.name)
             raise OSError(f"lost the disk under {table.name}")
-        return folder
+        return staged
 
-    monkeypatch.setattr(Table, "write_folder", write_and_break_once)
+    monkeypatch.setattr(Table, "stage", write_and_break_once)
     with pytest.raises(OSError):
         medallion.run_from_tables(landing, warehouse)
     assert not warehouse.silver(REFUNDS).exists
@@ -69,7 +69,7 @@ def test_a_failed_run_resumes_where_it_stood(spark, awkward_dir, warehouse, monk
     run = medallion.run_from_tables(landing, warehouse)
 
     attempts = dict(values(run.stored_tables("bronze", "silver", "gold"), "table_name", "tentativa"))
-    stored_by = ("silver_eventos_risco", "silver_estornos", gold.CARD_DIM, gold.FACT)
+    stored_by = ("silver_transacoes", "silver_estornos", gold.CARD_DIM, gold.FACT)
     assert [attempts[name] for name in stored_by] == [1, 2, 2, 3]
     assert len(attempts) == 20
     fact = warehouse.gold(gold.FACT).read().drop(gold.PROCESSED_AT)

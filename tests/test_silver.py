@@ -8,6 +8,7 @@ from lastro.operators.frames import derive
 from lastro.operators.history import broken_keys
 from lastro.operators.rules import REASON
 from lastro.plans import integrity, silver
+from lastro.plans.silver_load import load_silver
 from lastro.queries import silver as queries
 from tests.feeds import layers, row
 from tests.support import assert_same_rows, at, expected, values
@@ -78,7 +79,7 @@ def test_an_audit_names_the_keys_that_blind_appending_broke(spark):
 
 def test_integrity_tests_catch_every_kind_of_damage(spark, warehouse):
     transactions = [row(TRANSACTIONS), row(TRANSACTIONS, transacao_id="orphan", conta_id="none")]
-    silver.load_silver(warehouse, layers(spark, {TRANSACTIONS: transactions}).bronze)
+    load_silver(warehouse, layers(spark, {TRANSACTIONS: transactions}).bronze)
 
     def damage(table, how):
         table.replace(how(table.read()))

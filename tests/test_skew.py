@@ -12,7 +12,8 @@ from lastro.operators.lookups import lookup
 from lastro.operators.skew import by_key
 from lastro.plans.layers import Layers
 from lastro.queries.history import history_client_lookup
-from tests.support import settings, values
+from lastro.runtime.session import settings
+from tests.support import values
 
 ROWS = 6000
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

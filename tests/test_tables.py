@@ -63,9 +63,9 @@ def test_a_merge_inserts_updates_and_keeps(stored, things):
     merged = upsert(stored(), second, ["id"], ignore=["seen"])
     again = upsert(stored(), second, ["id"], ignore=["seen"])
 
-    assert created.report_line() == ("things", "INITIAL_LOAD", 4, 4, 0, 4, 0, "PASS")
-    assert merged.report_line() == ("things", "MERGE", 4, 1, 1, 5, 0, "PASS")
-    assert again.report_line() == ("things", "MERGE", 4, 0, 0, 5, 0, "PASS")
+    assert created.counts == ("things", "INITIAL_LOAD", 4, 4, 0, 4, 0)
+    assert merged.counts == ("things", "MERGE", 4, 1, 1, 5, 0)
+    assert again.counts == ("things", "MERGE", 4, 0, 0, 5, 0)
     assert values(merged.rows_with_action(), "id", ACTION, "seen") == [
         (None, "UNCHANGED", 1),
         ("changed", "UPDATE", 2),
