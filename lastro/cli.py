@@ -29,12 +29,12 @@ _INSPECTIONS: dict[str, Callable[[DropFolder], DataFrame]] = {
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take a drop folder through all layers; fail if a check fails."""
     warehouse = Warehouse(spark, options.storage)
-    medallion.run_medallion(
-        DropFolder(spark, options.drop_folder, options.multi_line),
-        warehouse,
-        resume=not options.start_over,
-        grading=CRITICAL_AS_HIGH if options.rank_critical else PUBLISHED_GRADING,
-    )
+    folder = DropFolder(spark, options.drop_folder, options.multi_line)
+    grading = CRITICAL_AS_HIGH if options.rank_critical else PUBLISHED_GRADING
+    if options.incremental:
+        medallion.run_incrementally(folder, warehouse, grading)
+    else:
+        medallion.run_medallion(folder, warehouse, not options.start_over, grading)
     medallion.release(warehouse)
 
 
@@ -97,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     loading = add(load, "drop_folder", "storage", has_result=False)
-    loading.add_argument("--start-over", action="store_true", help="don't resume a stopped run")
+    extent = loading.add_mutually_exclusive_group()
+    extent.add_argument("--incremental", action="store_true", help="load only the new files")
+    extent.add_argument("--start-over", action="store_true", help="don't resume a stopped run")
     loading.add_argument("--multi-line", action="store_true", help="values may hold line breaks")
     loading.add_argument("--rank-critical", action="store_true", help="count CRITICO as ALTO")
     add(gate, "storage", has_result=False)

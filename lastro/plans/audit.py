@@ -8,11 +8,12 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lastro.entities import ENTITIES, Entity
 from lastro.functions.sql import literal
 from lastro.operators.frames import report_frame, summarize, union_all
-from lastro.sources.tables import Table
+from lastro.runtime.scratch import scratch_scope
 from lastro.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,48 +25,68 @@ WRITTEN = "records_written"
 REJECTED = "records_rejected"
 
 _ROLES = (READ, WRITTEN, REJECTED)
-_COUNTS_SCHEMA = "entity_name string, batch_id string, " + ", ".join(f"{r} bigint" for r in _ROLES)
+_COUNTS_SCHEMA = (
+    f"entity_name string, batch_id string, {READ} bigint, {WRITTEN} bigint, {REJECTED} bigint"
+)
+LOG_SCHEMA = (
+    "execution_id string, job_name string, layer string, entity_name string, batch_id string,"
+    f" execution_status string, {READ} bigint, {WRITTEN} bigint, {REJECTED} bigint,"
+    " execution_start timestamp, execution_end timestamp, error_message string"
+)
 
-# What yields the tables that a layer touches for an entity, and the counts their rows add to.
-Flow = Callable[[Entity], dict[Table, set[str]]]
+# What yields the rows that a layer handles for an entity, each with the counts that they add to.
+Flow = Callable[[Entity], list[tuple[DataFrame, set[str]]]]
+
+
+def unfinished_job(warehouse: Warehouse) -> str | None:
+    """The name of the job whose run was stopped, if the last one was."""
+    state = warehouse.audit(LOG_TABLE).labels
+    return None if state.get("finished") else state.get("job_name")
 
 
 class Run:
-    """One execution of a load, over as many attempts as it takes.
+    """One execution of a job, over as many attempts as it takes.
 
-    If the log's last run never finished, this is its next attempt, unless ``resume`` is false.
-    Tables written through ``warehouse`` are labelled with the execution and the attempt.
+    If the last run was of this job and never finished, this is its next attempt, unless ``resume``
+    is false. Tables written through ``warehouse`` are labelled with the execution and the attempt.
     """
 
     def __init__(self, warehouse: Warehouse, job_name: str, resume: bool = True):
         warehouse.create_areas()
-        self.job_name = job_name
         self._log = warehouse.audit(LOG_TABLE)
-        last = self._log.labels if resume and not self._log.labels.get("finished") else {}
-        self.execution_id = last.get("execution_id", str(uuid.uuid4()))
-        self.attempt = last.get("attempt", 0) + 1
-        self._layers_done = last.get("layers_done", [])
-        self.warehouse = warehouse.stamped(execution_id=self.execution_id, attempt=self.attempt)
-
-        self._log.create(self._records("", _now()).schema)
-        self._log.label(**self.warehouse.stamp, layers_done=self._layers_done, finished=False)
+        self._log.create(StructType.fromDDL(LOG_SCHEMA))
+        if resume and unfinished_job(warehouse) == job_name:
+            self._log.label(attempt=self._log.labels["attempt"] + 1)
+        else:
+            self._log.label(
+                job_name=job_name,
+                number=self._log.labels.get("number", 0) + 1,
+                execution_id=str(uuid.uuid4()),
+                attempt=1,
+                layers_done=[],
+                finished=False,
+            )
+        state = self._log.labels
+        self.job_name, self.number, self.execution_id = job_name, state["number"], state["execution_id"]
+        self.warehouse = warehouse.stamped(execution_id=self.execution_id, attempt=state["attempt"])
 
     def layer(self, name: str, job: Callable[[Warehouse], object], flow: Flow | None = None) -> None:
         """Run a layer's job, unless an earlier attempt completed it, and log the outcome.
 
         With a ``flow`` there is a record per entity and batch, counted from the stored tables.
         """
-        if name in self._layers_done:
+        done = self._log.labels["layers_done"]
+        if name in done:
             log.info("%s was completed by an earlier attempt", name)
             return
         start = _now()
         try:
-            job(self.warehouse)
+            with scratch_scope():
+                job(self.warehouse)
         except Exception as error:
             self._log.append(self._records(name, start, error=f"{type(error).__name__}: {error}"))
             raise
-        self._layers_done = [*self._layers_done, name]
-        self._log.append(self._records(name, start, flow), layers_done=self._layers_done)
+        self._log.append(self._records(name, start, flow), layers_done=[*done, name])
         log.info("%s took %.1f s", name, (_now() - start).total_seconds())
 
     def finish(self) -> None:
@@ -110,13 +131,13 @@ class Run:
 
 def _count(flow: Flow) -> DataFrame:
     rows = union_all(
-        table.read().selectExpr(
+        part.selectExpr(
             f"{literal(entity.name)} AS entity_name",
             "_batch_id AS batch_id",
             *(f"{role in roles} AS {role}" for role in _ROLES),
         )
         for entity in ENTITIES
-        for table, roles in flow(entity).items()
+        for part, roles in flow(entity)
     )
     counts = {role: f"count_if({role})" for role in _ROLES}
     return summarize(rows, ["entity_name", "batch_id"], **counts)

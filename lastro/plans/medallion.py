@@ -1,25 +1,48 @@
-"""The whole load, layer by layer. Each layer reads what the one before it stored."""
+"""Whole loads, layer by layer. Each layer reads what the one before it stored.
+
+Bad records go to the quarantine and failed checks are recorded; neither stops a run. ``release``
+gives the verdict. A run that was stopped continues where it stood when it is started again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
 
-from lastro.entities import Entity
+from lastro.entities import ENTITIES, Entity
 from lastro.functions.risk import PUBLISHED_GRADING
-from lastro.plans.audit import READ, REJECTED, WRITTEN, Run
-from lastro.plans.bronze import load_bronze
+from lastro.plans import incremental
+from lastro.plans.audit import READ, REJECTED, WRITTEN, Flow, Run, unfinished_job
+from lastro.plans.bronze import load_bronze, to_bronze
 from lastro.plans.gold import build_gold
 from lastro.plans.integrity import check_silver, enforce_integrity
 from lastro.plans.landing import LandingRows, load_landing
 from lastro.plans.quality import check_gold, enforce_gate
-from lastro.plans.silver_load import load_silver
+from lastro.plans.silver import deliveries
+from lastro.plans.silver_load import GENERATIONS, load_silver, stored_keys
 from lastro.plans.validation import validate_landing
-from lastro.runtime.concurrency import together
-from lastro.runtime.scratch import scratch_scope
+from lastro.runtime.concurrency import for_each, together
 from lastro.sources.drop_folder import DropFolder
+from lastro.sources.increments import Increment
 from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 
+# Per layer, the kinds of table whose rows the audit log counts, and what it counts them as. The
+# quarantine adds to no count in the last two, but gives a wholly rejected batch its record.
+_COUNTED = {
+    "landing": {Warehouse.landing: {READ, WRITTEN}},
+    "validation": {Warehouse.validated: {READ, WRITTEN}, Warehouse.rejected: {READ, REJECTED}},
+    "bronze": {Warehouse.validated: {READ}, Warehouse.bronze: {WRITTEN}, Warehouse.rejected: set()},
+    "silver": {
+        Warehouse.bronze: {READ},
+        Warehouse.silver: {WRITTEN},
+        Warehouse.orphans: {REJECTED},
+        Warehouse.rejected: set(),
+    },
+}
+
 
 def run_medallion(
     folder: DropFolder,
@@ -27,27 +50,45 @@ def run_medallion(
     resume: bool = True,
     grading: Mapping[str, str] = PUBLISHED_GRADING,
 ) -> Run:
-    """Take the drop folder through all layers, and store the results of all checks.
+    """Take all files of the drop folder through all layers, and store the results of all checks."""
+    run = Run(warehouse, "full_load", resume)
+    run.layer("landing", partial(load_landing, folder=folder), _flow(warehouse, "landing"))
+    refine(run, lambda entity: warehouse.landing(entity).read())
+    return _conclude(run, grading)
+
+
+def run_incrementally(
+    folder: DropFolder, warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRADING
+) -> Run:
+    """Take only the files that are new to Landing through to Silver; then rebuild and check Gold.
 
-    Bad records go to the quarantine and failed checks are recorded; neither stops the run. Call
-    ``release`` for the verdict. A run that was stopped continues where it stood.
+    Silver ends as a first load of all files would leave it. Files must not change once landed.
     """
-    run = Run(warehouse, "medallion", resume)
+    name = "incremental_load"
+    if unfinished_job(warehouse) not in (None, name):
+        raise RuntimeError("a full load was stopped halfway; finish it first")
+    run = Run(warehouse, name)
+    increment = Increment(name, run.number)
 
-    def landing_flow(entity: Entity) -> dict[Table, set[str]]:
-        return {warehouse.landing(entity): {READ, WRITTEN}}
+    def land(target: Warehouse, entity: Entity) -> None:
+        incremental.land_files(target, entity, folder, folder.files(entity), increment)
 
-    run.layer("landing", lambda target: load_landing(target, folder), landing_flow)
-    refine(run, lambda entity: warehouse.landing(entity).read())
-    run.layer("gold", lambda target: build_gold(target, grading))
-    run.layer("quality", _check_all)
-    run.finish()
-    return run
+    def validate(target: Warehouse, entity: Entity) -> None:
+        incremental.validate_rows(target, entity, increment.rows_in(target.landing(entity)), increment)
+
+    def type_rows(target: Warehouse, entity: Entity) -> None:
+        valid = increment.rows_in(target.validated(entity))
+        increment.append_once(target.bronze(entity), to_bronze(valid, entity))
+
+    for layer, step in {"landing": land, "validation": validate, "bronze": type_rows}.items():
+        run.layer(layer, partial(_for_all_entities, step), _flow(warehouse, layer, increment.rows_in))
+    run.layer("silver", partial(_extend_silver, increment))
+    return _conclude(run, grading)
 
 
 def run_from_tables(landing: LandingRows, warehouse: Warehouse, resume: bool = True) -> Run:
     """Take feeds that are landed already through validation, Bronze, Silver and Gold."""
-    run = Run(warehouse, "from_tables", resume)
+    run = Run(warehouse, "load_from_tables", resume)
     refine(run, landing)
     run.layer("gold", build_gold)
     run.finish()
@@ -56,25 +97,9 @@ def run_from_tables(landing: LandingRows, warehouse: Warehouse, resume: bool = T
 
 def refine(run: Run, landing: LandingRows) -> None:
     """Take Landing rows through validation, Bronze and Silver, with audit records for each."""
-    stored = run.warehouse
-
-    def validation_flow(entity: Entity) -> dict[Table, set[str]]:
-        return {stored.validated(entity): {READ, WRITTEN}, stored.rejected(entity): {READ, REJECTED}}
-
-    # The quarantine adds to no count in these two, but gives wholly rejected batches a record.
-    def bronze_flow(entity: Entity) -> dict[Table, set[str]]:
-        tables = {stored.validated(entity): {READ}, stored.bronze(entity): {WRITTEN}}
-        return {**tables, stored.rejected(entity): set()}
-
-    def silver_flow(entity: Entity) -> dict[Table, set[str]]:
-        tables = {stored.bronze(entity): {READ}, stored.silver(entity): {WRITTEN}}
-        orphans = {stored.orphans(entity): {REJECTED}} if entity.parents else {}
-        return {**tables, **orphans, stored.rejected(entity): set()}
-
-    run.layer("validation", lambda target: validate_landing(target, landing), validation_flow)
-    run.layer("bronze", load_bronze, bronze_flow)
-    with scratch_scope():
-        run.layer("silver", load_silver, silver_flow)
+    validate = partial(validate_landing, landing=landing)
+    for layer, job in {"validation": validate, "bronze": load_bronze, "silver": load_silver}.items():
+        run.layer(layer, job, _flow(run.warehouse, layer))
 
 
 def release(warehouse: Warehouse) -> None:
@@ -83,5 +108,39 @@ def release(warehouse: Warehouse) -> None:
     enforce_gate(warehouse)
 
 
-def _check_all(warehouse: Warehouse) -> None:
-    together(warehouse.spark, lambda: check_gold(warehouse), lambda: check_silver(warehouse))
+def _flow(warehouse: Warehouse, layer: str, rows: Callable[[Table], DataFrame] = Table.read) -> Flow:
+    def flow(entity: Entity) -> list[tuple[DataFrame, set[str]]]:
+        tables = [(table_of(warehouse, entity), roles) for table_of, roles in _COUNTED[layer].items()]
+        return [(rows(table), roles) for table, roles in tables if table.exists]
+
+    return flow
+
+
+def _for_all_entities(step: Callable[[Warehouse, Entity], None], warehouse: Warehouse) -> None:
+    for_each(warehouse.spark, ENTITIES, partial(step, warehouse))
+
+
+def _extend_silver(increment: Increment, warehouse: Warehouse) -> None:
+    known = partial(stored_keys, warehouse)
+
+    def extend(entity: Entity) -> None:
+        rows = deliveries(increment.rows_in(warehouse.bronze(entity)), entity)
+        if entity.is_change_log:
+            incremental.extend_history(warehouse, entity, rows)
+            return
+        if warehouse.orphans(entity).exists:
+            rows = rows.union(incremental.rows_in_doubt(warehouse, entity, known))
+        incremental.upsert_events(warehouse, entity, rows, known)
+
+    for generation in GENERATIONS:
+        for_each(warehouse.spark, generation, extend)
+
+
+def _conclude(run: Run, grading: Mapping[str, str]) -> Run:
+    def check(warehouse: Warehouse) -> None:
+        together(warehouse.spark, partial(check_gold, warehouse), partial(check_silver, warehouse))
+
+    run.layer("gold", partial(build_gold, grading=grading))
+    run.layer("quality", check)
+    run.finish()
+    return run

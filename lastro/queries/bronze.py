@@ -12,9 +12,9 @@ from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Store the six Bronze tables, and report rows and hashes per batch."""
-    return bronze.bronze_summary(_loaded(spark, data_dir))
+    return bronze.bronze_summary(_loaded(spark, data_dir, storage))
 
 
 def bronze_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def bronze_cdc_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.count_operations({entity: layers.bronze(entity).rows() for entity in CHANGE_LOGS})
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+def _loaded(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, storage)
     validate_landing(warehouse, Feeds(spark, data_dir).landing)
     bronze.load_bronze(warehouse)
     return warehouse

@@ -13,13 +13,13 @@ from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
 
 
-def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_reach(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Store a sketch per month, and estimate distinct ids per month and overall from those.
 
     Copies of a row don't change a sketch, so the valid rows need no shuffle to remove them.
     """
     rows = well_formed(Feeds(spark, data_dir).landing(TRANSACTIONS), TRANSACTIONS)
-    table = Warehouse.temporary(spark).gold("monthly_reach_sketches")
+    table = Warehouse(spark, storage).gold("monthly_reach_sketches")
     table.replace(sketches.monthly_sketches(typed(rows, TRANSACTIONS)))
     return sketches.estimate_reach(table.read())
 

@@ -65,9 +65,9 @@ def gold_features_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers.of(spark, data_dir).features()
 
 
-def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_build(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Store Silver, build the eight Gold tables from it, and return their control totals."""
-    return gold.control_totals(_built(spark, data_dir))
+    return gold.control_totals(_built(spark, data_dir, storage))
 
 
 def gold_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,9 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir).audit(gold.RECONCILIATION).read()
 
 
-def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_quality_gate(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Build Gold, run the 33 checks on it, and return their stored results, failed or not."""
-    return quality.check_gold(_built(spark, data_dir)).drop(quality.CHECKED_AT)
+    return quality.check_gold(_built(spark, data_dir, storage)).drop(quality.CHECKED_AT)
 
 
 def quality_checks_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_month_refresh(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
     """Store the monthly product of the first load, refresh it, and return what was restated."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark)
 
     def product(as_of: date | None) -> DataFrame:
         return products.client_months(Layers.of(spark, data_dir, as_of).client_facts())
@@ -110,7 +110,7 @@ def client_month_refresh(spark: SparkSession, data_dir: str, first_load: date =
     return gold.refresh_client_months(warehouse, current)
 
 
-def _built(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = silver_warehouse(spark, data_dir)
+def _built(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
+    warehouse = silver_warehouse(spark, data_dir, storage)
     gold.build_gold(warehouse)
     return warehouse

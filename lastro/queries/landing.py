@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lastro.entities import CLIENTS, TRANSACTIONS
 from lastro.operators.frames import sort_result
 from lastro.plans import landing
-from lastro.runtime.scratch import scratch_folder
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
 from lastro.sources.line_archive import restore_drop_folder
@@ -21,7 +20,7 @@ def archived_drop_folder(spark: SparkSession, data_dir: str) -> DropFolder:
 
 def landing_publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six feeds as CSV batches, and report on each batch from its written files."""
-    folder = DropFolder(spark, scratch_folder(spark, "drop").path, multi_line=True)
+    folder = DropFolder(spark, multi_line=True)
     landing.publish_batches(folder, Feeds(spark, data_dir).landing)
     return landing.published_summary(folder)
 
@@ -31,9 +30,9 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_drop_folder(spark, data_dir).inventory()
 
 
-def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_load(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Load all batches into six Landing tables, and count what each batch brought."""
-    return landing.landing_summary(_loaded(spark, data_dir))
+    return landing.landing_summary(_loaded(spark, data_dir, storage))
 
 
 def landing_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def landing_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.malformed_lines(Feeds(spark, data_dir).archived_lines())
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+def _loaded(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, storage)
     landing.load_landing(warehouse, archived_drop_folder(spark, data_dir))
     return warehouse

@@ -15,35 +15,35 @@ SCORED_FROM = date(2026, 6, 1)
 
 
 def learn_refund_propensity(
-    spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM
+    spark: SparkSession, data_dir: str, storage: str | None = None, scored_from: date = SCORED_FROM
 ) -> DataFrame:
     """The chance that each recent transaction is refunded, learned from the earlier ones."""
     assessed = Layers.of(spark, data_dir).transactions(risk=True, refunds=True)
     fact = materialize(assessed.select("transacao_id", *models.REFUND_INPUTS, "possui_estorno"))
-    path = Warehouse.temporary(spark).new_model_path("refund_propensity")
+    path = Warehouse(spark, storage).new_model_path("refund_propensity")
     scored = models.refund_propensity(fact, scored_from, path)
     return scored.select("transacao_id", "possui_estorno", "probabilidade")
 
 
-def learn_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_missing_segments(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """The likely segment of clients without one. The held-out accuracy goes to the audit area."""
     features = materialize(Layers.of(spark, data_dir).spending_features())
     predictions = models.predict_segments(features)
-    Warehouse.temporary(spark).report("segment_accuracy", models.held_out_accuracy(predictions))
+    Warehouse(spark, storage).report("segment_accuracy", models.held_out_accuracy(predictions))
     return predictions
 
 
-def learn_client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_client_clusters(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Five behaviour profiles of the active clients. The model is stored for new clients."""
     features = Layers.of(spark, data_dir).spending_features()
     active = materialize(features.where("quantidade_transacoes > 0"))
     model = models.train_client_clusters(active)
-    model.save(Warehouse.temporary(spark).new_model_path("client_clusters"))
+    model.save(Warehouse(spark, storage).new_model_path("client_clusters"))
     return models.assign_clusters(model, active)
 
 
-def learn_transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_transaction_anomalies(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """How atypical each transaction is for its account, and in which respect."""
     transactions = materialize(Layers.of(spark, data_dir).transactions().select(*anomalies.INPUTS))
-    habits = anomalies.learn_habits(transactions).store(Warehouse.temporary(spark))
+    habits = anomalies.learn_habits(transactions).store(Warehouse(spark, storage))
     return anomalies.score_anomalies(transactions, habits, learned_from=True)

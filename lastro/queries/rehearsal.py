@@ -22,7 +22,7 @@ from lastro.plans import activity, rehearsal
 from lastro.plans.layers import Layers
 from lastro.queries.silver import event_listing
 from lastro.runtime.concurrency import for_each
-from lastro.runtime.scratch import materialize, scratch_folder
+from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 
 SEED = 42
@@ -102,7 +102,5 @@ def _changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def _published(batch: DataFrame, entity: Entity, day: date = CHANGE_DAY) -> DataFrame:
-    spark = batch.sparkSession
-    folder = DropFolder(spark, scratch_folder(spark, "drop").path)
-    rehearsal.publish_batch(folder, entity, batch, day, "batch_rehearsal")
+    rehearsal.publish_batch(DropFolder(batch.sparkSession), entity, batch, day, "batch_rehearsal")
     return batch

@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.plans import gold, medallion
 from lastro.plans.audit import Run
 from lastro.queries.landing import archived_drop_folder
+from lastro.queries.silver import FIRST_LOAD
+from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
+from lastro.sources.line_archive import RestoredFiles
 from lastro.sources.warehouse import Warehouse
 
 
-def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_end_to_end(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Take the CSV batches through every layer and check, and return the stored client features.
 
     ``python -m lastro load`` runs the same job on any folder, and fails if a check does.
     """
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, storage)
     medallion.run_medallion(archived_drop_folder(spark, data_dir), warehouse)
     return warehouse.gold(gold.CLIENT_FEATURES).read().drop(gold.PROCESSED_AT)
 
 
-def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_incremental_load(
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+) -> DataFrame:
+    """Load the batches up to a day, then only those that land later, and return the features."""
+    warehouse, folder = Warehouse(spark), DropFolder(spark)
+    files = RestoredFiles(Feeds(spark, data_dir).archived_lines())
+    later = {path for path in files.paths if path.split("/")[1:2] > [f"data={first_load}"]}
+    for delivery in (set(files.paths) - later, later):
+        files.deliver(folder, delivery)
+        medallion.run_incrementally(folder, warehouse)
+    return warehouse.gold(gold.CLIENT_FEATURES).read().drop(gold.PROCESSED_AT)
+
+
+def run_audit_log(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Run validation, Bronze and Silver, and return the audit records that the run stored."""
-    run = Run(Warehouse.temporary(spark), "refine")
+    run = Run(Warehouse(spark, storage), "refine")
     medallion.refine(run, Feeds(spark, data_dir).landing)
     run.finish()
     return run.records().drop("job_name")

@@ -29,9 +29,9 @@ from lastro.sources.warehouse import Warehouse
 FIRST_LOAD = date(2026, 6, 30)
 
 
-def silver_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def silver_warehouse(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
     """A scratch warehouse with the Silver and orphan tables of all feed rows."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, storage)
     load_silver(warehouse, Layers.of(spark, data_dir).bronze)
     return warehouse
 
@@ -67,9 +67,9 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.late_transactions(silver_transacoes(spark, data_dir))
 
 
-def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_transactions(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Quarantine the transactions whose account or card is unknown, with a reason for each."""
-    table = Warehouse.temporary(spark).orphans(TRANSACTIONS)
+    table = Warehouse(spark, storage).orphans(TRANSACTIONS)
     table.replace(silver.stamped(Layers.of(spark, data_dir).orphans(TRANSACTIONS)))
     return table.read().select(
         "transacao_id",
@@ -84,9 +84,9 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_child_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_child_events(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Quarantine the risk events and refunds whose transaction isn't a trusted one."""
-    layers, warehouse = Layers.of(spark, data_dir), Warehouse.temporary(spark)
+    layers, warehouse = Layers.of(spark, data_dir), Warehouse(spark, storage)
     trusted_ids = materialize(layers.known_keys(TRANSACTIONS))
 
     def quarantine(entity: Entity) -> DataFrame:
@@ -110,7 +110,7 @@ def orphan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_load(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
     """Report every merge of three runs: the first load, the later batches, and a rerun."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark)
     reports = []
     for run, as_of in enumerate((first_load, None, None), start=1):
         results = load_silver(warehouse, Layers.of(spark, data_dir, as_of).bronze)
@@ -118,9 +118,9 @@ def silver_load(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOA
     return union_all(reports)
 
 
-def silver_integrity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_integrity_tests(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Store Silver and test its 16 business rules. A failed test raises an error."""
-    warehouse = silver_warehouse(spark, data_dir)
+    warehouse = silver_warehouse(spark, data_dir, storage)
     results = integrity.check_silver(warehouse)
     integrity.enforce_integrity(warehouse)
     return results
@@ -162,7 +162,7 @@ def _merged(
     def source(as_of: date | None) -> DataFrame:
         return silver.stamped(silver_rows(Layers.of(spark, data_dir, as_of), entity))
 
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark)
     _, current = together(
         spark,
         lambda: merge_into_silver(warehouse, entity, source(first_load)),

@@ -13,19 +13,20 @@ from lastro.entities import ACCOUNTS, CARDS, RISK_EVENTS, TRANSACTIONS
 from lastro.plans import silver, validation
 from lastro.plans.layers import Layers
 from lastro.runtime.concurrency import for_each
-from lastro.runtime.scratch import materialize, scratch_folder
+from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
-from lastro.streaming import ingestion, monitors, upserts
+from lastro.streaming import monitors
+from lastro.streaming.layers import event_upsert_job, history_job, landing_job, validation_job
 from lastro.streaming.replay import replay, replay_files
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transaction files as they land, each once, and return the Landing table."""
-    warehouse = Warehouse.temporary(spark)
-    folder = DropFolder(spark, scratch_folder(spark, "drop").path)
-    job = ingestion.landing_job(warehouse, folder, TRANSACTIONS)
+    warehouse = Warehouse(spark)
+    folder = DropFolder(spark)
+    job = landing_job(warehouse, folder, TRANSACTIONS)
     replay_files(job, Feeds(spark, data_dir).archived_lines(), folder)
     lineage = ("_source_file_path", "_processing_date", "_batch_id", "_schema_version")
     return warehouse.landing(TRANSACTIONS).read().select(*TRANSACTIONS.columns, *lineage)
@@ -33,40 +34,40 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate transactions as they arrive, and count the stored verdicts per batch."""
-    warehouse = Warehouse.temporary(spark)
-    job = partial(ingestion.validation_job, warehouse, TRANSACTIONS)
+    warehouse = Warehouse(spark)
+    job = partial(validation_job, warehouse, TRANSACTIONS)
     replay(job, Feeds(spark, data_dir).landing(TRANSACTIONS))
     return validation.count_verdicts(warehouse, TRANSACTIONS)
 
 
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the trusted transactions current from repeated, corrected and late deliveries."""
-    warehouse, layers = Warehouse.temporary(spark), Layers.of(spark, data_dir)
+    warehouse, layers = Warehouse(spark), Layers.of(spark, data_dir)
     parents = (ACCOUNTS, CARDS)
     keys = for_each(spark, parents, lambda parent: materialize(layers.known_keys(parent)))
-    job = partial(upserts.event_upsert_job, warehouse, TRANSACTIONS, dict(zip(parents, keys)).get)
+    job = partial(event_upsert_job, warehouse, TRANSACTIONS, dict(zip(parents, keys)).get)
     replay(job, layers.landing(TRANSACTIONS))
     return warehouse.silver(TRANSACTIONS).read().drop(silver.PROCESSED_AT)
 
 
 def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the account history from changes that arrive out of order."""
-    warehouse = Warehouse.temporary(spark)
-    job = partial(upserts.history_job, warehouse, ACCOUNTS)
+    warehouse = Warehouse(spark)
+    job = partial(history_job, warehouse, ACCOUNTS)
     replay(job, Feeds(spark, data_dir).landing(ACCOUNTS))
     return warehouse.silver(ACCOUNTS).read().drop(silver.PROCESSED_AT)
 
 
 def stream_hourly_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of intake, how many transaction rows came and how late they were."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark)
     replay(partial(monitors.freshness_job, warehouse), Feeds(spark, data_dir).landing(TRANSACTIONS))
     return warehouse.audit(monitors.FRESHNESS).read()
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on the severe risk events that come within an hour of their transaction."""
-    warehouse, feeds = Warehouse.temporary(spark), Feeds(spark, data_dir)
+    warehouse, feeds = Warehouse(spark), Feeds(spark, data_dir)
     job = partial(monitors.risk_alert_job, warehouse)
     replay(job, feeds.landing(TRANSACTIONS), feeds.landing(RISK_EVENTS))
     return warehouse.gold(monitors.ALERTS).read()
@@ -74,7 +75,7 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_denied_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of three or more denied attempts on an account."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark)
     job = partial(monitors.denied_burst_job, warehouse)
     replay(job, Feeds(spark, data_dir).landing(TRANSACTIONS))
     return monitors.denied_bursts(warehouse)

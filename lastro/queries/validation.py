@@ -26,9 +26,9 @@ from lastro.sources.warehouse import Warehouse
 RUN_DATE = date(2026, 7, 21)
 
 
-def landing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_validate(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Store the valid and the rejected rows of all six feeds, and report the valid shares."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, storage)
     validation.validate_landing(warehouse, Feeds(spark, data_dir).landing)
     return validation.validation_summary(warehouse)
 

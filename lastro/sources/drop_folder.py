@@ -11,7 +11,7 @@ from lastro.functions.sql import literal
 from lastro.operators.frames import derive, summarize
 from lastro.operators.lookups import lookup
 from lastro.runtime.files import Location
-from lastro.runtime.scratch import materialize
+from lastro.runtime.scratch import materialize, scratch_folder
 from lastro.runtime.session import configure
 from lastro.sources.csv_files import WRITE_OPTIONS, CsvFiles, file_paths
 
@@ -28,11 +28,14 @@ def batch_files_only(rows: DataFrame) -> DataFrame:
 
 
 class DropFolder:
-    """Reads and writes batches. With ``multi_line``, quoted values may hold line breaks."""
+    """Reads and writes the batches under ``root``; without a root, in a new scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str, multi_line: bool = False):
+    With ``multi_line``, quoted values may hold line breaks, but a file is read by a single task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, multi_line: bool = False):
         self.spark = configure(spark)
-        self.root = Location(spark, root)
+        self.root = scratch_folder(spark, "drop") if root is None else Location(spark, root)
         self._csv = CsvFiles(self.root, depth=4, multiLine=multi_line)
 
     def files(self, entity: Entity | None = None) -> DataFrame:

@@ -52,8 +52,7 @@ class RestoredFiles:
 
 def restore_drop_folder(lines: DataFrame, root: str | None = None) -> DropFolder:
     """Write the archived files under ``root``, or into a new scratch folder."""
-    spark = lines.sparkSession
-    folder = DropFolder(spark, root or scratch_folder(spark, "drop").path)
+    folder = DropFolder(lines.sparkSession, root)
     files = RestoredFiles(lines)
     files.deliver(folder, files.paths)
     return folder

@@ -92,6 +92,10 @@ class Table:
         written = changes.where(f"{ACTION} <> {literal(DELETE)}").drop(ACTION, "_patch")
         return untouched.unionByName(written)
 
+    def read_folder(self, folder: str) -> DataFrame:
+        """The rows of one write."""
+        return self._scan([folder], self.schema)
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists:
@@ -123,9 +127,10 @@ class Table:
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
         self._commit(Version(schema=staged.rows.schema.jsonValue(), parts=[staged.folder]), labels)
 
-    def append(self, rows: DataFrame, **labels) -> None:
+    def append(self, rows: DataFrame | Staged, **labels) -> None:
         """Add ``rows``. Columns that are new to the table are null in its earlier rows."""
-        schema, parts = self._widened(rows), [*self._version.parts, self.stage(rows).folder]
+        staged = rows if isinstance(rows, Staged) else self.stage(rows)
+        schema, parts = self._widened(staged.rows), [*self._version.parts, staged.folder]
         self._commit(replace(self._version, schema=schema, parts=parts), labels)
 
     def patch(self, changes: DataFrame | Staged, keys: Sequence[str], **labels) -> None:

@@ -22,18 +22,16 @@ AREAS = ("landing", "bronze", "silver", "gold", "quarantine", "audit")
 
 
 class Warehouse:
-    """Tables under ``root/AREA/NAME``. Every write is labelled with the ``stamp`` of its run."""
+    """Tables under ``root/AREA/NAME``; without a root, in a new scratch folder for a trial run.
 
-    def __init__(self, spark: SparkSession, root: str, stamp: Mapping | None = None):
+    Every write is labelled with the ``stamp`` of the run that makes it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, stamp: Mapping | None = None):
         self.spark = configure(spark)
-        self.root = Location(spark, root)
+        self.root = scratch_folder(spark, "warehouse") if root is None else Location(spark, root)
         self.stamp = stamp or {}
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared scratch space, for trial runs."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
-
     def stamped(self, **stamp) -> Warehouse:
         """The same warehouse, as a run that is identified by ``execution_id`` writes to it."""
         return type(self)(self.spark, self.root.path, stamp)

@@ -14,40 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastro.runtime.scratch import materialize, scratch_scope
 from lastro.runtime.session import settings
-from lastro.sources.tables import Table
+from lastro.sources.increments import Increment
 from lastro.sources.warehouse import Warehouse
 
 
-def no_rows(stream: DataFrame) -> DataFrame:
-    """An empty increment. A job derives the schemas of its tables from it before any row comes."""
-    return stream.sparkSession.read.schema(stream.schema).parquet()
-
-
-@dataclass(frozen=True)
-class Increment:
-    """The rows that a job got in one step, and the number of that step."""
-
-    job: str
-    number: int
-    rows: DataFrame
-
-    @property
-    def label(self) -> dict[str, int]:
-        """What a write must be labelled with so that ``is_in`` recognizes it."""
-        return {self.job: self.number}
-
-    def is_in(self, table: Table) -> bool:
-        """Whether ``table`` already holds this increment."""
-        last = table.labels.get(self.job, -1)
-        if last > self.number:
-            raise RuntimeError(f"{table.name} is ahead of the saved progress of {self.job}")
-        return last == self.number
-
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        if not self.is_in(table):
-            table.append(rows, **self.label)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and what to do with each increment of it. It starts with its own ``config``."""
@@ -55,7 +25,7 @@ class StreamJob:
     name: str
     warehouse: Warehouse
     stream: DataFrame
-    apply: Callable[[Increment], None]
+    apply: Callable[[DataFrame, Increment], None]
     output_mode: str = "append"
     config: Mapping[str, str] = field(default_factory=dict)
 
@@ -67,13 +37,13 @@ class StreamJob:
         """Keep processing what arrives, until the returned query is stopped."""
         return self._start(processingTime=every)
 
-    def process(self, rows: DataFrame, number: int) -> None:
-        """Apply one increment. It is read once, and the rest are ordinary batch plans."""
-        with scratch_scope():
-            self.apply(Increment(self.name, number, materialize(rows, self.warehouse.spark)))
-
     def _start(self, **trigger) -> StreamingQuery:
         progress = self.warehouse.root / "streams" / self.name
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         with settings(self.stream.sparkSession, self.config):
             return writer.trigger(**trigger).start(checkpointLocation=progress.path)
+
+    def _process(self, rows: DataFrame, number: int) -> None:
+        """The increment is read once. The rest are batch plans in the warehouse's own session."""
+        with scratch_scope():
+            self.apply(materialize(rows, self.warehouse.spark), Increment(self.name, number))

@@ -13,9 +13,10 @@ from lastro.operators.intervals import join_within, merge_runs, runs_of
 from lastro.plans.bronze import typed
 from lastro.plans.validation import well_formed
 from lastro.runtime.scratch import materialize
+from lastro.sources.increments import Increment
 from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
-from lastro.streaming.increments import Increment, StreamJob, no_rows
+from lastro.streaming.jobs import StreamJob
 
 FRESHNESS = "hourly_freshness"
 ALERTS = "risk_alerts"
@@ -48,9 +49,9 @@ def freshness_job(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
     )
     warehouse.audit(FRESHNESS).create(hourly.schema)
 
-    def apply(increment: Increment) -> None:
+    def apply(rows: DataFrame, _: Increment) -> None:
         table = warehouse.audit(FRESHNESS)
-        table.patch(changes_between(table.read(), increment.rows, ["hora"]), ["hora"])
+        table.patch(changes_between(table.read(), rows, ["hora"]), ["hora"])
 
     few_stores = {"spark.sql.shuffle.partitions": str(_FRESHNESS_STATE_STORES)}
     return StreamJob(FRESHNESS, warehouse, hourly, apply, output_mode="update", config=few_stores)
@@ -76,11 +77,10 @@ def risk_alert_job(
         return pairs.select("evento_risco_id", *_ALERT_TRANSACTION, "nivel_risco", "data_evento")
 
     warehouse.state(ALERT_INPUTS).create(both.schema)
-    warehouse.gold(ALERTS).create(alerts(no_rows(both), no_rows(both)).schema)
 
-    def apply(increment: Increment) -> None:
+    def apply(rows: DataFrame, increment: Increment) -> None:
         inputs = warehouse.state(ALERT_INPUTS)
-        seen, new = inputs.read(), _unseen(increment, inputs)
+        seen, new = inputs.read(), _unseen(rows, inputs)
         raised = alerts(new, seen.unionByName(new)).union(alerts(seen, new))
         increment.append_once(warehouse.gold(ALERTS), raised)
         increment.append_once(inputs, new)
@@ -100,11 +100,11 @@ def denied_burst_job(warehouse: Warehouse, transactions: DataFrame, gap_seconds:
         return runs_of(rows, "conta_id", "data_transacao", gap_seconds)
 
     warehouse.state(DENIED_ATTEMPTS).create(attempts.schema)
-    warehouse.gold(DENIED_RUNS).create(runs(no_rows(attempts)).schema)
+    warehouse.gold(DENIED_RUNS).create(runs(attempts).schema)
 
-    def apply(increment: Increment) -> None:
+    def apply(rows: DataFrame, increment: Increment) -> None:
         seen, table = warehouse.state(DENIED_ATTEMPTS), warehouse.gold(DENIED_RUNS)
-        new = _unseen(increment, seen)
+        new = _unseen(rows, seen)
         if not increment.is_in(table):
             accounts, keys = new.select("conta_id").distinct(), ["conta_id", "first"]
             held = table.read().join(accounts, "conta_id", "left_semi")
@@ -125,11 +125,11 @@ def _sound(raw: DataFrame, entity: Entity) -> DataFrame:
     return typed(well_formed(raw, entity), entity)
 
 
-def _unseen(increment: Increment, seen: Table) -> DataFrame:
-    """The increment's distinct rows that aren't in ``seen`` yet.
+def _unseen(rows: DataFrame, seen: Table) -> DataFrame:
+    """The distinct rows that aren't in ``seen`` yet.
 
     The table is first cut down to its matches, which for a small increment takes no shuffle.
     """
-    rows = increment.rows.distinct()
+    rows = rows.distinct()
     matches = join_on_keys(seen.read(), rows, rows.columns, "left_semi")
     return materialize(join_on_keys(rows, matches, rows.columns, "left_anti"))

@@ -12,7 +12,7 @@ from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import scratch_folder, scratch_scope
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.line_archive import RestoredFiles
-from lastro.streaming.increments import StreamJob
+from lastro.streaming.jobs import StreamJob
 
 DELIVERIES = 3
 
@@ -26,6 +26,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, deliveries: int):
         spark = rows.sparkSession
+        self._no_rows = rows.limit(0)
         self._waiting = scratch_folder(spark, "waiting")
         self._delivered = scratch_folder(spark, "delivered")
         content = name_list(name for name in rows.columns if not name.startswith("_"))
@@ -36,8 +37,11 @@ class Replay:
         )
 
     def deliver(self, number: int) -> None:
-        if (part := self._waiting / f"delivery={number}").exists():
-            part.move_to(self._delivered / str(number))
+        """A delivery without rows is made too, so that a job always gets to create its tables."""
+        part = self._waiting / f"delivery={number}"
+        if not part.exists():
+            self._no_rows.write.parquet(part.path)
+        part.move_to(self._delivered / str(number))
 
 
 def replay(make_job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int = DELIVERIES) -> None:

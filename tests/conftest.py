@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from lastro.operators.skew import HOT_KEY_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from lastro.runtime.session import build_session, settings
 from lastro.sources.warehouse import Warehouse
 from tests import feeds
+from tests.support import EAGER_FOR_HOT_KEYS
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +55,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat a key as hot from five rows on, so that small tables take the way of large ones."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "5", SMALL_INPUT_BYTES_SETTING: "0"}):
+    with settings(spark, EAGER_FOR_HOT_KEYS):
         yield

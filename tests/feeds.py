@@ -135,6 +135,25 @@ def csv_files(tables: dict[str, list[dict]]) -> dict[str, str]:
     return files
 
 
+def archive_of(files: dict[str, str]) -> list[dict]:
+    return [
+        {"file_path": path, "line_no": number, "line_text": line}
+        for path, text in files.items()
+        for number, line in enumerate(text.split("\n")[:-1], start=1)
+    ]
+
+
+def with_one_date_per_batch(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Rename the batches so that it makes no difference which of a batch's copies comes first."""
+    return {
+        entity.name: [
+            each | {"_batch_id": f"{each['_batch_id']}{each['_processing_date']}"}
+            for each in tables[entity.name]
+        ]
+        for entity in ENTITIES
+    }
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Random rows from few values. One id of each kind holds about a third of the rows."""
     chance = random.Random(seed)
@@ -149,11 +168,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     files["transacoes/data=2026-05-01/lote=odd/only header.csv"] = "transacao_id\n"
     for stray in ("data=2026-02-30/lote=a/x", "data=2026-05-01/lote=odd/_x", "data=2026-05-01/x"):
         files[f"transacoes/{stray}"] = "transacao_id\nSTRAY\n"
-    tables["landing_lines"] = [
-        {"file_path": path, "line_no": number, "line_text": line}
-        for path, text in files.items()
-        for number, line in enumerate(text.split("\n")[:-1], start=1)
-    ]
+    tables["landing_lines"] = archive_of(files)
     chance.shuffle(tables["landing_lines"])
     return tables | {name: _second_feed_rows(name, chance) for name in SECOND_FEED}
 

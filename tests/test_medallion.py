@@ -4,9 +4,11 @@ import pytest
 
 from lastro import cli
 from lastro.entities import ENTITIES, REFUNDS, TRANSACTIONS
-from lastro.plans import gold, medallion
+from lastro.plans import gold, integrity, medallion, silver
 from lastro.plans.audit import LOG_TABLE
+from lastro.plans.validation import validation_summary
 from lastro.queries import runs
+from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
 from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
@@ -35,10 +37,52 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     }
 
 
-def test_files_become_client_features(spark, awkward_dir, tmp_path):
+@pytest.fixture
+def break_once(monkeypatch):
+    """Make the next write of each named table fail after its files are written."""
+    stage, breaking = Table.stage, set()
+
+    def stage_and_break(table, *arguments):
+        staged = stage(table, *arguments)
+        if table.name in breaking:
+            breaking.remove(table.name)
+            raise OSError(f"lost the disk under {table.name}")
+        return staged
+
+    monkeypatch.setattr(Table, "stage", stage_and_break)
+    return lambda *names: breaking.update(names)
+
+
+@pytest.mark.parametrize("query", [runs.medallion_end_to_end, runs.medallion_incremental_load])
+def test_files_become_client_features(spark, awkward_dir, tmp_path, query):
     landed = feeds.write_tables(tmp_path, landed_by_hand(awkward_dir))
-    wanted = expected(landed, "gold_features_cliente")
-    assert_same_rows(runs.medallion_end_to_end(spark, awkward_dir), wanted)
+    assert_same_rows(query(spark, awkward_dir), expected(landed, "gold_features_cliente"))
+
+
+def test_an_interrupted_incremental_load_ends_like_a_first_one(spark, warehouse, tmp_path, break_once):
+    tables = feeds.with_one_date_per_batch(feeds.awkward_tables(seed=3))
+    files = feeds.csv_files(tables)
+    archive = feeds.write_tables(tmp_path, {"landing_lines": feeds.archive_of(files)})
+    data_dir = feeds.write_tables(tmp_path, landed_by_hand(archive))
+    folder = DropFolder(spark, str(tmp_path / "drop"))
+
+    feeds.write_files(tmp_path / "drop", {p: text for p, text in files.items() if "/a.csv" in p})
+    medallion.run_medallion(folder, warehouse)
+    feeds.write_files(tmp_path / "drop", files)
+    broken = ("landing_estornos", "validated_transacoes", "silver_eventos_risco")
+    break_once(*broken)
+    for _ in broken:
+        with pytest.raises(OSError):
+            medallion.run_incrementally(folder, warehouse)
+    medallion.run_incrementally(folder, warehouse)
+
+    assert_same_rows(validation_summary(warehouse), expected(data_dir, "landing_validate"))
+    for table in warehouse.tables("silver"):
+        assert_same_rows(table.read().drop(silver.PROCESSED_AT), expected(data_dir, table.name))
+    orphans = expected(data_dir, "orphan_transactions")
+    assert_same_rows(warehouse.orphans(TRANSACTIONS).read().select(*orphans[0]), orphans)
+    results = warehouse.audit(integrity.RESULTS).read()
+    assert_same_rows(results, expected(data_dir, "silver_integrity_tests"))
 
 
 def test_the_audit_log_counts_every_layer_entity_and_batch(spark, awkward_dir):
@@ -49,18 +93,9 @@ def test_the_audit_log_counts_every_layer_entity_and_batch(spark, awkward_dir):
     assert log.where("execution_end < execution_start").isEmpty()
 
 
-def test_a_failed_run_resumes_where_it_stood(spark, awkward_dir, warehouse, monkeypatch):
-    stage, landing = Table.stage, Feeds(spark, awkward_dir).landing
-    breaking = {"silver_estornos", gold.FACT}
-
-    def write_and_break_once(table, *arguments):
-        staged = stage(table, *arguments)
-        if table.name in breaking:
-            breaking.remove(table.name)
-            raise OSError(f"lost the disk under {table.name}")
-        return staged
-
-    monkeypatch.setattr(Table, "stage", write_and_break_once)
+def test_a_failed_run_resumes_where_it_stood(spark, awkward_dir, warehouse, break_once):
+    landing = Feeds(spark, awkward_dir).landing
+    break_once("silver_estornos", gold.FACT)
     with pytest.raises(OSError):
         medallion.run_from_tables(landing, warehouse)
     assert not warehouse.silver(REFUNDS).exists

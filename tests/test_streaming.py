@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from functools import partial
 
 import pyarrow as pa
@@ -10,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lastro.entities import ACCOUNTS, ENTITIES, REFUNDS, RISK_EVENTS, TRANSACTIONS
+from lastro.entities import ACCOUNTS, REFUNDS, RISK_EVENTS, TRANSACTIONS
 from lastro.plans import silver, validation
 from lastro.plans.layers import Layers
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
 from lastro.sources.tables import Table
-from lastro.streaming import ingestion, monitors, upserts
+from lastro.streaming import monitors
+from lastro.streaming.layers import event_upsert_job, history_job, landing_job, validation_job
 from tests import feeds
 from tests.support import assert_same_rows, at, expected, values
 
@@ -38,13 +38,7 @@ class Inbox:
 
 @pytest.fixture(scope="module")
 def tables():
-    """Awkward rows in random order. As in real feeds, a batch has one processing date."""
-    awkward = feeds.awkward_tables(seed=11)
-    for entity in ENTITIES:
-        random.Random(0).shuffle(awkward[entity.name])
-        for row in awkward[entity.name]:
-            row["_batch_id"] += str(row["_processing_date"])
-    return awkward
+    return feeds.with_one_date_per_batch(feeds.awkward_tables(seed=11))
 
 
 @pytest.fixture(scope="module")
@@ -85,14 +79,14 @@ def stream_with_stops(spark, tmp_path, tables, monkeypatch):
 
 
 def test_validation(warehouse, data_dir, stream_with_stops):
-    stream_with_stops(partial(ingestion.validation_job, warehouse, TRANSACTIONS), TRANSACTIONS)
+    stream_with_stops(partial(validation_job, warehouse, TRANSACTIONS), TRANSACTIONS)
     verdicts = validation.count_verdicts(warehouse, TRANSACTIONS)
     assert_same_rows(verdicts, expected(data_dir, "stream_validate_transactions"))
 
 
 def test_transactions_and_their_orphans(spark, warehouse, data_dir, stream_with_stops):
     known = Layers(Feeds(spark, data_dir).landing).known_keys
-    stream_with_stops(partial(upserts.event_upsert_job, warehouse, TRANSACTIONS, known), TRANSACTIONS)
+    stream_with_stops(partial(event_upsert_job, warehouse, TRANSACTIONS, known), TRANSACTIONS)
     trusted = warehouse.silver(TRANSACTIONS).read().drop(silver.PROCESSED_AT)
     assert_same_rows(trusted, expected(data_dir, "silver_transacoes"))
     orphans = expected(data_dir, "orphan_transactions")
@@ -100,7 +94,7 @@ def test_transactions_and_their_orphans(spark, warehouse, data_dir, stream_with_
 
 
 def test_history(warehouse, data_dir, stream_with_stops):
-    stream_with_stops(partial(upserts.history_job, warehouse, ACCOUNTS), ACCOUNTS)
+    stream_with_stops(partial(history_job, warehouse, ACCOUNTS), ACCOUNTS)
     history = warehouse.silver(ACCOUNTS).read().drop(silver.PROCESSED_AT)
     assert_same_rows(history, expected(data_dir, "silver_contas"))
 
@@ -140,7 +134,7 @@ def test_a_late_attempt_unites_two_runs(spark, warehouse, tmp_path):
 
 def test_a_running_job_picks_up_files_with_new_headers(spark, warehouse, tmp_path):
     drop, batch = tmp_path / "drop", "estornos/data=2026-07-01/lote=b1"
-    job = ingestion.landing_job(warehouse, DropFolder(spark, str(drop)), REFUNDS)
+    job = landing_job(warehouse, DropFolder(spark, str(drop)), REFUNDS)
     feeds.write_files(drop, {f"{batch}/a.csv": "estorno_id\nE1\n", "estornos/stray.csv": "x\n1\n"})
     job.catch_up()
     feeds.write_files(drop, {f"{batch}/_b.csv": "terminal,estorno_id\nT,E2\n"})
