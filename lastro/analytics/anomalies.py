@@ -103,11 +103,14 @@ def score_anomalies(transactions: DataFrame, habits: Habits, learned_from: bool)
         rows = lookup(rows, habits.traits.where(is_trait).drop("trait"), "value")
         usual = f"coalesce(all_uses, 1) / {literal(max(overall[f'with_{trait}'], 1.0))}"
         uses = f"coalesce(own_uses, 0) - {itself} + {PRIOR_WEIGHT} * {usual}"
-        surprise = f"if(value IS NULL, 0D, ln((with_{trait} - {itself} + {PRIOR_WEIGHT}) / ({uses})))"
+        chances = f"with_{trait} - {itself} + {PRIOR_WEIGHT}"
+        surprise = f"if(value IS NULL, 0D, ln(({chances}) / ({uses})))"
         rows = derive(rows, **{f"surpresa_{trait}": surprise}).drop("own_uses", "all_uses")
 
     surprises = {trait: f"surpresa_{trait}" for trait in ("valor", *TRAITS)}
-    ranked = (f"struct({name} AS size, '{trait.upper()}' AS trait)" for trait, name in surprises.items())
+    ranked = (
+        f"struct({name} AS size, '{trait.upper()}' AS trait)" for trait, name in surprises.items()
+    )
     return rows.selectExpr(
         "transacao_id",
         "conta_id",
@@ -125,5 +128,6 @@ def _amount_surprise(overall: dict[str, float], itself: int) -> str:
         return f"(({total} - {itself} * {own} + {prior}) / (amounts - {itself} + {PRIOR_WEIGHT}))"
 
     mean, square = moment("amount_sum", _AMOUNT), moment("amount_squares", f"pow({_AMOUNT}, 2)")
-    distance = f"pow({_AMOUNT} - {mean}, 2) / greatest({square} - pow({mean}, 2), {_LEAST_VARIANCE})"
+    variance = f"greatest({square} - pow({mean}, 2), {_LEAST_VARIANCE})"
+    distance = f"pow({_AMOUNT} - {mean}, 2) / {variance}"
     return f"coalesce({_DEGREES_OF_FREEDOM + 1} / 2 * log1p({distance} / {_DEGREES_OF_FREEDOM}), 0)"

@@ -45,7 +45,12 @@ SEGMENT_PREDICTORS = (
     "ticket_medio",
 )
 
-CLUSTER_COORDINATES = ("saldo_total", "limite_cartao_total", "quantidade_transacoes", "ticket_medio")
+CLUSTER_COORDINATES = (
+    "saldo_total",
+    "limite_cartao_total",
+    "quantidade_transacoes",
+    "ticket_medio",
+)
 _CLUSTER_SEEDS = range(10)
 
 
@@ -67,7 +72,9 @@ def train_refund_model(fact: DataFrame) -> PipelineModel:
         return _constant("probabilidade", least or 0.0)
     names = list(REFUND_PREDICTORS)
     stages = [
-        FeatureHasher(inputCols=names, categoricalCols=names, outputCol="features", numFeatures=4096),
+        FeatureHasher(
+            inputCols=names, categoricalCols=names, outputCol="features", numFeatures=4096
+        ),
         LogisticRegression(weightCol="weight", regParam=1 / total, standardization=False, tol=1e-5),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -124,7 +131,7 @@ def predict_segments(features: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: the accuracy on the held-out clients, and that of guessing their commonest segment."""
+    """The accuracy on the held-out clients, and that of guessing their commonest segment."""
     per_segment = summarize(
         predictions.where("conjunto = 'TESTE'"),
         ["segmento_cliente"],
@@ -167,7 +174,9 @@ def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def _coordinates(features: DataFrame) -> DataFrame:
-    return features.selectExpr("cliente_id", *(f"{signed_log(c)} AS {c}" for c in CLUSTER_COORDINATES))
+    return features.selectExpr(
+        "cliente_id", *(f"{signed_log(c)} AS {c}" for c in CLUSTER_COORDINATES)
+    )
 
 
 def _constant(column: str, value: float) -> PipelineModel:

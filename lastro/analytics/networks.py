@@ -52,7 +52,9 @@ def device_exposure(transactions: DataFrame, risk_decisions: DataFrame) -> DataF
         transactions, blocked.select("transacao_id").distinct(), "transacao_id", how="left_semi"
     )
 
-    uses = transactions.where(f"NOT {is_blank('device_id')}").select("conta_id", "device_id").distinct()
+    uses = transactions.where(f"NOT {is_blank('device_id')}").select(
+        "conta_id", "device_id"
+    ).distinct()
     shared = uses.groupBy("device_id").count().where("count > 1")
     links = lookup(uses, shared, "device_id", how="inner").selectExpr(
         "'A' || conta_id AS node", "'D' || device_id AS neighbour"
@@ -94,5 +96,7 @@ def propagate_risk(fact: DataFrame, iterations: int = 10, own_share: float = 0.5
     for _ in range(iterations):
         merchants = pass_on(accounts, "conta_id", "estabelecimento_id", mean)
         accounts = pass_on(merchants, "estabelecimento_id", "conta_id", mixed)
-    scores = accounts.selectExpr("'CONTA'", "*").union(merchants.selectExpr("'ESTABELECIMENTO'", "*"))
+    scores = accounts.selectExpr("'CONTA'", "*").union(
+        merchants.selectExpr("'ESTABELECIMENTO'", "*")
+    )
     return scores.toDF("tipo", "chave", "quantidade_transacoes", "score")

@@ -34,7 +34,9 @@ def monthly_sketches(transactions: DataFrame) -> DataFrame:
         name: f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_LOG_REGISTERS})"
         for name, column in REACH.items()
     }
-    return summarize(transactions, ["date_format(data_transacao, 'yyyy-MM') AS periodo"], **sketches)
+    return summarize(
+        transactions, ["date_format(data_transacao, 'yyyy-MM') AS periodo"], **sketches
+    )
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:

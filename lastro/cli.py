@@ -85,7 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lastro", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command: Callable, *positional: str, has_result: bool = True) -> argparse.ArgumentParser:
+    def add(
+        command: Callable, *positional: str, has_result: bool = True
+    ) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)

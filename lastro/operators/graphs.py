@@ -45,7 +45,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         candidates = derive(best, improved="false").union(
             offers.selectExpr("node", "distance + length", "source", "true")
         )
-        best = materialize(first_per_group(candidates, ["node"], ["distance", "source", "improved"]))
+        best = materialize(
+            first_per_group(candidates, ["node"], ["distance", "source", "improved"])
+        )
     return best.drop("improved")
 
 
@@ -83,10 +85,16 @@ def _ways_to_forks(links: DataFrame, sources: DataFrame) -> DataFrame:
     An unfinished way is joined to the way that leads on from its end, so lengths double. Only ways
     around a closed ring never finish, and a ring has no source to reach.
     """
-    degrees = summarize(links, ["node"], degree="count(*)", one="min(neighbour)", other="max(neighbour)")
+    degrees = summarize(
+        links, ["node"], degree="count(*)", one="min(neighbour)", other="max(neighbour)"
+    )
     passages = degrees.where("degree = 2").join(sources, "node", "left_anti")
     ways = lookup(links, passages.withColumnRenamed("node", "neighbour"), "neighbour").selectExpr(
-        "node", "neighbour", "neighbour AS end", "if(one = node, other, one) AS onward", "1L AS length"
+        "node",
+        "neighbour",
+        "neighbour AS end",
+        "if(one = node, other, one) AS onward",
+        "1L AS length",
     )
     before = None
     while True:
@@ -97,6 +105,8 @@ def _ways_to_forks(links: DataFrame, sources: DataFrame) -> DataFrame:
         sequels = ways.selectExpr("struct(end, onward, length) AS rest", "node", "neighbour")
         longer = unfinished.join(sequels.toDF("rest", "end", "onward"), ["end", "onward"])
         ways = finished.union(
-            longer.selectExpr("node", "neighbour", "rest.end", "rest.onward", "length + rest.length")
+            longer.selectExpr(
+                "node", "neighbour", "rest.end", "rest.onward", "length + rest.length"
+            )
         )
         before = count

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lastro.functions.sql import array_of, literal, name_list, quoted, rows_of
 from lastro.operators.frames import derive, sort_result, summarize, union_all

@@ -67,10 +67,14 @@ class Run:
                 finished=False,
             )
         state = self._log.labels
-        self.job_name, self.number, self.execution_id = job_name, state["number"], state["execution_id"]
+        self.job_name = job_name
+        self.number = state["number"]
+        self.execution_id = state["execution_id"]
         self.warehouse = warehouse.stamped(execution_id=self.execution_id, attempt=state["attempt"])
 
-    def layer(self, name: str, job: Callable[[Warehouse], object], flow: Flow | None = None) -> None:
+    def layer(
+        self, name: str, job: Callable[[Warehouse], object], flow: Flow | None = None
+    ) -> None:
         """Run a layer's job, unless an earlier attempt completed it, and log the outcome.
 
         With a ``flow`` there is a record per entity and batch, counted from the stored tables.

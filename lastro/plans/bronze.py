@@ -51,10 +51,8 @@ def load_bronze(warehouse: Warehouse) -> None:
 def bronze_summary(warehouse: Warehouse) -> DataFrame:
     """Row counts and the range of record hashes of each stored batch."""
     rows = union_all(
-        warehouse.bronze(entity)
-        .read()
-        .selectExpr(
-            f"{literal(entity.name)} AS entidade", "_batch_id", "_bronze_schema_version", RECORD_HASH
+        derive(warehouse.bronze(entity).read(), entidade=literal(entity.name)).select(
+            "entidade", "_batch_id", "_bronze_schema_version", RECORD_HASH
         )
         for entity in ENTITIES
     )

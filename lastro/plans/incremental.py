@@ -40,7 +40,9 @@ def land_files(
     increment.append_once(table, folder.read(entity, file_paths(files)))
 
 
-def validate_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, increment: Increment) -> None:
+def validate_rows(
+    warehouse: Warehouse, entity: Entity, rows: DataFrame, increment: Increment
+) -> None:
     """Append each row to the entity's validated table or to its quarantine.
 
     A copy is recognized however late it comes, because the two tables remember every first copy.
@@ -94,7 +96,10 @@ def upsert_events(
     }
     winners = silver.latest(_together(entity, deliveries, *held.values()), entity)
     checked = materialize(silver.check_parents(winners, entity, known))
-    for table, rows in (trusted_table, silver.trusted(checked, entity)), (orphan_table, orphans(checked)):
+    for table, rows in (trusted_table, silver.trusted(checked, entity)), (
+        orphan_table,
+        orphans(checked),
+    ):
         if table in held:
             _replace_rows(table, entity, held[table], rows)
         else:
@@ -111,7 +116,9 @@ def rows_in_doubt(warehouse: Warehouse, entity: Entity, known: silver.KnownKeys)
     for parent in (each.entity for each in entity.parents if each.entity.parents):
         lost_parents = warehouse.orphans(parent).read().select(parent.key)
         bereft = lookup(warehouse.silver(entity).read(), lost_parents, parent.key, how="left_semi")
-        table.patch(changes_between(table.read(), silver.check_parents(bereft, entity, known), keys), keys)
+        table.patch(
+            changes_between(table.read(), silver.check_parents(bereft, entity, known), keys), keys
+        )
     return silver.deliveries(table.read(), entity)
 
 

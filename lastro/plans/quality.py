@@ -57,7 +57,9 @@ TABLE_CHECKS = {
         _domain("nivel_risco", TRANSACTION_LEVELS),
     ],
     gold.CLIENT_MONTHS: [
-        _percentages("percentuais_cliente_mes_validos", "percentual_estorno", "percentual_alto_risco")
+        _percentages(
+            "percentuais_cliente_mes_validos", "percentual_estorno", "percentual_alto_risco"
+        )
     ],
     gold.RISK_INDICATORS: [_domain("classificacao_risco_cliente", CLIENT_CLASSES)],
     gold.CLIENT_FEATURES: [
@@ -72,7 +74,13 @@ PARENT_CHECKS = (
     ("integridade_conta_cliente", gold.ACCOUNT_DIM, "cliente_id", gold.CLIENT_DIM, WARNING),
     ("integridade_cartao_conta", gold.CARD_DIM, "conta_id", gold.ACCOUNT_DIM, WARNING),
     ("integridade_transacao_conta", gold.FACT, "conta_id", gold.ACCOUNT_DIM, WARNING),
-    ("integridade_transacao_estabelecimento", gold.FACT, "estabelecimento_id", gold.MERCHANT_DIM, FAIL),
+    (
+        "integridade_transacao_estabelecimento",
+        gold.FACT,
+        "estabelecimento_id",
+        gold.MERCHANT_DIM,
+        FAIL,
+    ),
 )
 
 
@@ -114,7 +122,8 @@ def check_gold(warehouse: Warehouse) -> DataFrame:
 
 def checks_per_status(results: DataFrame) -> DataFrame:
     """How many checks failed, warned and passed."""
-    return summarize(results, ["status"], quantidade_checks="count(*)").orderBy(F.expr(_WORST_FIRST))
+    statuses = summarize(results, ["status"], quantidade_checks="count(*)")
+    return statuses.orderBy(F.expr(_WORST_FIRST))
 
 
 def exceptions(results: DataFrame) -> DataFrame:

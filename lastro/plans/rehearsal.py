@@ -19,6 +19,7 @@ from lastro.entities import (
     TIMESTAMP,
     TRANSACTIONS,
     Entity,
+    Field,
 )
 from lastro.functions.hashing import tagged_hash
 from lastro.functions.sql import array_of, literal
@@ -54,14 +55,18 @@ CHANGE_MIXES = {
         1000,
         (
             Change("I", range(70, 90), time(8), {"status_cliente": "'ATIVO'"}),
-            Change("U", range(60), time(9), {"cidade": "'Nova ' || coalesce(cidade, uf, 'Cidade')"}),
+            Change(
+                "U", range(60), time(9), {"cidade": "'Nova ' || coalesce(cidade, uf, 'Cidade')"}
+            ),
             Change("D", range(60, 70), time(9, 30), {}),
         ),
     ),
     ACCOUNTS: ChangeMix(
         1200,
         (
-            Change("I", range(110, 130), time(8), {"status_conta": "'ATIVA'", "data_abertura": "_day"}),
+            Change(
+                "I", range(110, 130), time(8), {"status_conta": "'ATIVA'", "data_abertura": "_day"}
+            ),
             Change(
                 "U",
                 range(100),
@@ -77,8 +82,15 @@ CHANGE_MIXES = {
     CARDS: ChangeMix(
         900,
         (
-            Change("I", range(68, 83), time(8), {"status_cartao": "'ATIVO'", "data_emissao": "_day"}),
-            Change("U", range(60), time(11), {"limite_cartao": f"try_cast(limite_cartao * 1.1 AS {MONEY})"}),
+            Change(
+                "I", range(68, 83), time(8), {"status_cartao": "'ATIVO'", "data_emissao": "_day"}
+            ),
+            Change(
+                "U",
+                range(60),
+                time(11),
+                {"limite_cartao": f"try_cast(limite_cartao * 1.1 AS {MONEY})"},
+            ),
             Change("D", range(60, 68), time(11, 30), {"status_cartao": "'CANCELADO'"}),
         ),
     ),
@@ -186,11 +198,9 @@ def fault_batch(rows: DataFrame, entity: Entity, late_times: Mapping[str, dateti
 
     ``rows`` has one typed row per key. The late ones get ``late_times`` in those columns.
     """
-    as_text = {
-        field.name: _to_seconds(field.name) if field.data_type == TIMESTAMP else f"string({field.name})"
-        for field in entity.typed_fields
-    }
-    text = derive(rows.select(*entity.columns), **as_text, **{entity.evolution_column: "string(NULL)"})
+    as_text = {field.name: _as_text(field) for field in entity.fields}
+    as_text[entity.evolution_column] = "string(NULL)"
+    text = derive(rows.select(*entity.columns), **as_text)
     cases = (f"WHEN {_is_at(places)} THEN '{name}'" for name, places in FAULT_PLACES.items())
     batch = derive(_ranked(text, entity.key, FAULT_CYCLE), cenario=f"CASE {' '.join(cases)} END")
 
@@ -207,13 +217,15 @@ def fault_batch(rows: DataFrame, entity: Entity, late_times: Mapping[str, dateti
     return batch.selectExpr(*entity.columns, copies)
 
 
-def publish_batch(folder: DropFolder, entity: Entity, rows: DataFrame, day: date, batch: str) -> None:
+def publish_batch(
+    folder: DropFolder, entity: Entity, rows: DataFrame, day: date, batch: str
+) -> None:
     """Write derived rows as one batch, from where the next load picks them up."""
     folder.publish(entity, derive(rows, _processing_date=literal(day), _batch_id=literal(batch)))
 
 
 def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """A random sample that depends only on the keys and the seed, and lies within any larger one."""
+    """A random sample that depends only on keys and seed, and lies within any larger one."""
     drawn = derive(rows, _draw=tagged_hash(seed, key))
     return drawn.orderBy("_draw").limit(size).drop("_draw")
 
@@ -221,7 +233,7 @@ def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 def sample_with_children(
     transactions: DataFrame, children: Mapping[Entity, DataFrame], size: int, seed: int
 ) -> dict[Entity, DataFrame]:
-    """A sample of transactions and all their child events: a small set without broken references."""
+    """A sample of transactions and all their child events, so that no reference is broken."""
     key = TRANSACTIONS.key
     sample = materialize(sample_rows(transactions, key, size, seed))
     kept = {entity: rows.join(sample, key, "left_semi") for entity, rows in children.items()}
@@ -241,5 +253,9 @@ def _altered(rows: DataFrame, condition: str, values: Mapping[str, str]) -> Data
     return derive(rows, **{name: f"if({condition}, {new}, {name})" for name, new in values.items()})
 
 
+def _as_text(field: Field) -> str:
+    return _to_seconds(field.name) if field.data_type == TIMESTAMP else f"string({field.name})"
+
+
 def _to_seconds(time: str) -> str:
     return f"date_format({time}, 'yyyy-MM-dd HH:mm:ss')"

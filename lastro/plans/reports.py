@@ -176,7 +176,11 @@ def segments(features: DataFrame) -> DataFrame:
 
 def risk_classes(indicators: DataFrame) -> DataFrame:
     """Clients, transactions, risk events and refunds in each risk class, the worst first."""
-    summed = ("quantidade_transacoes", "quantidade_eventos_risco", "quantidade_transacoes_estornadas")
+    summed = (
+        "quantidade_transacoes",
+        "quantidade_eventos_risco",
+        "quantidade_transacoes_estornadas",
+    )
     classes = summarize(
         indicators,
         ["classificacao_risco_cliente"],

@@ -39,7 +39,9 @@ def history(bronze: KeyedRows, entity: Entity) -> DataFrame:
 def latest(bronze: KeyedRows, entity: Entity) -> DataFrame:
     """Each key's row with the latest event time. A later delivery of an older event loses."""
     order = [entity.event_time, *DELIVERY_ORDER]
-    rows = bronze.transform(deliveries, entity).transform(last_per_group, [entity.key], order).rows()
+    rows = bronze.transform(deliveries, entity).transform(
+        last_per_group, [entity.key], order
+    ).rows()
     return with_delay(rows) if entity is TRANSACTIONS else rows
 
 

@@ -57,7 +57,9 @@ def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> list[
     return results
 
 
-def merge_into_silver(warehouse: Warehouse, entity: Entity, rows: DataFrame | Staged) -> MergeResult:
+def merge_into_silver(
+    warehouse: Warehouse, entity: Entity, rows: DataFrame | Staged
+) -> MergeResult:
     """Upsert stored rows that have a processing time into the entity's Silver table."""
     return upsert(warehouse.silver(entity), rows, silver.merge_keys(entity), [silver.PROCESSED_AT])
 
@@ -81,7 +83,9 @@ def _keys(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.select(entity.key).distinct() if entity.is_change_log else rows.select(entity.key)
 
 
-def _known_keys(warehouse: Warehouse, computed: dict[Entity, DataFrame], parent: Entity) -> DataFrame:
+def _known_keys(
+    warehouse: Warehouse, computed: dict[Entity, DataFrame], parent: Entity
+) -> DataFrame:
     """A parent's keys as just computed, or as an earlier attempt of this run has stored them."""
     return _keys(computed[parent], parent) if parent in computed else stored_keys(warehouse, parent)
 

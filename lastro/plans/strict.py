@@ -82,7 +82,9 @@ ACCOUNTS = Dataset(
 CARDS = Dataset(
     "cartoes_cdc",
     key="cartao_id",
-    required=("conta_id", "numero_cartao_mascarado", "tipo_cartao", "limite_total", "status_cartao"),
+    required=(
+        "conta_id", "numero_cartao_mascarado", "tipo_cartao", "limite_total", "status_cartao"
+    ),
     allowed={
         "tipo_cartao": ("CREDITO", "DEBITO", "MULTIPLO"),
         "status_cartao": ("ATIVO", "BLOQUEADO", "CANCELADO"),

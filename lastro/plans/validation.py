@@ -37,7 +37,9 @@ _TYPE_ERRORS = (
 
 def field_rules(entity: Entity) -> list[Rule]:
     """The rules on single values, in the order in which a reason lists them."""
-    required = [Rule(f"CAMPO_OBRIGATORIO:{name}", is_blank(name)) for name in entity.required_columns]
+    required = [
+        Rule(f"CAMPO_OBRIGATORIO:{name}", is_blank(name)) for name in entity.required_columns
+    ]
     readable = [
         Rule(f"{code}:{field.name}", is_unreadable(field.name, read_as))
         for code, data_types, read_as in _TYPE_ERRORS

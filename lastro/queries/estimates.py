@@ -13,7 +13,9 @@ from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
 
 
-def approx_monthly_reach(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def approx_monthly_reach(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Store a sketch per month, and estimate distinct ids per month and overall from those.
 
     Copies of a row don't change a sketch, so the valid rows need no shuffle to remove them.
@@ -27,7 +29,9 @@ def approx_monthly_reach(spark: SparkSession, data_dir: str, storage: str | None
 def approx_amount_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme amounts and delays of each transaction type."""
     transactions = Layers.of(spark, data_dir).transactions()
-    return sketches.estimate_quantiles(transactions, "tipo_transacao", ["valor", "atraso_ingestao_horas"])
+    return sketches.estimate_quantiles(
+        transactions, "tipo_transacao", ["valor", "atraso_ingestao_horas"]
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

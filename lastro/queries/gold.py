@@ -95,7 +95,9 @@ def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exceptions(gold_quality_gate(spark, data_dir))
 
 
-def client_month_refresh(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
+def client_month_refresh(
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+) -> DataFrame:
     """Store the monthly product of the first load, refresh it, and return what was restated."""
     warehouse = Warehouse(spark)
 

@@ -71,7 +71,9 @@ def history_client_lookup(
     spark: SparkSession, data_dir: str, client_ids: Sequence[str] = AUDITED_CLIENTS
 ) -> DataFrame:
     """The complete history of the given clients. Keys don't interact, so only theirs is built."""
-    changes = Feeds(spark, data_dir).landing(CLIENTS).where(F.col(CLIENTS.key).isin(list(client_ids)))
+    changes = Feeds(spark, data_dir).landing(CLIENTS).where(
+        F.col(CLIENTS.key).isin(list(client_ids))
+    )
     versions = Layers(lambda _: changes).history(CLIENTS)
     return versions.select(
         "cliente_id",
@@ -87,8 +89,10 @@ def history_client_lookup(
 
 
 def history_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client history of the second feed, where a sequence number orders simultaneous changes."""
-    versions = timelines.history_from_snapshot(Feeds(spark, data_dir).table("clientes_ext"), "cliente_id")
+    """The second feed's client history, where a sequence number orders simultaneous changes."""
+    versions = timelines.history_from_snapshot(
+        Feeds(spark, data_dir).table("clientes_ext"), "cliente_id"
+    )
     return versions.select(
         "cliente_id", "operacao", "email", "segmento", "status_cliente", *VALIDITY_COLUMNS
     )

@@ -25,7 +25,9 @@ def learn_refund_propensity(
     return scored.select("transacao_id", "possui_estorno", "probabilidade")
 
 
-def learn_missing_segments(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def learn_missing_segments(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """The likely segment of clients without one. The held-out accuracy goes to the audit area."""
     features = materialize(Layers.of(spark, data_dir).spending_features())
     predictions = models.predict_segments(features)
@@ -33,7 +35,9 @@ def learn_missing_segments(spark: SparkSession, data_dir: str, storage: str | No
     return predictions
 
 
-def learn_client_clusters(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def learn_client_clusters(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Five behaviour profiles of the active clients. The model is stored for new clients."""
     features = Layers.of(spark, data_dir).spending_features()
     active = materialize(features.where("quantidade_transacoes > 0"))
@@ -42,7 +46,9 @@ def learn_client_clusters(spark: SparkSession, data_dir: str, storage: str | Non
     return models.assign_clusters(model, active)
 
 
-def learn_transaction_anomalies(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def learn_transaction_anomalies(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """How atypical each transaction is for its account, and in which respect."""
     transactions = materialize(Layers.of(spark, data_dir).transactions().select(*anomalies.INPUTS))
     habits = anomalies.learn_habits(transactions).store(Warehouse(spark, storage))

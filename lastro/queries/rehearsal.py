@@ -60,7 +60,9 @@ def derive_transaction_batch(spark: SparkSession, data_dir: str, per_account: in
     return _published(materialize(batch), TRANSACTIONS)
 
 
-def derive_risk_event_batch(spark: SparkSession, data_dir: str, per_thousand: int = 40) -> DataFrame:
+def derive_risk_event_batch(
+    spark: SparkSession, data_dir: str, per_thousand: int = 40
+) -> DataFrame:
     """Publish new risk events on a random sample of the trusted transactions, and return them."""
     batch = activity.new_risk_events(Layers.of(spark, data_dir).transactions(), per_thousand, SEED)
     return _published(materialize(batch), RISK_EVENTS)
@@ -68,8 +70,10 @@ def derive_risk_event_batch(spark: SparkSession, data_dir: str, per_thousand: in
 
 def derive_refund_batch(spark: SparkSession, data_dir: str, per_thousand: int = 20) -> DataFrame:
     """Publish new refunds of a random sample of the approved transactions, and return them."""
-    transactions, now = Layers.of(spark, data_dir).transactions(), datetime.combine(CHANGE_DAY, time())
-    return _published(materialize(activity.new_refunds(transactions, per_thousand, now, SEED)), REFUNDS)
+    transactions = Layers.of(spark, data_dir).transactions()
+    midnight = datetime.combine(CHANGE_DAY, time())
+    batch = activity.new_refunds(transactions, per_thousand, midnight, SEED)
+    return _published(materialize(batch), REFUNDS)
 
 
 def derive_fault_batch(spark: SparkSession, data_dir: str) -> DataFrame:

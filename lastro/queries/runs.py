@@ -16,7 +16,9 @@ from lastro.sources.line_archive import RestoredFiles
 from lastro.sources.warehouse import Warehouse
 
 
-def medallion_end_to_end(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def medallion_end_to_end(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Take the CSV batches through every layer and check, and return the stored client features.
 
     ``python -m lastro load`` runs the same job on any folder, and fails if a check does.

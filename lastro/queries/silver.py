@@ -37,7 +37,7 @@ def silver_warehouse(spark: SparkSession, data_dir: str, storage: str | None = N
 
 
 def event_listing(entity: Entity, rows: DataFrame, *extra_columns: str) -> DataFrame:
-    """Rows of any event entity under common column names, so that entities can be listed together."""
+    """Rows of any event entity under common column names, to list entities together."""
     return rows.selectExpr(
         f"{literal(entity.name)} AS entidade",
         f"{entity.key} AS registro_id",
@@ -67,7 +67,9 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.late_transactions(silver_transacoes(spark, data_dir))
 
 
-def orphan_transactions(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def orphan_transactions(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Quarantine the transactions whose account or card is unknown, with a reason for each."""
     table = Warehouse(spark, storage).orphans(TRANSACTIONS)
     table.replace(silver.stamped(Layers.of(spark, data_dir).orphans(TRANSACTIONS)))
@@ -84,7 +86,9 @@ def orphan_transactions(spark: SparkSession, data_dir: str, storage: str | None
     )
 
 
-def orphan_child_events(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def orphan_child_events(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Quarantine the risk events and refunds whose transaction isn't a trusted one."""
     layers, warehouse = Layers.of(spark, data_dir), Warehouse(spark, storage)
     trusted_ids = materialize(layers.known_keys(TRANSACTIONS))
@@ -118,7 +122,9 @@ def silver_load(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOA
     return union_all(reports)
 
 
-def silver_integrity_tests(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def silver_integrity_tests(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Store Silver and test its 16 business rules. A failed test raises an error."""
     warehouse = silver_warehouse(spark, data_dir, storage)
     results = integrity.check_silver(warehouse)
@@ -126,7 +132,9 @@ def silver_integrity_tests(spark: SparkSession, data_dir: str, storage: str | No
     return results
 
 
-def merge_transactions(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
+def merge_transactions(
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+) -> DataFrame:
     """Merge the later batches into the stored transactions, and show what happened to each."""
     rows = _merged(spark, data_dir, first_load, TRANSACTIONS, Layers.trusted)
     return rows.select(

@@ -22,7 +22,9 @@ def statement(name: str) -> str:
 
 def complete(select: str) -> str:
     """Put the definitions of everything that ``select`` reads in front of it."""
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in _needs(select))
+    definitions = ",\n".join(
+        f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in _needs(select)
+    )
     return f"WITH {definitions}\nSELECT * FROM ({select})"
 
 

@@ -9,7 +9,8 @@ FROM (
         ['limite_credito', o.limite_credito::VARCHAR, n.limite_credito::VARCHAR],
         ['status_conta', o.status_conta::VARCHAR, n.status_conta::VARCHAR],
         ['data_abertura', o.data_abertura::VARCHAR, n.data_abertura::VARCHAR],
-        ['modalidade_atendimento', o.modalidade_atendimento::VARCHAR, n.modalidade_atendimento::VARCHAR]
+        ['modalidade_atendimento',
+         o.modalidade_atendimento::VARCHAR, n.modalidade_atendimento::VARCHAR]
     ]) AS pair
     FROM silver_contas AS n
     JOIN silver_contas AS o

@@ -2,7 +2,8 @@ SELECT if(op = 'I', conta_id || '_N', conta_id) AS conta_id, cliente_id, tipo_co
        try_cast(saldo::DECIMAL(28, 2) + if(op = 'U', 500, 0) AS DECIMAL(18, 2)) AS saldo,
        try_cast(limite_credito::DECIMAL(28, 2) + if(op = 'U', 1000, 0) AS DECIMAL(18, 2))
            AS limite_credito,
-       CASE op WHEN 'I' THEN 'ATIVA' WHEN 'D' THEN 'ENCERRADA' ELSE status_conta END AS status_conta,
+       CASE op WHEN 'I' THEN 'ATIVA' WHEN 'D' THEN 'ENCERRADA' ELSE status_conta END
+           AS status_conta,
        if(op = 'I', DATE '2026-07-21', data_abertura) AS data_abertura,
        DATE '2026-07-21' + CASE op WHEN 'I' THEN TIME '08:00' WHEN 'U' THEN TIME '10:00'
                                    ELSE TIME '10:30' END AS data_atualizacao,

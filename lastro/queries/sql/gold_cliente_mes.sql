@@ -1,7 +1,8 @@
 SELECT cliente_sk, cliente_id, ano_transacao, mes_transacao, count(*) AS quantidade_transacoes,
        sum(valor)::DECIMAL(28, 2) AS valor_total_transacionado,
        ((((2000000 * sum(valor))::HUGEINT + sign(sum(valor)) * count(valor))
-         // nullif(2 * count(valor), 0))::DECIMAL(28, 0) * 0.000001)::DECIMAL(22, 6) AS ticket_medio,
+         // nullif(2 * count(valor), 0))::DECIMAL(28, 0) * 0.000001)::DECIMAL(22, 6)
+           AS ticket_medio,
        max(valor) AS maior_valor_transacao, min(valor) AS menor_valor_transacao,
        count(*) FILTER (possui_estorno) AS quantidade_transacoes_estornadas,
        count(*) FILTER (nivel_risco = 'ALTO') AS quantidade_transacoes_alto_risco,

@@ -5,7 +5,8 @@ SELECT *, concat_ws(' | ',
     if(coalesce(trim(valor, ' '), '') = '', 'CAMPO_OBRIGATORIO:valor', NULL),
     if(coalesce(trim(status_transacao, ' '), '') = '', 'CAMPO_OBRIGATORIO:status_transacao', NULL),
     if(coalesce(trim(data_transacao, ' '), '') = '', 'CAMPO_OBRIGATORIO:data_transacao', NULL),
-    if(coalesce(trim(data_ingestao_origem, ' '), '') = '', 'CAMPO_OBRIGATORIO:data_ingestao_origem', NULL),
+    if(coalesce(trim(data_ingestao_origem, ' '), '') = '',
+       'CAMPO_OBRIGATORIO:data_ingestao_origem', NULL),
     if(valor IS NOT NULL AND try_cast(valor AS DOUBLE) IS NULL,
        'TIPO_NUMERICO_INVALIDO:valor', NULL),
     if(data_transacao IS NOT NULL AND try_cast(data_transacao AS TIMESTAMP) IS NULL,

@@ -4,7 +4,8 @@ SELECT date_trunc('hour', intake) AS hora, count(*) AS quantidade_registros,
 FROM (
     SELECT try_cast(data_transacao AS TIMESTAMP) AS happened,
            try_cast(data_ingestao_origem AS TIMESTAMP) AS intake,
-           date_diff('second', date_trunc('second', happened), date_trunc('second', intake)) AS delay
+           date_diff('second', date_trunc('second', happened), date_trunc('second', intake))
+               AS delay
     FROM transacoes
 )
 WHERE delay IS NOT NULL

@@ -66,11 +66,15 @@ def quarantine_estornos(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each error strikes per entity and batch."""
     feeds = Feeds(spark, data_dir)
-    judged = for_each(spark, ENTITIES, lambda entity: validation.judge(feeds.landing(entity), entity))
+    judged = for_each(
+        spark, ENTITIES, lambda entity: validation.judge(feeds.landing(entity), entity)
+    )
     return validation.error_rates(dict(zip(ENTITIES, judged)))
 
 
-def strict_validate_clients(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def strict_validate_clients(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Judge the second feed's clients, e-mail addresses and birth dates included."""
     return _verdicts(spark, data_dir, "clientes_ext", strict.CLIENTS, run_date)
 
@@ -101,4 +105,6 @@ def _verdicts(
 ) -> DataFrame:
     rows = Feeds(spark, data_dir).table(table)
     judged = strict.validate_strictly(rows, dataset, scratch_folder(spark, "strict").path, run_date)
-    return judged.selectExpr(*strict.POSITION, dataset.key, strict.ERRORS, strict.IS_VALID, *extra_columns)
+    return judged.selectExpr(
+        *strict.POSITION, dataset.key, strict.ERRORS, strict.IS_VALID, *extra_columns
+    )

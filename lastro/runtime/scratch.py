@@ -28,7 +28,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, now, and return them without lineage, in their session or ``spark``."""
+    """Compute ``rows`` now, and return them without lineage, in their session or ``spark``."""
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder.path)

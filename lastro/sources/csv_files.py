@@ -37,7 +37,7 @@ class _Layout(NamedTuple):
 
 
 class CsvFiles:
-    """Files whose paths below ``root`` have ``depth`` segments. ``options`` go to Spark's reader."""
+    """Files whose paths below ``root`` have ``depth`` segments. ``options`` go to the reader."""
 
     def __init__(self, root: Location, depth: int, **options):
         self.spark = root.spark

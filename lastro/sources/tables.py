@@ -85,7 +85,9 @@ class Table:
         rows = self._scan(version.parts, self.schema)
         if not version.patches:
             return rows
-        changes = self._scan(version.patches, self.schema.add(ACTION, "string").add("_patch", "long"))
+        changes = self._scan(
+            version.patches, self.schema.add(ACTION, "string").add("_patch", "long")
+        )
         untouched = join_on_keys(rows, changes.select(*version.keys), version.keys, "left_anti")
         if len(version.patches) > 1:
             changes = last_per_group(changes, version.keys, ["_patch"])
@@ -143,7 +145,9 @@ class Table:
             version = replace(version, parts=[staged.folder])
         elif not staged.rows.isEmpty():
             version = replace(version, patches=[*version.patches, staged.folder], keys=list(keys))
-        self._commit(replace(version, schema=self._widened(staged.rows.drop(ACTION, "_patch"))), labels)
+        self._commit(
+            replace(version, schema=self._widened(staged.rows.drop(ACTION, "_patch"))), labels
+        )
 
     def label(self, **labels) -> None:
         """Change labels and leave the rows as they are."""
@@ -176,7 +180,9 @@ class Table:
 
     def _commit(self, version: Version, labels: Mapping) -> None:
         number = self._version.number + 1
-        version = replace(version, number=number, labels={**version.labels, **self._stamp, **labels})
+        version = replace(
+            version, number=number, labels={**version.labels, **self._stamp, **labels}
+        )
         (self.location / f"versions/{number:010d}.json").write_new(json.dumps(asdict(version)))
         self._version = version
         if len(version.patches) > MAX_PATCHES or len(version.parts) > MAX_PARTS:

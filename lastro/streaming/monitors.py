@@ -67,13 +67,18 @@ def risk_alert_job(
     """
     severe = _sound(risk_events, RISK_EVENTS).where(one_of("nivel_risco", SEVERE_LEVELS))
     both = union_all(
-        [_sound(transactions, TRANSACTIONS).select(*_ALERT_TRANSACTION), severe.select(*_ALERT_EVENT)]
+        [
+            _sound(transactions, TRANSACTIONS).select(*_ALERT_TRANSACTION),
+            severe.select(*_ALERT_EVENT),
+        ]
     )
 
     def alerts(with_transactions: DataFrame, with_events: DataFrame) -> DataFrame:
         causes = with_transactions.where("evento_risco_id IS NULL").select(*_ALERT_TRANSACTION)
         events = with_events.where("evento_risco_id IS NOT NULL").select(*_ALERT_EVENT)
-        pairs = join_within(causes, events, "transacao_id", "data_transacao", "data_evento", seconds)
+        pairs = join_within(
+            causes, events, "transacao_id", "data_transacao", "data_evento", seconds
+        )
         return pairs.select("evento_risco_id", *_ALERT_TRANSACTION, "nivel_risco", "data_evento")
 
     warehouse.state(ALERT_INPUTS).create(both.schema)
@@ -88,7 +93,9 @@ def risk_alert_job(
     return StreamJob(ALERTS, warehouse, both, apply)
 
 
-def denied_burst_job(warehouse: Warehouse, transactions: DataFrame, gap_seconds: int = 300) -> StreamJob:
+def denied_burst_job(
+    warehouse: Warehouse, transactions: DataFrame, gap_seconds: int = 300
+) -> StreamJob:
     """Keep each account's runs of denied attempts that lie at most ``gap_seconds`` apart.
 
     Runs of every length are stored, because a late attempt may lengthen one or unite two.
@@ -109,7 +116,9 @@ def denied_burst_job(warehouse: Warehouse, transactions: DataFrame, gap_seconds:
             accounts, keys = new.select("conta_id").distinct(), ["conta_id", "first"]
             held = table.read().join(accounts, "conta_id", "left_semi")
             merged = merge_runs(held.unionByName(runs(new)), "conta_id", gap_seconds)
-            table.patch(changes_between(held, merged, keys, delete_missing=True), keys, **increment.label)
+            table.patch(
+                changes_between(held, merged, keys, delete_missing=True), keys, **increment.label
+            )
         increment.append_once(seen, new)
 
     return StreamJob(DENIED_RUNS, warehouse, attempts, apply)

@@ -44,7 +44,9 @@ class Replay:
         part.move_to(self._delivered / str(number))
 
 
-def replay(make_job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int = DELIVERIES) -> None:
+def replay(
+    make_job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int = DELIVERIES
+) -> None:
     """Give ``make_job`` a stream of each table. The job stops and resumes between deliveries."""
     with scratch_scope():
         replays = for_each(tables[0].sparkSession, tables, lambda rows: Replay(rows, deliveries))

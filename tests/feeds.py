@@ -48,7 +48,14 @@ _ID_PREFIXES = {
     "estorno_id": "ESTO",
 }
 _ID_COUNTS = {"CLI": 25, "CTA": 30, "CAR": 20, "TRX": 500, "RSK": 250, "ESTO": 120}
-_ROW_COUNTS = {CLIENTS: 90, ACCOUNTS: 150, CARDS: 60, TRANSACTIONS: 900, RISK_EVENTS: 400, REFUNDS: 200}
+_ROW_COUNTS = {
+    CLIENTS: 90,
+    ACCOUNTS: 150,
+    CARDS: 60,
+    TRANSACTIONS: 900,
+    RISK_EVENTS: 400,
+    REFUNDS: 200,
+}
 _PLAIN_VALUES = {MONEY: "10.00", SCORE: "0.5", DATE: "2000-01-01", TIMESTAMP: "2026-03-01 10:00:00"}
 
 # One batch id comes on two days, and one day has two batches.
@@ -60,7 +67,18 @@ _BATCHES = (
     (date(2026, 7, 20), "batch 4+%"),
 )
 _TEXTS = ("Ana", "ana", " ", "", 'Zé, o "Grande"', "José", "José", "a\\b", "𝒳", "￥")
-_NUMBERS = ("12", " 12.5 ", "12.345", "-12.345", "1.250E3", "1250.00", "0.005", "0", "3.1E19", "7.77")
+_NUMBERS = (
+    "12",
+    " 12.5 ",
+    "12.345",
+    "-12.345",
+    "1.250E3",
+    "1250.00",
+    "0.005",
+    "0",
+    "3.1E19",
+    "7.77",
+)
 _UNREADABLE = (None, "", "  ", "47,9", "17/03/1991", "2026-02-30 10:00:00", "pix")
 
 
@@ -163,7 +181,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables[REFUNDS.name].append(row(REFUNDS, batch=9, valor_estorno="rejects the whole batch"))
     files = csv_files({name: rows[:60] for name, rows in tables.items()})
     files["estornos/data=2026-05-01/lote=odd/ragged.csv"] = (
-        "\n  \nestorno_id,Transacao_ID,,novo,novo\nE1\n\nE2,a,b,c,d,e\nestorno_id,Transacao_ID,,novo,novo\n"
+        "\n  \nestorno_id,Transacao_ID,,novo,novo\nE1\n\nE2,a,b,c,d,e\n"
+        "estorno_id,Transacao_ID,,novo,novo\n"
     )
     files["transacoes/data=2026-05-01/lote=odd/only header.csv"] = "transacao_id\n"
     for stray in ("data=2026-02-30/lote=a/x", "data=2026-05-01/lote=odd/_x", "data=2026-05-01/x"):
@@ -192,18 +211,23 @@ def _awkward_value(field: Field, chance: random.Random) -> str | None:
     if not field.required and chance.random() < 0.4:
         return None
     if prefix := _ID_PREFIXES.get(field.name):
-        return f"{prefix}_{1 if chance.random() < 0.3 else chance.randint(2, _ID_COUNTS[prefix]):06d}"
+        number = 1 if chance.random() < 0.3 else chance.randint(2, _ID_COUNTS[prefix])
+        return f"{prefix}_{number:06d}"
     if field.data_type == TIMESTAMP:
         return _awkward_time(chance)
     if field.data_type == DATE:
         return chance.choice(("1991-03-17", "1500-01-01", "2024-02-29"))
-    return chance.choice(field.allowed or (_NUMBERS if field.data_type in (MONEY, SCORE) else _TEXTS))
+    return chance.choice(
+        field.allowed or (_NUMBERS if field.data_type in (MONEY, SCORE) else _TEXTS)
+    )
 
 
 def _awkward_time(chance: random.Random) -> str:
-    """Times that are often equal, or right at a limit: five minutes, an hour, a day, a month end."""
+    """Times that are often equal, or right at a limit such as five minutes or a month end."""
     day = datetime(2026, chance.choice((3, 3, 3, 6)), 1) + timedelta(days=chance.choice((0, 0, 1)))
-    moment = day + timedelta(seconds=chance.choice((0, 0, -0.25, 0.25, 17, 18, 300, 600, 901, 3600)))
+    moment = day + timedelta(
+        seconds=chance.choice((0, 0, -0.25, 0.25, 17, 18, 300, 600, 901, 3600))
+    )
     return moment.isoformat(chance.choice("   T"))
 
 
@@ -219,7 +243,9 @@ def _second_feed_rows(table: str, chance: random.Random) -> list[dict]:
         "evento_risco_id": ids(200),
         "cpf": [form.format(n) for n in range(300) for form in ("{:011d}", "000.000.{:05d}", "{}")],
         "telefone": [form.format(n) for n in range(500) for form in ("+55 {:09d}", "55({:09d})")],
-        "email": [f.format(n) for n in range(300) for f in ("a{}@b.c", " A{}@B.c", "é{}@b", "{}@b.c\n")],
+        "email": [
+            f.format(n) for n in range(300) for f in ("a{}@b.c", " A{}@B.c", "é{}@b", "{}@b.c\n")
+        ],
         "device_id": [*(f"dev-{n}" for n in range(150)), *["kiosk"] * 5],
         "data_nascimento": ["1990-01-01", "2026-07-21", "2026-07-22", "sem data"],
         "segmento": ["VAREJO", "COOPERADO", "varejo"],
@@ -242,6 +268,11 @@ def _second_feed_rows(table: str, chance: random.Random) -> list[dict]:
 
     rows = [{name: value(name) for name in SECOND_FEED[table].split()} for _ in range(240)]
     return [
-        {**values, "_source_batch": f"b{n % 2}", "_source_file": f"b{n % 2}/{n % 3}", "_row_number": n}
+        {
+            **values,
+            "_source_batch": f"b{n % 2}",
+            "_source_file": f"b{n % 2}/{n % 3}",
+            "_row_number": n,
+        }
         for n, values in enumerate(rows + chance.choices(rows, k=30), start=1)
     ]

@@ -64,7 +64,9 @@ def assert_same_rows(actual: DataFrame | list[dict], wanted: list[dict]) -> None
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     if found:
         assert list(found[0]) == list(wanted[0]), f"{list(found[0])} instead of {list(wanted[0])}"
-    ordered = (sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (found, wanted))
+    ordered = (
+        sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (found, wanted)
+    )
     for left, right in zip(*ordered):
         assert all(map(_same, left, right)), f"{left} instead of {right}"
 

@@ -32,7 +32,9 @@ def test_fields_follow_their_own_header(folder_of):
         }
     )
     rows = folder.read(REFUNDS, numbered=True)
-    assert values(rows, "_source_file", "_row_number", "estorno_id", "transacao_id", "terminal") == [
+    assert values(
+        rows, "_source_file", "_row_number", "estorno_id", "transacao_id", "terminal"
+    ) == [
         ("a.csv", 1, " E1 ", 'T,"1', None),
         ("a.csv", 2, "E2", None, None),
         ("a.csv", 3, "E3", "T3", None),
@@ -52,7 +54,9 @@ def test_added_columns_cannot_pass_for_declared_or_lineage_ones(folder_of):
 
 
 def test_a_file_read_in_many_splits_is_numbered_in_order(spark, folder_of):
-    folder = folder_of({f"{BATCH}/a.csv": "estorno_id\n" + "".join(f"{n}\n\n" for n in range(1, 3000))})
+    folder = folder_of(
+        {f"{BATCH}/a.csv": "estorno_id\n" + "".join(f"{n}\n\n" for n in range(1, 3000))}
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows, lines = folder.read(REFUNDS, numbered=True), folder.lines()
     assert values(rows, "_row_number", "estorno_id") == [(n, str(n)) for n in range(1, 3000)]
@@ -68,8 +72,12 @@ def test_an_entity_without_batches_stops_the_load(warehouse, folder_of):
 def test_published_values_read_back_unchanged(spark, tmp_path):
     # Deliberately troublesome text, made up for the test.
     chance = random.Random(1)
-    texts = ["".join(chance.choices(' ,"\\\n\r\t#aé𝒳', k=chance.randint(1, 5))) for _ in range(1500)]
-    rows = frame(spark, CLIENTS, [row(CLIENTS, cliente_id=t, nome=t, segmento_cliente=t) for t in texts])
+    texts = [
+        "".join(chance.choices(' ,"\\\n\r\t#aé𝒳', k=chance.randint(1, 5))) for _ in range(1500)
+    ]
+    rows = frame(
+        spark, CLIENTS, [row(CLIENTS, cliente_id=t, nome=t, segmento_cliente=t) for t in texts]
+    )
     folder = DropFolder(spark, str(tmp_path), multi_line=True)
     folder.publish(CLIENTS, rows)
     assert values(folder.read(CLIENTS), *CLIENTS.columns) == values(rows, *CLIENTS.columns)
@@ -77,9 +85,13 @@ def test_published_values_read_back_unchanged(spark, tmp_path):
 
 def test_publishing_again_replaces_only_that_batch(spark, tmp_path):
     folder = DropFolder(spark, str(tmp_path))
-    folder.publish(CLIENTS, frame(spark, CLIENTS, [row(CLIENTS, 1), row(CLIENTS, 2), row(CLIENTS, 2)]))
+    folder.publish(
+        CLIENTS, frame(spark, CLIENTS, [row(CLIENTS, 1), row(CLIENTS, 2), row(CLIENTS, 2)])
+    )
     folder.publish(CLIENTS, frame(spark, CLIENTS, [row(CLIENTS, 2, segmento_cliente="VAREJO")]))
-    assert values(folder.read(CLIENTS), "_processing_date", "_schema_version", "_source_file_columns") == [
+    assert values(
+        folder.read(CLIENTS), "_processing_date", "_schema_version", "_source_file_columns"
+    ) == [
         (date(2026, 7, 1), "v1", 9),
         (date(2026, 7, 2), "v2", 10),
     ]
@@ -96,13 +108,17 @@ def test_an_archive_is_restored_byte_for_byte_and_only_inside_the_folder(spark,
 def test_real_files_are_inspected_like_their_archive(spark, awkward_dir):
     lines = restore_drop_folder(Feeds(spark, awkward_dir).archived_lines()).lines()
     assert_same_rows(landing.check_headers(lines), expected(awkward_dir, "landing_header_check"))
-    assert_same_rows(landing.malformed_lines(lines), expected(awkward_dir, "landing_malformed_lines"))
+    assert_same_rows(
+        landing.malformed_lines(lines), expected(awkward_dir, "landing_malformed_lines")
+    )
 
 
 def test_the_load_lists_its_tables(spark, small_dir):
     batches = expected(small_dir, "landing_load")
     counts = {
-        f"landing_{e.name}": [b["quantidade_registros"] for b in batches if b["_entity_name"] == e.name]
+        f"landing_{e.name}": [
+            b["quantidade_registros"] for b in batches if b["_entity_name"] == e.name
+        ]
         for e in ENTITIES
     }
     profile = landing_table_profile(spark, small_dir)

@@ -18,13 +18,21 @@ def evaluate(spark):
     return lambda expression: spark.range(1).selectExpr(expression).first()[0]
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "two\nlines", "\\'", "ação", 0.1, -3, None])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash", "two\nlines", "\\'", "ação", 0.1, -3, None]
+)
 def test_a_literal_keeps_its_value(evaluate, value):
     assert evaluate(literal(value)) == value
 
 
 @pytest.mark.parametrize(
-    ("part", "total", "wanted"), [(23, 160, 14.38), (1, 3, 33.33), (2, 3, 66.67), (0, 0, 0), (5, 5, 100)]
+    ("part", "total", "wanted"), [
+        (23, 160, 14.38),
+        (1, 3, 33.33),
+        (2, 3, 66.67),
+        (0, 0, 0),
+        (5, 5, 100),
+    ]
 )
 def test_percentages_round_the_exact_ratio(evaluate, part, total, wanted):
     assert evaluate(measures.percentage(str(part), str(total))) == wanted

@@ -46,7 +46,9 @@ def test_reports_run_on_the_stored_tables(built, awkward_dir, name):
     rows = records(stored_report(built, name))
     assert_same_rows(rows, expected(awkward_dir, f"report_{name}"))
     if column := SORTED_DESCENDING_BY.get(name):
-        assert [each[column] for each in rows] == sorted((each[column] for each in rows), reverse=True)
+        assert [each[column] for each in rows] == sorted(
+            (each[column] for each in rows), reverse=True
+        )
 
 
 def test_risk_levels_are_listed_from_the_worst(built):
@@ -55,7 +57,8 @@ def test_risk_levels_are_listed_from_the_worst(built):
 
 
 def test_critical_events_count_only_on_request(spark):
-    events = layers(spark, {RISK_EVENTS: [row(RISK_EVENTS, nivel_risco="CRITICO")]}).latest(RISK_EVENTS)
+    critical = row(RISK_EVENTS, nivel_risco="CRITICO")
+    events = layers(spark, {RISK_EVENTS: [critical]}).latest(RISK_EVENTS)
     assert values(star.risk_by_transaction(events), "nivel_risco") == [("SEM_RISCO",)]
     assert values(star.risk_by_transaction(events, CRITICAL_AS_HIGH), "nivel_risco") == [("ALTO",)]
 
@@ -85,7 +88,9 @@ def test_warnings_pass_the_gate_and_every_other_check_can_close_it(spark, wareho
     for name, rows in sound.items():
         nulls = derive(rows, **{c: f"CAST(NULL AS {kind})" for c, kind in rows.dtypes})
         wrong = {c: f"'{name}'" for c, kind in rows.dtypes if kind == "string"}
-        wrong |= {c: f"CAST(-1 AS {kind})" for c, kind in rows.dtypes if c.startswith(("perc", "valor"))}
+        wrong |= {
+            c: f"CAST(-1 AS {kind})" for c, kind in rows.dtypes if c.startswith(("perc", "valor"))
+        }
         warehouse.gold(name).replace(rows.union(rows).union(nulls).union(derive(rows, **wrong)))
     statuses = quality.checks_per_status(quality.check_gold(warehouse))
     assert values(statuses) == [("FAIL", 30), ("WARNING", 3)]

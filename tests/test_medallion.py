@@ -59,7 +59,9 @@ def test_files_become_client_features(spark, awkward_dir, tmp_path, query):
     assert_same_rows(query(spark, awkward_dir), expected(landed, "gold_features_cliente"))
 
 
-def test_an_interrupted_incremental_load_ends_like_a_first_one(spark, warehouse, tmp_path, break_once):
+def test_an_interrupted_incremental_load_ends_like_a_first_one(
+    spark, warehouse, tmp_path, break_once
+):
     tables = feeds.with_one_date_per_batch(feeds.awkward_tables(seed=3))
     files = feeds.csv_files(tables)
     archive = feeds.write_tables(tmp_path, {"landing_lines": feeds.archive_of(files)})
@@ -88,7 +90,9 @@ def test_an_interrupted_incremental_load_ends_like_a_first_one(spark, warehouse,
 def test_the_audit_log_counts_every_layer_entity_and_batch(spark, awkward_dir):
     log, wanted = runs.run_audit_log(spark, awkward_dir), expected(awkward_dir, "audit_counts")
     assert_same_rows(log.select(*wanted[0]), wanted)
-    outcomes = {(r["execution_id"], r["execution_status"], r["error_message"]) for r in records(log)}
+    outcomes = {
+        (r["execution_id"], r["execution_status"], r["error_message"]) for r in records(log)
+    }
     assert [outcome[1:] for outcome in outcomes] == [("SUCCESS", None)]
     assert log.where("execution_end < execution_start").isEmpty()
 
@@ -103,7 +107,9 @@ def test_a_failed_run_resumes_where_it_stood(spark, awkward_dir, warehouse, brea
         medallion.run_from_tables(landing, warehouse)
     run = medallion.run_from_tables(landing, warehouse)
 
-    attempts = dict(values(run.stored_tables("bronze", "silver", "gold"), "table_name", "tentativa"))
+    attempts = dict(
+        values(run.stored_tables("bronze", "silver", "gold"), "table_name", "tentativa")
+    )
     stored_by = ("silver_transacoes", "silver_estornos", gold.CARD_DIM, gold.FACT)
     assert [attempts[name] for name in stored_by] == [1, 2, 2, 3]
     assert len(attempts) == 20
@@ -118,7 +124,8 @@ def test_a_failed_run_resumes_where_it_stood(spark, awkward_dir, warehouse, brea
 def test_the_commands_of_an_operator(spark, warehouse, tmp_path, capsys):
     tables = {entity.name: [feeds.row(entity)] for entity in ENTITIES}
     tables["transacoes"].append(feeds.row(TRANSACTIONS, transacao_id="bad", valor="47,9"))
-    drop, storage = feeds.write_files(tmp_path / "drop", feeds.csv_files(tables)), warehouse.root.path
+    drop = feeds.write_files(tmp_path / "drop", feeds.csv_files(tables))
+    storage = warehouse.root.path
 
     assert cli.main(["load", drop, storage]) == 0
     first = contents(warehouse)

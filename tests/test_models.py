@@ -30,10 +30,13 @@ def test_refund_scores_rank_and_are_calibrated(spark, medium_dir):
     scored = learning.learn_refund_propensity(spark, medium_dir)
     facts = expected(medium_dir, "gold_fato_transacao")
     assert values(scored, "transacao_id", "possui_estorno") == sorted(
-        (f["transacao_id"], f["possui_estorno"]) for f in facts if f["data_transacao"] >= at("2026-06-01")
+        (f["transacao_id"], f["possui_estorno"])
+        for f in facts
+        if f["data_transacao"] >= at("2026-06-01")
     )
     labelled = derive(scored, label="double(possui_estorno)")
-    assert BinaryClassificationEvaluator(rawPredictionCol="probabilidade").evaluate(labelled) >= 0.68
+    area_under_curve = BinaryClassificationEvaluator(rawPredictionCol="probabilidade")
+    assert area_under_curve.evaluate(labelled) >= 0.68
     [(ratio,)] = values(labelled.selectExpr("avg(probabilidade) / avg(label)"))
     assert 1 / 1.5 < ratio < 1.5
 
@@ -84,7 +87,9 @@ def test_clusters_are_tight_and_all_used(spark, medium_dir):
 def test_few_distinct_points_get_a_group_each(spark, distinct):
     point = f"pow(least(id, {distinct - 1}), 3)"
     clients = spark.range(2000).selectExpr("id AS cliente_id", f"{point} AS saldo_total")
-    clients = derive(clients, limite_cartao_total="0D", quantidade_transacoes="1", ticket_medio="1D")
+    clients = derive(
+        clients, limite_cartao_total="0D", quantidade_transacoes="1", ticket_medio="1D"
+    )
     assigned = models.assign_clusters(models.train_client_clusters(clients), clients)
     assert {group for _, group in values(assigned)} == set(range(distinct))
 
@@ -114,9 +119,13 @@ def test_what_is_usual_for_one_account_is_atypical_for_another(spark, warehouse)
     modest["estabelecimento_id"], grand["estabelecimento_id"] = "bakery", "jeweller"
     rows = [row(TRANSACTIONS, transacao_id=f"m{n}", **modest) for n in range(60)]
     rows += [row(TRANSACTIONS, transacao_id=f"g{n}", conta_id="CTA_2", **grand) for n in range(60)]
-    rows += [row(TRANSACTIONS, transacao_id=c, **{**modest, c: value}) for c, value in grand.items()]
+    rows += [
+        row(TRANSACTIONS, transacao_id=c, **{**modest, c: value}) for c, value in grand.items()
+    ]
     accounts = [row(ACCOUNTS), row(ACCOUNTS, conta_id="CTA_2")]
-    transactions = materialize(layers(spark, {TRANSACTIONS: rows, ACCOUNTS: accounts}).transactions())
+    transactions = materialize(
+        layers(spark, {TRANSACTIONS: rows, ACCOUNTS: accounts}).transactions()
+    )
 
     habits = anomalies.learn_habits(transactions).store(warehouse)
     scored = anomalies.score_anomalies(transactions, habits, learned_from=True)

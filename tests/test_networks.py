@@ -65,7 +65,11 @@ def test_identity_clusters(spark, request, data):
         if has_serial_number(row, "cliente_id"):
             cpf, phone = (re.sub("[^0-9]", "", row[name] or "") for name in ("cpf", "telefone"))
             email = (row["email"] or "").strip(" ").encode().lower()
-            offers = {(0, cpf): len(cpf) == 11, (1, phone): len(phone) >= 10, (2, email): b"@" in email}
+            offers = {
+                (0, cpf): len(cpf) == 11,
+                (1, phone): len(phone) >= 10,
+                (2, email): b"@" in email,
+            }
             shared += [(row["cliente_id"], offer) for offer, counts in offers.items() if counts]
             ids.add(row["cliente_id"])
     wanted = {}
@@ -83,11 +87,19 @@ def test_device_exposure(spark, request, data):
     database = connect(data_dir)
     decisions = fetch(database, "FROM eventos_risco_ext WHERE trim(transacao_id, ' ') <> ''")
     blocked = {row["transacao_id"] for row in decisions if row["decisao"] == "BLOQUEAR"}
-    rows = [row for row in fetch(database, "FROM transacoes_ext") if has_serial_number(row, "conta_id")]
-    uses = [(row["conta_id"], (row["device_id"],)) for row in rows if (row["device_id"] or "").strip(" ")]
+    rows = [
+        row for row in fetch(database, "FROM transacoes_ext") if has_serial_number(row, "conta_id")
+    ]
+    uses = [
+        (row["conta_id"], (row["device_id"],))
+        for row in rows
+        if (row["device_id"] or "").strip(" ")
+    ]
     ways = search(uses, {row["conta_id"] for row in rows if row["transacao_id"] in blocked})
     assert values(risk.device_exposure_hops(spark, data_dir)) == sorted(
-        (node, steps // 2, source) for node, (steps, source) in ways.items() if isinstance(node, str)
+        (node, steps // 2, source)
+        for node, (steps, source) in ways.items()
+        if isinstance(node, str)
     )
 
 
@@ -100,7 +112,9 @@ def test_risk_propagation(spark, awkward_dir):
             groups[fact[column]].append(value(fact))
         return {key: sum(group) / len(group) for key, group in groups.items()}
 
-    accounts = priors = mean_by("conta_id", lambda f: f["nivel_risco"] == "ALTO" or f["possui_estorno"])
+    accounts = priors = mean_by(
+        "conta_id", lambda f: f["nivel_risco"] == "ALTO" or f["possui_estorno"]
+    )
     for _ in range(10):
         merchants = mean_by("estabelecimento_id", lambda f: accounts[f["conta_id"]])
         received = mean_by("conta_id", lambda f: merchants[f["estabelecimento_id"]])

@@ -73,7 +73,9 @@ def test_orphans_name_every_missing_parent_and_take_their_children_along(spark):
 
 def test_an_audit_names_the_keys_that_blind_appending_broke(spark):
     first = layers(spark, {CLIENTS: [change(1, 1), change(3, 1), change(1, 1, cliente_id="sound")]})
-    appended = first.history(CLIENTS).union(layers(spark, {CLIENTS: [change(2, 2)]}).history(CLIENTS))
+    appended = first.history(CLIENTS).union(
+        layers(spark, {CLIENTS: [change(2, 2)]}).history(CLIENTS)
+    )
     assert values(broken_keys(appended, "cliente_id")) == [("CLI_1", 3, 2, 3)]
 
 
@@ -107,7 +109,10 @@ def merged_by_hand(data_dir, entity) -> list[dict]:
     """The first load with all rows merged into it, each row with its action."""
     keys = silver.merge_keys(entity)
     old, new = (
-        {tuple(r[key] for key in keys): r for r in expected(data_dir, f"silver_{entity.subject}", day)}
+        {
+            tuple(r[key] for key in keys): r
+            for r in expected(data_dir, f"silver_{entity.subject}", day)
+        }
         for day in (queries.FIRST_LOAD, None)
     )
 

@@ -35,7 +35,9 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
             if row[measure] is not None:
                 groups[row["tipo_transacao"], measure].append(float(row[measure]))
     found = values(estimates.approx_amount_delay_quantiles(spark, data_dir))
-    assert [line[:3] for line in found] == [(*key, p) for key in sorted(groups) for p in (50, 90, 99)]
+    assert [line[:3] for line in found] == [
+        (*key, p) for key in sorted(groups) for p in (50, 90, 99)
+    ]
     for kind, measure, percentile, count, estimate in found:
         group, share = groups[kind, measure], percentile / 100
         assert count == len(group)
@@ -44,7 +46,9 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_heavy_keys_are_all_found_and_light_ones_never(spark, data_dir):
-    rows = fetch(connect(data_dir), "SELECT conta_id, cartao_id, estabelecimento_id FROM transacoes")
+    rows = fetch(
+        connect(data_dir), "SELECT conta_id, cartao_id, estabelecimento_id FROM transacoes"
+    )
     exact = Counter(pair for row in rows for pair in row.items() if pair[1] is not None)
     found = {line[:2]: line[2] for line in values(estimates.approx_heavy_keys(spark, data_dir))}
     assert {pair for pair, count in exact.items() if count >= 0.01 * len(rows)} <= found.keys()
@@ -55,7 +59,8 @@ def test_heavy_keys_are_all_found_and_light_ones_never(spark, data_dir):
 
 def test_a_heavy_key_is_found_among_far_more_keys_than_a_summary_holds(spark):
     rows = spark.range(400_000, numPartitions=5).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 250 = 1 THEN 'light' ELSE string(id) END AS key"
+        "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 250 = 1 THEN 'light'"
+        " ELSE string(id) END AS key"
     )
     [(_, key, estimate)] = values(sketches.heavy_keys(rows, ["key"]))
     assert key == "heavy"

@@ -36,7 +36,9 @@ def executed_plan(rows) -> str:
 
 
 def largest_task(rows) -> int:
-    return max(count for _, count in values(summarize(rows, ["spark_partition_id()"], n="count(*)")))
+    return max(
+        count for _, count in values(summarize(rows, ["spark_partition_id()"], n="count(*)"))
+    )
 
 
 def test_hot_keys_are_found_and_null_is_one(skewed, hot_keys):
@@ -77,7 +79,9 @@ def test_a_mass_of_copies_keeps_one_first_and_stays_spread(spark, skewed, hot_ke
     with settings(spark, NO_COALESCING):
         marked = mark_repeats(by_key(skewed.select("key", "instant"), "key"), [], ["instant"])
         assert marked.count() == ROWS
-        assert values(marked.where(f"NOT {IS_REPEAT}"), "key") == values(skewed.select("key").distinct())
+        assert values(marked.where(f"NOT {IS_REPEAT}"), "key") == values(
+            skewed.select("key").distinct()
+        )
         assert largest_task(marked.where("key = 'hot'")) < ROWS / 3
 
 

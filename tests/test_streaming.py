@@ -107,7 +107,9 @@ def test_freshness(warehouse, data_dir, stream_with_stops):
 
 def test_alerts(warehouse, data_dir, stream_with_stops):
     stream_with_stops(partial(monitors.risk_alert_job, warehouse), TRANSACTIONS, RISK_EVENTS)
-    assert_same_rows(warehouse.gold(monitors.ALERTS).read(), expected(data_dir, "stream_risk_alerts"))
+    assert_same_rows(
+        warehouse.gold(monitors.ALERTS).read(), expected(data_dir, "stream_risk_alerts")
+    )
 
 
 def test_bursts(warehouse, data_dir, stream_with_stops):

@@ -64,7 +64,12 @@ def test_a_folder_is_split_into_valid_and_rejected_rows(spark, tmp_path):
 
 
 def test_an_absent_required_column_rejects_every_row(spark):
-    rows = table(spark, "transacao_id string, score_risco string, decisao string", ["t", "5", "APROVAR"])
+    rows = table(
+        spark, "transacao_id string, score_risco string, decisao string", ["t", "5", "APROVAR"]
+    )
     assert values(strict.judge_strictly(rows, strict.RISK_EVENTS, TODAY), strict.ERRORS) == [
-        ("coluna_ausente:evento_risco_id; coluna_ausente:nivel_risco; coluna_ausente:data_hora_evento",)
+        (
+            "coluna_ausente:evento_risco_id; coluna_ausente:nivel_risco;"
+            " coluna_ausente:data_hora_evento",
+        )
     ]

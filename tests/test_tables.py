@@ -32,7 +32,9 @@ def test_a_reader_keeps_the_version_it_opened(stored, things):
 
 def test_a_failed_write_leaves_the_table_as_it_was(stored, things):
     stored().replace(things(["a", "old", 1]))
-    failing = things(["b", "new", 2]).selectExpr("id", "string(raise_error('full')) AS value", "seen")
+    failing = things(["b", "new", 2]).selectExpr(
+        "id", "string(raise_error('full')) AS value", "seen"
+    )
     with pytest.raises(Exception, match="full"):
         upsert(stored(), failing, ["id"])
     assert values(stored().read()) == [("a", "old", 1)]

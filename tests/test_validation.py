@@ -60,11 +60,13 @@ def test_stored_layers_keep_values_and_replace_on_rerun(spark, warehouse):
         validation.validate_landing(warehouse, layers(spark, {ACCOUNTS: rows}).landing)
         bronze.load_bronze(warehouse)
 
-    assert values(warehouse.validated(ACCOUNTS).read(), "saldo", validation.ERRORS) == [(" 3.1E19", [])]
+    validated = warehouse.validated(ACCOUNTS).read()
+    assert values(validated, "saldo", validation.ERRORS) == [(" 3.1E19", [])]
     assert values(warehouse.rejected(ACCOUNTS).read(), validation.ERRORS) == [
         (["CAMPO_OBRIGATORIO:conta_id", "TIPO_NUMERICO_INVALIDO:saldo"],)
     ]
     assert values(warehouse.bronze(ACCOUNTS).read(), "saldo", "_source_file") == [(None, "a.csv")]
-    assert values(bronze.check_types(warehouse).where("valores_perdidos > 0"), "coluna") == [("saldo",)]
+    lossy = bronze.check_types(warehouse).where("valores_perdidos > 0")
+    assert values(lossy, "coluna") == [("saldo",)]
     presence = {line[1:] for line in values(bronze.technical_columns(warehouse))}
     assert presence == {(True, False, False, True)}
