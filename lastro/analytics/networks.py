@@ -8,7 +8,7 @@ from lastro.functions.text import ascii_lower, digits, is_blank, is_serial_numbe
 from lastro.operators.frames import derive, summarize
 from lastro.operators.graphs import connected_components, nearest_sources
 from lastro.operators.lookups import lookup
-from lastro.runtime.scratch import materialize
+from lastro.runtime.scratch import Iterations, materialize
 
 TAX_NUMBER_DIGITS = 11
 LEAST_PHONE_DIGITS = 10
@@ -52,9 +52,8 @@ def device_exposure(transactions: DataFrame, risk_decisions: DataFrame) -> DataF
         transactions, blocked.select("transacao_id").distinct(), "transacao_id", how="left_semi"
     )
 
-    uses = transactions.where(f"NOT {is_blank('device_id')}").select(
-        "conta_id", "device_id"
-    ).distinct()
+    with_device = transactions.where(f"NOT {is_blank('device_id')}")
+    uses = with_device.select("conta_id", "device_id").distinct()
     shared = uses.groupBy("device_id").count().where("count > 1")
     links = lookup(uses, shared, "device_id", how="inner").selectExpr(
         "'A' || conta_id AS node", "'D' || device_id AS neighbour"
@@ -87,16 +86,17 @@ def propagate_risk(fact: DataFrame, iterations: int = 10, own_share: float = 0.5
     )
     prior, mean = "sum(risky) / sum(payments)", "sum(payments * score) / sum(payments)"
     mixed = f"{own_share}D * {prior} + {1 - own_share}D * {mean}"
+    states = Iterations(keep=2)
 
     def pass_on(scores: DataFrame, sender: str, receiver: str, score: str) -> DataFrame:
         received = lookup(pairs, scores.select(sender, "score"), sender, how="inner")
-        return materialize(summarize(received, [receiver], payments="sum(payments)", score=score))
+        averaged = summarize(received, [receiver], payments="sum(payments)", score=score)
+        return states.advance(averaged)
 
     accounts = summarize(pairs, ["conta_id"], score=prior)
     for _ in range(iterations):
         merchants = pass_on(accounts, "conta_id", "estabelecimento_id", mean)
         accounts = pass_on(merchants, "estabelecimento_id", "conta_id", mixed)
-    scores = accounts.selectExpr("'CONTA'", "*").union(
-        merchants.selectExpr("'ESTABELECIMENTO'", "*")
-    )
-    return scores.toDF("tipo", "chave", "quantidade_transacoes", "score")
+    accounts = accounts.selectExpr("'CONTA'", "*")
+    merchants = merchants.selectExpr("'ESTABELECIMENTO'", "*")
+    return accounts.union(merchants).toDF("tipo", "chave", "quantidade_transacoes", "score")

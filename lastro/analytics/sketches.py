@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lastro.functions.sql import array_of, literal, rows_of
-from lastro.operators.frames import summarize
+from lastro.operators.frames import derive, summarize
 
 # What is counted, and the column that identifies it.
 REACH = {
@@ -21,8 +21,8 @@ REACH = {
 # 2^14 registers give a standard error below 1 %, in 16 KB at most.
 _LOG_REGISTERS = 14
 
-# Frequent-item summaries are merged in this many groups first, so no task receives all of them.
-_MERGE_GROUPS = 256
+# The tasks' summaries are merged in 256 groups first, so that no task receives all of them.
+_MERGE_GROUP = "spark_partition_id() % 256"
 
 
 def monthly_sketches(transactions: DataFrame) -> DataFrame:
@@ -34,8 +34,11 @@ def monthly_sketches(transactions: DataFrame) -> DataFrame:
         name: f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_LOG_REGISTERS})"
         for name, column in REACH.items()
     }
+    rows = derive(transactions, _month="trunc(data_transacao, 'MONTH')", _part=_MERGE_GROUP)
     return summarize(
-        transactions, ["date_format(data_transacao, 'yyyy-MM') AS periodo"], **sketches
+        summarize(rows, ["_month", "_part"], **sketches),
+        ["date_format(_month, 'yyyy-MM') AS periodo"],
+        **{name: f"hll_union_agg({name})" for name in REACH},
     )
 
 
@@ -76,7 +79,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     """
     tracked, reportable = math.ceil(20 / share), math.ceil(2 / share)
     stacked = rows_of({"coluna": literal(name), "value": name} for name in columns)
-    values = rows.selectExpr(f"spark_partition_id() % {_MERGE_GROUPS} AS part", stacked)
+    values = rows.selectExpr(f"{_MERGE_GROUP} AS part", stacked)
     parts = summarize(
         values.where("value IS NOT NULL"),
         ["coluna", "part"],

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.functions.risk import CRITICAL_AS_HIGH, PUBLISHED_GRADING
 from lastro.operators.checks import ChecksFailed
-from lastro.plans import landing, medallion, strict
+from lastro.plans import landing, medallion, rehearsal_day, strict
 from lastro.plans.reports import STORED_REPORTS, stored_report
 from lastro.runtime.session import build_session
+from lastro.sources.catalog import publish_catalog
 from lastro.sources.drop_folder import DropFolder
-from lastro.sources.warehouse import Warehouse
+from lastro.sources.tables import Table
+from lastro.sources.warehouse import AREAS, Warehouse, profile_tables
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,33 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the stored tables of some areas with their rows, columns and batches."""
+    return profile_tables(_stored_tables(spark, options))
+
+
+def catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the stored tables of some areas as views in the catalog."""
+    return publish_catalog(Warehouse(spark, options.storage), options.areas, options.prefix)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite each table of some areas as one folder, and print the folders that it has left."""
+    for table in _stored_tables(spark, options):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def rehearse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Derive a further day of batches from the stored Silver tables."""
+    warehouse, folder = Warehouse(spark, options.storage), DropFolder(spark, options.drop_folder)
+    if options.faults:
+        rehearsal_day.publish_faulty_day(warehouse, folder, options.day)
+    else:
+        rehearsal_day.publish_ordinary_day(warehouse, folder, options.day)
+
+
 def validate_strict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split the second feed's files into valid and rejected rows."""
     return strict.validate_folder(spark, options.folder, options.destination, options.run_date)
@@ -81,37 +110,53 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _stored_tables(spark: SparkSession, options: argparse.Namespace) -> list[Table]:
+    warehouse = Warehouse(spark, options.storage)
+    if found := [table for area in options.areas for table in warehouse.tables(area)]:
+        return found
+    raise FileNotFoundError(f"there is no table in {', '.join(options.areas)} of {options.storage}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lastro", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    a_day = {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date()}
+    some_areas = {"nargs": "+", "choices": AREAS}
 
-    def add(
-        command: Callable, *positional: str, has_result: bool = True
-    ) -> argparse.ArgumentParser:
+    def add(command: Callable, *positional: str, result: bool = True) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         for argument in positional:
             added.add_argument(argument)
-        if has_result:
+        if result:
             added.add_argument("--show", type=int, default=100, help="rows to print")
             added.add_argument("--output", help="a new folder to write all rows to, as Parquet")
         return added
 
-    loading = add(load, "drop_folder", "storage", has_result=False)
+    loading = add(load, "drop_folder", "storage", result=False)
     extent = loading.add_mutually_exclusive_group()
     extent.add_argument("--incremental", action="store_true", help="load only the new files")
     extent.add_argument("--start-over", action="store_true", help="don't resume a stopped run")
     loading.add_argument("--multi-line", action="store_true", help="values may hold line breaks")
     loading.add_argument("--rank-critical", action="store_true", help="count CRITICO as ALTO")
-    add(gate, "storage", has_result=False)
+
+    add(gate, "storage", result=False)
     add(inspect, "drop_folder").add_argument("aspect", choices=_INSPECTIONS)
     add(report, "storage").add_argument("name", choices=STORED_REPORTS)
     add(sql, "storage", "statement")
+    add(tables, "storage").add_argument("areas", **some_areas)
+    add(compact, "storage", result=False).add_argument("areas", **some_areas)
+
+    publishing = add(catalog, "storage")
+    publishing.add_argument("areas", **some_areas)
+    publishing.add_argument("--prefix", default="", help="what the databases' names start with")
+
+    rehearsing = add(rehearse, "storage", "drop_folder", result=False)
+    rehearsing.add_argument("--day", **a_day, help="the date of the batches; today by default")
+    rehearsing.add_argument("--faults", action="store_true", help="derive late and broken rows")
+
     add(validate_strict, "folder", "destination").add_argument(
-        "--run-date",
-        type=date.fromisoformat,
-        default=datetime.now(timezone.utc).date(),
-        help="birth dates after this day are rejected; today by default",
+        "--run-date", **a_day, help="birth dates after this day are rejected; today by default"
     )
     return parser

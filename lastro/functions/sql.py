@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 
@@ -16,6 +16,21 @@ def name_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def key_hash(keys: Iterable[str]) -> str:
+    """A number that is equal for equal keys, null ones included."""
+    return f"xxhash64({name_list(keys)})"
+
+
+def window_by(keys: Sequence[str], order: Sequence[str]) -> str:
+    """The window over each key's rows in ascending ``order``, nulls first.
+
+    Spark sorts by the first eight bytes before it looks at whole rows, and most ids share those.
+    So the hash of the key goes first.
+    """
+    partition = f"PARTITION BY {key_hash(keys)}, {name_list(keys)} " if keys else ""
+    return f"{partition}ORDER BY {name_list(order)}"
+
+
 def literal(value: str | int | float | date | datetime | None) -> str:
     """A constant. Floats become doubles, not the decimals that SQL would make of them."""
     if value is None:

@@ -19,14 +19,21 @@ UNCHANGED = "UNCHANGED"
 KEPT = "KEPT"
 
 
-def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, also: str = "true"
+) -> DataFrame:
     """Join on ``keys``, where null equals null. The key columns are those of ``rows``."""
     aliases = {key: f"_other_{key}" for key in keys}
-    condition = _all_equal([(quoted(key), quoted(alias)) for key, alias in aliases.items()])
-    joined = rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how)
+    same_key = _all_equal([(quoted(key), quoted(alias)) for key, alias in aliases.items()])
+    joined = rows.join(other.withColumnsRenamed(aliases), F.expr(f"{same_key} AND {also}"), how)
     return joined.drop(*aliases.values())
 
 
+def deletions_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that delete these rows."""
+    return rows.selectExpr(*map(quoted, keys), f"{literal(DELETE)} AS {ACTION}")
+
+
 def changes_between(
     target: DataFrame,
     source: DataFrame,

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lastro.functions.sql import name_list, quoted
+from lastro.functions.sql import key_hash, name_list, quoted, window_by
 from lastro.operators.frames import derive, summarize
 from lastro.operators.skew import KeyedRows
 
@@ -23,23 +23,34 @@ def last_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return _extreme_per_group(rows, group, order, "max")
 
 
+def keep_last(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> KeyedRows:
+    """Of the rows equal in key and ``within`` columns, keep the greatest in ``order``.
+
+    Rows that tie in ``order`` must be interchangeable. Ordinary keys are shuffled already, and
+    there a window is cheaper than an aggregate over whole rows.
+    """
+    group = [*keyed.keys, *within]
+    ranked = derive(keyed.ordinary, _beaten=f"lead(true) OVER ({window_by(group, order)})")
+    hot = None if keyed.hot is None else last_per_group(keyed.hot, group, order)
+    return KeyedRows(keyed.keys, ranked.where("_beaten IS NULL").drop("_beaten"), hot)
+
+
 def mark_repeats(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep all rows, and flag all but the first of those equal in key and ``within`` columns.
 
     The copies of a hot key first compete within the input partition that they came from; only
     the winners of those heats meet in one task.
     """
-    group = name_list([*keyed.keys, *within])
 
-    def loses_in(partition: str) -> str:
-        return f"row_number() OVER (PARTITION BY {partition} ORDER BY {name_list(order)}) > 1"
+    def loses(*split_by: str) -> str:
+        return f"row_number() OVER ({window_by([*keyed.keys, *within, *split_by], order)}) > 1"
 
-    marked = derive(keyed.ordinary, **{IS_REPEAT: loses_in(group)})
+    marked = derive(keyed.ordinary, **{IS_REPEAT: loses()})
     if keyed.hot is None:
         return marked
     heats = derive(keyed.hot, _heat="spark_partition_id()")
-    finals = derive(heats, _lost_heat=f"if({loses_in(f'{group}, _heat')}, _heat, NULL)")
-    is_repeat = f"_lost_heat IS NOT NULL OR {loses_in(f'{group}, _lost_heat')}"
+    finals = derive(heats, _lost_heat=f"if({loses('_heat')}, _heat, NULL)")
+    is_repeat = f"_lost_heat IS NOT NULL OR {loses('_lost_heat')}"
     return marked.unionByName(derive(finals, **{IS_REPEAT: is_repeat}).drop("_heat", "_lost_heat"))
 
 
@@ -57,12 +68,12 @@ def _extreme_per_group(
     """An aggregate, not a window: each task reduces a group to one row before any shuffle.
 
     The other columns follow the order columns in the comparison, so ties never depend on chance.
+    The group's hash speeds up the sort, as in ``window_by``.
     """
     columns = rows.columns
     others = [name for name in columns if name not in {*group, *order}]
-    chosen = summarize(
-        rows, [*map(quoted, group)], _row=f"{extreme}(struct({name_list([*order, *others])}))"
-    )
+    row = f"{extreme}(struct({name_list([*order, *others])}))"
+    chosen = summarize(rows, [key_hash(group), *map(quoted, group)], _row=row)
     return chosen.selectExpr(
         *(quoted(name) if name in group else f"_row.{quoted(name)}" for name in columns)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lastro.operators.dedup import first_per_group
 from lastro.operators.frames import derive, summarize
 from lastro.operators.lookups import lookup
-from lastro.runtime.scratch import materialize
+from lastro.runtime.scratch import Iterations, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.selectExpr(
         "greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour"
     )
-    downward = materialize(downward.where("node <> neighbour").distinct())
+    iterations = Iterations()
+    downward = iterations.advance(downward.where("node <> neighbour").distinct())
     while not _forms_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = iterations.advance(_small_star(_large_star(downward)))
     return downward.withColumnRenamed("neighbour", "component")
 
 
@@ -40,14 +41,14 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     sources = materialize(sources.select("node").distinct())
     ways = _ways_to_forks(materialize(_both_ways(links)), sources)
     best = sources.selectExpr("node", "0L AS distance", "node AS source", "true AS improved")
+    iterations = Iterations()
     while not (improved := best.where("improved")).isEmpty():
         offers = lookup(ways, improved.withColumnRenamed("node", "end"), "end", how="inner")
         candidates = derive(best, improved="false").union(
             offers.selectExpr("node", "distance + length", "source", "true")
         )
-        best = materialize(
-            first_per_group(candidates, ["node"], ["distance", "source", "improved"])
-        )
+        nearest = first_per_group(candidates, ["node"], ["distance", "source", "improved"])
+        best = iterations.advance(nearest)
     return best.drop("improved")
 
 
@@ -96,9 +97,9 @@ def _ways_to_forks(links: DataFrame, sources: DataFrame) -> DataFrame:
         "if(one = node, other, one) AS onward",
         "1L AS length",
     )
-    before = None
+    iterations, before = Iterations(), None
     while True:
-        ways = materialize(ways)
+        ways = iterations.advance(ways)
         finished, unfinished = ways.where("onward IS NULL"), ways.where("onward IS NOT NULL")
         if (count := unfinished.count()) in (0, before):
             return finished.select("node", "end", "length")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from lastro.functions.sql import array_of, literal, name_list, quoted, rows_of
 from lastro.operators.frames import derive, sort_result, summarize, union_all
+from lastro.operators.lookups import candidates
 from lastro.operators.sequences import following, in_order, last_seen, position, previous
 from lastro.operators.skew import KeyedRows, by_key
 from lastro.runtime.scratch import materialize
@@ -21,6 +22,8 @@ VALIDITY_COLUMNS = (
     "versao_registro",
 )
 
+_PIECE_SIZE = 10_000
+
 
 def build_history(
     changes: KeyedRows, start: str, tie_break: Sequence[str], operation: str
@@ -103,13 +106,26 @@ def attribute_changes(
 
 
 def same_instant_versions(history: DataFrame, key: str, operation: str) -> DataFrame:
-    """The keys and start times that several versions share, with their operations in order."""
+    """The keys and start times that several versions share, with their operations in order.
+
+    All but the last of such versions end before they start, which tells the few instants to look
+    at. Their operations are joined in bounded pieces first, so no task gathers a mass of rows.
+    """
+    versions = materialize(history.select(key, operation, "_batch_id", *VALIDITY_COLUMNS))
+    cut_short = versions.where("vigencia_fim < vigencia_inicio")
+    pieces = summarize(
+        candidates(versions, cut_short, key, "vigencia_inicio"),
+        [f"{key} AS chave", "vigencia_inicio", f"versao_registro DIV {_PIECE_SIZE} AS _piece"],
+        _versions="count(*)",
+        _batches="collect_set(_batch_id)",
+        _operations=f"listagg({operation}, ',') WITHIN GROUP (ORDER BY versao_registro)",
+    )
     shared = summarize(
-        history,
-        [f"{key} AS chave", "vigencia_inicio"],
-        quantidade="count(*)",
-        quantidade_lotes="CAST(size(collect_set(_batch_id)) AS BIGINT)",
-        operacoes=f"listagg({operation}, ',') WITHIN GROUP (ORDER BY versao_registro)",
+        pieces,
+        ["chave", "vigencia_inicio"],
+        quantidade="sum(_versions)",
+        quantidade_lotes="bigint(size(array_distinct(flatten(collect_set(_batches)))))",
+        operacoes="listagg(_operations, ',') WITHIN GROUP (ORDER BY _piece)",
     )
     return shared.where("quantidade > 1")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.sql import key_hash
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join on equally named ``keys`` such that one key may hold any share of ``rows``.
@@ -21,3 +23,13 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     )
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def candidates(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Cut many ``rows`` down to those whose ``keys`` are in ``wanted``, where null equals null.
+
+    Only the hashes of the keys are compared, so far more of them fit into a broadcast and ``rows``
+    needs no shuffle. Very rarely another row slips through, which the caller must tolerate.
+    """
+    hashes = wanted.selectExpr(f"{key_hash(keys)} AS _wanted").distinct()
+    return rows.join(hashes, F.expr(f"~{key_hash(keys)} = ~_wanted"), "left_semi")

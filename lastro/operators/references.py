@@ -16,7 +16,10 @@ IS_RESOLVED = f"{REASON} = ''"
 
 @dataclass(frozen=True)
 class Reference:
-    """``column`` must be in ``known``, which holds each id once, unless null and ``optional``."""
+    """``column`` must be in ``known``, which holds each id once, unless null and ``optional``.
+
+    Any further columns of ``known`` are attached to the rows by the same join.
+    """
 
     column: str
     known: DataFrame
@@ -30,13 +33,10 @@ def missing_parent(column: str, condition: str) -> Rule:
 
 
 def check_references(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """Add each reference's flag, and a reason that lists the failed ones and is otherwise empty.
-
-    The first reference is joined last, so a lookup that follows on it shares its shuffle.
-    """
-    for reference in reversed(references):
+    """Add each reference's flag, and a reason that lists the failed ones; empty without any."""
+    for reference in references:
         column, flag = reference.column, reference.flag
-        rows = lookup(rows, reference.known.selectExpr(column, f"true AS {flag}"), column)
+        rows = lookup(rows, reference.known.selectExpr("*", f"true AS {flag}"), column)
         exempt = f" OR {column} IS NULL" if reference.optional else ""
         rows = derive(rows, **{flag: f"{flag} IS NOT NULL{exempt}"})
     rules = [missing_parent(each.column, f"NOT {each.flag}") for each in references]

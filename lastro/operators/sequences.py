@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.sql import name_list, quoted
+from lastro.functions.sql import name_list, quoted, window_by
 from lastro.operators.frames import derive, summarize
 from lastro.operators.lookups import lookup
 from lastro.operators.skew import KeyedRows
@@ -90,7 +90,7 @@ def in_order(keyed: KeyedRows, order: Sequence[str], /, **measures: Measure) ->
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending ``order``, without moving them to one task."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order)
     return number_as_read(derive(ranges, _range="spark_partition_id()"), [], "_range", name)
 
 
@@ -102,21 +102,16 @@ def number_as_read(rows: DataFrame, keys: Sequence[str], piece: str, name: str)
     """
     counted = materialize(derive(rows, _counter="monotonically_increasing_id()"))
     sizes = summarize(counted, [*keys, piece], _size="count(*)", _first="min(_counter)")
-    before = f"coalesce(sum(_size) OVER ({_window(keys, [piece])} {_BEFORE_HERE}), 0)"
+    before = f"coalesce(sum(_size) OVER ({window_by(keys, [piece])} {_BEFORE_HERE}), 0)"
     shifts = sizes.selectExpr(*keys, piece, f"{before} - _first + 1 AS _shift")
     numbered = derive(lookup(counted, shifts, *keys, piece), **{name: "_counter + _shift"})
     return numbered.drop(piece, "_counter", "_shift")
 
 
-def _window(keys: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {name_list(keys)} " if keys else ""
-    return f"{partition}ORDER BY {name_list(order)}"
-
-
 def _measure_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    window = _window(keys, order)
+    window = window_by(keys, order)
     own = {name: m.own.format(value=m.value, window=window) for name, m in measures.items()}
     return derive(rows, **own)
 
@@ -135,7 +130,7 @@ def _measure_by_slice(
         [*map(quoted, slice_keys)],
         **{name: m.summary.format(value=m.value, order=ordering) for name, m in measures.items()},
     )
-    across_slices = _window(keys, ["_slice"])
+    across_slices = window_by(keys, ["_slice"])
     carried = summaries.selectExpr(
         f"{slice_id} AS _slice_id",
         *(
@@ -144,7 +139,7 @@ def _measure_by_slice(
         ),
     )
 
-    # One row per slice and at most one more per hot key: under twice the shuffle partitions.
+    # One row per slice and at most one more per hot key: three per shuffle partition.
     joined = _measure_within(sliced, slice_keys, order, measures).join(
         F.broadcast(carried), F.expr(f"{slice_id} = _slice_id")
     )

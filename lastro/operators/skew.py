@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.sql import name_list, one_of
+from lastro.functions.sql import key_hash, one_of
 from lastro.runtime.session import shuffle_partitions
 
-# A key is hot if it has this many rows and more than an average shuffle partition.
+# A key is hot if it has this many rows and would fill half of an average shuffle partition.
 HOT_KEY_ROWS_SETTING = "spark.lastro.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -48,31 +48,30 @@ class KeyedRows:
 
 def by_key(rows: DataFrame, *keys: str) -> KeyedRows:
     """Prepare ``rows`` for work per key. Null is a key like any other."""
-    key_hash = f"xxhash64({name_list(keys)})"
-    hot_hashes = _hot_values(rows, key_hash)
+    hot_hashes = [] if is_small(rows) else _hot_values(rows, key_hash(keys))
     if not hot_hashes:
         return KeyedRows(keys, rows.repartition(*keys), None)
-    is_hot = one_of(key_hash, hot_hashes)
+    is_hot = one_of(key_hash(keys), hot_hashes)
     return KeyedRows(keys, rows.where(f"NOT {is_hot}").repartition(*keys), rows.where(is_hot))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are so few, by Spark's estimate, that a job to examine them wouldn't pay."""
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= int(limit)
+
+
 def _hot_values(rows: DataFrame, value: str) -> list[int]:
-    """The hot values in a sample: at most one per shuffle partition, by their definition.
+    """The hot values in a sample: at most two per shuffle partition, by their definition.
 
     The sample only chooses the way that a key takes. Both ways give the same rows.
     """
     spark = rows.sparkSession
-    small = int(spark.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    if _estimated_bytes(rows) <= small:
-        return []
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / least_rows)
-    partitions = shuffle_partitions(spark)
+    most_keys = 2 * shuffle_partitions(spark)
     counts = rows.selectExpr(f"{value} AS value").sample(fraction, seed=0).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count"), "value").take(partitions + 1))
-    threshold = max(least_rows * fraction, largest.pop(None, 0) / partitions)
+    largest = dict(counts.orderBy(F.desc("count"), "value").take(most_keys + 1))
+    threshold = max(least_rows * fraction, largest.pop(None, 0) / most_keys)
     return sorted(found for found, count in largest.items() if count >= threshold)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -40,7 +40,7 @@ def opened_by_new_clients(accounts: DataFrame, clients: DataFrame, seed: int) ->
 
 
 def new_transactions(
-    accounts: DataFrame, cards: DataFrame, day: date, per_account: int, seed: int
+    accounts: DataFrame, cards: DataFrame, day: date, seed: int, per_account: int = 2
 ) -> DataFrame:
     """A day of transactions on every account. A card purchase uses a card of that account."""
     draw = Draws(seed, "transacao_id")
@@ -67,7 +67,7 @@ def new_transactions(
     return lookup(chosen, numbered, "conta_id", "_card").select(*TRANSACTIONS.columns)
 
 
-def new_risk_events(transactions: DataFrame, per_thousand: int, seed: int) -> DataFrame:
+def new_risk_events(transactions: DataFrame, seed: int, per_thousand: int = 40) -> DataFrame:
     """A risk event within two minutes of some of the transactions, graded by its score."""
     draw = Draws(seed, "transacao_id")
     chosen = transactions.where(f"{draw.below('risk', 1000)} < {per_thousand}")
@@ -82,7 +82,9 @@ def new_risk_events(transactions: DataFrame, per_thousand: int, seed: int) -> Da
     )
 
 
-def new_refunds(transactions: DataFrame, per_thousand: int, now: datetime, seed: int) -> DataFrame:
+def new_refunds(
+    transactions: DataFrame, now: datetime, seed: int, per_thousand: int = 20
+) -> DataFrame:
     """A full refund of some of the approved transactions, 1 to 30 days later but not after now."""
     draw = Draws(seed, "transacao_id")
     approved = transactions.where("status_transacao = 'APROVADA' AND valor IS NOT NULL")

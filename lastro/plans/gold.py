@@ -65,13 +65,14 @@ def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRAD
 
     assessed = star.with_risk(silver[TRANSACTIONS], silver[RISK_EVENTS], grading)
     assessed = star.with_refunds(assessed, silver[REFUNDS])
-    [fact] = _store_all(warehouse, {FACT: star.transaction_fact(assessed, accounts, cards)})
+    linked = star.link_dimensions(assessed, accounts, cards)
+    fact = store_gold(warehouse, FACT, star.transaction_fact(linked))
 
     _store_all(
         warehouse,
         {
-            CLIENT_MONTHS: products.client_months(fact),
-            RISK_INDICATORS: products.risk_indicators(fact),
+            CLIENT_MONTHS: products.with_client_key(products.client_months(fact), clients),
+            RISK_INDICATORS: products.with_client_key(products.risk_indicators(fact), clients),
             CLIENT_FEATURES: products.client_features(clients, accounts, cards, fact),
         },
     )

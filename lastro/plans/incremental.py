@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 
 from lastro.entities import Entity
 from lastro.functions.sql import literal
-from lastro.operators.changes import changes_between
-from lastro.operators.dedup import IS_REPEAT
+from lastro.operators.changes import changes_between, deletions_of
 from lastro.operators.frames import derive, summarize, union_all
-from lastro.operators.lookups import lookup
+from lastro.operators.lookups import candidates, lookup
 from lastro.operators.references import orphans
 from lastro.operators.rules import REASON
 from lastro.operators.skew import KeyedRows, by_key
 from lastro.plans import silver, validation
-from lastro.plans.validation import COPY_OF
+from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
 from lastro.sources.csv_files import file_paths
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.increments import Increment
-from lastro.sources.tables import Table
+from lastro.sources.tables import StagedChanges, Table
 from lastro.sources.warehouse import Warehouse
 
 
@@ -50,16 +49,21 @@ def validate_rows(
     so a stop between the two writes changes no verdict.
     """
     validated, quarantine = warehouse.validated(entity), warehouse.rejected(entity)
-    marked = materialize(validation.mark_copies(validation.declared_columns(rows, entity), entity))
+    if increment.is_in(validated):
+        return
+    rows = derive(validation.declared_columns(rows, entity), _is_new="true")
     if validated.exists:
-        marked = _also_copies_of(marked, _first_copies(validated, quarantine))
-    judged = validation.for_storage(validation.with_reason(marked, entity))
-    increment.append_once(quarantine, judged.where(f"NOT {validation.IS_VALID}"))
-    increment.append_once(validated, judged.where(validation.IS_VALID).drop(REASON))
+        originals = _stored_originals(rows, entity, validated, quarantine)
+        rows = union_all([rows, derive(originals, _is_new="false")])
+    judged = validation.judge(rows, entity, ["_is_new", *validation.COPY_ORDER])
+    judged = validation.for_storage(judged.where("_is_new").drop("_is_new"))
+    valid, rejected = validated.stage_apart(judged, validation.IS_VALID)
+    increment.append_once(quarantine, rejected.rows)
+    increment.append_once(validated, valid.without(REASON))
 
 
 def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
-    """Put stored Bronze ``changes`` into the entity's version history.
+    """Put Bronze ``changes`` into the entity's version history.
 
     Only the tail of a key's history is rebuilt, from the version before its earliest new change.
     So changes that come in order cost the same however long the history has grown.
@@ -76,34 +80,45 @@ def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
     untouched = summarize(tail, [key], _untouched="min(versao_registro) - 1")
     rebuilt = lookup(silver.history(_together(entity, changes, tail), entity), untouched, key)
     renumbered = derive(rebuilt, versao_registro="versao_registro + coalesce(_untouched, 0)")
-    _replace_rows(table, entity, tail, renumbered.drop("_untouched"))
+    fresh, keys = silver.stamped(renumbered.drop("_untouched")), silver.merge_keys(entity)
+    changed = changes_between(tail, fresh, keys, [silver.PROCESSED_AT], delete_missing=True)
+    table.patch(changed, keys)
 
 
 def upsert_events(
     warehouse: Warehouse, entity: Entity, deliveries: DataFrame, known: silver.KnownKeys
 ) -> None:
-    """Let stored Bronze ``deliveries`` compete with the held rows of their ids.
+    """Let Bronze ``deliveries`` compete with the held rows of their ids.
 
     Each winner goes to the entity's Silver table or to its orphans, and leaves the other table.
     Orphans compete like any other row, so a losing delivery never takes the place of one.
     """
+    spark, keys = warehouse.spark, [entity.key]
     trusted_table, orphan_table = warehouse.silver(entity), warehouse.orphans(entity)
-    ids = deliveries.select(entity.key).distinct()
-    held = {
-        table: table.read().join(ids, entity.key, "left_semi")
-        for table in (trusted_table, orphan_table)
-        if table.exists
-    }
-    winners = silver.latest(_together(entity, deliveries, *held.values()), entity)
-    checked = materialize(silver.check_parents(winners, entity, known))
-    for table, rows in (trusted_table, silver.trusted(checked, entity)), (
-        orphan_table,
-        orphans(checked),
-    ):
-        if table in held:
-            _replace_rows(table, entity, held[table], rows)
-        else:
-            table.replace(silver.stamped(rows))
+    if not trusted_table.exists:
+        winners = silver.latest(_together(entity, deliveries), entity)
+        staged, unresolved = silver.stage_events(trusted_table, winners, entity, known)
+        orphan_table.replace(unresolved)
+        trusted_table.replace(staged)
+        return
+    if not orphan_table.exists:
+        orphan_table.create(silver.check_parents(trusted_table.read(), entity, known).schema)
+
+    tables = (trusted_table, orphan_table)
+    found = for_each(spark, tables, lambda t: materialize(candidates(t.read(), deliveries, *keys)))
+    held = dict(zip(tables, found))
+    winners = silver.latest(_together(entity, deliveries, *found), entity)
+    checked = materialize(silver.stamped(silver.check_parents(winners, entity, known)))
+    due = {trusted_table: silver.trusted(checked, entity), orphan_table: orphans(checked)}
+
+    def stage(table: Table) -> StagedChanges:
+        elsewhere = due[orphan_table if table is trusted_table else trusted_table]
+        arriving = changes_between(held[table], due[table], keys, [silver.PROCESSED_AT])
+        leaving = deletions_of(held[table].join(elsewhere.select(*keys), keys), keys)
+        return table.stage_changes(union_all([arriving, leaving]))
+
+    for table, changes in zip(tables, for_each(spark, tables, stage)):
+        table.patch(changes, keys)
 
 
 def rows_in_doubt(warehouse: Warehouse, entity: Entity, known: silver.KnownKeys) -> DataFrame:
@@ -116,34 +131,25 @@ def rows_in_doubt(warehouse: Warehouse, entity: Entity, known: silver.KnownKeys)
     for parent in (each.entity for each in entity.parents if each.entity.parents):
         lost_parents = warehouse.orphans(parent).read().select(parent.key)
         bereft = lookup(warehouse.silver(entity).read(), lost_parents, parent.key, how="left_semi")
-        table.patch(
-            changes_between(table.read(), silver.check_parents(bereft, entity, known), keys), keys
-        )
+        checked = silver.check_parents(bereft, entity, known)
+        table.patch(changes_between(table.read(), checked, keys), keys)
     return silver.deliveries(table.read(), entity)
 
 
-def _first_copies(validated: Table, quarantine: Table) -> DataFrame:
-    malformed = quarantine.read().where(f"NOT endswith({REASON}, {literal(validation.DUPLICATE)})")
-    return validated.read().select(*COPY_OF).union(malformed.select(*COPY_OF))
+def _stored_originals(
+    rows: DataFrame, entity: Entity, validated: Table, quarantine: Table
+) -> DataFrame:
+    """The stored first copies that ``rows`` may repeat.
 
-
-def _also_copies_of(marked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Flag the rows that are first in their increment, but repeat a stored one.
-
-    The range of the increment's batch ids lets the scan skip the files of other batches.
+    The range of the new rows' batch ids lets the scan skip the files of other batches.
     """
-    firsts = marked.where(f"NOT {IS_REPEAT}").drop(IS_REPEAT)
-    batches = marked.selectExpr("min(_batch_id)", "max(_batch_id)").first()
+    content = [*entity.columns, "_batch_id"]
+    malformed = quarantine.read().where(f"NOT endswith({REASON}, {literal(validation.DUPLICATE)})")
+    stored = validated.read().select(*content).union(malformed.select(*content))
+    batches = rows.selectExpr("min(_batch_id)", "max(_batch_id)").first()
     nearby = stored.where(F.col("_batch_id").between(*batches))
-    seen = derive(nearby.join(firsts, [*COPY_OF], "left_semi"), **{IS_REPEAT: "true"})
-    return marked.where(IS_REPEAT).unionByName(firsts.join(seen, [*COPY_OF], "left"))
+    return materialize(candidates(nearby, rows, *content))
 
 
 def _together(entity: Entity, *parts: DataFrame) -> KeyedRows:
     return by_key(union_all(silver.deliveries(part, entity) for part in parts), entity.key)
-
-
-def _replace_rows(table: Table, entity: Entity, held: DataFrame, fresh: DataFrame) -> None:
-    keys, ignore = silver.merge_keys(entity), [silver.PROCESSED_AT]
-    changes = changes_between(held, silver.stamped(fresh), keys, ignore, delete_missing=True)
-    table.patch(changes, keys)

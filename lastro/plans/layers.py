@@ -7,6 +7,7 @@ validation, Bronze and Silver together, and only the feeds that a result depends
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,106 +22,166 @@ from lastro.entities import (
     TRANSACTIONS,
     Entity,
 )
-from lastro.operators.lookups import lookup
+from lastro.operators.lookups import candidates, lookup
 from lastro.operators.references import orphans
-from lastro.operators.skew import KeyedRows, by_key
+from lastro.operators.skew import KeyedRows, by_key, is_small
 from lastro.plans import products, silver, star
 from lastro.plans.bronze import to_bronze
 from lastro.plans.landing import LandingRows
-from lastro.plans.validation import valid_rows, well_formed
+from lastro.plans.validation import copies_matter, valid_rows, well_formed
+from lastro.runtime.scratch import materialize
 from lastro.sources.feeds import Feeds
 
+_IS_LIVE = f"{OPERATION} <> 'D'"
+
 
 class Layers:
     """Bronze, Silver and Gold of the rows that ``landing`` yields."""
 
     def __init__(self, landing: LandingRows):
         self.landing = landing
-        self._bronze: dict[Entity, KeyedRows] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, as_of: date | None = None) -> Layers:
         """The layers of the feed tables in ``folder``, optionally as they stood on a past day."""
         return cls(Feeds(spark, folder, as_of).landing)
 
-    def bronze(self, entity: Entity) -> KeyedRows:
-        if entity not in self._bronze:
-            keyed = by_key(self.landing(entity), entity.key)
-            self._bronze[entity] = keyed.transform(valid_rows, entity).transform(to_bronze, entity)
-        return self._bronze[entity]
+    def bronze(self, entity: Entity) -> DataFrame:
+        """The valid rows, typed and fingerprinted."""
+        keyed = by_key(self.landing(entity), entity.key)
+        return to_bronze(keyed.transform(valid_rows, entity).rows(), entity)
+
+    def deliveries(self, entity: Entity, named_by: DataFrame | None = None) -> KeyedRows:
+        """What Silver is built from: Bronze, with the copies left in if that changes nothing.
+
+        Keys don't interact. So where a result only needs the keys that the rows in ``named_by``
+        refer to, the others are left out before the shuffle.
+        """
+        rows = self.landing(entity)
+        accept = valid_rows if is_small(rows) or copies_matter(rows) else well_formed
+        if named_by is not None:
+            rows = candidates(rows, named_by, entity.key)
+        return by_key(rows, entity.key).transform(accept, entity).transform(to_bronze, entity)
 
     def history(self, entity: Entity) -> DataFrame:
-        return silver.history(self.bronze(entity), entity)
+        """The Silver rows of a change log."""
+        return silver.history(self.deliveries(entity), entity)
 
-    def latest(self, entity: Entity) -> DataFrame:
+    def latest(self, entity: Entity, named_by: DataFrame | None = None) -> DataFrame:
         """Each key's winning row, before any reference is checked."""
-        return silver.latest(self.bronze(entity), entity)
+        return silver.latest(self.deliveries(entity, named_by), entity)
 
     def live(self, entity: Entity) -> DataFrame:
         """The current, undeleted state of a change log's keys. It takes no history to find."""
-        return self.latest(entity).where(f"{OPERATION} <> 'D'")
+        return self.latest(entity).where(_IS_LIVE)
 
-    def known_keys(self, entity: Entity) -> DataFrame:
-        """The distinct keys that children may refer to."""
+    def known_keys(self, entity: Entity, named_by: DataFrame | None = None) -> DataFrame:
+        """The distinct keys that children may refer to, or at least those in ``named_by``."""
         if entity.is_change_log:
             return well_formed(self.landing(entity), entity).select(entity.key).distinct()
-        return self.trusted(entity).select(entity.key)
+        checked = self._checked(self.latest(entity, named_by), entity, {})
+        return silver.trusted(checked, entity).select(entity.key)
 
     def trusted(self, entity: Entity) -> DataFrame:
         """The Silver rows of an event entity."""
-        return silver.trusted(self._checked(self.latest(entity), entity), entity)
+        return silver.trusted(self._checked(self.latest(entity), entity, {}), entity)
 
     def orphans(self, entity: Entity) -> DataFrame:
-        return orphans(self._checked(self.latest(entity), entity))
+        """The winning rows of an event entity that miss a parent."""
+        return orphans(self._checked(self.latest(entity), entity, {}))
 
     def client_dimension(self) -> DataFrame:
+        """One row per live client."""
         return star.client_dimension(self.live(CLIENTS))
 
     def account_dimension(self) -> DataFrame:
+        """One row per live account."""
         return star.account_dimension(self.live(ACCOUNTS), self.client_dimension())
 
     def card_dimension(self) -> DataFrame:
+        """One row per live card."""
         return star.card_dimension(self.live(CARDS), self.account_dimension())
 
-    def transactions(self, risk: bool = False, refunds: bool = False) -> DataFrame:
-        """The trusted transactions, on request with the fact's columns on risk and refunds.
+    def transactions(
+        self,
+        risk: bool = False,
+        refunds: bool = False,
+        owner: bool = False,
+        named_by: DataFrame | None = None,
+    ) -> DataFrame:
+        """The trusted transactions, on request with the fact's risk, refunds and ``cliente_id``."""
+        parents = {ACCOUNTS: _owners(self.latest(ACCOUNTS))} if owner else {}
+        return self._transactions(parents, risk, refunds, named_by)
+
+    def fact(self) -> DataFrame:
+        """The transaction fact. The joins that check its references also link its dimensions."""
+        clients = self.live(CLIENTS).selectExpr("cliente_id", f"true AS {star.CLIENT_IS_LIVE}")
+        parents = {
+            ACCOUNTS: lookup(_owners(self.latest(ACCOUNTS)), clients, "cliente_id"),
+            CARDS: self.latest(CARDS).selectExpr("cartao_id", f"{_IS_LIVE} AS {star.CARD_IS_LIVE}"),
+        }
+        return star.transaction_fact(self._transactions(parents, risk=True, refunds=True))
+
+    def client_months(self) -> DataFrame:
+        """The product with each client's activity per month."""
+        fact = star.with_calendar(self.transactions(risk=True, refunds=True, owner=True))
+        return products.with_client_key(products.client_months(fact), self.client_dimension())
+
+    def risk_indicators(self) -> DataFrame:
+        """The product with each active client's risk."""
+        fact = self.transactions(risk=True, refunds=True, owner=True)
+        return products.with_client_key(products.risk_indicators(fact), self.client_dimension())
+
+    def features(self) -> DataFrame:
+        """The product with all features of each live client."""
+        return self._features(tuple(products.ACTIVITY_FEATURES), children=True)
 
-        Children join while the transactions are still partitioned by their id. Orphaned children
-        need no check of their own: they match nothing, or leave with their transaction.
+    def spending_features(self) -> DataFrame:
+        """The features on holdings and spending, for which no child event is read."""
+        return self._features(products.SPENDING_FEATURES, children=False)
+
+    def _features(self, activity: tuple[str, ...], children: bool) -> DataFrame:
+        held = ("conta_id", "cliente_id", "saldo", "limite_credito", OPERATION)
+        accounts = materialize(self.latest(ACCOUNTS).select(*held))
+        return products.client_features(
+            self.client_dimension(),
+            accounts.where(_IS_LIVE),
+            lookup(self.live(CARDS), _owners(accounts), "conta_id"),
+            self._transactions({ACCOUNTS: _owners(accounts)}, risk=children, refunds=children),
+            activity,
+        )
+
+    def _transactions(
+        self,
+        parents: Mapping[Entity, DataFrame],
+        risk: bool,
+        refunds: bool,
+        named_by: DataFrame | None = None,
+    ) -> DataFrame:
+        """Children join while the transactions are still partitioned by their id.
+
+        Orphaned children need no check: they match nothing, or leave with their transaction.
         """
-        rows = self.latest(TRANSACTIONS)
+        rows = self.latest(TRANSACTIONS, named_by)
         if risk:
             rows = star.with_risk(rows, self.latest(RISK_EVENTS))
         if refunds:
             rows = star.with_refunds(rows, self.latest(REFUNDS))
-        return silver.trusted(self._checked(rows, TRANSACTIONS), TRANSACTIONS)
-
-    def with_owner(self, rows: DataFrame) -> DataFrame:
-        """Add the ``cliente_id`` that owns each row's account today."""
-        return lookup(rows, self.live(ACCOUNTS).select("conta_id", "cliente_id"), "conta_id")
-
-    def client_facts(self) -> DataFrame:
-        """The fact as far as the products per client need it: without the card's key."""
-        keys = self.account_dimension().select("conta_id", "cliente_id", "cliente_sk")
-        assessed = self.transactions(risk=True, refunds=True)
-        return star.with_calendar(lookup(assessed, keys, "conta_id"))
+        return silver.trusted(self._checked(rows, TRANSACTIONS, parents), TRANSACTIONS)
 
-    def fact(self) -> DataFrame:
-        assessed = self.transactions(risk=True, refunds=True)
-        return star.transaction_fact(assessed, self.account_dimension(), self.live(CARDS))
+    def _checked(
+        self, rows: DataFrame, entity: Entity, parents: Mapping[Entity, DataFrame]
+    ) -> DataFrame:
+        """Check the references; in ``parents``, where given, whose other columns come along."""
 
-    def features(self) -> DataFrame:
-        assessed = self.transactions(risk=True, refunds=True)
-        return self._features(assessed, tuple(products.ACTIVITY_FEATURES))
+        def known(parent: Entity) -> DataFrame:
+            if parent in parents:
+                return parents[parent]
+            return self.known_keys(parent, named_by=self.landing(entity))
 
-    def spending_features(self) -> DataFrame:
-        """The features on holdings and spending, for which no child event is read."""
-        return self._features(self.transactions(), products.SPENDING_FEATURES)
+        return silver.check_parents(rows, entity, known)
 
-    def _features(self, transactions: DataFrame, activity: tuple[str, ...]) -> DataFrame:
-        cards, fact = self.with_owner(self.live(CARDS)), self.with_owner(transactions)
-        clients, accounts = self.client_dimension(), self.live(ACCOUNTS)
-        return products.client_features(clients, accounts, cards, fact, activity)
 
-    def _checked(self, rows: DataFrame, entity: Entity) -> DataFrame:
-        return silver.check_parents(rows, entity, self.known_keys)
+def _owners(accounts: DataFrame) -> DataFrame:
+    """Every known account with today's owner. A deleted account has none."""
+    return accounts.selectExpr("conta_id", f"if({_IS_LIVE}, cliente_id, NULL) AS cliente_id")

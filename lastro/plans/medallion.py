@@ -74,18 +74,16 @@ def run_incrementally(
         incremental.land_files(target, entity, folder, folder.files(entity), increment)
 
     def validate(target: Warehouse, entity: Entity) -> None:
-        incremental.validate_rows(
-            target, entity, increment.rows_in(target.landing(entity)), increment
-        )
+        landed = increment.rows_in(target.landing(entity))
+        incremental.validate_rows(target, entity, landed, increment)
 
     def type_rows(target: Warehouse, entity: Entity) -> None:
         valid = increment.rows_in(target.validated(entity))
         increment.append_once(target.bronze(entity), to_bronze(valid, entity))
 
     for layer, step in {"landing": land, "validation": validate, "bronze": type_rows}.items():
-        run.layer(
-            layer, partial(_for_all_entities, step), _flow(warehouse, layer, increment.rows_in)
-        )
+        flow = _flow(warehouse, layer, increment.rows_in)
+        run.layer(layer, partial(_for_all_entities, step), flow)
     run.layer("silver", partial(_extend_silver, increment))
     return _conclude(run, grading)
 
@@ -102,11 +100,8 @@ def run_from_tables(landing: LandingRows, warehouse: Warehouse, resume: bool = T
 def refine(run: Run, landing: LandingRows) -> None:
     """Take Landing rows through validation, Bronze and Silver, with audit records for each."""
     validate = partial(validate_landing, landing=landing)
-    for layer, job in {
-        "validation": validate,
-        "bronze": load_bronze,
-        "silver": load_silver,
-    }.items():
+    jobs = {"validation": validate, "bronze": load_bronze, "silver": load_silver}
+    for layer, job in jobs.items():
         run.layer(layer, job, _flow(run.warehouse, layer))
 
 
@@ -120,9 +115,7 @@ def _flow(
     warehouse: Warehouse, layer: str, rows: Callable[[Table], DataFrame] = Table.read
 ) -> Flow:
     def flow(entity: Entity) -> list[tuple[DataFrame, set[str]]]:
-        tables = [
-            (table_of(warehouse, entity), roles) for table_of, roles in _COUNTED[layer].items()
-        ]
+        tables = [(kind(warehouse, entity), roles) for kind, roles in _COUNTED[layer].items()]
         return [(rows(table), roles) for table, roles in tables if table.exists]
 
     return flow

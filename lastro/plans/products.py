@@ -8,6 +8,8 @@ from lastro.functions.measures import percentage
 from lastro.functions.risk import NO_ACTIVITY_CLASS, client_class
 from lastro.functions.sql import literal
 from lastro.operators.frames import derive, summarize
+from lastro.operators.lookups import lookup
+from lastro.plans.star import CLIENT_IS_LIVE, surrogate_key
 
 CLIENT_MONTH_KEYS = ("cliente_id", "ano_transacao", "mes_transacao")
 
@@ -28,11 +30,18 @@ def risk_class(column: str = "nivel_risco") -> str:
     )
 
 
+def with_client_key(product: DataFrame, client_dim: DataFrame) -> DataFrame:
+    """Put ``cliente_sk`` in front of a product. It is null for a deleted or unknown client."""
+    live = client_dim.selectExpr("cliente_id", f"true AS {CLIENT_IS_LIVE}")
+    key = surrogate_key("cliente", exists=CLIENT_IS_LIVE)
+    return lookup(product, live, "cliente_id").selectExpr(key, *product.columns)
+
+
 def client_months(fact: DataFrame) -> DataFrame:
     """Volume, ticket, approvals, refunds and high risk per client and month."""
     return summarize(
         fact.where("cliente_id IS NOT NULL"),
-        ["cliente_sk", *CLIENT_MONTH_KEYS],
+        CLIENT_MONTH_KEYS,
         quantidade_transacoes="count(*)",
         valor_total_transacionado="sum(valor)",
         ticket_medio="avg(valor)",
@@ -51,7 +60,7 @@ def risk_indicators(fact: DataFrame) -> DataFrame:
     """Transactions by risk level, refunds and the risk class of every client with transactions."""
     return summarize(
         fact.where("cliente_id IS NOT NULL"),
-        [name for name in ("cliente_sk", "cliente_id") if name in fact.columns],
+        ["cliente_id"],
         quantidade_transacoes="count(*)",
         quantidade_eventos_risco="sum(quantidade_eventos_risco)",
         quantidade_alto_risco=count_at_level("ALTO"),

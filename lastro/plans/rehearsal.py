@@ -28,6 +28,7 @@ from lastro.operators.sequences import number_all
 from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 
+SEED = 42
 NEW_ID_SUFFIX = "_N"
 
 
@@ -198,14 +199,14 @@ def fault_batch(rows: DataFrame, entity: Entity, late_times: Mapping[str, dateti
 
     ``rows`` has one typed row per key. The late ones get ``late_times`` in those columns.
     """
-    as_text = {field.name: _as_text(field) for field in entity.fields}
-    as_text[entity.evolution_column] = "string(NULL)"
-    text = derive(rows.select(*entity.columns), **as_text)
+    ranked = _ranked(rows.select(*entity.columns), entity.key, FAULT_CYCLE)
     cases = (f"WHEN {_is_at(places)} THEN '{name}'" for name, places in FAULT_PLACES.items())
-    batch = derive(_ranked(text, entity.key, FAULT_CYCLE), cenario=f"CASE {' '.join(cases)} END")
+    chosen = derive(ranked, cenario=f"CASE {' '.join(cases)} END").where("cenario IS NOT NULL")
+    as_text = {field.name: _as_text(field) for field in entity.fields}
+    batch = derive(chosen, **as_text | {entity.evolution_column: "string(NULL)"})
 
     late = {name: _to_seconds(literal(moment)) for name, moment in late_times.items()}
-    batch = _altered(batch.where("cenario IS NOT NULL"), "cenario = 'ATRASADO'", late)
+    batch = _altered(batch, "cenario = 'ATRASADO'", late)
     values = EVOLVED_VALUES[entity]
     evolved = {entity.evolution_column: f"{array_of(values)}[int(_rank % {len(values)})]"}
     batch = _altered(batch, "cenario = 'EVOLUIDO'", evolved)

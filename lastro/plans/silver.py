@@ -7,13 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lastro.entities import OPERATION, TRANSACTIONS, Entity
-from lastro.functions.measures import delay_seconds, is_late, to_hours
-from lastro.operators.dedup import last_per_group
+from lastro.functions.measures import LATE_AFTER_HOURS, delay_seconds, is_late, to_hours
+from lastro.operators.dedup import keep_last
 from lastro.operators.frames import derive
 from lastro.operators.history import build_history
-from lastro.operators.references import Reference, check_references, resolved
+from lastro.operators.references import IS_RESOLVED, Reference, check_references, resolved
+from lastro.operators.rules import REASON
 from lastro.operators.skew import KeyedRows
 from lastro.plans.bronze import RECORD_HASH
+from lastro.sources.tables import Staged, Table
 
 PROCESSED_AT = "_silver_processing_timestamp"
 
@@ -31,28 +33,31 @@ def deliveries(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 def history(bronze: KeyedRows, entity: Entity) -> DataFrame:
     """The full history of a change log. A change sent several times is one version."""
-    changes = bronze.transform(deliveries, entity)
-    distinct = changes.transform(last_per_group, [*bronze.keys, RECORD_HASH], DELIVERY_ORDER[:2])
+    distinct = keep_last(bronze.transform(deliveries, entity), [RECORD_HASH], DELIVERY_ORDER[:2])
     return build_history(distinct, entity.event_time, DELIVERY_ORDER, OPERATION)
 
 
 def latest(bronze: KeyedRows, entity: Entity) -> DataFrame:
     """Each key's row with the latest event time. A later delivery of an older event loses."""
     order = [entity.event_time, *DELIVERY_ORDER]
-    rows = bronze.transform(deliveries, entity).transform(
-        last_per_group, [entity.key], order
-    ).rows()
-    return with_delay(rows) if entity is TRANSACTIONS else rows
+    winners = keep_last(bronze.transform(deliveries, entity), [], order).rows()
+    return with_delay(winners) if entity is TRANSACTIONS else winners
 
 
-def with_delay(transactions: DataFrame) -> DataFrame:
+def with_delay(
+    transactions: DataFrame, late_after_hours: int = LATE_AFTER_HOURS, exact: bool = False
+) -> DataFrame:
     """Add the hours that a transaction took to reach its source, and whether that is late.
 
-    The hours are rounded first, so that the flag always agrees with the stored figure.
+    The hours are rounded first, so that the flag always agrees with the stored figure. With
+    ``exact``, a single microsecond over the limit is late.
     """
     hours = to_hours(delay_seconds("data_transacao", "data_ingestao_origem"))
-    delayed = derive(transactions, atraso_ingestao_horas=hours)
-    return derive(delayed, late_arrival=is_late("atraso_ingestao_horas"))
+    if exact:
+        late = f"data_ingestao_origem > data_transacao + INTERVAL {late_after_hours} HOURS"
+    else:
+        late = is_late("atraso_ingestao_horas", late_after_hours)
+    return derive(derive(transactions, atraso_ingestao_horas=hours), late_arrival=late)
 
 
 def check_parents(rows: DataFrame, entity: Entity, known: KnownKeys) -> DataFrame:
@@ -74,6 +79,15 @@ def trusted(checked: DataFrame, entity: Entity) -> DataFrame:
     return resolved(checked).drop(*(parent.flag for parent in entity.parents))
 
 
+def stage_events(
+    table: Table, winners: DataFrame, entity: Entity, known: KnownKeys
+) -> tuple[Staged, DataFrame]:
+    """Stage the trusted ``winners`` in a new Silver table, and set the orphans apart."""
+    checked = stamped(check_parents(winners, entity, known))
+    staged, unresolved = table.stage_apart(checked, IS_RESOLVED)
+    return staged.without(REASON, *(parent.flag for parent in entity.parents)), unresolved.rows
+
+
 def merge_keys(entity: Entity) -> list[str]:
     """What identifies a Silver row. The hash tells apart versions that start at one instant."""
     return [entity.key, "vigencia_inicio", RECORD_HASH] if entity.is_change_log else [entity.key]

@@ -9,16 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lastro.entities import CHANGE_LOGS, CHILD_EVENTS, TRANSACTIONS, Entity
-from lastro.operators.references import IS_RESOLVED, orphans
-from lastro.operators.rules import REASON
+from lastro.operators.references import orphans
 from lastro.operators.skew import KeyedRows, by_key
 from lastro.plans import silver
 from lastro.runtime.concurrency import for_each, together
-from lastro.runtime.scratch import materialize
+from lastro.runtime.scratch import materialize, scratch_scope
 from lastro.sources.tables import Staged
-from lastro.sources.upsert import MergeResult, upsert
+from lastro.sources.upsert import MergeCounts, MergeResult, merge_report, upsert
 from lastro.sources.warehouse import Warehouse
 
+MERGE_REPORT = "silver_merges"
+
 # What yields the Bronze rows of an entity, prepared for work on its key.
 BronzeRows = Callable[[Entity], KeyedRows]
 
@@ -36,8 +37,8 @@ class _Computed:
     orphans: DataFrame | None = None
 
 
-def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> list[MergeResult]:
-    """Merge all six entities into Silver, and replace the tables of orphans.
+def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> DataFrame:
+    """Merge all six entities into Silver, replace their orphans, and return the stored report.
 
     The rows come from the warehouse's own Bronze tables unless ``bronze`` is given. While one
     generation is being merged, the next one is computed.
@@ -49,12 +50,18 @@ def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> list[
         pending = [each for each in generation if not warehouse.has_stored(warehouse.silver(each))]
         return for_each(spark, pending, lambda each: _compute(warehouse, each, bronze(each), known))
 
-    results, computed = [], []
-    for generation in (*GENERATIONS, ()):
-        merge = partial(for_each, spark, computed, partial(_merge, warehouse))
-        merged, computed = together(spark, merge, partial(compute, generation, computed))
-        results += merged
-    return results
+    def merge(computed: list[_Computed]) -> list[MergeCounts]:
+        return for_each(spark, computed, partial(_merge, warehouse))
+
+    merges, computed = [], []
+    with scratch_scope():
+        for generation in GENERATIONS:
+            merged, computed = together(
+                spark, partial(merge, computed), partial(compute, generation, computed)
+            )
+            merges += merged
+        merges += merge(computed)
+    return warehouse.report(MERGE_REPORT, merge_report(spark, merges))
 
 
 def merge_into_silver(
@@ -101,17 +108,16 @@ def _compute(
         staged = table.stage(versions)
         return _Computed(entity, staged.rows, staged)
 
-    checked = silver.stamped(silver.check_parents(silver.latest(bronze, entity), entity, known))
+    winners = silver.latest(bronze, entity)
     if table.exists:
-        checked = materialize(checked)
+        checked = materialize(silver.stamped(silver.check_parents(winners, entity, known)))
         return _Computed(entity, silver.trusted(checked, entity), orphans=orphans(checked))
-    staged, unresolved = table.stage_apart(checked, IS_RESOLVED)
-    staged = staged.without(REASON, *(parent.flag for parent in entity.parents))
-    return _Computed(entity, staged.rows, staged, unresolved.rows)
+    staged, unresolved = silver.stage_events(table, winners, entity, known)
+    return _Computed(entity, staged.rows, staged, unresolved)
 
 
-def _merge(warehouse: Warehouse, computed: _Computed) -> MergeResult:
+def _merge(warehouse: Warehouse, computed: _Computed) -> MergeCounts:
     """The Silver table is written last, because it tells a later attempt that all is done."""
     if computed.orphans is not None:
         warehouse.orphans(computed.entity).replace(computed.orphans)
-    return merge_into_silver(warehouse, computed.entity, computed.staged or computed.rows)
+    return merge_into_silver(warehouse, computed.entity, computed.staged or computed.rows).counts

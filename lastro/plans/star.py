@@ -15,6 +15,9 @@ from lastro.functions.risk import PUBLISHED_GRADING, worst_level
 from lastro.operators.frames import derive, summarize
 from lastro.operators.lookups import lookup
 
+CLIENT_IS_LIVE = "_client_is_live"
+CARD_IS_LIVE = "_card_is_live"
+
 _ACCOUNT_KEYS = ("conta_sk", "conta_id", "cliente_sk", "cliente_id")
 
 
@@ -138,23 +141,30 @@ def with_refunds(transactions: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
-def transaction_fact(assessed: DataFrame, account_dim: DataFrame, cards: DataFrame) -> DataFrame:
-    """One row per trusted transaction, from the output of ``with_risk`` and ``with_refunds``.
+def link_dimensions(
+    transactions: DataFrame, account_dim: DataFrame, card_dim: DataFrame
+) -> DataFrame:
+    """Add the client who owns the account today, and whether that client and the card are live.
 
-    The client is the account's owner today, and ``cards`` are the live ones. The joins only find
-    out which members exist. The keys are hashed afterwards, which keeps them out of the shuffles.
+    The joins carry no surrogate keys. Hashing them again costs less than shuffling them.
     """
-    owners = account_dim.selectExpr("conta_id", "cliente_id", "cliente_sk IS NOT NULL AS _client")
-    rows = lookup(assessed, owners, "conta_id")
-    rows = lookup(rows, cards.selectExpr("cartao_id", "true AS _card"), "cartao_id")
-    return with_calendar(rows).selectExpr(
+    owners = account_dim.selectExpr(
+        "conta_id", "cliente_id", f"cliente_sk IS NOT NULL AS {CLIENT_IS_LIVE}"
+    )
+    cards = card_dim.selectExpr("cartao_id", f"true AS {CARD_IS_LIVE}")
+    return lookup(lookup(transactions, owners, "conta_id"), cards, "cartao_id")
+
+
+def transaction_fact(linked: DataFrame) -> DataFrame:
+    """The fact, from the output of ``with_risk``, ``with_refunds`` and ``link_dimensions``."""
+    return with_calendar(linked).selectExpr(
         surrogate_key("transacao"),
         "transacao_id",
-        surrogate_key("cliente", exists="_client"),
+        surrogate_key("cliente", exists=CLIENT_IS_LIVE),
         "cliente_id",
-        surrogate_key("conta", exists="_client IS NOT NULL"),
+        surrogate_key("conta", exists="cliente_id IS NOT NULL"),
         "conta_id",
-        surrogate_key("cartao", exists="_card"),
+        surrogate_key("cartao", exists=CARD_IS_LIVE),
         "cartao_id",
         surrogate_key("estabelecimento", exists="estabelecimento_id IS NOT NULL"),
         "estabelecimento_id",

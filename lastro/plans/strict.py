@@ -83,7 +83,11 @@ CARDS = Dataset(
     "cartoes_cdc",
     key="cartao_id",
     required=(
-        "conta_id", "numero_cartao_mascarado", "tipo_cartao", "limite_total", "status_cartao"
+        "conta_id",
+        "numero_cartao_mascarado",
+        "tipo_cartao",
+        "limite_total",
+        "status_cartao",
     ),
     allowed={
         "tipo_cartao": ("CREDITO", "DEBITO", "MULTIPLO"),

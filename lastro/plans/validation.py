@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lastro.entities import DATE, ENTITIES, MONEY, SCORE, TIMESTAMP, Entity
@@ -65,22 +67,23 @@ def valid_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     return well_formed(firsts, entity)
 
 
-def mark_copies(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Add the payload hash, and flag the rows that repeat an earlier one of their batch."""
-    return mark_repeats(by_key(rows, entity.key).transform(_hashed, entity), COPY_OF, COPY_ORDER)
+def copies_matter(rows: DataFrame) -> bool:
+    """Whether Silver would differ if it were built from ``well_formed`` rows, not valid ones.
+
+    Silver reduces equal deliveries to one and forgets their file. So it can only tell a row from
+    its copy if their batch came on several days. Finding that out reads just these two columns.
+    """
+    batches = summarize(rows, ["_batch_id"], split="min(_processing_date) < max(_processing_date)")
+    return not batches.where("split").isEmpty()
 
 
-def with_reason(marked: DataFrame, entity: Entity) -> DataFrame:
-    """Replace the flag of ``mark_copies`` with all errors of the row; empty if it is valid."""
+def judge(rows: DataFrame, entity: Entity, copy_order: Sequence[str] = COPY_ORDER) -> DataFrame:
+    """Every row, with its payload hash and all its errors as a reason; empty if it is valid."""
+    marked = mark_repeats(by_key(rows, entity.key).transform(_hashed, entity), COPY_OF, copy_order)
     rules = [*field_rules(entity), Rule(DUPLICATE, IS_REPEAT)]
     return derive(marked, **{REASON: error_text(rules)}).drop(IS_REPEAT)
 
 
-def judge(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Every row, with its payload hash and its reason."""
-    return with_reason(mark_copies(rows, entity), entity)
-
-
 def rejected_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     """The rows that belong in the quarantine."""
     return judge(rows, entity).where(f"NOT {IS_VALID}")

@@ -24,7 +24,7 @@ def bronze_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_transacoes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid transaction rows, typed and fingerprinted."""
-    rows = Layers.of(spark, data_dir).bronze(TRANSACTIONS).rows()
+    rows = Layers.of(spark, data_dir).bronze(TRANSACTIONS)
     return rows.select(
         *TRANSACTIONS.columns,
         "_processing_date",
@@ -39,7 +39,7 @@ def bronze_transacoes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_cdc_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates and deletes per change log and batch."""
     layers = Layers.of(spark, data_dir)
-    return bronze.count_operations({entity: layers.bronze(entity).rows() for entity in CHANGE_LOGS})
+    return bronze.count_operations({entity: layers.bronze(entity) for entity in CHANGE_LOGS})
 
 
 def _loaded(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:

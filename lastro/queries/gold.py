@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.entities import REFUNDS, RISK_EVENTS
-from lastro.plans import gold, products, quality, star
+from lastro.plans import gold, quality, star
 from lastro.plans.layers import Layers
 from lastro.queries.silver import FIRST_LOAD, silver_warehouse
 from lastro.runtime.concurrency import together
@@ -52,12 +52,12 @@ def gold_fato_transacao(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_cliente_mes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, ticket, approvals, refunds and high risk per client and month."""
-    return products.client_months(Layers.of(spark, data_dir).client_facts())
+    return Layers.of(spark, data_dir).client_months()
 
 
 def gold_indicadores_risco(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions by risk level, refunds and a risk class per client."""
-    return products.risk_indicators(Layers.of(spark, data_dir).client_facts())
+    return Layers.of(spark, data_dir).risk_indicators()
 
 
 def gold_features_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def client_month_refresh(
     warehouse = Warehouse(spark)
 
     def product(as_of: date | None) -> DataFrame:
-        return products.client_months(Layers.of(spark, data_dir, as_of).client_facts())
+        return Layers.of(spark, data_dir, as_of).client_months()
 
     _, current = together(
         spark,

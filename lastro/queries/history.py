@@ -15,6 +15,7 @@ from lastro.operators import history
 from lastro.operators.frames import sort_result, union_all
 from lastro.operators.history import VALIDITY_COLUMNS
 from lastro.plans.layers import Layers
+from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
 from lastro.sources.feeds import Feeds
 
@@ -40,23 +41,23 @@ def silver_cartoes(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions, keys, current rows and deleted keys of the three histories."""
     layers = Layers.of(spark, data_dir)
-    return union_all(
-        history.profile_history(layers.history(entity), entity.key).selectExpr(
-            f"{literal(entity.subject)} AS entidade", "*"
-        )
-        for entity in CHANGE_LOGS
-    )
+
+    def profile(entity: Entity) -> DataFrame:
+        figures = history.profile_history(layers.history(entity), entity.key)
+        return figures.selectExpr(f"{literal(entity.subject)} AS entidade", "*")
+
+    return union_all(for_each(spark, CHANGE_LOGS, profile))
 
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys with several changes at one instant, which id and start time can't tell apart."""
     layers = Layers.of(spark, data_dir)
-    conflicts = union_all(
-        history.same_instant_versions(layers.history(entity), entity.key, OPERATION).selectExpr(
-            f"'silver_{entity.subject}' AS table_name", "*"
-        )
-        for entity in CHANGE_LOGS
-    )
+
+    def conflicts_in(entity: Entity) -> DataFrame:
+        found = history.same_instant_versions(layers.history(entity), entity.key, OPERATION)
+        return found.selectExpr(f"'silver_{entity.subject}' AS table_name", "*")
+
+    conflicts = union_all(for_each(spark, CHANGE_LOGS, conflicts_in))
     return sort_result(conflicts, F.desc("quantidade"), "table_name", "chave", "vigencia_inicio")
 
 
@@ -71,9 +72,8 @@ def history_client_lookup(
     spark: SparkSession, data_dir: str, client_ids: Sequence[str] = AUDITED_CLIENTS
 ) -> DataFrame:
     """The complete history of the given clients. Keys don't interact, so only theirs is built."""
-    changes = Feeds(spark, data_dir).landing(CLIENTS).where(
-        F.col(CLIENTS.key).isin(list(client_ids))
-    )
+    is_wanted = F.col(CLIENTS.key).isin(list(client_ids))
+    changes = Feeds(spark, data_dir).landing(CLIENTS).where(is_wanted)
     versions = Layers(lambda _: changes).history(CLIENTS)
     return versions.select(
         "cliente_id",
@@ -90,9 +90,8 @@ def history_client_lookup(
 
 def history_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second feed's client history, where a sequence number orders simultaneous changes."""
-    versions = timelines.history_from_snapshot(
-        Feeds(spark, data_dir).table("clientes_ext"), "cliente_id"
-    )
+    clients = Feeds(spark, data_dir).table("clientes_ext")
+    versions = timelines.history_from_snapshot(clients, "cliente_id")
     return versions.select(
         "cliente_id", "operacao", "email", "segmento", "status_cliente", *VALIDITY_COLUMNS
     )

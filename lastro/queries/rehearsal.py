@@ -20,12 +20,12 @@ from lastro.entities import (
 from lastro.operators.frames import union_all
 from lastro.plans import activity, rehearsal
 from lastro.plans.layers import Layers
+from lastro.plans.rehearsal import SEED
 from lastro.queries.silver import event_listing
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 
-SEED = 42
 CHANGE_DAY = date(2026, 7, 21)
 FAULT_INTAKE = datetime(2026, 7, 22, 8)
 LATE_EVENT = datetime(2026, 6, 1, 10)
@@ -52,27 +52,25 @@ def derive_opening_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(activity.opened_by_new_clients(accounts, clients, SEED), ACCOUNTS)
 
 
-def derive_transaction_batch(spark: SparkSession, data_dir: str, per_account: int = 2) -> DataFrame:
+def derive_transaction_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a day of new transactions on every live account, and return them."""
     layers = Layers.of(spark, data_dir)
     accounts, cards = layers.live(ACCOUNTS), layers.live(CARDS)
-    batch = activity.new_transactions(accounts, cards, CHANGE_DAY, per_account, SEED)
+    batch = activity.new_transactions(accounts, cards, CHANGE_DAY, SEED)
     return _published(materialize(batch), TRANSACTIONS)
 
 
-def derive_risk_event_batch(
-    spark: SparkSession, data_dir: str, per_thousand: int = 40
-) -> DataFrame:
+def derive_risk_event_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish new risk events on a random sample of the trusted transactions, and return them."""
-    batch = activity.new_risk_events(Layers.of(spark, data_dir).transactions(), per_thousand, SEED)
+    batch = activity.new_risk_events(Layers.of(spark, data_dir).transactions(), SEED)
     return _published(materialize(batch), RISK_EVENTS)
 
 
-def derive_refund_batch(spark: SparkSession, data_dir: str, per_thousand: int = 20) -> DataFrame:
+def derive_refund_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish new refunds of a random sample of the approved transactions, and return them."""
     transactions = Layers.of(spark, data_dir).transactions()
     midnight = datetime.combine(CHANGE_DAY, time())
-    batch = activity.new_refunds(transactions, per_thousand, midnight, SEED)
+    batch = activity.new_refunds(transactions, midnight, SEED)
     return _published(materialize(batch), REFUNDS)
 
 

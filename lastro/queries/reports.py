@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.entities import REFUNDS, RISK_EVENTS
 from lastro.plans import products, reports, star
 from lastro.plans.layers import Layers
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, value, ticket, and the numbers of active clients, accounts and merchants."""
-    layers = Layers.of(spark, data_dir)
-    return reports.kpis(layers.with_owner(layers.transactions()))
+    return reports.kpis(Layers.of(spark, data_dir).transactions(owner=True))
 
 
 def report_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,16 @@ def report_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_high_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 high-risk transactions to review first."""
     layers = Layers.of(spark, data_dir)
-    fact = layers.with_owner(layers.transactions(risk=True, refunds=True))
+    alarms = layers.landing(RISK_EVENTS).where("nivel_risco = 'ALTO'")
+    fact = layers.transactions(risk=True, refunds=True, owner=True, named_by=alarms)
     return reports.high_risk_transactions(fact, layers.client_dimension())
 
 
 def report_refund_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunded transactions and their value per reason."""
-    return reports.refund_reasons(Layers.of(spark, data_dir).transactions(refunds=True))
+    layers = Layers.of(spark, data_dir)
+    fact = layers.transactions(refunds=True, named_by=layers.landing(REFUNDS))
+    return reports.refund_reasons(fact)
 
 
 def report_risk_vs_refund(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +72,7 @@ def report_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients, transactions, risk events and refunds per risk class."""
-    layers = Layers.of(spark, data_dir)
-    fact = layers.with_owner(layers.transactions(risk=True, refunds=True))
+    fact = Layers.of(spark, data_dir).transactions(risk=True, refunds=True, owner=True)
     return reports.risk_classes(products.risk_indicators(fact))
 
 

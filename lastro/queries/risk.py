@@ -14,7 +14,7 @@ from lastro.sources.feeds import Feeds
 def critical_risk_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients whom the risk product understates because it doesn't rank critical events."""
     layers = Layers.of(spark, data_dir)
-    fact = layers.with_owner(layers.transactions(risk=True, refunds=True))
+    fact = layers.transactions(risk=True, refunds=True, owner=True)
     return reclassify_critical(fact, layers.latest(RISK_EVENTS))
 
 

@@ -22,7 +22,6 @@ from lastro.plans.silver_load import load_silver, merge_into_silver
 from lastro.plans.validation import well_formed
 from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize
-from lastro.sources.upsert import merge_report
 from lastro.sources.warehouse import Warehouse
 
 # The last processing date of the first load, for the jobs that show a load and then a later one.
@@ -32,7 +31,7 @@ FIRST_LOAD = date(2026, 6, 30)
 def silver_warehouse(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
     """A scratch warehouse with the Silver and orphan tables of all feed rows."""
     warehouse = Warehouse(spark, storage)
-    load_silver(warehouse, Layers.of(spark, data_dir).bronze)
+    load_silver(warehouse, Layers.of(spark, data_dir).deliveries)
     return warehouse
 
 
@@ -63,7 +62,7 @@ def silver_estornos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trusted transactions that reached their source over a day late, the latest first."""
+    """The trusted transactions that reached their source over a day late, the slowest first."""
     return timelines.late_transactions(silver_transacoes(spark, data_dir))
 
 
@@ -91,7 +90,8 @@ def orphan_child_events(
 ) -> DataFrame:
     """Quarantine the risk events and refunds whose transaction isn't a trusted one."""
     layers, warehouse = Layers.of(spark, data_dir), Warehouse(spark, storage)
-    trusted_ids = materialize(layers.known_keys(TRANSACTIONS))
+    named = union_all(layers.landing(entity).select(TRANSACTIONS.key) for entity in CHILD_EVENTS)
+    trusted_ids = materialize(layers.known_keys(TRANSACTIONS, named))
 
     def quarantine(entity: Entity) -> DataFrame:
         checked = silver.check_parents(layers.latest(entity), entity, lambda _: trusted_ids)
@@ -117,8 +117,8 @@ def silver_load(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOA
     warehouse = Warehouse(spark)
     reports = []
     for run, as_of in enumerate((first_load, None, None), start=1):
-        results = load_silver(warehouse, Layers.of(spark, data_dir, as_of).bronze)
-        reports.append(merge_report(spark, results).selectExpr(f"{run} AS run", "*"))
+        report = load_silver(warehouse, Layers.of(spark, data_dir, as_of).deliveries)
+        reports.append(report.selectExpr(f"{run} AS run", "*"))
     return union_all(reports)
 
 

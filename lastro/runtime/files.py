@@ -40,6 +40,15 @@ class Location:
         names = (entry.getPath().getName() for entry in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_empty(self) -> bool:
+        """Whether this folder is absent, or holds nothing but hidden files."""
+        return self.last_name("[^_.]*") is None
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self._hadoop()
+        return system.getContentSummary(path).getLength()
+
     def last_name(self, wildcard: str) -> str | None:
         """The greatest name in this folder that matches ``wildcard``."""
         system, pattern = Location(self.spark, f"{self.pattern}/{wildcard}")._hadoop()

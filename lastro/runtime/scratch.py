@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.runtime.files import Location, OwnFolder
 
+# These files are soon gone. Without dictionaries they are written a third faster, and their size
+# tells the planner more truly what a broadcast would take.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder that lasts as long as the enclosing ``scratch_scope``, or the application."""
     folder = OwnFolder(_checkpoint_folder(spark), f"lastro-{purpose}")
     folder.remove_at_exit()
@@ -29,10 +33,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now, and return them without lineage, in their session or ``spark``."""
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    return _stored(rows, scratch_folder(spark or rows.sparkSession, "rows"))
+
+
+class Iterations:
+    """Materializes the states of a loop, and keeps only the latest ones on storage."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: list[OwnFolder] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Compute the next state. The states that fall behind can no longer be read."""
+        self._folders.append(scratch_folder(rows.sparkSession, "iteration"))
+        stored = _stored(rows, self._folders[-1])
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return stored
 
 
 @contextmanager
@@ -48,6 +65,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.options(**SCRATCH_OPTIONS).parquet(folder.path, mode="append")
+    return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
+
+
 def _checkpoint_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -17,26 +17,39 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# These only save time. Validation costs much work per shuffled byte, so small shuffles are spread
-# wider than usual, and a load has more distinct plans than the cache of generated code holds.
-TUNING = {
+# These only save time, so a session's own choice goes first.
+DEFAULT_SETTINGS = {
+    # Validation costs much work per shuffled byte, so small shuffles are spread wider than usual.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Among few partitions, even a third of all rows stays within Spark's own factor of 5.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A join sorts neither side if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# These can only be chosen when a session starts. A load has more distinct plans than the cache of
+# generated code holds by default.
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that someone else started."""
+    """Apply the required settings to a session, and the defaults that it leaves open."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def build_session(name: str = "lastro", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partitions come from ``config`` or the cluster."""
     builder = SparkSession.builder.appName(name)
-    return configure(builder.config(map={**TUNING, **(config or {})}).getOrCreate())
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(config or {})}).getOrCreate())
 
 
 @contextmanager

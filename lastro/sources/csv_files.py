@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -29,6 +30,11 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 # The lines that Spark's CSV reader doesn't skip as blank.
 _VISIBLE_LINE_PATTERN = r"[^\x00-\x20]"
 
+_ENDS_IN_CR = r"endswith(header, '\r')"
+
+# The paths of one header are listed in this many groups, so that no row holds all of them.
+_PATH_GROUPS = 256
+
 
 class _Layout(NamedTuple):
     header: Sequence[str]
@@ -90,16 +96,23 @@ class CsvFiles:
         )
 
     def _layouts(self, paths: Sequence[str]) -> list[_Layout]:
+        """Group the files by their header, which is the first line that isn't blank."""
         visible = self._text(paths).where(f"line_text RLIKE {literal(_VISIBLE_LINE_PATTERN)}")
         headers = summarize(
             derive(visible, _counter="monotonically_increasing_id()"),
             ["file_path"],
             header="min_by(line_text, struct(_split, _counter))",
         )
-        layouts = summarize(headers, ["header"], paths="collect_list(file_path)").selectExpr(
-            csv_lines.fields(r"trim(TRAILING '\r' FROM header)"), r"endswith(header, '\r')", "paths"
+        groups = summarize(
+            headers,
+            ["header", f"pmod(hash(file_path), {_PATH_GROUPS})"],
+            paths="collect_list(file_path)",
         )
-        return sorted(_Layout(*layout) for layout in layouts.collect())
+        paths_of = defaultdict(list)
+        names = csv_lines.fields(r"trim(TRAILING '\r' FROM header)")
+        for header, crlf, group in groups.selectExpr(names, _ENDS_IN_CR, "paths").collect():
+            paths_of[tuple(header), crlf] += group
+        return sorted(_Layout(*layout, group) for layout, group in paths_of.items())
 
     def _scan(self, layout: _Layout, declared: Sequence[str]) -> DataFrame:
         names = _column_names(layout.header, declared)

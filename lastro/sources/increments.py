@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lastro.sources.tables import Table
+from lastro.sources.tables import Staged, Table
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,10 @@ class Increment:
             raise RuntimeError(f"{table.name} is ahead of the saved progress of {self.job}")
         return last == self.number
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
+    def append_once(self, table: Table, rows: DataFrame | Staged) -> None:
         """Append ``rows``, unless an earlier attempt has."""
         if not self.is_in(table):
-            staged = table.stage(rows)
+            staged = rows if isinstance(rows, Staged) else table.stage(rows)
             table.append(staged, **self.label, **{f"{self.job}_folder": staged.folder})
 
     def rows_in(self, table: Table) -> DataFrame:

@@ -16,19 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lastro.functions.sql import literal, quoted
-from lastro.operators.changes import ACTION, BEFORE, DELETE, join_on_keys
-from lastro.operators.dedup import last_per_group
+from lastro.operators.changes import ACTION, BEFORE, DELETE, INSERT, join_on_keys
 from lastro.operators.frames import derive
 from lastro.runtime.files import Location
 
-# Beyond these numbers of folders a table is rewritten as one.
-MAX_PATCHES = 16
-MAX_PARTS = 1000
+# Beyond this number of parts or of patches, the smaller half of them is rewritten as one folder.
+MAX_FOLDERS = 32
+
+# If by then the patches make up this share of the table's bytes, the whole table is rewritten.
+MAX_PATCH_SHARE = 0.2
+
+# In the rows that a merge wrote, the number of the version that it made.
+_WRITTEN_IN = "_written_in"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table's state: the rows in ``parts``, changed by key as the ``patches`` say."""
+    """A table's folders. A row in ``patches`` replaces or deletes the earlier rows of its key."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
@@ -49,6 +53,18 @@ class Staged:
         return Staged(self.folder, self.rows.drop(*columns))
 
 
+@dataclass(frozen=True)
+class StagedChanges:
+    """Staged inserts, and apart from them the updates and deletes, which alone burden a reader."""
+
+    inserts: Staged
+    others: Staged
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.inserts.rows.union(self.others.rows)
+
+
 class Table:
     """A table as of when this object was made, plus the writes made through it.
 
@@ -82,17 +98,21 @@ class Table:
     def read(self) -> DataFrame:
         """The rows of this version. Later writes don't affect the returned DataFrame."""
         version = self._version
-        rows = self._scan(version.parts, self.schema)
-        if not version.patches:
-            return rows
-        changes = self._scan(
-            version.patches, self.schema.add(ACTION, "string").add("_patch", "long")
+        if len(version.parts) <= 1 and not version.patches:
+            return self._scan(version.parts, self.schema)
+
+        # Only the first part may be partitioned, and one scan can't take two layouts.
+        later = self._scan_with_changes([*version.parts[1:], *version.patches])
+        rows = self._scan_with_changes(version.parts[:1]).union(
+            later.where(f"{ACTION} IS DISTINCT FROM {literal(DELETE)}")
         )
-        untouched = join_on_keys(rows, changes.select(*version.keys), version.keys, "left_anti")
-        if len(version.patches) > 1:
-            changes = last_per_group(changes, version.keys, ["_patch"])
-        written = changes.where(f"{ACTION} <> {literal(DELETE)}").drop(ACTION, "_patch")
-        return untouched.unionByName(written)
+        if version.patches:
+            patched = self._scan_with_changes(version.patches).selectExpr(
+                *map(quoted, version.keys), f"{_WRITTEN_IN} AS _patched_in"
+            )
+            is_outdated = f"coalesce({_WRITTEN_IN}, 0) < _patched_in"
+            rows = join_on_keys(rows, patched, version.keys, "left_anti", also=is_outdated)
+        return rows.drop(ACTION, _WRITTEN_IN)
 
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one write."""
@@ -120,9 +140,10 @@ class Table:
 
         return side("true"), side("false")
 
-    def stage_changes(self, changes: DataFrame) -> Staged:
+    def stage_changes(self, changes: DataFrame) -> StagedChanges:
         """Stage the output of ``changes_between`` for ``patch``."""
-        return self.stage(derive(changes.drop(BEFORE), _patch=f"{self._version.number + 1}L"))
+        numbered = derive(changes.drop(BEFORE), **{_WRITTEN_IN: f"{self._version.number + 1}L"})
+        return StagedChanges(*self.stage_apart(numbered, f"{ACTION} = {literal(INSERT)}"))
 
     def replace(self, rows: DataFrame | Staged, **labels) -> None:
         """Make ``rows``, with their schema, the table's whole content."""
@@ -132,30 +153,35 @@ class Table:
     def append(self, rows: DataFrame | Staged, **labels) -> None:
         """Add ``rows``. Columns that are new to the table are null in its earlier rows."""
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        schema, parts = self._widened(staged.rows), [*self._version.parts, staged.folder]
+        schema, parts = self._widened(staged.rows), self._extended(self._version.parts, staged)
         self._commit(replace(self._version, schema=schema, parts=parts), labels)
+        self._limit_folders()
 
-    def patch(self, changes: DataFrame | Staged, keys: Sequence[str], **labels) -> None:
+    def patch(self, changes: DataFrame | StagedChanges, keys: Sequence[str], **labels) -> None:
         """Apply the output of ``changes_between``. Only the changed rows are written."""
         version = self._version
         if version.patches and list(keys) != list(version.keys):
             raise ValueError(f"{self.name} is keyed by {version.keys}; compact it to change that")
-        staged = changes if isinstance(changes, Staged) else self.stage_changes(changes)
-        if not version.parts:
-            version = replace(version, parts=[staged.folder])
-        elif not staged.rows.isEmpty():
-            version = replace(version, patches=[*version.patches, staged.folder], keys=list(keys))
-        self._commit(
-            replace(version, schema=self._widened(staged.rows.drop(ACTION, "_patch"))), labels
+        staged = changes if isinstance(changes, StagedChanges) else self.stage_changes(changes)
+        version = replace(
+            version,
+            schema=self._widened(staged.inserts.rows.drop(ACTION, _WRITTEN_IN)),
+            parts=self._extended(version.parts, staged.inserts),
+            patches=self._extended(version.patches, staged.others),
+            keys=list(keys),
         )
+        self._commit(version, labels)
+        self._limit_folders()
 
     def label(self, **labels) -> None:
         """Change labels and leave the rows as they are."""
         self._commit(self._version, labels)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again."""
-        self.replace(self.read(), **self.labels)
+    def compact(self) -> Location:
+        """Make the table one folder of plain Parquet, unless it is one, and return that folder."""
+        if len(self._version.parts) != 1 or self._version.patches:
+            self.replace(self.read(), **self.labels)
+        return self.location / self._version.parts[0]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of unfinished writes, for a retention policy."""
@@ -168,6 +194,12 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
+    def _scan_with_changes(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, self.schema.add(ACTION, "string").add(_WRITTEN_IN, "long"))
+
+    def _extended(self, folders: Sequence[str], staged: Staged) -> Sequence[str]:
+        return folders if (self.location / staged.folder).is_empty() else [*folders, staged.folder]
+
     def _widened(self, rows: DataFrame) -> dict:
         """The table's schema plus the new columns of ``rows``. Types never change this way."""
         schema = self.schema if self.exists else StructType()
@@ -178,12 +210,28 @@ class Table:
                 raise TypeError(f"{column.simpleString()} doesn't fit the stored {self.name}")
         return schema.jsonValue()
 
+    def _limit_folders(self) -> None:
+        """Keep reads cheap, at a cost that follows the recent writes and not the table's size."""
+        parts, patches = self._version.parts, self._version.patches
+        if max(len(parts), len(patches)) <= MAX_FOLDERS:
+            return
+        size = {folder: (self.location / folder).size() for folder in (*parts, *patches)}
+        if sum(map(size.get, patches)) > MAX_PATCH_SHARE * sum(size.values()):
+            self.compact()
+            return
+
+        def fewer(folders: Sequence[str]) -> Sequence[str]:
+            if len(folders) <= MAX_FOLDERS:
+                return folders
+            small = sorted(folders[1:], key=size.get)[: len(folders) // 2 + 1]
+            united = self.stage(self._scan_with_changes(small))
+            return [*(folder for folder in folders if folder not in small), united.folder]
+
+        self._commit(replace(self._version, parts=fewer(parts), patches=fewer(patches)), {})
+
     def _commit(self, version: Version, labels: Mapping) -> None:
-        number = self._version.number + 1
-        version = replace(
-            version, number=number, labels={**version.labels, **self._stamp, **labels}
-        )
-        (self.location / f"versions/{number:010d}.json").write_new(json.dumps(asdict(version)))
+        labels = {**version.labels, **self._stamp, **labels}
+        version = replace(version, number=self._version.number + 1, labels=labels)
+        file = self.location / f"versions/{version.number:010d}.json"
+        file.write_new(json.dumps(asdict(version)))
         self._version = version
-        if len(version.patches) > MAX_PATCHES or len(version.parts) > MAX_PARTS:
-            self.compact()

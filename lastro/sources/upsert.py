@@ -76,9 +76,8 @@ def upsert(
     if not keys:
         raise ValueError(f"a merge into {table.name} needs at least one key column")
     if not table.exists:
-        return _first_load(
-            table, source if isinstance(source, Staged) else table.stage(source), keys
-        )
+        staged = source if isinstance(source, Staged) else table.stage(source)
+        return _first_load(table, staged, keys)
 
     rows = source.rows if isinstance(source, Staged) else source
     source_count, changes = together(
@@ -97,12 +96,10 @@ def upsert(
     return MergeResult(counts, keys, rows, changes.rows, stored)
 
 
-def merge_report(spark: SparkSession, results: Iterable[MergeResult]) -> DataFrame:
+def merge_report(spark: SparkSession, merges: Iterable[MergeCounts]) -> DataFrame:
     """One row per merge with its counts. It passes if no key repeats in the table."""
-    report = report_frame(spark, [result.counts for result in results], _COUNTS_SCHEMA)
-    return derive(
-        report, status=f"if(duplicated_target_keys = 0, {literal(PASS)}, {literal(FAIL)})"
-    )
+    status = f"if(duplicated_target_keys = 0, {literal(PASS)}, {literal(FAIL)})"
+    return derive(report_frame(spark, merges, _COUNTS_SCHEMA), status=status)
 
 
 def _first_load(table: Table, source: Staged, keys: Sequence[str]) -> MergeResult:

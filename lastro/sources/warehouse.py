@@ -60,13 +60,15 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
         return [table.name for table in tables]
 
-    def report(self, name: str, lines: DataFrame) -> None:
-        """Replace a job's short report in the audit area, and log it."""
+    def report(self, name: str, lines: DataFrame) -> DataFrame:
+        """Replace a job's short report in the audit area, log it, and return it as stored."""
         table = self.audit(name)
         table.replace(lines)
+        stored = table.read()
         if log.isEnabledFor(logging.INFO):
-            for line in table.read().toLocalIterator():
+            for line in stored.toLocalIterator():
                 log.info("%s: %s", name, line.asDict())
+        return stored
 
     def landing(self, entity: Entity) -> Table:
         return self.table("landing", f"landing_{entity.name}")

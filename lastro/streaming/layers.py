@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lastro.entities import Entity
 from lastro.plans import incremental, silver
 from lastro.plans.bronze import to_bronze
-from lastro.plans.validation import valid_rows
+from lastro.plans.validation import copies_matter, valid_rows, well_formed
 from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.increments import Increment
@@ -41,7 +41,7 @@ def event_upsert_job(
     def apply(rows: DataFrame, _: Increment) -> None:
         incremental.upsert_events(warehouse, entity, _bronze(rows, entity), known)
 
-    return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)
+    return StreamJob(f"silver_{entity.name}", warehouse, well_formed(stream, entity), apply)
 
 
 def history_job(warehouse: Warehouse, entity: Entity, stream: DataFrame) -> StreamJob:
@@ -50,8 +50,9 @@ def history_job(warehouse: Warehouse, entity: Entity, stream: DataFrame) -> Stre
     def apply(rows: DataFrame, _: Increment) -> None:
         incremental.extend_history(warehouse, entity, _bronze(rows, entity))
 
-    return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)
+    return StreamJob(f"silver_{entity.name}", warehouse, well_formed(stream, entity), apply)
 
 
-def _bronze(raw: DataFrame, entity: Entity) -> DataFrame:
-    return materialize(silver.deliveries(to_bronze(valid_rows(raw, entity), entity), entity))
+def _bronze(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Well-formed rows as Silver needs them."""
+    return to_bronze(materialize(valid_rows(rows, entity)) if copies_matter(rows) else rows, entity)

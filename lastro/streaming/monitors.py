@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from lastro.entities import RISK_EVENTS, TRANSACTIONS, Entity
 from lastro.functions.measures import delay_seconds, is_late, to_hours
 from lastro.functions.sql import one_of
-from lastro.operators.changes import changes_between, join_on_keys
+from lastro.operators.changes import changes_between
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.intervals import join_within, merge_runs, runs_of
+from lastro.operators.lookups import candidates
 from lastro.plans.bronze import typed
 from lastro.plans.validation import well_formed
 from lastro.runtime.scratch import materialize
 from lastro.sources.increments import Increment
-from lastro.sources.tables import Table
+from lastro.sources.tables import Staged, Table
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.jobs import StreamJob
 
@@ -86,7 +87,7 @@ def risk_alert_job(
     def apply(rows: DataFrame, increment: Increment) -> None:
         inputs = warehouse.state(ALERT_INPUTS)
         seen, new = inputs.read(), _unseen(rows, inputs)
-        raised = alerts(new, seen.unionByName(new)).union(alerts(seen, new))
+        raised = alerts(new.rows, seen.unionByName(new.rows)).union(alerts(seen, new.rows))
         increment.append_once(warehouse.gold(ALERTS), raised)
         increment.append_once(inputs, new)
 
@@ -113,12 +114,10 @@ def denied_burst_job(
         seen, table = warehouse.state(DENIED_ATTEMPTS), warehouse.gold(DENIED_RUNS)
         new = _unseen(rows, seen)
         if not increment.is_in(table):
-            accounts, keys = new.select("conta_id").distinct(), ["conta_id", "first"]
-            held = table.read().join(accounts, "conta_id", "left_semi")
-            merged = merge_runs(held.unionByName(runs(new)), "conta_id", gap_seconds)
-            table.patch(
-                changes_between(held, merged, keys, delete_missing=True), keys, **increment.label
-            )
+            held, keys = candidates(table.read(), new.rows, "conta_id"), ["conta_id", "first"]
+            merged = merge_runs(held.unionByName(runs(new.rows)), "conta_id", gap_seconds)
+            changes = changes_between(held, merged, keys, delete_missing=True)
+            table.patch(changes, keys, **increment.label)
         increment.append_once(seen, new)
 
     return StreamJob(DENIED_RUNS, warehouse, attempts, apply)
@@ -134,11 +133,9 @@ def _sound(raw: DataFrame, entity: Entity) -> DataFrame:
     return typed(well_formed(raw, entity), entity)
 
 
-def _unseen(rows: DataFrame, seen: Table) -> DataFrame:
-    """The distinct rows that aren't in ``seen`` yet.
+def _unseen(rows: DataFrame, seen: Table) -> Staged:
+    """Stage the distinct rows that aren't in ``seen`` yet.
 
     The table is first cut down to its matches, which for a small increment takes no shuffle.
     """
-    rows = rows.distinct()
-    matches = join_on_keys(seen.read(), rows, rows.columns, "left_semi")
-    return materialize(join_on_keys(rows, matches, rows.columns, "left_anti"))
+    return seen.stage(rows.subtract(materialize(candidates(seen.read(), rows, *rows.columns))))

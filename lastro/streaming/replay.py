@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lastro.functions.sql import name_list
+from lastro.functions.sql import key_hash
 from lastro.operators.frames import derive
 from lastro.runtime.concurrency import for_each
-from lastro.runtime.scratch import scratch_folder, scratch_scope
+from lastro.runtime.scratch import SCRATCH_OPTIONS, scratch_folder, scratch_scope
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.line_archive import RestoredFiles
 from lastro.streaming.jobs import StreamJob
@@ -29,9 +29,10 @@ class Replay:
         self._no_rows = rows.limit(0)
         self._waiting = scratch_folder(spark, "waiting")
         self._delivered = scratch_folder(spark, "delivered")
-        content = name_list(name for name in rows.columns if not name.startswith("_"))
-        cut = derive(rows, delivery=f"pmod(xxhash64({content}), {deliveries})")
-        cut.write.mode("append").partitionBy("delivery").parquet(self._waiting.path)
+        content = key_hash(name for name in rows.columns if not name.startswith("_"))
+        cut = derive(rows, delivery=f"pmod({content}, {deliveries})")
+        writer = cut.write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
+        writer.parquet(self._waiting.path, mode="append")
         self.stream = spark.readStream.schema(rows.schema).parquet(
             self._delivered.pattern, recursiveFileLookup=True
         )

@@ -76,7 +76,7 @@ def test_the_gate_counts_the_offenders_in_the_feeds(spark, awkward_dir):
 
 def test_warnings_pass_the_gate_and_every_other_check_can_close_it(spark, warehouse):
     purchase = row(TRANSACTIONS, estabelecimento_id="EST_1")
-    load_silver(warehouse, layers(spark, {TRANSACTIONS: [purchase]}).bronze)
+    load_silver(warehouse, layers(spark, {TRANSACTIONS: [purchase]}).deliveries)
     gold.build_gold(warehouse)
     sound = {name: warehouse.gold(name).read() for name in gold.CONTROL_TOTALS}
 
@@ -122,7 +122,7 @@ def test_a_refresh_reports_what_it_restates(spark, awkward_dir):
 
 def test_a_refreshed_product_equals_a_rebuilt_one(spark, awkward_dir, warehouse):
     for day in (FIRST_LOAD, None, None):
-        months = products.client_months(Layers.of(spark, awkward_dir, day).client_facts())
+        months = Layers.of(spark, awkward_dir, day).client_months()
         restated = gold.refresh_client_months(warehouse, months)
     assert restated.isEmpty()
     stored = warehouse.gold(gold.CLIENT_MONTHS).read().drop(gold.PROCESSED_AT)

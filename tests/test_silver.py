@@ -81,7 +81,7 @@ def test_an_audit_names_the_keys_that_blind_appending_broke(spark):
 
 def test_integrity_tests_catch_every_kind_of_damage(spark, warehouse):
     transactions = [row(TRANSACTIONS), row(TRANSACTIONS, transacao_id="orphan", conta_id="none")]
-    load_silver(warehouse, layers(spark, {TRANSACTIONS: transactions}).bronze)
+    load_silver(warehouse, layers(spark, {TRANSACTIONS: transactions}).deliveries)
 
     def damage(table, how):
         table.replace(how(table.read()))

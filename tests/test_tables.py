@@ -54,8 +54,10 @@ def test_a_table_that_was_never_written_cannot_be_read(stored):
 
 
 def test_a_partitioned_table_keeps_its_column_order(stored, things):
-    stored().replace(things(["a", "x", 1]), partition_by=["id"])
+    stored().replace(stored().stage(things(["a", "x", 1]), partition_by=["id"]))
     assert values(stored().read()) == [("a", "x", 1)]
+    upsert(stored(), things(["a", "y", 2], ["b", "z", 2]), ["id"])
+    assert values(stored().read()) == [("a", "y", 2), ("b", "z", 2)]
 
 
 def test_a_merge_inserts_updates_and_keeps(stored, things):
@@ -93,8 +95,23 @@ def test_columns_may_be_added_but_not_retyped(stored, things):
         stored().append(things(["c", "x", 1]).selectExpr("id", "seen AS value"))
 
 
-def test_many_patches_read_like_a_dictionary(stored, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+def test_small_folders_are_united_and_the_large_one_stays(spark, stored, things, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    stored().replace(spark.range(500).selectExpr("string(id)", "'old' AS value", "0 AS seen"))
+    large = set(stored().read().inputFiles())
+    for number in range(5):
+        stored().append(things(["new", "new", number]), last=number)
+    files = stored().read().inputFiles()
+    assert large < set(files)
+    assert len({file.rpartition("/")[0] for file in files}) <= 3
+    assert values(stored().read().where("id = 'new'"), "seen") == [(n,) for n in range(5)]
+    assert stored().labels == {"last": 4}
+
+
+@pytest.mark.parametrize("patch_share", [0, 1], ids=["rewritten", "united"])
+def test_many_patches_read_like_a_dictionary(stored, things, monkeypatch, patch_share):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(tables, "MAX_PATCH_SHARE", patch_share)
     chance = random.Random(3)
     stored().create(things().schema)
     for _ in range(7):

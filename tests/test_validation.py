@@ -49,7 +49,7 @@ def test_spelling_and_lineage_do_not_change_the_record_hash(spark):
         row(TRANSACTIONS, 3, valor=" 1249.995 ", data_transacao="2026-3-1"),
         row(TRANSACTIONS, 4, valor="1250", data_transacao="2026-03-01 03:00:00+03:00"),
     ]
-    typed = layers(spark, {TRANSACTIONS: spellings}).bronze(TRANSACTIONS).rows()
+    typed = layers(spark, {TRANSACTIONS: spellings}).bronze(TRANSACTIONS)
     assert values(typed, "valor") == [(Decimal("1250.00"),)] * 4
     assert len(set(values(typed, bronze.RECORD_HASH))) == 1
 
