@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from lastro.functions.sql import key_hash, name_list, quoted, window_by
 from lastro.operators.frames import derive, summarize
+from lastro.operators.lookups import lookup
 from lastro.operators.skew import KeyedRows
+from lastro.runtime.scratch import materialize
 
 IS_REPEAT = "_is_repeat"
 
@@ -38,20 +40,19 @@ def keep_last(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) ->
 def mark_repeats(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep all rows, and flag all but the first of those equal in key and ``within`` columns.
 
-    The copies of a hot key first compete within the input partition that they came from; only
-    the winners of those heats meet in one task.
+    The rows of a hot key get serial numbers. An aggregate finds the number of each group's first
+    row, and the rows look that up by their own number, so a group is never brought together.
     """
-
-    def loses(*split_by: str) -> str:
-        return f"row_number() OVER ({window_by([*keyed.keys, *within, *split_by], order)}) > 1"
-
-    marked = derive(keyed.ordinary, **{IS_REPEAT: loses()})
+    group = [*keyed.keys, *within]
+    place = f"row_number() OVER ({window_by(group, order)})"
+    marked = derive(keyed.ordinary, **{IS_REPEAT: f"{place} > 1"})
     if keyed.hot is None:
         return marked
-    heats = derive(keyed.hot, _heat="spark_partition_id()")
-    finals = derive(heats, _lost_heat=f"if({loses('_heat')}, _heat, NULL)")
-    is_repeat = f"_lost_heat IS NOT NULL OR {loses('_lost_heat')}"
-    return marked.unionByName(derive(finals, **{IS_REPEAT: is_repeat}).drop("_heat", "_lost_heat"))
+    hot = materialize(derive(keyed.hot, _serial="monotonically_increasing_id()"))
+    firsts = first_per_group(hot.select(*map(quoted, [*group, *order]), "_serial"), group, order)
+    found = lookup(hot, materialize(firsts.selectExpr("_serial", "true AS _first")), "_serial")
+    flagged = derive(found, **{IS_REPEAT: "_first IS NULL"}).drop("_serial", "_first")
+    return marked.unionByName(flagged)
 
 
 def key_census(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

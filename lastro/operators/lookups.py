@@ -29,7 +29,8 @@ def candidates(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Cut many ``rows`` down to those whose ``keys`` are in ``wanted``, where null equals null.
 
     Only the hashes of the keys are compared, so far more of them fit into a broadcast and ``rows``
-    needs no shuffle. Very rarely another row slips through, which the caller must tolerate.
+    needs no shuffle. Very rarely another row slips through, which the caller must tolerate. Both
+    hashes are inverted for the same reason that ``lookup`` compares bytes.
     """
     hashes = wanted.selectExpr(f"{key_hash(keys)} AS _wanted").distinct()
     return rows.join(hashes, F.expr(f"~{key_hash(keys)} = ~_wanted"), "left_semi")

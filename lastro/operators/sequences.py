@@ -103,7 +103,7 @@ def number_as_read(rows: DataFrame, keys: Sequence[str], piece: str, name: str)
     counted = materialize(derive(rows, _counter="monotonically_increasing_id()"))
     sizes = summarize(counted, [*keys, piece], _size="count(*)", _first="min(_counter)")
     before = f"coalesce(sum(_size) OVER ({window_by(keys, [piece])} {_BEFORE_HERE}), 0)"
-    shifts = sizes.selectExpr(*keys, piece, f"{before} - _first + 1 AS _shift")
+    shifts = materialize(sizes.selectExpr(*keys, piece, f"{before} - _first + 1 AS _shift"))
     numbered = derive(lookup(counted, shifts, *keys, piece), **{name: "_counter + _shift"})
     return numbered.drop(piece, "_counter", "_shift")
 
@@ -119,7 +119,8 @@ def _measure_within(
 def _measure_by_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    slices = shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(slices, *keys, *order)
     sliced = materialize(derive(ranges, _slice="spark_partition_id()"))
     slice_keys = [*keys, "_slice"]
     slice_id = f"struct({name_list(slice_keys)})"
@@ -139,10 +140,10 @@ def _measure_by_slice(
         ),
     )
 
+    own = _measure_within(sliced.repartitionById(slices, "_slice"), slice_keys, order, measures)
+
     # One row per slice and at most one more per hot key: three per shuffle partition.
-    joined = _measure_within(sliced, slice_keys, order, measures).join(
-        F.broadcast(carried), F.expr(f"{slice_id} = _slice_id")
-    )
+    joined = own.join(F.broadcast(carried), F.expr(f"{slice_id} = _slice_id"))
     whole = {
         name: m.whole.format(own=name, carried=f"_carried_{name}") for name, m in measures.items()
     }

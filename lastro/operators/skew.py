@@ -18,11 +18,11 @@ from lastro.runtime.session import shuffle_partitions
 
 # A key is hot if it has this many rows and would fill half of an average shuffle partition.
 HOT_KEY_ROWS_SETTING = "spark.lastro.skew.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Input up to this size is about what one task reads anyway, so it isn't searched for hot keys.
+# Input up to this size is little even for one task, so it isn't searched for hot keys.
 SMALL_INPUT_BYTES_SETTING = "spark.lastro.skew.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+DEFAULT_SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
 # The sample is drawn so that the smallest hot key is seen about this many times.
 _SIGHTINGS_OF_HOT_KEY = 100

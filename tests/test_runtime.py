@@ -4,7 +4,8 @@ import pytest
 
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.files import Location
-from lastro.runtime.scratch import materialize, scratch_folder, scratch_scope
+from lastro.runtime.scratch import Iterations, materialize, scratch_folder, scratch_scope
+from lastro.runtime.session import DEFAULT_SETTINGS, configure
 from tests.support import values
 
 
@@ -35,3 +36,22 @@ def test_a_new_file_never_replaces_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         file.write_new("other")
     assert file.read_text() == "ação"
+
+
+def test_a_loop_keeps_only_its_latest_states(spark):
+    iterations, rows, files = Iterations(keep=2), spark.range(3), []
+    for _ in range(4):
+        rows = iterations.advance(rows.selectExpr("2 * id AS id"))
+        files.append(Location(spark, rows.inputFiles()[0]))
+    assert values(rows) == [(0,), (16,), (32,)]
+    assert [file.exists() for file in files] == [False, False, True, True]
+
+
+def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
+    session, (chosen, *left_open) = spark.newSession(), DEFAULT_SETTINGS
+    session.conf.set(chosen, "2m")
+    session.conf.set("spark.sql.session.timeZone", "America/Bahia")
+    configure(session)
+    assert session.conf.get(chosen) == "2m"
+    assert all(session.conf.get(name) == DEFAULT_SETTINGS[name] for name in left_open)
+    assert session.conf.get("spark.sql.session.timeZone") == "UTC"

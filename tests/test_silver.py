@@ -8,10 +8,13 @@ from lastro.operators.frames import derive
 from lastro.operators.history import broken_keys
 from lastro.operators.rules import REASON
 from lastro.plans import integrity, silver
+from lastro.plans.layers import Layers
 from lastro.plans.silver_load import load_silver
+from lastro.plans.validation import copies_matter
 from lastro.queries import silver as queries
+from tests import feeds
 from tests.feeds import layers, row
-from tests.support import assert_same_rows, at, expected, values
+from tests.support import assert_same_rows, at, expected, table, values
 
 
 def change(day: int, batch: int, operation: str = "U", **others) -> dict:
@@ -51,6 +54,28 @@ def test_the_latest_event_wins_over_the_latest_delivery(spark):
     assert values(trusted, "_batch_id") == [("batch_002",)]
 
 
+@pytest.mark.parametrize("days_per_batch", [1, 2])
+def test_copies_are_left_in_only_where_that_changes_nothing(
+    spark, tmp_path, hot_keys, days_per_batch
+):
+    tables = feeds.awkward_tables(seed=5)
+    if days_per_batch == 1:
+        tables = feeds.with_one_date_per_batch(tables)
+    data_dir = feeds.write_tables(tmp_path, tables)
+    data = Layers.of(spark, data_dir)
+    assert copies_matter(data.landing(TRANSACTIONS)) == (days_per_batch == 2)
+    assert_same_rows(data.history(ACCOUNTS), expected(data_dir, "silver_contas"))
+    assert_same_rows(data.trusted(TRANSACTIONS), expected(data_dir, "silver_transacoes"))
+    assert_same_rows(data.trusted(REFUNDS), expected(data_dir, "silver_estornos"))
+
+
+def test_one_second_over_a_day_is_late_only_by_the_exact_rule(spark):
+    times = [[at("2026-03-01"), at(f"2026-03-02 00:00:{second:02d}")] for second in (0, 1, 18)]
+    rows = table(spark, "data_transacao timestamp, data_ingestao_origem timestamp", *times)
+    for exact, wanted in ((False, [False, False, True]), (True, [False, True, True])):
+        assert [line[-1] for line in values(silver.with_delay(rows, exact=exact))] == wanted
+
+
 def test_orphans_name_every_missing_parent_and_take_their_children_along(spark):
     data = layers(
         spark,
@@ -83,8 +108,8 @@ def test_integrity_tests_catch_every_kind_of_damage(spark, warehouse):
     transactions = [row(TRANSACTIONS), row(TRANSACTIONS, transacao_id="orphan", conta_id="none")]
     load_silver(warehouse, layers(spark, {TRANSACTIONS: transactions}).deliveries)
 
-    def damage(table, how):
-        table.replace(how(table.read()))
+    def damage(stored, how):
+        stored.replace(how(stored.read()))
 
     damage(warehouse.silver(CLIENTS), lambda rows: rows.union(rows))
     damage(warehouse.silver(ACCOUNTS), lambda rows: derive(rows, operacao_cdc="'D'"))

@@ -6,17 +6,16 @@ import pytest
 
 from lastro.entities import TRANSACTIONS
 from lastro.operators import sequences
-from lastro.operators.dedup import IS_REPEAT, mark_repeats
+from lastro.operators.dedup import IS_REPEAT, keep_last, mark_repeats
 from lastro.operators.frames import derive, summarize
-from lastro.operators.lookups import lookup
+from lastro.operators.lookups import candidates, lookup
 from lastro.operators.skew import by_key
 from lastro.plans.layers import Layers
 from lastro.queries.history import history_client_lookup
 from lastro.runtime.session import settings
-from tests.support import values
+from tests.support import table, values
 
 ROWS = 6000
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -36,9 +35,8 @@ def executed_plan(rows) -> str:
 
 
 def largest_task(rows) -> int:
-    return max(
-        count for _, count in values(summarize(rows, ["spark_partition_id()"], n="count(*)"))
-    )
+    per_task = summarize(rows, ["spark_partition_id()"], rows="count(*)")
+    return max(count for _, count in values(per_task))
 
 
 def test_hot_keys_are_found_and_null_is_one(skewed, hot_keys):
@@ -61,52 +59,68 @@ def test_slices_give_what_one_window_gives(spark, skewed, hot_keys):
         before=f"lag(id) {window}",
         after=f"lead(id) {window}",
     )
-    with settings(spark, NO_COALESCING):
-        measured = sequences.in_order(
-            by_key(skewed, "key"),
-            ["instant", "id"],
-            place=sequences.position(),
-            total=sequences.running_sum("id"),
-            seen=sequences.last_seen("rare"),
-            before=sequences.previous("id"),
-            after=sequences.following("id"),
-        )
-        assert values(measured) == values(wanted)
-        assert largest_task(measured.where("key = 'hot'")) < ROWS / 3
-
-
-def test_a_mass_of_copies_keeps_one_first_and_stays_spread(spark, skewed, hot_keys):
-    with settings(spark, NO_COALESCING):
-        marked = mark_repeats(by_key(skewed.select("key", "instant"), "key"), [], ["instant"])
-        assert marked.count() == ROWS
-        assert values(marked.where(f"NOT {IS_REPEAT}"), "key") == values(
-            skewed.select("key").distinct()
-        )
-        assert largest_task(marked.where("key = 'hot'")) < ROWS / 3
+    measured = sequences.in_order(
+        by_key(skewed, "key"),
+        ["instant", "id"],
+        place=sequences.position(),
+        total=sequences.running_sum("id"),
+        seen=sequences.last_seen("rare"),
+        before=sequences.previous("id"),
+        after=sequences.following("id"),
+    )
+    assert values(measured) == values(wanted)
+    assert largest_task(measured.where("key = 'hot'")) < ROWS / 6
+
+
+def test_a_mass_of_copies_keeps_one_first_and_stays_spread(skewed, hot_keys):
+    marked = mark_repeats(by_key(skewed.select("key", "instant"), "key"), [], ["instant"])
+    assert marked.count() == ROWS
+    firsts = marked.where(f"NOT {IS_REPEAT}")
+    assert values(firsts, "key") == values(skewed.select("key").distinct())
+    assert largest_task(marked.where(f"key = 'hot' AND {IS_REPEAT}")) < ROWS / 6
+
+
+def test_hot_and_ordinary_keys_keep_their_last_row(skewed, hot_keys):
+    kept = keep_last(by_key(skewed, "key"), [], ["instant", "id"]).rows()
+    assert values(kept, "key", "id") == values(summarize(skewed, ["key"], id="max(id)"))
 
 
 def test_all_rows_are_numbered_without_gaps(spark, skewed):
-    with settings(spark, NO_COALESCING):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = sequences.number_all(skewed.repartition(5), ["id"], "number")
     assert values(numbered, "id", "number") == [(id, id + 1) for id in range(ROWS)]
 
 
-def test_a_lookup_in_a_table_too_large_to_broadcast_splits_the_hot_key(spark):
+@pytest.mark.parametrize("join", [lookup, candidates])
+def test_a_lookup_in_a_table_too_large_to_broadcast_splits_the_hot_key(spark, join):
     rows = spark.range(60_000, numPartitions=12).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
-    table = summarize(spark.range(60_000), ["id AS key"], found="count(*)")
+    keys = summarize(spark.range(60_000), ["id AS key"], found="count(*)")
     too_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, too_large):
-        totals = summarize(lookup(rows, table, "key"), ["key"], total="sum(found * id)")
+        totals = summarize(join(rows, keys, "key"), ["key"], total="sum(hash(*))")
         assert "skew=true" in executed_plan(totals)
 
 
+def test_candidates_match_null_and_are_not_multiplied(spark, skewed):
+    wanted = table(spark, "key string", [None], ["7"], ["7"], ["absent"])
+    found = candidates(skewed, wanted, "key")
+    assert values(found) == values(skewed.where("key IS NULL OR key = '7'"))
+
+
 def test_validation_bronze_and_silver_share_one_shuffle(spark, small_dir):
     assert executed_plan(Layers.of(spark, small_dir).latest(TRANSACTIONS)).count("Exchange") == 1
 
 
 def test_a_client_lookup_filters_in_the_scan(spark, small_dir):
     assert "PushedFilters: [In(cliente_id" in executed_plan(history_client_lookup(spark, small_dir))
+
+
+def test_the_fact_joins_each_dimension_once(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(Layers.of(spark, small_dir).fact())
+    assert plan.count("FileScan") == 6
+    assert plan.count("Join ") == 5
