@@ -13,11 +13,11 @@ def join_within(
     """Pair rows of equal ``key`` whose ``time`` is from ``start`` to ``seconds`` after it.
 
     Time is cut into periods of that length, and the period is part of the join key. A row then
-    meets only those of its own period and the next, not all rows of its key.
+    meets only those of its own period and the adjacent one, not all rows of its key.
     """
-    period = _period(start, seconds)
-    reaching = derive(earlier, _period=f"explode(array({period}, {period} + 1))")
-    pairs = reaching.join(derive(later, _period=_period(time, seconds)), [key, "_period"])
+    period = _period(time, seconds)
+    reaching = derive(later, _period=f"explode(array({period} - 1, {period}))")
+    pairs = derive(earlier, _period=_period(start, seconds)).join(reaching, [key, "_period"])
     in_reach = f"{time} BETWEEN {start} AND {start} + INTERVAL {seconds} SECONDS"
     return pairs.where(in_reach).drop("_period")
 

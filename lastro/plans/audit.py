@@ -62,6 +62,7 @@ class Run:
                 job_name=job_name,
                 number=self._log.labels.get("number", 0) + 1,
                 execution_id=str(uuid.uuid4()),
+                started=_now().isoformat(),
                 attempt=1,
                 layers_done=[],
                 finished=False,
@@ -70,6 +71,7 @@ class Run:
         self.job_name = job_name
         self.number = state["number"]
         self.execution_id = state["execution_id"]
+        self.started = datetime.fromisoformat(state["started"])
         self.warehouse = warehouse.stamped(execution_id=self.execution_id, attempt=state["attempt"])
 
     def layer(

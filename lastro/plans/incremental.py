@@ -7,6 +7,8 @@ too late, and every step can be repeated after a stop.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import candidates, lookup
 from lastro.operators.references import orphans
 from lastro.operators.rules import REASON
-from lastro.operators.skew import KeyedRows, by_key
+from lastro.operators.skew import by_key, is_small
 from lastro.plans import silver, validation
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
@@ -69,8 +71,12 @@ def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
     So changes that come in order cost the same however long the history has grown.
     """
     table, key = warehouse.silver(entity), entity.key
+
+    def history_of(*parts: DataFrame) -> DataFrame:
+        return silver.history(by_key(_together(entity, *parts), key), entity)
+
     if not table.exists:
-        table.replace(silver.stamped(silver.history(_together(entity, changes), entity)))
+        table.replace(silver.stamped(history_of(changes)))
         return
 
     earliest = summarize(changes, [key], _earliest=f"min({entity.event_time})")
@@ -78,11 +84,10 @@ def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
     tail = materialize(lookup(table.read(), earliest, key, how="inner").where(in_tail))
 
     untouched = summarize(tail, [key], _untouched="min(versao_registro) - 1")
-    rebuilt = lookup(silver.history(_together(entity, changes, tail), entity), untouched, key)
+    rebuilt = lookup(history_of(changes, tail), untouched, key)
     renumbered = derive(rebuilt, versao_registro="versao_registro + coalesce(_untouched, 0)")
     fresh, keys = silver.stamped(renumbered.drop("_untouched")), silver.merge_keys(entity)
-    changed = changes_between(tail, fresh, keys, [silver.PROCESSED_AT], delete_missing=True)
-    table.patch(changed, keys)
+    table.patch(changes_between(tail, fresh, keys, [silver.PROCESSED_AT]), keys)
 
 
 def upsert_events(
@@ -96,7 +101,7 @@ def upsert_events(
     spark, keys = warehouse.spark, [entity.key]
     trusted_table, orphan_table = warehouse.silver(entity), warehouse.orphans(entity)
     if not trusted_table.exists:
-        winners = silver.latest(_together(entity, deliveries), entity)
+        winners = silver.latest(by_key(_together(entity, deliveries), *keys), entity)
         staged, unresolved = silver.stage_events(trusted_table, winners, entity, known)
         orphan_table.replace(unresolved)
         trusted_table.replace(staged)
@@ -107,8 +112,10 @@ def upsert_events(
     tables = (trusted_table, orphan_table)
     found = for_each(spark, tables, lambda t: materialize(candidates(t.read(), deliveries, *keys)))
     held = dict(zip(tables, found))
-    winners = silver.latest(_together(entity, deliveries, *found), entity)
-    checked = materialize(silver.stamped(silver.check_parents(winners, entity, known)))
+    contenders = _together(entity, deliveries, *found)
+    winners = silver.latest(by_key(contenders, *keys), entity)
+    named = partial(_parents_named_by, contenders, known)
+    checked = materialize(silver.stamped(silver.check_parents(winners, entity, named)))
     due = {trusted_table: silver.trusted(checked, entity), orphan_table: orphans(checked)}
 
     def stage(table: Table) -> StagedChanges:
@@ -151,5 +158,11 @@ def _stored_originals(
     return materialize(candidates(nearby, rows, *content))
 
 
-def _together(entity: Entity, *parts: DataFrame) -> KeyedRows:
-    return by_key(union_all(silver.deliveries(part, entity) for part in parts), entity.key)
+def _parents_named_by(rows: DataFrame, known: silver.KnownKeys, parent: Entity) -> DataFrame:
+    """The known keys that ``rows`` need, so that a small increment shuffles no large parent."""
+    keys = known(parent)
+    return keys if is_small(keys) else candidates(keys, rows, parent.key)
+
+
+def _together(entity: Entity, *parts: DataFrame) -> DataFrame:
+    return union_all(silver.deliveries(part, entity) for part in parts)

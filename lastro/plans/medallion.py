@@ -6,13 +6,14 @@ gives the verdict. A run that was stopped continues where it stood when it is st
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lastro.entities import ENTITIES, Entity
 from lastro.functions.risk import PUBLISHED_GRADING
+from lastro.functions.sql import literal
 from lastro.plans import incremental
 from lastro.plans.audit import READ, REJECTED, WRITTEN, Flow, Run, unfinished_job
 from lastro.plans.bronze import load_bronze, to_bronze
@@ -20,7 +21,7 @@ from lastro.plans.gold import build_gold
 from lastro.plans.integrity import check_silver, enforce_integrity
 from lastro.plans.landing import LandingRows, load_landing
 from lastro.plans.quality import check_gold, enforce_gate
-from lastro.plans.silver import deliveries
+from lastro.plans.silver import PROCESSED_AT, deliveries
 from lastro.plans.silver_load import GENERATIONS, load_silver, stored_keys
 from lastro.plans.validation import validate_landing
 from lastro.runtime.concurrency import for_each, together
@@ -70,21 +71,20 @@ def run_incrementally(
     run = Run(warehouse, name)
     increment = Increment(name, run.number)
 
-    def land(target: Warehouse, entity: Entity) -> None:
-        incremental.land_files(target, entity, folder, folder.files(entity), increment)
-
-    def validate(target: Warehouse, entity: Entity) -> None:
-        landed = increment.rows_in(target.landing(entity))
-        incremental.validate_rows(target, entity, landed, increment)
-
-    def type_rows(target: Warehouse, entity: Entity) -> None:
-        valid = increment.rows_in(target.validated(entity))
-        increment.append_once(target.bronze(entity), to_bronze(valid, entity))
-
-    for layer, step in {"landing": land, "validation": validate, "bronze": type_rows}.items():
-        flow = _flow(warehouse, layer, increment.rows_in)
-        run.layer(layer, partial(_for_all_entities, step), flow)
-    run.layer("silver", partial(_extend_silver, increment))
+    def written_by_run(table: Table) -> DataFrame:
+        if PROCESSED_AT in table.schema.names:
+            return table.read().where(f"{PROCESSED_AT} >= {literal(run.started)}")
+        return increment.rows_in(table)
+
+    steps = {
+        "landing": (partial(_land_increment, folder), [ENTITIES]),
+        "validation": (_validate_increment, [ENTITIES]),
+        "bronze": (_type_increment, [ENTITIES]),
+        "silver": (_merge_increment, GENERATIONS),
+    }
+    for layer, (step, waves) in steps.items():
+        job = partial(_in_waves, waves, partial(step, increment))
+        run.layer(layer, job, _flow(warehouse, layer, written_by_run))
     return _conclude(run, grading)
 
 
@@ -121,24 +121,41 @@ def _flow(
     return flow
 
 
-def _for_all_entities(step: Callable[[Warehouse, Entity], None], warehouse: Warehouse) -> None:
-    for_each(warehouse.spark, ENTITIES, partial(step, warehouse))
+def _in_waves(
+    waves: Sequence[Sequence[Entity]],
+    step: Callable[[Warehouse, Entity], None],
+    warehouse: Warehouse,
+) -> None:
+    """Take the waves one after the other, and the entities of a wave at once."""
+    for entities in waves:
+        for_each(warehouse.spark, entities, partial(step, warehouse))
 
 
-def _extend_silver(increment: Increment, warehouse: Warehouse) -> None:
-    known = partial(stored_keys, warehouse)
+def _land_increment(
+    folder: DropFolder, increment: Increment, warehouse: Warehouse, entity: Entity
+) -> None:
+    incremental.land_files(warehouse, entity, folder, folder.files(entity), increment)
+
 
-    def extend(entity: Entity) -> None:
-        rows = deliveries(increment.rows_in(warehouse.bronze(entity)), entity)
-        if entity.is_change_log:
-            incremental.extend_history(warehouse, entity, rows)
-            return
-        if warehouse.orphans(entity).exists:
-            rows = rows.union(incremental.rows_in_doubt(warehouse, entity, known))
-        incremental.upsert_events(warehouse, entity, rows, known)
-
-    for generation in GENERATIONS:
-        for_each(warehouse.spark, generation, extend)
+def _validate_increment(increment: Increment, warehouse: Warehouse, entity: Entity) -> None:
+    landed = increment.rows_in(warehouse.landing(entity))
+    incremental.validate_rows(warehouse, entity, landed, increment)
+
+
+def _type_increment(increment: Increment, warehouse: Warehouse, entity: Entity) -> None:
+    valid = increment.rows_in(warehouse.validated(entity))
+    increment.append_once(warehouse.bronze(entity), to_bronze(valid, entity))
+
+
+def _merge_increment(increment: Increment, warehouse: Warehouse, entity: Entity) -> None:
+    rows = deliveries(increment.rows_in(warehouse.bronze(entity)), entity)
+    if entity.is_change_log:
+        incremental.extend_history(warehouse, entity, rows)
+        return
+    known = partial(stored_keys, warehouse)
+    if warehouse.silver(entity).exists:
+        rows = rows.union(incremental.rows_in_doubt(warehouse, entity, known))
+    incremental.upsert_events(warehouse, entity, rows, known)
 
 
 def _conclude(run: Run, grading: Mapping[str, str]) -> Run:

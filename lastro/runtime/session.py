@@ -21,11 +21,12 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Validation costs much work per shuffled byte, so small shuffles are spread wider than usual.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Among few partitions, even a third of all rows stays within Spark's own factor of 5.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     # A join sorts neither side if every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
 
 # These can only be chosen when a session starts. A load has more distinct plans than the cache of

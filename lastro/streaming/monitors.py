@@ -13,6 +13,7 @@ from lastro.operators.intervals import join_within, merge_runs, runs_of
 from lastro.operators.lookups import candidates
 from lastro.plans.bronze import typed
 from lastro.plans.validation import well_formed
+from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
 from lastro.sources.increments import Increment
 from lastro.sources.tables import Staged, Table
@@ -21,7 +22,8 @@ from lastro.streaming.jobs import StreamJob
 
 FRESHNESS = "hourly_freshness"
 ALERTS = "risk_alerts"
-ALERT_INPUTS = "risk_alert_inputs"
+ALERT_TRANSACTIONS = "risk_alert_transactions"
+ALERT_EVENTS = "risk_alert_events"
 DENIED_RUNS = "denied_runs"
 DENIED_ATTEMPTS = "denied_attempts"
 
@@ -63,33 +65,36 @@ def risk_alert_job(
 ) -> StreamJob:
     """Append an alert for each severe event within ``seconds`` after its transaction.
 
-    Either side may come first, by any margin. What was seen is therefore kept in a table, where a
+    Either side may come first, by any margin. What was seen is therefore kept in tables, where a
     join of two streams would need a watermark to bound its state. Only new rows are matched.
     """
-    severe = _sound(risk_events, RISK_EVENTS).where(one_of("nivel_risco", SEVERE_LEVELS))
-    both = union_all(
-        [
-            _sound(transactions, TRANSACTIONS).select(*_ALERT_TRANSACTION),
-            severe.select(*_ALERT_EVENT),
-        ]
-    )
+    causes = _sound(transactions, TRANSACTIONS).select(*_ALERT_TRANSACTION)
+    events = _sound(risk_events, RISK_EVENTS).select(*_ALERT_EVENT)
+    both = union_all([causes, events.where(one_of("nivel_risco", SEVERE_LEVELS))])
 
-    def alerts(with_transactions: DataFrame, with_events: DataFrame) -> DataFrame:
-        causes = with_transactions.where("evento_risco_id IS NULL").select(*_ALERT_TRANSACTION)
-        events = with_events.where("evento_risco_id IS NOT NULL").select(*_ALERT_EVENT)
-        pairs = join_within(
-            causes, events, "transacao_id", "data_transacao", "data_evento", seconds
-        )
+    def alerts(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        times = (TRANSACTIONS.event_time, RISK_EVENTS.event_time)
+        pairs = join_within(earlier, later, "transacao_id", *times, seconds)
         return pairs.select("evento_risco_id", *_ALERT_TRANSACTION, "nivel_risco", "data_evento")
 
-    warehouse.state(ALERT_INPUTS).create(both.schema)
+    warehouse.gold(ALERTS).create(alerts(causes, events).schema)
 
     def apply(rows: DataFrame, increment: Increment) -> None:
-        inputs = warehouse.state(ALERT_INPUTS)
-        seen, new = inputs.read(), _unseen(rows, inputs)
-        raised = alerts(new.rows, seen.unionByName(new.rows)).union(alerts(seen, new.rows))
-        increment.append_once(warehouse.gold(ALERTS), raised)
-        increment.append_once(inputs, new)
+        def remember(name: str, side: DataFrame) -> tuple[DataFrame, DataFrame]:
+            seen = warehouse.state(name)
+            increment.append_once(seen, side.distinct())
+            return increment.rows_in(seen), seen.read()
+
+        sides = {
+            ALERT_TRANSACTIONS: rows.where("evento_risco_id IS NULL").select(*_ALERT_TRANSACTION),
+            ALERT_EVENTS: rows.where("evento_risco_id IS NOT NULL").select(*_ALERT_EVENT),
+        }
+        (new_causes, all_causes), (new_events, all_events) = for_each(
+            warehouse.spark, sides, lambda name: remember(name, sides[name])
+        )
+        pairs = materialize(alerts(new_causes, all_events).union(alerts(all_causes, new_events)))
+        raised = warehouse.gold(ALERTS)
+        increment.append_once(raised, _unseen(pairs, raised))
 
     return StreamJob(ALERTS, warehouse, both, apply)
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from lastro import cli
-from lastro.entities import ENTITIES, REFUNDS, TRANSACTIONS
+from lastro.entities import ACCOUNTS, ENTITIES, EVENTS, REFUNDS, TRANSACTIONS
 from lastro.plans import gold, integrity, medallion, silver
 from lastro.plans.audit import LOG_TABLE
 from lastro.plans.validation import validation_summary
@@ -87,6 +87,37 @@ def test_an_interrupted_incremental_load_ends_like_a_first_one(
     assert_same_rows(results, expected(data_dir, "silver_integrity_tests"))
 
 
+def test_an_incremental_load_logs_its_own_rows_and_releases_orphans(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    tables = {entity.name: [feeds.row(entity)] for entity in ENTITIES}
+    tables["transacoes"] = [feeds.row(TRANSACTIONS, conta_id="CTA_LATE")]
+    folder = DropFolder(spark, feeds.write_files(tmp_path / "drop", feeds.csv_files(tables)))
+    replace = Table.replace
+
+    def replace_all_but_the_refunds(table, *arguments):
+        if table.name == "silver_estornos":
+            raise OSError("stopped between the orphans and their Silver table")
+        replace(table, *arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped between"):
+        patched.setattr(Table, "replace", replace_all_but_the_refunds)
+        medallion.run_incrementally(folder, warehouse)
+    medallion.run_incrementally(folder, warehouse)
+    assert [warehouse.orphans(entity).read().count() for entity in EVENTS] == [1, 1, 1]
+
+    tables["contas_cdc"].append(feeds.row(ACCOUNTS, 2, conta_id="CTA_LATE"))
+    feeds.write_files(tmp_path / "drop", feeds.csv_files(tables))
+    log = medallion.run_incrementally(folder, warehouse).records().where("layer = 'silver'")
+    assert [warehouse.orphans(entity).read().count() for entity in EVENTS] == [0, 0, 0]
+    assert values(log, "entity_name", "batch_id", "records_read", "records_written") == [
+        ("contas_cdc", "batch_002", 1, 1),
+        ("estornos", "batch_001", 0, 1),
+        ("eventos_risco", "batch_001", 0, 1),
+        ("transacoes", "batch_001", 0, 1),
+    ]
+
+
 def test_the_audit_log_counts_every_layer_entity_and_batch(spark, awkward_dir):
     log, wanted = runs.run_audit_log(spark, awkward_dir), expected(awkward_dir, "audit_counts")
     assert_same_rows(log.select(*wanted[0]), wanted)
