@@ -57,8 +57,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on the stored tables of all layers."""
-    Warehouse(spark, options.storage).register_views()
-    return spark.sql(options.statement)
+    return Warehouse(spark, options.storage).sql(options.statement)
 
 
 def tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

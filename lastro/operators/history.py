@@ -35,7 +35,7 @@ def build_history(
     """
     ordered = in_order(changes, [start, *tie_break], _next=following(start), _place=position())
     return derive(
-        ordered,
+        ordered.rows(),
         vigencia_inicio=start,
         vigencia_fim="_next - INTERVAL 1 MICROSECOND",
         registro_atual="_next IS NULL",
@@ -79,7 +79,7 @@ def attach_version(
     )
     timeline = materialize(union_all([derive(events, _time=time, _is_event="true"), versions]))
     order = ["_time", "_is_event", "_number", event_id]
-    attached = in_order(by_key(timeline, key), order, _held=last_seen("_version"))
+    attached = in_order(by_key(timeline, key), order, _held=last_seen("_version")).rows()
     return attached.where("_is_event").selectExpr(*map(quoted, events.columns), "_held.*")
 
 
@@ -88,7 +88,7 @@ def attribute_changes(
 ) -> DataFrame:
     """One row per version and ``tracked`` column that differs from the version before."""
     before = previous(f"struct({name_list(tracked)})")
-    paired = in_order(by_key(history, key), ["versao_registro"], _before=before)
+    paired = in_order(by_key(history, key), ["versao_registro"], _before=before).rows()
     comparisons = rows_of(
         {
             "coluna": literal(name),
@@ -166,7 +166,7 @@ def audit_history(history: DataFrame, key: str, tie_break: Sequence[str] = ()) -
         " OR (_next IS NULL AND vigencia_fim IS NOT NULL)"
     )
     return summarize(
-        ordered,
+        ordered.rows(),
         [key],
         versoes="count(*)",
         registros_atuais="count_if(registro_atual)",

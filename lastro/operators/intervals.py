@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lastro.operators.frames import derive, summarize
+from lastro.operators.sequences import greatest_before, in_order, running_sum
+from lastro.operators.skew import by_key
 
 
 def join_within(
@@ -39,11 +41,15 @@ def runs_of(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFra
 
 def merge_runs(runs: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Unite a key's runs that overlap, or lie at most ``gap_seconds`` apart."""
-    window = f"PARTITION BY {key} ORDER BY first, last"
-    reached = f"max(last) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opening = derive(runs, _opens=f"if(first <= {reached} + INTERVAL {gap_seconds} SECONDS, 0, 1)")
+    reaching = in_order(by_key(runs, key), ["first", "last"], _reached=greatest_before("last"))
+    continues = f"(first <= _reached + INTERVAL {gap_seconds} SECONDS) IS TRUE"
+    numbered = in_order(
+        reaching.transform(lambda part: derive(part, _continues=continues)),
+        ["first", "last", "_continues"],
+        _run=running_sum("if(_continues, 0, 1)"),
+    )
     return summarize(
-        derive(opening, _run=f"sum(_opens) OVER ({window})"),
+        numbered.rows(),
         [key, "_run"],
         first="min(first)",
         last="max(last)",

@@ -65,6 +65,13 @@ def last_seen(value: str) -> Measure:
     )
 
 
+def greatest_before(value: str) -> Measure:
+    """The greatest ``value`` in the rows before this one; null if they have none."""
+    before = f"max({{value}}) OVER ({{window}} {_BEFORE_HERE})"
+    whole = "greatest({own}, {carried})"
+    return Measure(value, own=before, summary="max({value})", carried=before, whole=whole)
+
+
 def previous(value: str) -> Measure:
     """``value`` in the row before. It must never be null; wrap it in a struct if it can be."""
     lag = "lag({value}) OVER ({window})"
@@ -77,15 +84,13 @@ def following(value: str) -> Measure:
     return Measure(value, own=lead, summary="min_by({value}, {order})", carried=lead)
 
 
-def in_order(keyed: KeyedRows, order: Sequence[str], /, **measures: Measure) -> DataFrame:
+def in_order(keyed: KeyedRows, order: Sequence[str], /, **measures: Measure) -> KeyedRows:
     """Add a column per measure, taking each key's rows in ascending ``order``, nulls first.
 
     Rows that tie in ``order`` stay in one slice, so it should tell all rows of a key apart.
     """
-    measured = _measure_within(keyed.ordinary, keyed.keys, order, measures)
-    if keyed.hot is None:
-        return measured
-    return measured.unionByName(_measure_by_slice(keyed.hot, keyed.keys, order, measures))
+    hot = None if keyed.hot is None else _measure_by_slice(keyed.hot, keyed.keys, order, measures)
+    return KeyedRows(keyed.keys, _measure_within(keyed.ordinary, keyed.keys, order, measures), hot)
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

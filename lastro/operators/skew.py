@@ -70,8 +70,8 @@ def _hot_values(rows: DataFrame, value: str) -> list[int]:
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / least_rows)
-    most_keys = 2 * shuffle_partitions(spark)
-    counts = rows.selectExpr(f"{value} AS value").sample(fraction, seed=0).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count"), "value").take(most_keys + 1))
-    threshold = max(least_rows * fraction, largest.pop(None, 0) / most_keys)
-    return sorted(found for found, count in largest.items() if count >= threshold)
+    sample = rows.selectExpr(f"{value} AS value").sample(fraction, seed=0)
+    counts = sample.groupBy("value").count()
+    half_a_partition = counts.agg(F.sum("count") / (2 * shuffle_partitions(spark))).scalar()
+    threshold = F.greatest(F.lit(least_rows * fraction), half_a_partition)
+    return sorted(row.value for row in counts.where(F.col("count") >= threshold).collect())

@@ -63,7 +63,7 @@ def new_transactions(
         _card=f"if(tipo_transacao = 'COMPRA_CARTAO', {draw.below('card', '_cards')} + 1, NULL)",
         data_ingestao_origem=_after("data_transacao", draw.below("delay", 3 * 3600)),
     )
-    numbered = in_order(by_key(cards, "conta_id"), ["cartao_id"], _card=position())
+    numbered = in_order(by_key(cards, "conta_id"), ["cartao_id"], _card=position()).rows()
     return lookup(chosen, numbered, "conta_id", "_card").select(*TRANSACTIONS.columns)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,7 @@ class Layers:
     """Bronze, Silver and Gold of the rows that ``landing`` yields."""
 
     def __init__(self, landing: LandingRows):
-        self.landing = landing
+        self.landing = cache(landing)
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, as_of: date | None = None) -> Layers:

@@ -42,6 +42,7 @@ class Warehouse:
         return run is not None and table.labels.get("execution_id") == run
 
     def create_areas(self) -> None:
+        """Create the folders of those areas that are absent."""
         for area in AREAS:
             (self.root / area).make_folder()
 
@@ -53,12 +54,13 @@ class Warehouse:
         names = [name for name in (self.root / area).names() if name.startswith(prefix)]
         return [table for name in names if (table := self.table(area, name)).exists]
 
-    def register_views(self, areas: Sequence[str] = AREAS) -> list[str]:
-        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
-        tables = [table for area in areas for table in self.tables(area)]
-        for table in tables:
-            table.read().createOrReplaceTempView(table.name)
-        return [table.name for table in tables]
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL on the tables as they are now. Only the ones it mentions are opened."""
+        for area in AREAS:
+            for table in self.tables(area):
+                if table.name in statement.lower():
+                    table.read().createOrReplaceTempView(table.name)
+        return self.spark.sql(statement)
 
     def report(self, name: str, lines: DataFrame) -> DataFrame:
         """Replace a job's short report in the audit area, log it, and return it as stored."""

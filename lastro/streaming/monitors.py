@@ -34,6 +34,7 @@ _FRESHNESS_STATE_STORES = 8
 
 _ALERT_TRANSACTION = ("transacao_id", "conta_id", "data_transacao", "valor")
 _ALERT_EVENT = ("evento_risco_id", "transacao_id", "nivel_risco", "data_evento")
+_RUN_KEYS = ("conta_id", "first")
 
 
 def freshness_job(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
@@ -119,10 +120,10 @@ def denied_burst_job(
         seen, table = warehouse.state(DENIED_ATTEMPTS), warehouse.gold(DENIED_RUNS)
         new = _unseen(rows, seen)
         if not increment.is_in(table):
-            held, keys = candidates(table.read(), new.rows, "conta_id"), ["conta_id", "first"]
+            held = materialize(candidates(table.read(), new.rows, "conta_id"))
             merged = merge_runs(held.unionByName(runs(new.rows)), "conta_id", gap_seconds)
-            changes = changes_between(held, merged, keys, delete_missing=True)
-            table.patch(changes, keys, **increment.label)
+            changes = changes_between(held, merged, _RUN_KEYS, delete_missing=True)
+            table.patch(changes, _RUN_KEYS, **increment.label)
         increment.append_once(seen, new)
 
     return StreamJob(DENIED_RUNS, warehouse, attempts, apply)

@@ -58,6 +58,7 @@ def test_slices_give_what_one_window_gives(spark, skewed, hot_keys):
         seen=f"last(rare, true) {window}",
         before=f"lag(id) {window}",
         after=f"lead(id) {window}",
+        record=f"lag(max(hash(id)) {window}) {window}",
     )
     measured = sequences.in_order(
         by_key(skewed, "key"),
@@ -67,7 +68,8 @@ def test_slices_give_what_one_window_gives(spark, skewed, hot_keys):
         seen=sequences.last_seen("rare"),
         before=sequences.previous("id"),
         after=sequences.following("id"),
-    )
+        record=sequences.greatest_before("hash(id)"),
+    ).rows()
     assert values(measured) == values(wanted)
     assert largest_task(measured.where("key = 'hot'")) < ROWS / 6
 
