@@ -122,9 +122,8 @@ def count_operations(change_logs: dict[Entity, DataFrame]) -> DataFrame:
         rows.selectExpr(f"{literal(entity.name)} AS _entity_name", "_batch_id", OPERATION)
         for entity, rows in change_logs.items()
     )
-    return summarize(changes, changes.columns, quantidade_registros="count(*)").orderBy(
-        *changes.columns
-    )
+    counts = summarize(changes, changes.columns, quantidade_registros="count(*)")
+    return counts.orderBy(*changes.columns)
 
 
 def _stored_types(table: Table) -> dict[str, str]:

@@ -24,9 +24,10 @@ def count_at_level(level: str, column: str = "nivel_risco") -> str:
 
 def risk_class(column: str = "nivel_risco") -> str:
     """The aggregate risk class of one client's facts, whose levels are in ``column``."""
-    high_refunded = f"count_if({column} = 'ALTO' AND possui_estorno)"
     return client_class(
-        count_at_level("ALTO", column), high_refunded, count_at_level("MEDIO", column)
+        high=count_at_level("ALTO", column),
+        high_refunded=f"count_if({column} = 'ALTO' AND possui_estorno)",
+        medium=count_at_level("MEDIO", column),
     )
 
 

@@ -128,9 +128,8 @@ def checks_per_status(results: DataFrame) -> DataFrame:
 
 def exceptions(results: DataFrame) -> DataFrame:
     """The checks that didn't pass, failures first."""
-    return results.where(f"status <> {literal(PASS)}").orderBy(
-        F.expr(_WORST_FIRST), "table_name", "check_name"
-    )
+    not_passed = results.where(f"status <> {literal(PASS)}")
+    return not_passed.orderBy(F.expr(_WORST_FIRST), "table_name", "check_name")
 
 
 def enforce_gate(warehouse: Warehouse) -> None:

@@ -50,49 +50,42 @@ class ChangeMix:
     changes: Sequence[Change]
 
 
-# In the new values, ``_day`` is the day of the batch.
+# The values that a change sets. ``_day`` is the day of the batch.
+_NEW_CLIENT = {"status_cliente": "'ATIVO'"}
+_MOVED_CLIENT = {"cidade": "'Nova ' || coalesce(cidade, uf, 'Cidade')"}
+_NEW_ACCOUNT = {"status_conta": "'ATIVA'", "data_abertura": "_day"}
+_RICHER_ACCOUNT = {
+    "saldo": f"try_cast(saldo + 500 AS {MONEY})",
+    "limite_credito": f"try_cast(limite_credito + 1000 AS {MONEY})",
+}
+_CLOSED_ACCOUNT = {"status_conta": "'ENCERRADA'"}
+_NEW_CARD = {"status_cartao": "'ATIVO'", "data_emissao": "_day"}
+_RAISED_CARD = {"limite_cartao": f"try_cast(limite_cartao * 1.1 AS {MONEY})"}
+_CANCELLED_CARD = {"status_cartao": "'CANCELADO'"}
+
 CHANGE_MIXES = {
     CLIENTS: ChangeMix(
-        1000,
-        (
-            Change("I", range(70, 90), time(8), {"status_cliente": "'ATIVO'"}),
-            Change(
-                "U", range(60), time(9), {"cidade": "'Nova ' || coalesce(cidade, uf, 'Cidade')"}
-            ),
+        cycle=1000,
+        changes=(
+            Change("I", range(70, 90), time(8), _NEW_CLIENT),
+            Change("U", range(60), time(9), _MOVED_CLIENT),
             Change("D", range(60, 70), time(9, 30), {}),
         ),
     ),
     ACCOUNTS: ChangeMix(
-        1200,
-        (
-            Change(
-                "I", range(110, 130), time(8), {"status_conta": "'ATIVA'", "data_abertura": "_day"}
-            ),
-            Change(
-                "U",
-                range(100),
-                time(10),
-                {
-                    "saldo": f"try_cast(saldo + 500 AS {MONEY})",
-                    "limite_credito": f"try_cast(limite_credito + 1000 AS {MONEY})",
-                },
-            ),
-            Change("D", range(100, 110), time(10, 30), {"status_conta": "'ENCERRADA'"}),
+        cycle=1200,
+        changes=(
+            Change("I", range(110, 130), time(8), _NEW_ACCOUNT),
+            Change("U", range(100), time(10), _RICHER_ACCOUNT),
+            Change("D", range(100, 110), time(10, 30), _CLOSED_ACCOUNT),
         ),
     ),
     CARDS: ChangeMix(
-        900,
-        (
-            Change(
-                "I", range(68, 83), time(8), {"status_cartao": "'ATIVO'", "data_emissao": "_day"}
-            ),
-            Change(
-                "U",
-                range(60),
-                time(11),
-                {"limite_cartao": f"try_cast(limite_cartao * 1.1 AS {MONEY})"},
-            ),
-            Change("D", range(60, 68), time(11, 30), {"status_cartao": "'CANCELADO'"}),
+        cycle=900,
+        changes=(
+            Change("I", range(68, 83), time(8), _NEW_CARD),
+            Change("U", range(60), time(11), _RAISED_CARD),
+            Change("D", range(60, 68), time(11, 30), _CANCELLED_CARD),
         ),
     ),
 }

@@ -18,7 +18,10 @@ def bronze_load(spark: SparkSession, data_dir: str, storage: str | None = None)
 
 
 def bronze_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Bronze, check the type of each typed column, and count the values that were lost."""
+    """Store Bronze, check the type of each typed column, and count the values that were lost.
+
+    A number can pass validation and still be too large for its type. It then becomes null.
+    """
     return bronze.check_types(_loaded(spark, data_dir))
 
 

@@ -46,7 +46,11 @@ def refunds_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_fato_transacao(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trusted transaction, with dimension keys, calendar, risk and refunds."""
+    """One row per trusted transaction, with dimension keys, calendar, risk and refunds.
+
+    The client is whoever owns the account today. Keys of deleted members are null, so that no
+    transaction is lost with them.
+    """
     return Layers.of(spark, data_dir).fact()
 
 
@@ -56,12 +60,19 @@ def gold_cliente_mes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_indicadores_risco(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions by risk level, refunds and a risk class per client."""
+    """Transactions by risk level, refunds and a risk class per client.
+
+    A client is ALTO with three high-risk transactions or one that was refunded, MEDIO with one
+    high-risk or two medium-risk ones, and otherwise BAIXO.
+    """
     return Layers.of(spark, data_dir).risk_indicators()
 
 
 def gold_features_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdings, spending, refunds and risk class of every current client."""
+    """Holdings, spending, refunds and risk class of every current client.
+
+    Clients without accounts or transactions have zeros, so no numeric feature is ever null.
+    """
     return Layers.of(spark, data_dir).features()
 
 
@@ -98,7 +109,10 @@ def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_month_refresh(
     spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
 ) -> DataFrame:
-    """Store the monthly product of the first load, refresh it, and return what was restated."""
+    """Store the monthly product of the first load, refresh it, and return what was restated.
+
+    Whoever has already used a closed month can see from the result that its figures moved.
+    """
     warehouse = Warehouse(spark)
 
     def product(as_of: date | None) -> DataFrame:

@@ -50,7 +50,10 @@ def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys with several changes at one instant, which id and start time can't tell apart."""
+    """The keys with several changes at one instant, which id and start time can't tell apart.
+
+    They are why a history is merged on its record hash as well.
+    """
     layers = Layers.of(spark, data_dir)
 
     def conflicts_in(entity: Entity) -> DataFrame:
@@ -115,12 +118,19 @@ def card_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_balances(
     spark: SparkSession, data_dir: str, days: Sequence[date] = CLOSING_DAYS
 ) -> DataFrame:
-    """The account portfolio as it stood at each month end, late changes included."""
+    """The account portfolio as it stood at each month end, late changes included.
+
+    An account counts with the version that held at the end of that day, unless that is a delete.
+    """
     return timelines.balances_on(silver_contas(spark, data_dir), days)
 
 
 def transactions_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trusted transaction with its account and client as they were when it happened."""
+    """Each trusted transaction with its account and client as they were when it happened.
+
+    The fact shows today's owner. Models and audits need this view instead, because no later change
+    can leak into it. A transaction before its account's first version stays, with nulls.
+    """
     layers = Layers.of(spark, data_dir)
     return timelines.point_in_time(
         layers.trusted(TRANSACTIONS), layers.history(ACCOUNTS), layers.history(CLIENTS)

@@ -19,19 +19,29 @@ def archived_drop_folder(spark: SparkSession, data_dir: str) -> DropFolder:
 
 
 def landing_publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the six feeds as CSV batches, and report on each batch from its written files."""
+    """Publish the six feeds as CSV batches, and report on each batch from its written files.
+
+    Bad rows are published like good ones. The report counts records, columns and characters, so
+    anything that the format lost would show.
+    """
     folder = DropFolder(spark, multi_line=True)
     landing.publish_batches(folder, Feeds(spark, data_dir).landing)
     return landing.published_summary(folder)
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch folders with their files and sizes, and each entity's range of batches."""
+    """The batch folders with their files and sizes, and each entity's range of batches.
+
+    The listing opens no file, so it is the quick way to see whether a delivery is complete.
+    """
     return archived_drop_folder(spark, data_dir).inventory()
 
 
 def landing_load(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Load all batches into six Landing tables, and count what each batch brought."""
+    """Load all batches into six Landing tables, and count what each batch brought.
+
+    Nothing is typed or trimmed yet, so that validation sees what the sender wrote.
+    """
     return landing.landing_summary(_loaded(spark, data_dir, storage))
 
 
@@ -71,7 +81,10 @@ def landing_evolved_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's missing and added columns, to see broken deliveries before they are loaded."""
+    """Each file's missing and added columns, to see broken deliveries before they are loaded.
+
+    A missing required column makes a file incompatible. Added and reordered columns don't.
+    """
     return landing.check_headers(Feeds(spark, data_dir).archived_lines())
 
 

@@ -38,7 +38,10 @@ def learn_missing_segments(
 def learn_client_clusters(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Five behaviour profiles of the active clients. The model is stored for new clients."""
+    """Five behaviour profiles of the active clients. The model is stored for new clients.
+
+    Clients are compared by balance, card limit, number of transactions and ticket.
+    """
     features = Layers.of(spark, data_dir).spending_features()
     active = materialize(features.where("quantidade_transacoes > 0"))
     model = models.train_client_clusters(active)

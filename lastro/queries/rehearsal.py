@@ -32,7 +32,10 @@ LATE_EVENT = datetime(2026, 6, 1, 10)
 
 
 def derive_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a batch of new, changed and closed accounts, and return its rows."""
+    """Publish a batch of new, changed and closed accounts, and return its rows.
+
+    The batch is a fixed share of the live accounts, so a merge can be rehearsed at its real size.
+    """
     return _published(_changes(spark, data_dir, ACCOUNTS), ACCOUNTS)
 
 
@@ -75,7 +78,10 @@ def derive_refund_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_fault_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a batch of late, repeated, broken and evolved transactions, and return its rows."""
+    """Publish a batch of late, repeated, broken and evolved transactions, and return its rows.
+
+    ``cenario`` says what each row is meant to provoke, to compare with what a load makes of it.
+    """
     late = {"data_transacao": LATE_EVENT, "data_ingestao_origem": FAULT_INTAKE}
     batch = rehearsal.fault_batch(Layers.of(spark, data_dir).transactions(), TRANSACTIONS, late)
     return _published(batch, TRANSACTIONS, FAULT_INTAKE.date())
@@ -91,7 +97,10 @@ def derive_account_fault_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_transactions_with_children(
     spark: SparkSession, data_dir: str, size: int = 600, seed: int = SEED
 ) -> DataFrame:
-    """A repeatable sample of transactions, together with all their risk events and refunds."""
+    """A repeatable sample of transactions, together with all their risk events and refunds.
+
+    It gives a small data set to develop on in which no child misses its transaction.
+    """
     layers = Layers.of(spark, data_dir)
     transactions = layers.transactions().select(TRANSACTIONS.key, TRANSACTIONS.event_time)
     children = {entity: layers.latest(entity) for entity in CHILD_EVENTS}

@@ -35,7 +35,10 @@ def report_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_high_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 high-risk transactions to review first."""
+    """The 100 high-risk transactions to review first.
+
+    Refunded ones come first, and then the largest.
+    """
     layers = Layers.of(spark, data_dir)
     alarms = layers.landing(RISK_EVENTS).where("nivel_risco = 'ALTO'")
     fact = layers.transactions(risk=True, refunds=True, owner=True, named_by=alarms)
@@ -43,7 +46,10 @@ def report_high_risk_transactions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def report_refund_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunded transactions and their value per reason."""
+    """Refunded transactions and their value per reason.
+
+    A transaction counts once, with its own amount, under the reason of its first refund.
+    """
     layers = Layers.of(spark, data_dir)
     fact = layers.transactions(refunds=True, named_by=layers.landing(REFUNDS))
     return reports.refund_reasons(fact)

@@ -12,28 +12,43 @@ from lastro.sources.feeds import Feeds
 
 
 def critical_risk_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients whom the risk product understates because it doesn't rank critical events."""
+    """The clients whom the risk product understates because it doesn't rank critical events.
+
+    It shows the effect of ``--rank-critical`` before anyone switches that on.
+    """
     layers = Layers.of(spark, data_dir)
     fact = layers.transactions(risk=True, refunds=True, owner=True)
     return reclassify_critical(fact, layers.latest(RISK_EVENTS))
 
 
 def transaction_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its account's activity in the 24 hours before it."""
+    """Each transaction with its account's activity in the 24 hours before it.
+
+    Only strictly earlier transactions count, so later ones never change a row.
+    """
     return timelines.velocity_features(Layers.of(spark, data_dir).transactions())
 
 
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second feed's client ids, grouped by the person they belong to."""
+    """The second feed's client ids, grouped by the person they belong to.
+
+    Ids belong together if a chain of shared tax numbers, phones or e-mail addresses connects them.
+    """
     return networks.identity_clusters(Feeds(spark, data_dir).table("clientes_ext"))
 
 
 def device_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared devices separate each account from one with a blocked transaction."""
+    """How many shared devices separate each account from one with a blocked transaction.
+
+    Each row also names the nearest such account. Accounts that reach none are left out.
+    """
     feeds = Feeds(spark, data_dir)
     return networks.device_exposure(feeds.table("transacoes_ext"), feeds.table("eventos_risco_ext"))
 
 
 def merchant_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indirect exposure of accounts and merchants to each other's risk."""
+    """The indirect exposure of accounts and merchants to each other's risk.
+
+    An account that looks clean scores higher if it pays where risky accounts pay.
+    """
     return networks.propagate_risk(Layers.of(spark, data_dir).transactions(risk=True, refunds=True))

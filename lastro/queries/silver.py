@@ -47,7 +47,11 @@ def event_listing(entity: Entity, rows: DataFrame, *extra_columns: str) -> DataF
 
 
 def silver_transacoes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of each transaction whose account and card are known."""
+    """The latest delivery of each transaction whose account and card are known.
+
+    Latest means by event time, so an old event that is delivered again overrules nothing. Each row
+    says how many hours it took to reach its source, and whether that is late.
+    """
     return Layers.of(spark, data_dir).trusted(TRANSACTIONS)
 
 
@@ -69,7 +73,11 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Quarantine the transactions whose account or card is unknown, with a reason for each."""
+    """Quarantine the transactions whose account or card is unknown, with a reason for each.
+
+    Only the winning delivery is judged. A parent is known if it ever had a valid row, even if it
+    has been deleted since.
+    """
     table = Warehouse(spark, storage).orphans(TRANSACTIONS)
     table.replace(silver.stamped(Layers.of(spark, data_dir).orphans(TRANSACTIONS)))
     return table.read().select(
@@ -88,7 +96,10 @@ def orphan_transactions(
 def orphan_child_events(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Quarantine the risk events and refunds whose transaction isn't a trusted one."""
+    """Quarantine the risk events and refunds whose transaction isn't a trusted one.
+
+    That transaction may never have come, have been rejected, or be an orphan itself.
+    """
     layers, warehouse = Layers.of(spark, data_dir), Warehouse(spark, storage)
     named = union_all(layers.landing(entity).select(TRANSACTIONS.key) for entity in CHILD_EVENTS)
     trusted_ids = materialize(layers.known_keys(TRANSACTIONS, named))
@@ -103,7 +114,10 @@ def orphan_child_events(
 
 
 def orphan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that came before their account or card, and when each could be released."""
+    """The transactions that came before their account or card, and when each could be released.
+
+    This shows how long rows would have waited if a load had run on every processing date.
+    """
     layers = Layers.of(spark, data_dir)
     return timelines.replay_orphans(
         layers.latest(TRANSACTIONS),
@@ -113,7 +127,10 @@ def orphan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_load(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
-    """Report every merge of three runs: the first load, the later batches, and a rerun."""
+    """Report every merge of three runs: the first load, the later batches, and a rerun.
+
+    The rerun shows that the merge is idempotent: it must insert and update nothing.
+    """
     warehouse = Warehouse(spark)
     reports = []
     for run, as_of in enumerate((first_load, None, None), start=1):
@@ -135,7 +152,10 @@ def silver_integrity_tests(
 def merge_transactions(
     spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
 ) -> DataFrame:
-    """Merge the later batches into the stored transactions, and show what happened to each."""
+    """Merge the later batches into the stored transactions, and show what happened to each.
+
+    A row is inserted, updated or unchanged. It is kept if only the stored table has it.
+    """
     rows = _merged(spark, data_dir, first_load, TRANSACTIONS, Layers.trusted)
     return rows.select(
         "transacao_id",
@@ -153,7 +173,10 @@ def merge_transactions(
 def merge_account_history(
     spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
 ) -> DataFrame:
-    """Merge the later batches into the stored account history, and show each version's fate."""
+    """Merge the later batches into the stored account history, and show each version's fate.
+
+    A version is updated when a later one closes it, or when a late one shifts its number.
+    """
     rows = _merged(spark, data_dir, first_load, ACCOUNTS, Layers.history)
     return rows.select(
         "conta_id", ACTION, "operacao_cdc", "saldo", *VALIDITY_COLUMNS, "_batch_id", RECORD_HASH

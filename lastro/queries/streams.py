@@ -66,7 +66,10 @@ def stream_hourly_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on the severe risk events that come within an hour of their transaction."""
+    """Alert on the severe risk events that come within an hour of their transaction.
+
+    Either may arrive first, and a repeated delivery raises no second alert.
+    """
     warehouse, feeds = Warehouse(spark), Feeds(spark, data_dir)
     job = partial(monitors.risk_alert_job, warehouse)
     replay(job, feeds.landing(TRANSACTIONS), feeds.landing(RISK_EVENTS))
@@ -74,7 +77,10 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_denied_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of three or more denied attempts on an account."""
+    """Find the runs of three or more denied attempts on an account.
+
+    Attempts at most five minutes apart form a run, as when someone tries out a stolen card.
+    """
     warehouse = Warehouse(spark)
     job = partial(monitors.denied_burst_job, warehouse)
     replay(job, Feeds(spark, data_dir).landing(TRANSACTIONS))

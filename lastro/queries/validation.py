@@ -27,7 +27,10 @@ RUN_DATE = date(2026, 7, 21)
 
 
 def landing_validate(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Store the valid and the rejected rows of all six feeds, and report the valid shares."""
+    """Store the valid and the rejected rows of all six feeds, and report the valid shares.
+
+    Every row ends up in exactly one of the two tables, so a bad row never stops a load.
+    """
     warehouse = Warehouse(spark, storage)
     validation.validate_landing(warehouse, Feeds(spark, data_dir).landing)
     return validation.validation_summary(warehouse)
@@ -64,7 +67,11 @@ def quarantine_estornos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each error strikes per entity and batch."""
+    """How often each error strikes per entity and batch.
+
+    A rate that jumps in one batch points to a change at the sender. A row with several errors
+    counts under each of them.
+    """
     feeds = Feeds(spark, data_dir)
     judged = for_each(
         spark, ENTITIES, lambda entity: validation.judge(feeds.landing(entity), entity)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lastro.functions import csv_lines
 from lastro.functions.sql import literal, quoted
@@ -116,23 +118,25 @@ class CsvFiles:
 
     def _scan(self, layout: _Layout, declared: Sequence[str]) -> DataFrame:
         names = _column_names(layout.header, declared)
-        fields = (quoted(name or f"_skipped_{index}") for index, name in enumerate(names))
+        fields = [name or f"_skipped_{index}" for index, name in enumerate(names)]
         records = self.spark.read.options(**self._options).csv(
             self._patterns(layout.paths),
-            schema=", ".join(f"{field} string" for field in fields),
+            schema=StructType([StructField(field, StringType()) for field in fields]),
             header=True,
             mode="PERMISSIVE",
             lineSep=None if layout.ends_in_crlf else "\n",
         )
-        values = dict.fromkeys(declared, "string(NULL)") | {n: quoted(n) for n in names if n}
-        return records.selectExpr(
-            *(f"{value} AS {quoted(name)}" for name, value in values.items()),
+        # Names come from the files, so they stay out of SQL text, where Spark expands ${...}.
+        values = dict.fromkeys(declared, F.expr("string(NULL)"))
+        values |= {name: F.col(quoted(name)) for name in names if name}
+        lineage = (
             f"{self._scanned_path} AS _source_file_path",
             "_metadata.file_size AS _source_file_size",
             "_metadata.file_modification_time AS _source_file_modification_timestamp",
             f"{len(names)} AS _source_file_columns",
             "_metadata.file_block_start AS _split",
         )
+        return records.select(*(v.alias(name) for name, v in values.items()), *map(F.expr, lineage))
 
     def _patterns(self, paths: Sequence[str]) -> list[str]:
         return [(self.root / path).pattern for path in paths]

@@ -53,6 +53,14 @@ def test_added_columns_cannot_pass_for_declared_or_lineage_ones(folder_of):
     assert [found[name] for name in added] == ["1", "2", "3", "4"]
 
 
+def test_a_header_is_never_taken_for_a_variable(warehouse, folder_of):
+    name = "${system:user.name}"
+    folder = folder_of({f"{BATCH}/a.csv": f"estorno_id,{name}\n1,2\n"})
+    for _ in range(2):
+        warehouse.landing(REFUNDS).append(folder.read(REFUNDS))
+    assert [found[name] for found in records(warehouse.landing(REFUNDS).read())] == ["2", "2"]
+
+
 def test_a_file_read_in_many_splits_is_numbered_in_order(spark, folder_of):
     folder = folder_of(
         {f"{BATCH}/a.csv": "estorno_id\n" + "".join(f"{n}\n\n" for n in range(1, 3000))}

@@ -26,13 +26,8 @@ def test_a_literal_keeps_its_value(evaluate, value):
 
 
 @pytest.mark.parametrize(
-    ("part", "total", "wanted"), [
-        (23, 160, 14.38),
-        (1, 3, 33.33),
-        (2, 3, 66.67),
-        (0, 0, 0),
-        (5, 5, 100),
-    ]
+    ("part", "total", "wanted"),
+    [(23, 160, 14.38), (1, 3, 33.33), (2, 3, 66.67), (0, 0, 0), (5, 5, 100)],
 )
 def test_percentages_round_the_exact_ratio(evaluate, part, total, wanted):
     assert evaluate(measures.percentage(str(part), str(total))) == wanted

@@ -27,9 +27,8 @@ class Inbox:
     def __init__(self, spark, folder, entity):
         self.folder, self.schema = folder / entity.name, feeds.schema_of(entity.name)
         self.folder.mkdir()
-        self.stream = spark.readStream.schema(feeds.frame(spark, entity, []).schema).parquet(
-            str(self.folder)
-        )
+        reader = spark.readStream.schema(feeds.frame(spark, entity, []).schema)
+        self.stream = reader.parquet(str(self.folder))
 
     def deliver(self, *rows):
         number = len(list(self.folder.iterdir()))
