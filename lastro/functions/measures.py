@@ -14,10 +14,14 @@ def percentage(part: str, total: str) -> str:
     return f"coalesce({_rounded_quotient(f'10000L * ({part})', total)}, 0) / 100D"
 
 
+def mean_cents(amount: str) -> str:
+    """The aggregate mean of a decimal column in whole cents; null without any value."""
+    return _rounded_quotient(f"100 * sum({amount})", f"count({amount})")
+
+
 def mean_amount(amount: str) -> str:
-    """The aggregate mean of a money column in whole cents; null without any value."""
-    cents = _rounded_quotient(f"100 * sum({amount})", f"count({amount})")
-    return f"CAST({cents} * 0.01 AS DECIMAL(18, 2))"
+    """``mean_cents`` of a money column, as money."""
+    return f"CAST({mean_cents(amount)} * 0.01 AS DECIMAL(18, 2))"
 
 
 def delay_seconds(event_time: str, intake_time: str) -> str:

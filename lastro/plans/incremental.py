@@ -21,12 +21,12 @@ from lastro.operators.references import orphans
 from lastro.operators.rules import REASON
 from lastro.operators.skew import by_key, is_small
 from lastro.plans import silver, validation
-from lastro.runtime.concurrency import for_each
+from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize
 from lastro.sources.csv_files import file_paths
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.increments import Increment
-from lastro.sources.tables import StagedChanges, Table
+from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 
 
@@ -73,7 +73,7 @@ def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
     table, key = warehouse.silver(entity), entity.key
 
     def history_of(*parts: DataFrame) -> DataFrame:
-        return silver.history(by_key(_together(entity, *parts), key), entity)
+        return silver.history(by_key(_united(entity, *parts), key), entity)
 
     if not table.exists:
         table.replace(silver.stamped(history_of(changes)))
@@ -101,7 +101,7 @@ def upsert_events(
     spark, keys = warehouse.spark, [entity.key]
     trusted_table, orphan_table = warehouse.silver(entity), warehouse.orphans(entity)
     if not trusted_table.exists:
-        winners = silver.latest(by_key(_together(entity, deliveries), *keys), entity)
+        winners = silver.latest(by_key(_united(entity, deliveries), *keys), entity)
         staged, unresolved = silver.stage_events(trusted_table, winners, entity, known)
         orphan_table.replace(unresolved)
         trusted_table.replace(staged)
@@ -109,38 +109,44 @@ def upsert_events(
     if not orphan_table.exists:
         orphan_table.create(silver.check_parents(trusted_table.read(), entity, known).schema)
 
-    tables = (trusted_table, orphan_table)
-    found = for_each(spark, tables, lambda t: materialize(candidates(t.read(), deliveries, *keys)))
-    held = dict(zip(tables, found))
-    contenders = _together(entity, deliveries, *found)
+    def held_in(table: Table) -> DataFrame:
+        return materialize(candidates(table.read(), deliveries, *keys))
+
+    was_trusted, was_orphan = for_each(spark, (trusted_table, orphan_table), held_in)
+    contenders = _united(entity, deliveries, was_trusted, was_orphan)
     winners = silver.latest(by_key(contenders, *keys), entity)
     named = partial(_parents_named_by, contenders, known)
     checked = materialize(silver.stamped(silver.check_parents(winners, entity, named)))
-    due = {trusted_table: silver.trusted(checked, entity), orphan_table: orphans(checked)}
-
-    def stage(table: Table) -> StagedChanges:
-        elsewhere = due[orphan_table if table is trusted_table else trusted_table]
-        arriving = changes_between(held[table], due[table], keys, [silver.PROCESSED_AT])
-        leaving = deletions_of(held[table].join(elsewhere.select(*keys), keys), keys)
-        return table.stage_changes(union_all([arriving, leaving]))
-
-    for table, changes in zip(tables, for_each(spark, tables, stage)):
+    is_trusted, is_orphan = silver.trusted(checked, entity), orphans(checked)
+
+    def arriving(before: DataFrame, now: DataFrame) -> DataFrame:
+        return changes_between(before, now, keys, [silver.PROCESSED_AT])
+
+    def leaving(before: DataFrame, now_elsewhere: DataFrame) -> DataFrame:
+        return deletions_of(before.join(now_elsewhere.select(*keys), keys), keys)
+
+    # In this order a row is in its new table before it leaves the old one, so no stop loses it.
+    trusted_changes = [arriving(was_trusted, is_trusted), leaving(was_trusted, is_orphan)]
+    writes = [
+        (orphan_table, arriving(was_orphan, is_orphan)),
+        (trusted_table, union_all(trusted_changes)),
+        (orphan_table, leaving(was_orphan, is_trusted)),
+    ]
+    ready = together(spark, *(partial(table.stage_changes, changes) for table, changes in writes))
+    for (table, _), changes in zip(writes, ready):
         table.patch(changes, keys)
 
 
-def rows_in_doubt(warehouse: Warehouse, entity: Entity, known: silver.KnownKeys) -> DataFrame:
+def rows_in_doubt(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The held rows that new parent rows may move, for ``upsert_events`` to check again.
 
-    These are the orphans, and the trusted rows whose parent has become an orphan. The latter are
-    copied to the orphans first, so that a stop while they move can't lose them.
+    These are the orphans, and the trusted rows whose parent has become an orphan.
     """
-    table, keys = warehouse.orphans(entity), [entity.key]
+    in_doubt = [warehouse.orphans(entity).read()]
     for parent in (each.entity for each in entity.parents if each.entity.parents):
-        lost_parents = warehouse.orphans(parent).read().select(parent.key)
-        bereft = lookup(warehouse.silver(entity).read(), lost_parents, parent.key, how="left_semi")
-        checked = silver.check_parents(bereft, entity, known)
-        table.patch(changes_between(table.read(), checked, keys), keys)
-    return silver.deliveries(table.read(), entity)
+        lost = warehouse.orphans(parent).read()
+        in_doubt.append(materialize(candidates(warehouse.silver(entity).read(), lost, parent.key)))
+    return _united(entity, *in_doubt)
 
 
 def _stored_originals(
@@ -164,5 +170,5 @@ def _parents_named_by(rows: DataFrame, known: silver.KnownKeys, parent: Entity)
     return keys if is_small(keys) else candidates(keys, rows, parent.key)
 
 
-def _together(entity: Entity, *parts: DataFrame) -> DataFrame:
+def _united(entity: Entity, *parts: DataFrame) -> DataFrame:
     return union_all(silver.deliveries(part, entity) for part in parts)

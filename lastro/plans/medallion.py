@@ -152,10 +152,9 @@ def _merge_increment(increment: Increment, warehouse: Warehouse, entity: Entity)
     if entity.is_change_log:
         incremental.extend_history(warehouse, entity, rows)
         return
-    known = partial(stored_keys, warehouse)
     if warehouse.silver(entity).exists:
-        rows = rows.union(incremental.rows_in_doubt(warehouse, entity, known))
-    incremental.upsert_events(warehouse, entity, rows, known)
+        rows = rows.union(incremental.rows_in_doubt(warehouse, entity))
+    incremental.upsert_events(warehouse, entity, rows, partial(stored_keys, warehouse))
 
 
 def _conclude(run: Run, grading: Mapping[str, str]) -> Run:

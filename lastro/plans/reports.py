@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.measures import mean_amount, percentage
+from lastro.functions.measures import mean_amount, mean_cents, percentage
 from lastro.functions.risk import severity
 from lastro.operators.frames import derive, sort_result, summarize
 from lastro.plans import gold, quality
@@ -161,7 +161,7 @@ def segments(features: DataFrame) -> DataFrame:
     """The size of each client segment, and the means over its clients."""
 
     def mean(feature: str) -> str:
-        return f"double({mean_amount(f'CAST({feature} AS DECIMAL(30, 6))')})"
+        return f"{mean_cents(f'CAST({feature} AS DECIMAL(30, 6))')} / 100D"
 
     return summarize(
         features,

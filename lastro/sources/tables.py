@@ -26,8 +26,9 @@ MAX_FOLDERS = 32
 # If by then the patches make up this share of the table's bytes, the whole table is rewritten.
 MAX_PATCH_SHARE = 0.2
 
-# In the rows that a merge wrote, the number of the version that it made.
+# In the rows of a merge: the version that they were staged for, and whether they delete their key.
 _WRITTEN_IN = "_written_in"
+_DELETES = "_deletes"
 
 
 @dataclass(frozen=True)
@@ -103,16 +104,15 @@ class Table:
 
         # Only the first part may be partitioned, and one scan can't take two layouts.
         later = self._scan_with_changes([*version.parts[1:], *version.patches])
-        rows = self._scan_with_changes(version.parts[:1]).union(
-            later.where(f"{ACTION} IS DISTINCT FROM {literal(DELETE)}")
-        )
+        first = self._scan_with_changes(version.parts[:1])
+        rows = first.union(later.where(f"{_DELETES} IS NOT TRUE"))
         if version.patches:
             patched = self._scan_with_changes(version.patches).selectExpr(
                 *map(quoted, version.keys), f"{_WRITTEN_IN} AS _patched_in"
             )
             is_outdated = f"coalesce({_WRITTEN_IN}, 0) < _patched_in"
             rows = join_on_keys(rows, patched, version.keys, "left_anti", also=is_outdated)
-        return rows.drop(ACTION, _WRITTEN_IN)
+        return rows.drop(_WRITTEN_IN, _DELETES)
 
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one write."""
@@ -142,8 +142,12 @@ class Table:
 
     def stage_changes(self, changes: DataFrame) -> StagedChanges:
         """Stage the output of ``changes_between`` for ``patch``."""
-        numbered = derive(changes.drop(BEFORE), **{_WRITTEN_IN: f"{self._version.number + 1}L"})
-        return StagedChanges(*self.stage_apart(numbered, f"{ACTION} = {literal(INSERT)}"))
+        marked = changes.drop(BEFORE).selectExpr(
+            "*",
+            f"{self._version.number + 1}L AS {_WRITTEN_IN}",
+            f"{ACTION} = {literal(DELETE)} AS {_DELETES}",
+        )
+        return StagedChanges(*self.stage_apart(marked, f"{ACTION} = {literal(INSERT)}"))
 
     def replace(self, rows: DataFrame | Staged, **labels) -> None:
         """Make ``rows``, with their schema, the table's whole content."""
@@ -165,7 +169,7 @@ class Table:
         staged = changes if isinstance(changes, StagedChanges) else self.stage_changes(changes)
         version = replace(
             version,
-            schema=self._widened(staged.inserts.rows.drop(ACTION, _WRITTEN_IN)),
+            schema=self._widened(staged.inserts.rows.drop(ACTION, _WRITTEN_IN, _DELETES)),
             parts=self._extended(version.parts, staged.inserts),
             patches=self._extended(version.patches, staged.others),
             keys=list(keys),
@@ -195,7 +199,7 @@ class Table:
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def _scan_with_changes(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders, self.schema.add(ACTION, "string").add(_WRITTEN_IN, "long"))
+        return self._scan(folders, self.schema.add(_WRITTEN_IN, "long").add(_DELETES, "boolean"))
 
     def _extended(self, folders: Sequence[str], staged: Staged) -> Sequence[str]:
         return folders if (self.location / staged.folder).is_empty() else [*folders, staged.folder]

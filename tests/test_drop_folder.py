@@ -53,8 +53,8 @@ def test_added_columns_cannot_pass_for_declared_or_lineage_ones(folder_of):
     assert [found[name] for name in added] == ["1", "2", "3", "4"]
 
 
-def test_a_header_is_never_taken_for_a_variable(warehouse, folder_of):
-    name = "${system:user.name}"
+@pytest.mark.parametrize("name", ["${system:user.name}", "acao"])
+def test_a_header_is_never_taken_for_a_variable_or_a_merge_action(warehouse, folder_of, name):
     folder = folder_of({f"{BATCH}/a.csv": f"estorno_id,{name}\n1,2\n"})
     for _ in range(2):
         warehouse.landing(REFUNDS).append(folder.read(REFUNDS))

@@ -1,7 +1,12 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from lastro.queries.history import silver_contas
+from lastro.queries.risk import client_identity_clusters
+from lastro.queries.validation import quarantine_transacoes
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.files import Location
 from lastro.runtime.scratch import Iterations, materialize, scratch_folder, scratch_scope
@@ -55,3 +60,14 @@ def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     assert session.conf.get(chosen) == "2m"
     assert all(session.conf.get(name) == DEFAULT_SETTINGS[name] for name in left_open)
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+@pytest.mark.parametrize("query", [silver_contas, quarantine_transacoes, client_identity_clusters])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_dir, hot_keys, query):
+    rows = query(spark, awkward_dir)
+    before = Counter(rows.collect())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnHost(executor.blockManager().blockManagerId().host())
+    assert Counter(rows.collect()) == before
