@@ -9,9 +9,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.entities import ENTITIES
 from lastro.functions.risk import CRITICAL_AS_HIGH, PUBLISHED_GRADING
 from lastro.operators.checks import ChecksFailed
-from lastro.plans import landing, medallion, rehearsal_day, strict
+from lastro.plans import landing, medallion, rehearsal_day, strict, validation
 from lastro.plans.reports import STORED_REPORTS, stored_report
 from lastro.runtime.session import build_session
 from lastro.sources.catalog import publish_catalog
@@ -21,6 +22,8 @@ from lastro.sources.warehouse import AREAS, Warehouse, profile_tables
 
 log = logging.getLogger(__name__)
 
+_ENTITIES = {entity.name: entity for entity in ENTITIES}
+
 _INSPECTIONS: dict[str, Callable[[DropFolder], DataFrame]] = {
     "inventory": DropFolder.inventory,
     "headers": lambda folder: landing.check_headers(folder.lines()),
@@ -55,6 +58,11 @@ def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stored_report(Warehouse(spark, options.storage), options.name)
 
 
+def rejected(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List an entity's quarantined rows with their reasons."""
+    return validation.list_rejections(Warehouse(spark, options.storage), _ENTITIES[options.entity])
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on the stored tables of all layers."""
     return Warehouse(spark, options.storage).sql(options.statement)
@@ -143,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     add(gate, "storage", result=False)
     add(inspect, "drop_folder").add_argument("aspect", choices=_INSPECTIONS)
     add(report, "storage").add_argument("name", choices=STORED_REPORTS)
+    add(rejected, "storage").add_argument("entity", choices=_ENTITIES)
     add(sql, "storage", "statement")
     add(tables, "storage").add_argument("areas", **some_areas)
     add(compact, "storage", result=False).add_argument("areas", **some_areas)

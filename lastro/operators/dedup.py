@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +35,7 @@ def keep_last(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) ->
     group = [*keyed.keys, *within]
     ranked = derive(keyed.ordinary, _beaten=f"lead(true) OVER ({window_by(group, order)})")
     hot = None if keyed.hot is None else last_per_group(keyed.hot, group, order)
-    return KeyedRows(keyed.keys, ranked.where("_beaten IS NULL").drop("_beaten"), hot)
+    return replace(keyed, ordinary=ranked.where("_beaten IS NULL").drop("_beaten"), hot=hot)
 
 
 def mark_repeats(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> DataFrame:

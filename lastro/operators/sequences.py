@@ -7,8 +7,9 @@ the slices around it carry over, which takes one summary row per slice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +90,9 @@ def in_order(keyed: KeyedRows, order: Sequence[str], /, **measures: Measure) ->
 
     Rows that tie in ``order`` stay in one slice, so it should tell all rows of a key apart.
     """
-    hot = None if keyed.hot is None else _measure_by_slice(keyed.hot, keyed.keys, order, measures)
-    return KeyedRows(keyed.keys, _measure_within(keyed.ordinary, keyed.keys, order, measures), hot)
+    hot = None if keyed.hot is None else _measure_by_slice(keyed, order, measures)
+    ordinary = _measure_within(keyed.ordinary, keyed.keys, order, measures)
+    return replace(keyed, ordinary=ordinary, hot=hot)
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -121,11 +123,19 @@ def _measure_within(
     return derive(rows, **own)
 
 
+def _slice_count(keyed: KeyedRows) -> int:
+    """Enough slices to use all cores and to be no larger than an ordinary partition."""
+    spark = keyed.hot.sparkSession
+    partitions = shuffle_partitions(spark)
+    by_size = math.ceil(2 * keyed.hot_share * partitions)
+    return min(partitions, max(by_size, spark.sparkContext.defaultParallelism))
+
+
 def _measure_by_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    keyed: KeyedRows, order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    slices = shuffle_partitions(rows.sparkSession)
-    ranges = rows.repartitionByRange(slices, *keys, *order)
+    keys, slices = keyed.keys, _slice_count(keyed)
+    ranges = keyed.hot.repartitionByRange(slices, *keys, *order)
     sliced = materialize(derive(ranges, _slice="spark_partition_id()"))
     slice_keys = [*keys, "_slice"]
     slice_id = f"struct({name_list(slice_keys)})"

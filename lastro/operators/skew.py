@@ -8,7 +8,7 @@ second way for them: it aggregates before it shuffles, or cuts the key into slic
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +30,20 @@ _SIGHTINGS_OF_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class KeyedRows:
-    """Rows in two parts that share no key. ``hot`` is None if no key is hot."""
+    """Rows in two parts that share no key. ``hot`` is None if no key is hot.
+
+    ``hot_share`` is roughly which part of all rows the hot keys held when they were found.
+    """
 
     keys: tuple[str, ...]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    hot_share: float = 0.0
 
     def transform(self, step: Callable[..., DataFrame], *arguments) -> KeyedRows:
         """Apply a step that treats each key on its own, row by row or with aggregates."""
         hot = None if self.hot is None else step(self.hot, *arguments)
-        return KeyedRows(self.keys, step(self.ordinary, *arguments), hot)
+        return replace(self, ordinary=step(self.ordinary, *arguments), hot=hot)
 
     def rows(self) -> DataFrame:
         """Both parts together."""
@@ -48,11 +52,12 @@ class KeyedRows:
 
 def by_key(rows: DataFrame, *keys: str) -> KeyedRows:
     """Prepare ``rows`` for work per key. Null is a key like any other."""
-    hot_hashes = [] if is_small(rows) else _hot_values(rows, key_hash(keys))
-    if not hot_hashes:
-        return KeyedRows(keys, rows.repartition(*keys), None)
-    is_hot = one_of(key_hash(keys), hot_hashes)
-    return KeyedRows(keys, rows.where(f"NOT {is_hot}").repartition(*keys), rows.where(is_hot))
+    shares = {} if is_small(rows) else _hot_shares(rows, key_hash(keys))
+    if not shares:
+        return KeyedRows(keys, rows.repartition(*keys))
+    is_hot = one_of(key_hash(keys), sorted(shares))
+    ordinary = rows.where(f"NOT {is_hot}").repartition(*keys)
+    return KeyedRows(keys, ordinary, rows.where(is_hot), sum(shares.values()))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -62,8 +67,8 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= int(limit)
 
 
-def _hot_values(rows: DataFrame, value: str) -> list[int]:
-    """The hot values in a sample: at most two per shuffle partition, by their definition.
+def _hot_shares(rows: DataFrame, value: str) -> dict[int, float]:
+    """The hot values with their shares of a sample: at most two per partition, by definition.
 
     The sample only chooses the way that a key takes. Both ways give the same rows.
     """
@@ -72,6 +77,7 @@ def _hot_values(rows: DataFrame, value: str) -> list[int]:
     fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / least_rows)
     sample = rows.selectExpr(f"{value} AS value").sample(fraction, seed=0)
     counts = sample.groupBy("value").count()
-    half_a_partition = counts.agg(F.sum("count") / (2 * shuffle_partitions(spark))).scalar()
-    threshold = F.greatest(F.lit(least_rows * fraction), half_a_partition)
-    return sorted(row.value for row in counts.where(F.col("count") >= threshold).collect())
+    frequent = counts.where(F.col("count") >= least_rows * fraction)
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    shares = frequent.select("value", share.alias("share"))
+    return dict(shares.where(F.col("share") >= 0.5 / shuffle_partitions(spark)).collect())

@@ -130,6 +130,13 @@ def validation_summary(warehouse: Warehouse) -> DataFrame:
     return derive(union_all(map(counts, ENTITIES)), percentual_validos=share)
 
 
+def list_rejections(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The entity's quarantine by batch and key, with the reasons first, for its sender to mend."""
+    rows = warehouse.rejected(entity).read()
+    listed = rows.select("_batch_id", "_source_file", REASON, *entity.columns)
+    return listed.orderBy("_batch_id", entity.key)
+
+
 def count_verdicts(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The stored rows of each batch by their ``resultado``: VALIDO, or their whole reason."""
     valid = warehouse.validated(entity).read().selectExpr("_batch_id", "'VALIDO' AS resultado")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -29,11 +30,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
 
-# These can only be chosen when a session starts. A load has more distinct plans than the cache of
-# generated code holds by default.
+# Beyond this many partitions Spark averages the sizes of shuffle blocks, which hides a hot key from
+# adaptive execution. The setting exempts the blocks that are so many times the median.
+_EXACTLY_MEASURED_PARTITIONS = 2000
+_LARGE_BLOCK_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
+# These can only be chosen when a session starts.
 STARTUP_SETTINGS = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    _LARGE_BLOCK_SETTING: "2",
+    # A load has more distinct plans than the cache of generated code holds by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -44,6 +51,9 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    averages_blocks = shuffle_partitions(spark) > _EXACTLY_MEASURED_PARTITIONS
+    if averages_blocks and spark.conf.get(_LARGE_BLOCK_SETTING, None) is None:
+        warnings.warn(f"joins may overlook hot keys without {_LARGE_BLOCK_SETTING}", stacklevel=2)
     return spark
 
 

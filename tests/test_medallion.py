@@ -170,6 +170,8 @@ def test_the_commands_of_an_operator(spark, warehouse, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "TIPO_NUMERICO_INVALIDO:valor" in printed
     assert "estornos/data=2026-07-01/lote=batch_001" in printed
+    assert cli.main(["rejected", storage, "transacoes"]) == 0
+    assert "|TIPO_NUMERICO_INVALIDO:valor|bad " in capsys.readouterr().out
 
     tables["transacoes"].append(feeds.row(TRANSACTIONS, 2, transacao_id="negative", valor="-1"))
     feeds.write_files(tmp_path / "drop", feeds.csv_files(tables))

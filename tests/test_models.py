@@ -137,7 +137,8 @@ def test_what_is_usual_for_one_account_is_atypical_for_another(spark, warehouse)
         ("valor", "VALOR"),
     ]
 
-    unseen = derive(transactions.limit(1), conta_id="'new'", estabelecimento_id="'new'")
+    strangers = {"conta_id": "'new'", "estabelecimento_id": "'new'"}
+    unseen = materialize(derive(transactions.limit(1), **strangers))
     [newcomer] = records(anomalies.score_anomalies(unseen, habits, learned_from=False))
     assert newcomer["motivo_principal"] == "ESTABELECIMENTO"
 

@@ -43,6 +43,7 @@ def test_hot_keys_are_found_and_null_is_one(skewed, hot_keys):
     keyed = by_key(skewed, "key")
     assert values(keyed.hot.select("key").distinct()) == [(None,), ("hot",)]
     assert values(keyed.rows()) == values(skewed)
+    assert keyed.hot_share == pytest.approx(2 / 3)
 
 
 def test_evenly_spread_keys_are_not_hot(spark, hot_keys):
@@ -107,6 +108,20 @@ def test_a_lookup_in_a_table_too_large_to_broadcast_splits_the_hot_key(spark, jo
         assert "skew=true" in executed_plan(totals)
 
 
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark):
+    rows = spark.range(600_000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    keys = spark.range(600_000, numPartitions=2).selectExpr("id AS key", "true AS found")
+    as_on_a_cluster = {
+        "spark.sql.shuffle.partitions": "2100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "300k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k",
+    }
+    with settings(spark, as_on_a_cluster):
+        total = lookup(rows, keys, "key").selectExpr("sum(hash(*))")
+        assert "skew=true" in executed_plan(total)
+
+
 def test_candidates_match_null_and_are_not_multiplied(spark, skewed):
     wanted = table(spark, "key string", [None], ["7"], ["7"], ["absent"])
     found = candidates(skewed, wanted, "key")
