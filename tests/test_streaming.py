@@ -17,6 +17,7 @@ from lastro.sources.feeds import Feeds
 from lastro.sources.tables import Table
 from lastro.streaming import monitors
 from lastro.streaming.layers import event_upsert_job, history_job, landing_job, validation_job
+from lastro.streaming.replay import replay
 from tests import feeds
 from tests.support import assert_same_rows, at, expected, values
 
@@ -92,6 +93,21 @@ def test_transactions_and_their_orphans(spark, warehouse, data_dir, stream_with_
     assert_same_rows(warehouse.orphans(TRANSACTIONS).read().select(*orphans[0]), orphans)
 
 
+def test_a_long_stream_ends_the_same_when_its_folders_are_united(
+    spark, warehouse, data_dir, monkeypatch
+):
+    monkeypatch.setattr("lastro.sources.tables.MAX_FOLDERS", 2)
+    monkeypatch.setattr("lastro.sources.tables.MAX_PATCH_SHARE", 1)
+    layers = Layers.of(spark, data_dir)
+    job = partial(event_upsert_job, warehouse, TRANSACTIONS, layers.known_keys)
+    replay(job, layers.landing(TRANSACTIONS), deliveries=6)
+    trusted = warehouse.silver(TRANSACTIONS).read().drop(silver.PROCESSED_AT)
+    assert len({file.rpartition("/")[0] for file in trusted.inputFiles()}) <= 4
+    assert_same_rows(trusted, expected(data_dir, "silver_transacoes"))
+    orphans = expected(data_dir, "orphan_transactions")
+    assert_same_rows(warehouse.orphans(TRANSACTIONS).read().select(*orphans[0]), orphans)
+
+
 def test_history(warehouse, data_dir, stream_with_stops):
     stream_with_stops(partial(history_job, warehouse, ACCOUNTS), ACCOUNTS)
     history = warehouse.silver(ACCOUNTS).read().drop(silver.PROCESSED_AT)
