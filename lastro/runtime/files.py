@@ -77,13 +77,13 @@ class Location:
         finally:
             stream.close()
 
-    def write_new(self, text: str) -> None:
+    def write_new(self, content: str | bytes) -> None:
         """Create this file so that it appears whole, or raise ``FileExistsError``."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         system, path = draft._hadoop()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self)

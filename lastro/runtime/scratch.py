@@ -22,10 +22,16 @@ SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder that lasts as long as the enclosing ``scratch_scope``, or the application."""
+def application_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that lasts as long as the application."""
     folder = OwnFolder(_checkpoint_folder(spark), f"lastro-{purpose}")
     folder.remove_at_exit()
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that lasts as long as the enclosing ``scratch_scope``, or the application."""
+    folder = application_folder(spark, purpose)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
