@@ -44,8 +44,9 @@ def attach(documents: DataFrame, facts: DataFrame, name: str) -> DataFrame:
 
     ``facts`` has two columns: a ``row_key``, which occurs once, and the fact. They are stored
     first. So Spark knows whether they are few enough to broadcast, and can split a hot key if not.
+    The key is computed before the join, so a text that nobody reads afterwards isn't shuffled.
     """
     key, fact = unused_name(documents, "_key"), unused_name(documents, "_fact")
     stored = materialize(facts.toDF(key, fact))
-    joined = documents.join(stored, row_key() == F.col(key), "left")
+    joined = documents.withColumn(key, row_key()).join(stored, key, "left")
     return joined.withColumn(name, F.col(fact)).drop(key, fact)
