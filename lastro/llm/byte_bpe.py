@@ -12,7 +12,7 @@ whatever its id and however often it is repeated. Other columns are ignored.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -20,22 +20,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.documents import KEY_TYPE, attach, doc_id, row_key, whole_text
+from lastro.llm.pretokens import plain_encoding, stitched_pieces, sure_lengths
 from lastro.llm.tokens import ID_BYTES, PieceCache, pack_ids, unpack_ids
 from lastro.llm.workers import map_batches, prepare_workers
 
-# The pre-tokens of the public byte-level vocabularies.
-SPLIT_PATTERN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-
-# What follows a chunk can change its last two pieces: ' and r may be the start of 're.
-_UNSURE_PIECES = 2
 _UNKNOWN_ID_BYTES = "\ufffd".encode()
 
 
@@ -99,32 +91,6 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, name: str = "decoded") -
     return rows.withColumn(name, decode("ids"))
 
 
-def sure_lengths(chunk: str) -> bytes:
-    """The lengths of a chunk's pieces, as 32-bit integers, without those its end may have cut."""
-    pieces = SPLIT_PATTERN.findall(chunk)[:-_UNSURE_PIECES]
-    return np.fromiter(map(len, pieces), np.int32, len(pieces)).tobytes()
-
-
-def stitched_pieces(text: str, chunks: Iterable[dict]) -> list[str]:
-    """The pre-tokens of ``text``, from the ``start`` and ``lengths`` of its chunks in order.
-
-    Where a piece is so long that two chunks share no border, the text is scanned on from the last
-    sure border until it meets one of the next chunk's.
-    """
-    pieces, position = [], 0
-    for chunk in chunks:
-        borders = np.cumsum(np.append(chunk["start"], np.frombuffer(chunk["lengths"], np.int32)))
-        while position < borders[-1]:
-            at = np.searchsorted(borders, position)
-            if borders[at] == position:
-                ends = borders[at + 1 :].tolist()
-            else:
-                ends = [SPLIT_PATTERN.match(text, position).end()]
-            pieces += [text[start:end] for start, end in zip([position, *ends], ends)]
-            position = ends[-1]
-    return pieces + SPLIT_PATTERN.findall(text, position)
-
-
 def _scan_chunks(documents: DataFrame, chunk_length: int, overlap: int) -> DataFrame:
     """Each row key with its chunks' starts and piece lengths."""
 
@@ -150,9 +116,7 @@ def _scan_chunks(documents: DataFrame, chunk_length: int, overlap: int) -> DataF
 
 @lru_cache(maxsize=1)
 def _piece_cache(vocabulary: Vocabulary) -> PieceCache:
-    whole_piece = tiktoken.Encoding(
-        "pieces", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ranks(), special_tokens={}
-    )
+    whole_piece = plain_encoding(r"[\s\S]+", vocabulary.ranks())
     return PieceCache(lambda piece: pack_ids(whole_piece.encode_ordinary(piece)))
 
 
