@@ -52,7 +52,7 @@ def dedup_lines(
     """Clean a whole corpus in ``batches`` of ascending ids; their number changes no result."""
     spark = documents.sparkSession
     lines = _hashed_lines(documents, least_length)
-    borders = lines.approxQuantile("owner", [n / batches for n in range(1, batches)], 0.01)
+    borders = lines.approxQuantile("owner", [n / batches for n in range(batches)], 0.01)[1:]
     batch_of = sum(((F.col("owner") > border).cast("int") for border in borders), F.lit(0))
     runs = LineRuns(spark, scratch_folder(spark, "line-runs").path)
     owned = [runs.add(batch, lines.where(batch_of == batch)) for batch in range(len(borders) + 1)]

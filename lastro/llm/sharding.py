@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.sql import quoted
 from lastro.operators.lookups import lookup
 from lastro.operators.sequences import number_as_read
 from lastro.runtime.files import Location
@@ -49,7 +50,7 @@ def assign_shards(
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     sized = rows.select(
-        F.struct(*(rows[at] for at, name in enumerate(rows.columns) if name.lower() != "shard")),
+        F.struct(*(quoted(name) for name in rows.columns if name.lower() != "shard")),
         F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS),
         F.greatest(size.cast("bigint"), F.lit(0)),
     ).toDF("row", "hash", "bytes")

@@ -55,7 +55,7 @@ def named_fields(text: str) -> dict[str, str]:
             name, _, value = line.partition(":")
             name = name.lower()
         if name:
-            fields[name] = f"{fields[name]} {value.strip()}" if name in fields else value.strip()
+            fields[name] = f"{fields.get(name, '')} {value.strip()}".strip()
     return fields
 
 
