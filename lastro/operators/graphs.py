@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lastro.operators.dedup import first_per_group
-from lastro.operators.frames import derive, summarize
+from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import lookup
 from lastro.runtime.scratch import Iterations, materialize
 
+# The settled nodes of this many iterations are stored as one, which keeps the final plan short.
+_SETTLED_PARTS = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it is connected to, for all other nodes.
@@ -35,21 +38,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node``, its ``distance`` to the sources, and the least source that near.
 
-    ``links`` holds each link once, in either direction. Chains are bridged first, so the number of
-    iterations follows the forks on the longest way, not its length.
+    ``links`` holds each link once, in either direction. Parallel passages are merged and chains are
+    bridged first, so the number of iterations follows the forks on the longest way, not its length.
+    A node whose result can't improve is set aside with the ways into it, so every pass is smaller.
     """
     sources = materialize(sources.select("node").distinct())
-    ways = _ways_to_forks(materialize(_both_ways(links)), sources)
-    best = sources.selectExpr("node", "0L AS distance", "node AS source", "true AS improved")
-    iterations = Iterations()
-    while not (improved := best.where("improved")).isEmpty():
-        offers = lookup(ways, improved.withColumnRenamed("node", "end"), "end", how="inner")
-        candidates = derive(best, improved="false").union(
+    links = materialize(_both_ways(links))
+    twins = materialize(_twins(links, sources))
+    for end in ("node", "neighbour"):
+        links = lookup(links, twins.selectExpr(f"twin AS {end}"), end, how="left_anti")
+    ways = _ways_to_forks(materialize(links), sources)
+
+    open_nodes = sources.selectExpr("node", "0L AS distance", "node AS source", "true AS improved")
+    settled, remaining = [], Iterations()
+    while (least := open_nodes.where("improved").selectExpr("min(distance)").first()[0]) is not None:
+        settled.append(open_nodes.where(f"distance <= {least}"))
+        ways = remaining.advance(lookup(ways, settled[-1].select("node"), "node", how="left_anti"))
+        improved = open_nodes.where("improved").withColumnRenamed("node", "end")
+        offers = lookup(ways, improved, "end", how="inner")
+        candidates = derive(open_nodes.where(f"distance > {least}"), improved="false").union(
             offers.selectExpr("node", "distance + length", "source", "true")
         )
         nearest = first_per_group(candidates, ["node"], ["distance", "source", "improved"])
-        best = iterations.advance(nearest)
-    return best.drop("improved")
+        open_nodes = materialize(nearest)
+        if len(settled) == _SETTLED_PARTS:
+            settled = [materialize(union_all(settled))]
+
+    reached = union_all([*settled, open_nodes]).drop("improved")
+    return reached.union(lookup(twins, reached, "node", how="inner").drop("node"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -80,16 +96,28 @@ def _forms_stars(downward: DataFrame) -> bool:
     return nodes.where("has_lesser AND degree > 1").isEmpty()
 
 
+def _passages(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """The nodes, other than sources, that have just ``one`` neighbour and an ``other``."""
+    degrees = summarize(
+        links, ["node"], degree="count(*)", one="min(neighbour)", other="max(neighbour)"
+    )
+    return degrees.where("degree = 2").join(sources, "node", "left_anti")
+
+
+def _twins(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each passage that is the ``twin`` of a lesser ``node`` between the same two neighbours."""
+    passages = _passages(links, sources).withColumnRenamed("node", "twin")
+    firsts = summarize(passages, ["one", "other"], node="min(twin)")
+    return lookup(passages, firsts, "one", "other").where("twin <> node").select("twin", "node")
+
+
 def _ways_to_forks(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Follow each link of ``node`` to its ``end``: the first source, fork or dead end on the way.
 
     An unfinished way is joined to the way that leads on from its end, so lengths double. Only ways
     around a closed ring never finish, and a ring has no source to reach.
     """
-    degrees = summarize(
-        links, ["node"], degree="count(*)", one="min(neighbour)", other="max(neighbour)"
-    )
-    passages = degrees.where("degree = 2").join(sources, "node", "left_anti")
+    passages = _passages(links, sources)
     ways = lookup(links, passages.withColumnRenamed("node", "neighbour"), "neighbour").selectExpr(
         "node",
         "neighbour",

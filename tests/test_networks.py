@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import create_autospec
 
 import pytest
 
 from lastro.operators.graphs import connected_components, nearest_sources
 from lastro.queries import risk
+from lastro.runtime.scratch import Iterations
 from tests.support import assert_same_rows, connect, expected, fetch, table, values
 
 LINKS = "node string, neighbour string"
@@ -58,6 +60,15 @@ def test_nearest_sources(spark, links):
     assert values(found) == sorted((node, *way) for node, way in search(links, sources).items())
 
 
+def test_a_chain_of_parallel_passages_takes_few_iterations(spark, monkeypatch):
+    links = [(f"a{n + end}", f"d{n}{twin}") for n in range(100) for twin in "xy" for end in (0, 1)]
+    advance = create_autospec(Iterations.advance, side_effect=Iterations.advance)
+    monkeypatch.setattr(Iterations, "advance", advance)
+    found = nearest_sources(table(spark, LINKS, *links), table(spark, "node string", ["a0"]))
+    assert values(found) == sorted((node, *way) for node, way in search(links, ["a0"]).items())
+    assert advance.call_count <= 12
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir", "empty_dir"])
 def test_identity_clusters(spark, request, data):
     data_dir, ids, shared = request.getfixturevalue(data), set(), []
