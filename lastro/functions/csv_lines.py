@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 from lastro.functions.sql import literal
 
+# A line counts as a header or a record if it has anything but spaces and control characters.
+VISIBLE_PATTERN = r"[^\x00-\x20]"
+
 _ESCAPED_QUOTE = literal('\\"')
 _QUOTED_TEXT = literal('"[^"]*"')
 _FIELD_AND_COMMA = literal(r'((?:\\"|"(?:\\"|[^"])*+"|[^,])*+),')
 _OUTER_QUOTES = literal(r'(?s)\A"(.*)"\z')
 
 
+def is_visible(line: str) -> str:
+    return f"({line} RLIKE {literal(VISIBLE_PATTERN)})"
+
+
+def header_names(line: str) -> tuple[str, ...]:
+    """What ``fields`` gives, for one line at hand."""
+    raw = re.findall(r'((?:\\"|"(?:\\"|[^"])*"|[^,])*),', line + ",")
+    return tuple(re.sub(r'(?s)\A"(.*)"\Z', r"\1", field).replace('\\"', '"') for field in raw)
+
+
 def field_count(line: str) -> str:
     """One more than the line's commas outside quotes."""
     unquoted = f"regexp_replace(replace({line}, {_ESCAPED_QUOTE}), {_QUOTED_TEXT}, '')"

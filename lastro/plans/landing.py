@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lastro.entities import ENTITIES, Entity
 from lastro.functions import csv_lines
 from lastro.functions.sql import array_of, literal
-from lastro.functions.text import is_blank, percent_decoded
+from lastro.functions.text import percent_decoded
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import lookup
 from lastro.runtime.concurrency import for_each
@@ -132,7 +132,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def _record_lines(lines: DataFrame) -> DataFrame:
     """The headers and records of the batch files."""
-    return batch_files_only(lines).where(f"NOT {is_blank('line_text')}")
+    return batch_files_only(lines).where(csv_lines.is_visible("line_text"))
 
 
 def _headers(record_lines: DataFrame) -> DataFrame:

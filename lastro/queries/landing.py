@@ -18,13 +18,15 @@ def archived_drop_folder(spark: SparkSession, data_dir: str) -> DropFolder:
     return restore_drop_folder(Feeds(spark, data_dir).archived_lines())
 
 
-def landing_publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_publish_batches(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish the six feeds as CSV batches, and report on each batch from its written files.
 
     Bad rows are published like good ones. The report counts records, columns and characters, so
     anything that the format lost would show.
     """
-    folder = DropFolder(spark, multi_line=True)
+    folder = DropFolder(spark, destination, multi_line=True, doubled_backslashes=True)
     landing.publish_batches(folder, Feeds(spark, data_dir).landing)
     return landing.published_summary(folder)
 
@@ -45,9 +47,11 @@ def landing_load(spark: SparkSession, data_dir: str, storage: str | None = None)
     return landing.landing_summary(_loaded(spark, data_dir, storage))
 
 
-def landing_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_table_profile(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Load all batches, and list the Landing tables with their rows, columns and batches."""
-    return _loaded(spark, data_dir).audit(landing.TABLE_PROFILE).read()
+    return _loaded(spark, data_dir, storage).audit(landing.TABLE_PROFILE).read()
 
 
 def landing_transacoes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def landing_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.malformed_lines(Feeds(spark, data_dir).archived_lines())
 
 
-def _loaded(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
+def _loaded(spark: SparkSession, data_dir: str, storage: str | None) -> Warehouse:
     warehouse = Warehouse(spark, storage)
     landing.load_landing(warehouse, archived_drop_folder(spark, data_dir))
     return warehouse

@@ -4,6 +4,6 @@ FROM (
     SELECT *, [if(field LIKE '"%"', replace(field[2:-2], '\"', '"'), field) FOR field IN
                regexp_extract_all(line_text || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)] AS fields
     FROM batch_lines
-    WHERE trim(line_text, ' ') <> ''
+    WHERE regexp_matches(line_text, '[^\x00-\x20]')
 )
 WINDOW lines AS (PARTITION BY file_path ORDER BY line_no)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -77,6 +78,24 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self, wanted: Callable[[str], object]) -> str | None:
+        """The first ``wanted`` line of a text file, which may be compressed. The rest isn't read."""
+        system, path = self._hadoop()
+        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(system.getConf()).getCodec(path)
+        stream = codec.createInputStream(system.open(path)) if codec else system.open(path)
+        lines = self._class("java.util.Scanner")(stream, "UTF-8")
+        try:
+            lines.useDelimiter("\n").skip("\ufeff?")
+            while lines.hasNext():
+                if wanted(line := lines.next()) and lines.ioException() is None:
+                    return line
+            if failure := lines.ioException():
+                raise OSError(f"cannot read {self.path}: {failure}")
+            return None
+        finally:
+            lines.close()
+
     def write_new(self, content: str | bytes) -> None:
         """Create this file so that it appears whole, or raise ``FileExistsError``."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
@@ -89,9 +108,12 @@ class Location:
         draft.move_to(self)
 
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 class OwnFolder(Location):
     """A new folder with a random name. It is the only kind of path that can be removed."""

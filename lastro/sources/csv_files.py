@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lastro.functions import csv_lines
-from lastro.functions.sql import literal, quoted
+from lastro.functions.sql import quoted
 from lastro.functions.text import percent_decoded
-from lastro.operators.frames import derive, summarize, union_all
+from lastro.operators.frames import derive, union_all
 from lastro.operators.sequences import number_as_read
 from lastro.runtime.files import Location
 
@@ -29,13 +31,8 @@ WRITE_OPTIONS = {
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The lines that Spark's CSV reader doesn't skip as blank.
-_VISIBLE_LINE_PATTERN = r"[^\x00-\x20]"
-
-_ENDS_IN_CR = r"endswith(header, '\r')"
-
-# The paths of one header are listed in this many groups, so that no row holds all of them.
-_PATH_GROUPS = 256
+# Reading a header is mostly waiting for the storage.
+_HEADERS_AT_ONCE = 32
 
 
 class _Layout(NamedTuple):
@@ -98,22 +95,15 @@ class CsvFiles:
         )
 
     def _layouts(self, paths: Sequence[str]) -> list[_Layout]:
-        """Group the files by their header, which is the first line that isn't blank."""
-        visible = self._text(paths).where(f"line_text RLIKE {literal(_VISIBLE_LINE_PATTERN)}")
-        headers = summarize(
-            derive(visible, _counter="monotonically_increasing_id()"),
-            ["file_path"],
-            header="min_by(line_text, struct(_split, _counter))",
-        )
-        groups = summarize(
-            headers,
-            ["header", f"pmod(hash(file_path), {_PATH_GROUPS})"],
-            paths="collect_list(file_path)",
-        )
+        """Group the files by their header. Each is read only up to its first line with content."""
+        is_visible = re.compile(csv_lines.VISIBLE_PATTERN).search
+        with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+            headers = pool.map(lambda path: (self.root / path).first_line(is_visible), paths)
         paths_of = defaultdict(list)
-        names = csv_lines.fields(r"trim(TRAILING '\r' FROM header)")
-        for header, crlf, group in groups.selectExpr(names, _ENDS_IN_CR, "paths").collect():
-            paths_of[tuple(header), crlf] += group
+        for path, header in zip(paths, headers):
+            if header is not None:
+                names = csv_lines.header_names(header.rstrip("\r"))
+                paths_of[names, header.endswith("\r")].append(path)
         return sorted(_Layout(*layout, group) for layout, group in paths_of.items())
 
     def _scan(self, layout: _Layout, declared: Sequence[str]) -> DataFrame:

@@ -31,12 +31,21 @@ class DropFolder:
     """Reads and writes the batches under ``root``; without a root, in a new scratch folder.
 
     With ``multi_line``, quoted values may hold line breaks, but a file is read by a single task.
+    The senders escape only quotes, so their quoted values can't end in a backslash. Files with
+    ``doubled_backslashes`` inside quotes can hold any text.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, multi_line: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        multi_line: bool = False,
+        doubled_backslashes: bool = False,
+    ):
         self.spark = configure(spark)
         self.root = scratch_folder(spark, "drop") if root is None else Location(spark, root)
-        self._csv = CsvFiles(self.root, depth=4, multiLine=multi_line)
+        self._quoting = {"charToEscapeQuoteEscaping": "\\" if doubled_backslashes else "\0"}
+        self._csv = CsvFiles(self.root, depth=4, multiLine=multi_line, **self._quoting)
 
     def files(self, entity: Entity | None = None) -> DataFrame:
         """The batch files of one entity or of all, with their sizes."""
@@ -88,13 +97,14 @@ class DropFolder:
         """Every line of the batch files as ``file_path``, ``line_no`` and ``line_text``."""
         return self._csv.lines(self.paths())
 
-    def publish(self, entity: Entity, rows: DataFrame) -> None:
+    def publish(self, entity: Entity, rows: DataFrame, added: Sequence[str] = ()) -> None:
         """Write rows into the folders of their ``_processing_date`` and ``_batch_id``.
 
         A batch that is there already is replaced, and the other batches stay. A batch in which the
-        evolution column is never filled is written in the first schema, without that column.
+        evolution column is never filled is written in the first schema, without that column. The
+        ``added`` columns follow the entity's own.
         """
-        values = (f"string({name}) AS {name}" for name in entity.columns)
+        values = (f"string({name}) AS {name}" for name in (*entity.columns, *added))
         batches = rows.selectExpr(*values, "_processing_date AS data", "_batch_id AS lote")
         filled = batches.where(f"{entity.evolution_column} IS NOT NULL")
         evolved = materialize(filled.select("data", "lote").distinct())
@@ -103,7 +113,8 @@ class DropFolder:
             lookup(batches, evolved, "data", "lote", how="left_semi"),
         ):
             writer = part.write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
-            writer.partitionBy("data", "lote").csv((self.root / entity.name).path, mode="overwrite")
+            writer = writer.options(**self._quoting).partitionBy("data", "lote")
+            writer.csv((self.root / entity.name).path, mode="overwrite")
 
 
 def _with_batch(rows: DataFrame, path: str) -> DataFrame:

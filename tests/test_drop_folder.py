@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import date
 
@@ -45,6 +46,24 @@ def test_fields_follow_their_own_header(folder_of):
     ]
 
 
+def test_backslashes_survive_and_control_lines_are_no_records(folder_of):
+    lines = ["\t", "estorno_id", r'"a,\\b"', "\t", r"c\\d", r'"e,\f\"g"', " \x0b"]
+    folder = folder_of({f"{BATCH}/a.csv": "\n".join(lines) + "\n"})
+    found = values(folder.read(REFUNDS, numbered=True), "_row_number", "estorno_id")
+    assert found == [(1, r"a,\\b"), (2, r"c\\d"), (3, r'e,\f"g')]
+    assert values(landing.check_headers(folder.lines()), "quantidade_registros") == [(3,)]
+
+
+def test_a_header_is_found_without_reading_the_rest_of_its_file(spark, tmp_path):
+    content = "\nterminal\n" + "".join(f"{hash(str(n))}\n" for n in range(100_000))
+    (tmp_path / BATCH).mkdir(parents=True)
+    (tmp_path / BATCH / "cut off.csv.gz").write_bytes(gzip.compress(content.encode())[:-1000])
+    rows = DropFolder(spark, str(tmp_path)).read(REFUNDS)
+    assert "terminal" in rows.columns
+    with pytest.raises(Exception, match="cut%20off"):
+        rows.count()
+
+
 def test_added_columns_cannot_pass_for_declared_or_lineage_ones(folder_of):
     folder = folder_of({f"{BATCH}/a.csv": "ESTORNO_ID,_batch_id,a.b `c`,x,x,\n1,2,3,4,5,6\n"})
     [found] = records(folder.read(REFUNDS))
@@ -86,11 +105,18 @@ def test_published_values_read_back_unchanged(spark, tmp_path):
     rows = frame(
         spark, CLIENTS, [row(CLIENTS, cliente_id=t, nome=t, segmento_cliente=t) for t in texts]
     )
-    folder = DropFolder(spark, str(tmp_path), multi_line=True)
+    folder = DropFolder(spark, str(tmp_path), multi_line=True, doubled_backslashes=True)
     folder.publish(CLIENTS, rows)
     assert values(folder.read(CLIENTS), *CLIENTS.columns) == values(rows, *CLIENTS.columns)
 
 
+def test_backslashes_are_published_as_the_senders_write_them(spark, tmp_path):
+    names = [r"a,\\b", r"c\d", 'e,\\f"g', "h\\"]
+    folder = DropFolder(spark, str(tmp_path))
+    folder.publish(CLIENTS, frame(spark, CLIENTS, [row(CLIENTS, nome=name) for name in names]))
+    assert values(folder.read(CLIENTS), "nome") == list(zip(names))
+
+
 def test_publishing_again_replaces_only_that_batch(spark, tmp_path):
     folder = DropFolder(spark, str(tmp_path))
     folder.publish(
