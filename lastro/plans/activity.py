@@ -16,7 +16,7 @@ from lastro.functions.risk import score_level
 from lastro.functions.sql import literal
 from lastro.operators.frames import derive, summarize
 from lastro.operators.lookups import lookup
-from lastro.operators.sequences import in_order, position
+from lastro.operators.sequences import in_order, number_all, position
 from lastro.operators.skew import by_key
 from lastro.plans.rehearsal import EVOLVED_VALUES
 from lastro.runtime.scratch import materialize
@@ -40,9 +40,19 @@ def opened_by_new_clients(accounts: DataFrame, clients: DataFrame, seed: int) ->
 
 
 def new_transactions(
-    accounts: DataFrame, cards: DataFrame, day: date, seed: int, per_account: int = 2
+    accounts: DataFrame,
+    cards: DataFrame,
+    past: DataFrame,
+    day: date,
+    seed: int,
+    per_account: int = 2,
 ) -> DataFrame:
-    """A day of transactions on every account. A card purchase uses a card of that account."""
+    """A day of transactions on every account, with merchants that ``past`` transactions name.
+
+    A card purchase uses a card of that account.
+    """
+    named = past.select("estabelecimento_id").dropna().distinct()
+    merchants = materialize(number_all(named, ["estabelecimento_id"], "_merchant"))
     draw = Draws(seed, "transacao_id")
     slots = accounts.selectExpr("conta_id", f"explode(sequence(1, {per_account})) AS _slot")
     rows = derive(slots, transacao_id=f"concat_ws('_', 'TRX', conta_id, '{day:%Y%m%d}', _slot)")
@@ -52,7 +62,7 @@ def new_transactions(
         valor=f"CAST((500 + {draw.below('cents', 1_500_000)}) * 0.01 AS {MONEY})",
         status_transacao=draw.weighted("status", STATUS_WEIGHTS),
         data_transacao=_after(f"timestamp({literal(day)})", draw.below("time", _DAY)),
-        estabelecimento_id="string(NULL)",
+        _merchant=f"{draw.below('merchant', max(merchants.count(), 1))} + 1",
         canal_transacao=draw.any_of("channel", EVOLVED_VALUES[TRANSACTIONS]),
     )
 
@@ -64,7 +74,8 @@ def new_transactions(
         data_ingestao_origem=_after("data_transacao", draw.below("delay", 3 * 3600)),
     )
     numbered = in_order(by_key(cards, "conta_id"), ["cartao_id"], _card=position()).rows()
-    return lookup(chosen, numbered, "conta_id", "_card").select(*TRANSACTIONS.columns)
+    with_cards = lookup(chosen, numbered, "conta_id", "_card")
+    return lookup(with_cards, merchants, "_merchant").select(*TRANSACTIONS.columns)
 
 
 def new_risk_events(transactions: DataFrame, seed: int, per_thousand: int = 40) -> DataFrame:

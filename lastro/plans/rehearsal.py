@@ -214,8 +214,12 @@ def fault_batch(rows: DataFrame, entity: Entity, late_times: Mapping[str, dateti
 def publish_batch(
     folder: DropFolder, entity: Entity, rows: DataFrame, day: date, batch: str
 ) -> None:
-    """Write derived rows as one batch, from where the next load picks them up."""
-    folder.publish(entity, derive(rows, _processing_date=literal(day), _batch_id=literal(batch)))
+    """Write derived rows as one batch, from where the next load picks them up.
+
+    The changes of a change batch keep their sequence numbers in the files.
+    """
+    dated = derive(rows, _processing_date=literal(day), _batch_id=literal(batch))
+    folder.publish(entity, dated, [name for name in rows.columns if name == "cdc_sequence"])
 
 
 def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:

@@ -68,7 +68,8 @@ def _ordinary_batches(warehouse: Warehouse, day: date, seed: int) -> dict[Entity
         warehouse.spark, CHANGE_LOGS, lambda each: rehearsal.change_batch(live[each], each, day)
     )
     altered = accounts.where(f"{OPERATION} <> 'I'").select(*ACCOUNTS.columns)
-    transactions = materialize(activity.new_transactions(live[ACCOUNTS], live[CARDS], day, seed))
+    parents = live[ACCOUNTS], live[CARDS], _current(warehouse, TRANSACTIONS)
+    transactions = materialize(activity.new_transactions(*parents, day, seed))
     return {
         CLIENTS: clients,
         ACCOUNTS: altered.union(activity.opened_by_new_clients(accounts, clients, seed)),

@@ -1,4 +1,7 @@
-"""Batches and samples derived from the feeds, to rehearse a load with."""
+"""Batches and samples derived from the feeds, to rehearse a load with.
+
+A batch is published in the drop folder ``destination``, where it replaces the one of an earlier run.
+"""
 
 from __future__ import annotations
 
@@ -31,67 +34,85 @@ FAULT_INTAKE = datetime(2026, 7, 22, 8)
 LATE_EVENT = datetime(2026, 6, 1, 10)
 
 
-def derive_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_change_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish a batch of new, changed and closed accounts, and return its rows.
 
     The batch is a fixed share of the live accounts, so a merge can be rehearsed at its real size.
     """
-    return _published(_changes(spark, data_dir, ACCOUNTS), ACCOUNTS)
+    return _published(_changes(spark, data_dir, ACCOUNTS), ACCOUNTS, destination)
 
 
-def derive_client_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_client_change_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish a batch of new, moved and deleted clients, and return its rows."""
-    return _published(_changes(spark, data_dir, CLIENTS), CLIENTS)
+    return _published(_changes(spark, data_dir, CLIENTS), CLIENTS, destination)
 
 
-def derive_card_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_card_change_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish a batch of new cards, raised limits and cancelled cards, and return its rows."""
-    return _published(_changes(spark, data_dir, CARDS), CARDS)
+    return _published(_changes(spark, data_dir, CARDS), CARDS, destination)
 
 
-def derive_opening_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_opening_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish new accounts that belong to the new clients of the same day, and return them."""
     accounts, clients = for_each(spark, (ACCOUNTS, CLIENTS), partial(_changes, spark, data_dir))
-    return _published(activity.opened_by_new_clients(accounts, clients, SEED), ACCOUNTS)
+    return _published(activity.opened_by_new_clients(accounts, clients, SEED), ACCOUNTS, destination)
 
 
-def derive_transaction_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_transaction_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish a day of new transactions on every live account, and return them."""
     layers = Layers.of(spark, data_dir)
     accounts, cards = layers.live(ACCOUNTS), layers.live(CARDS)
-    batch = activity.new_transactions(accounts, cards, CHANGE_DAY, SEED)
-    return _published(materialize(batch), TRANSACTIONS)
+    batch = activity.new_transactions(accounts, cards, layers.transactions(), CHANGE_DAY, SEED)
+    return _published(materialize(batch), TRANSACTIONS, destination)
 
 
-def derive_risk_event_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_risk_event_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish new risk events on a random sample of the trusted transactions, and return them."""
     batch = activity.new_risk_events(Layers.of(spark, data_dir).transactions(), SEED)
-    return _published(materialize(batch), RISK_EVENTS)
+    return _published(materialize(batch), RISK_EVENTS, destination)
 
 
-def derive_refund_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_refund_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish new refunds of a random sample of the approved transactions, and return them."""
     transactions = Layers.of(spark, data_dir).transactions()
     midnight = datetime.combine(CHANGE_DAY, time())
     batch = activity.new_refunds(transactions, midnight, SEED)
-    return _published(materialize(batch), REFUNDS)
+    return _published(materialize(batch), REFUNDS, destination)
 
 
-def derive_fault_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_fault_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish a batch of late, repeated, broken and evolved transactions, and return its rows.
 
     ``cenario`` says what each row is meant to provoke, to compare with what a load makes of it.
     """
     late = {"data_transacao": LATE_EVENT, "data_ingestao_origem": FAULT_INTAKE}
     batch = rehearsal.fault_batch(Layers.of(spark, data_dir).transactions(), TRANSACTIONS, late)
-    return _published(batch, TRANSACTIONS, FAULT_INTAKE.date())
+    return _published(batch, TRANSACTIONS, destination, FAULT_INTAKE.date())
 
 
-def derive_account_fault_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_account_fault_batch(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish a batch of late, repeated, broken and evolved account changes, and return it."""
     accounts = Layers.of(spark, data_dir).live(ACCOUNTS)
     batch = rehearsal.fault_batch(accounts, ACCOUNTS, {"data_atualizacao": LATE_EVENT})
-    return _published(batch, ACCOUNTS, FAULT_INTAKE.date())
+    return _published(batch, ACCOUNTS, destination, FAULT_INTAKE.date())
 
 
 def sample_transactions_with_children(
@@ -112,6 +133,9 @@ def _changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return rehearsal.change_batch(Layers.of(spark, data_dir).live(entity), entity, CHANGE_DAY)
 
 
-def _published(batch: DataFrame, entity: Entity, day: date = CHANGE_DAY) -> DataFrame:
-    rehearsal.publish_batch(DropFolder(batch.sparkSession), entity, batch, day, "batch_rehearsal")
+def _published(
+    batch: DataFrame, entity: Entity, destination: str | None, day: date = CHANGE_DAY
+) -> DataFrame:
+    folder = DropFolder(batch.sparkSession, destination)
+    rehearsal.publish_batch(folder, entity, batch, day, "batch_rehearsal")
     return batch

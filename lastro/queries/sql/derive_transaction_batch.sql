@@ -4,7 +4,7 @@ SELECT transacao_id, conta_id,
        CASE WHEN status % 100 < 92 THEN 'APROVADA' WHEN status % 100 < 98 THEN 'NEGADA'
             ELSE 'PENDENTE' END AS status_transacao,
        TIMESTAMP '2026-07-21' + to_seconds(time % 86400) AS data_transacao,
-       NULL::VARCHAR AS estabelecimento_id,
+       merchants[1 + merchant % len(merchants)] AS estabelecimento_id,
        data_transacao + to_seconds(delay % 10800) AS data_ingestao_origem,
        ['APP', 'INTERNET_BANKING', 'ATM', 'AGENCIA'][1 + channel % 4] AS canal_transacao
 FROM (
@@ -15,6 +15,9 @@ FROM (
            ('0x' || sha256('42/status||' || transacao_id)[:15])::BIGINT AS status,
            ('0x' || sha256('42/time||' || transacao_id)[:15])::BIGINT AS time,
            ('0x' || sha256('42/delay||' || transacao_id)[:15])::BIGINT AS delay,
+           ('0x' || sha256('42/merchant||' || transacao_id)[:15])::BIGINT AS merchant,
+           (SELECT list(estabelecimento_id ORDER BY estabelecimento_id)
+            FROM gold_dim_estabelecimento) AS merchants,
            ('0x' || sha256('42/channel||' || transacao_id)[:15])::BIGINT AS channel,
            ['PIX', 'TED', 'DOC', 'COMPRA_CARTAO', 'SAQUE', 'PAGAMENTO_BOLETO'][1 + type % 6]
                AS tipo_transacao

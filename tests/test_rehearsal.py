@@ -11,12 +11,13 @@ from lastro.entities import ACCOUNTS, CLIENTS, ENTITIES, EVENTS, OPERATION, TRAN
 from lastro.operators.rules import REASON
 from lastro.plans import rehearsal, rehearsal_day, validation
 from lastro.plans.layers import Layers
+from lastro.queries.rehearsal import derive_change_batch, derive_transaction_batch
 from lastro.queries.silver import silver_warehouse
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
-from tests.support import values
+from tests.support import expected, values
 
 DAY = date(2026, 7, 21)
 
@@ -56,6 +57,23 @@ def test_an_ordinary_day_is_valid_and_leaves_no_orphans(spark, small_dir, loaded
     assert set() < new_owners <= new_clients
 
 
+def test_a_change_batch_is_written_with_its_sequence(spark, small_dir, tmp_path):
+    for _ in range(2):
+        batch = derive_change_batch(spark, small_dir, destination=str(tmp_path))
+    written = DropFolder(spark, str(tmp_path)).read(ACCOUNTS)
+    assert values(written.selectExpr("bigint(cdc_sequence)", "conta_id")) == values(
+        batch, "cdc_sequence", "conta_id"
+    )
+
+
+def test_derived_transactions_are_written_with_known_merchants(spark, small_dir, tmp_path):
+    derive_transaction_batch(spark, small_dir, destination=str(tmp_path))
+    drawn = set(values(DropFolder(spark, str(tmp_path)).read(TRANSACTIONS), "estabelecimento_id"))
+    known = expected(small_dir, "gold_dim_estabelecimento")
+    assert len(drawn) > 1
+    assert drawn <= {(merchant["estabelecimento_id"],) for merchant in known}
+
+
 def test_a_faulty_day_trips_every_rule_that_it_aims_at(spark, small_dir, loaded, tmp_path):
     command = ["rehearse", loaded.root.path, str(tmp_path), "--day", str(DAY), "--faults"]
     assert cli.main(command) == 0
