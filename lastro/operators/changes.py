@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.sql import literal, quoted
+from lastro.functions.sql import literal, one_of, quoted
 
 ACTION = "acao"
 BEFORE = "_before"
@@ -18,20 +18,32 @@ DELETE = "DELETE"
 UNCHANGED = "UNCHANGED"
 KEPT = "KEPT"
 
+IS_WRITTEN = one_of(ACTION, (INSERT, UPDATE))
 
-def join_on_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, also: str = "true"
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` none of the ``others`` has, where null equals null."""
+    same_key = _all_equal([(f"own.{quoted(key)}", f"other.{quoted(key)}") for key in keys])
+    unwanted = others.selectExpr(*map(quoted, keys)).alias("other")
+    return rows.alias("own").join(unwanted, F.expr(same_key), "left_anti")
+
+
+def merged_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()
 ) -> DataFrame:
-    """Join on ``keys``, where null equals null. The key columns are those of ``rows``."""
-    aliases = {key: f"_other_{key}" for key in keys}
-    same_key = _all_equal([(quoted(key), quoted(alias)) for key, alias in aliases.items()])
-    joined = rows.join(other.withColumnsRenamed(aliases), F.expr(f"{same_key} AND {also}"), how)
-    return joined.drop(*aliases.values())
+    """Every row that ``target`` has once ``source`` is merged into it, with its action.
 
+    A column that only the target has keeps its value, and is null in inserted rows.
+    """
+    joined, action = _matched(target, source, keys, ignore, "full")
+
+    def value(name: str) -> str:
+        new, old = _pair(name, target)
+        return f"if({IS_WRITTEN}, {new}, {old})" if name in source.columns else old
 
-def deletions_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes that delete these rows."""
-    return rows.selectExpr(*map(quoted, keys), f"{literal(DELETE)} AS {ACTION}")
+    judged = joined.withColumn(ACTION, F.expr(f"replace({action}, '{DELETE}', '{KEPT}')"))
+    names = dict.fromkeys([*target.columns, *source.columns])
+    return judged.selectExpr(*(f"{value(name)} AS {quoted(name)}" for name in names), ACTION)
 
 
 def changes_between(
@@ -43,37 +55,44 @@ def changes_between(
 ) -> DataFrame:
     """The rows to insert, update and, on request, delete so that ``target`` follows ``source``.
 
-    A matched row changes if a column outside ``ignore`` differs, where null equals null and a
-    column that the target lacks is null there. Each change has the source's columns, its action,
-    and the target's row as a struct. Of a deleted row only the keys are filled.
+    Each change has the source's columns, its action, and the target's row as a struct. Of a deleted
+    row only the keys are filled.
     """
-    if not keys:
-        raise ValueError("a merge needs at least one key column")
-    columns, old_columns = source.columns, target.columns
-
-    def pair(name: str) -> tuple[str, str]:
-        return f"new.{quoted(name)}", f"old.{quoted(name)}" if name in old_columns else "NULL"
+    joined, action = _matched(target, source, keys, ignore, "full" if delete_missing else "left")
 
     def value(name: str) -> str:
-        new, old = pair(name)
+        new, old = _pair(name, target)
         return f"coalesce({new}, {old})" if delete_missing and name in keys else new
 
-    unchanged = _all_equal([pair(name) for name in columns if name not in {*keys, *ignore}])
+    return joined.selectExpr(
+        *(f"{value(name)} AS {quoted(name)}" for name in source.columns),
+        f"{action} AS {ACTION}",
+        f"struct({', '.join(f'old.{quoted(name)}' for name in target.columns)}) AS {BEFORE}",
+    ).where(f"{ACTION} <> {literal(UNCHANGED)}")
+
+
+def _matched(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], ignore: Collection[str], how: str
+) -> tuple[DataFrame, str]:
+    """The ``new`` and the ``old`` row of each key, and the expression of the action.
+
+    A matched row changes if a column outside ``ignore`` differs, where null equals null and a
+    column that the target lacks is null there.
+    """
+    if not keys:
+        raise ValueError("a merge needs at least one key column")
+    compared = [_pair(name, target) for name in source.columns if name not in {*keys, *ignore}]
     action = (
         f"CASE WHEN old._present IS NULL THEN {literal(INSERT)}"
         f" WHEN new._present IS NULL THEN {literal(DELETE)}"
-        f" WHEN NOT ({unchanged}) THEN {literal(UPDATE)} END"
-    )
-    joined = _side(source, "new").join(
-        _side(target, "old"),
-        F.expr(_all_equal([pair(key) for key in keys])),
-        "full" if delete_missing else "left",
+        f" WHEN {_all_equal(compared)} THEN {literal(UNCHANGED)} ELSE {literal(UPDATE)} END"
     )
-    return joined.selectExpr(
-        *(f"{value(name)} AS {quoted(name)}" for name in columns),
-        f"{action} AS {ACTION}",
-        f"struct({', '.join(pair(name)[1] for name in old_columns)}) AS {BEFORE}",
-    ).where(f"{ACTION} IS NOT NULL")
+    same_key = F.expr(_all_equal([_pair(key, target) for key in keys]))
+    return _side(source, "new").join(_side(target, "old"), same_key, how), action
+
+
+def _pair(name: str, target: DataFrame) -> tuple[str, str]:
+    return f"new.{quoted(name)}", f"old.{quoted(name)}" if name in target.columns else "NULL"
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -26,16 +26,14 @@ def last_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return _extreme_per_group(rows, group, order, "max")
 
 
-def keep_last(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> KeyedRows:
-    """Of the rows equal in key and ``within`` columns, keep the greatest in ``order``.
+def keep_first(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> KeyedRows:
+    """Of the rows equal in key and ``within`` columns, keep the least in ``order``."""
+    return _keep_one(keyed, within, order, "lag", first_per_group)
 
-    Rows that tie in ``order`` must be interchangeable. Ordinary keys are shuffled already, and
-    there a window is cheaper than an aggregate over whole rows.
-    """
-    group = [*keyed.keys, *within]
-    ranked = derive(keyed.ordinary, _beaten=f"lead(true) OVER ({window_by(group, order)})")
-    hot = None if keyed.hot is None else last_per_group(keyed.hot, group, order)
-    return replace(keyed, ordinary=ranked.where("_beaten IS NULL").drop("_beaten"), hot=hot)
+
+def keep_last(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> KeyedRows:
+    """Of the rows equal in key and ``within`` columns, keep the greatest in ``order``."""
+    return _keep_one(keyed, within, order, "lead", last_per_group)
 
 
 def mark_repeats(keyed: KeyedRows, within: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,6 +62,19 @@ def key_census(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _keep_one(
+    keyed: KeyedRows, within: Sequence[str], order: Sequence[str], rival: str, aggregate: Callable
+) -> KeyedRows:
+    """Rows that tie in ``order`` must be interchangeable.
+
+    Ordinary keys are shuffled already, and there a window is cheaper than an aggregate over rows.
+    """
+    group = [*keyed.keys, *within]
+    ranked = derive(keyed.ordinary, _beaten=f"{rival}(true) OVER ({window_by(group, order)})")
+    hot = None if keyed.hot is None else aggregate(keyed.hot, group, order)
+    return replace(keyed, ordinary=ranked.where("_beaten IS NULL").drop("_beaten"), hot=hot)
+
+
 def _extreme_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], extreme: str
 ) -> DataFrame:

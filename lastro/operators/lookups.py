@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop(*aliases.values())
 
 
+def lookup_if_named(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` for a key that is mostly null. Those rows bypass the join and its shuffle.
+
+    ``rows`` is read twice, so it should come straight from storage.
+    """
+    named = lookup(rows.where(f"{key} IS NOT NULL"), table, key)
+    return named.unionByName(rows.where(f"{key} IS NULL"), allowMissingColumns=True)
+
+
 def candidates(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Cut many ``rows`` down to those whose ``keys`` are in ``wanted``, where null equals null.
 

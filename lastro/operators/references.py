@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lastro.functions.sql import quoted
 from lastro.operators.frames import derive
-from lastro.operators.lookups import lookup
+from lastro.operators.lookups import lookup, lookup_if_named
 from lastro.operators.rules import REASON, Rule, error_text
 
 IS_RESOLVED = f"{REASON} = ''"
@@ -26,21 +27,33 @@ class Reference:
     flag: str
     optional: bool = False
 
+    @property
+    def added_columns(self) -> list[str]:
+        return [*(name for name in self.known.columns if name != self.column), self.flag]
+
 
 def missing_parent(column: str, condition: str) -> Rule:
     """The rule that reports the parent in ``column`` as unknown."""
     return Rule(f"REFERENCIA_INVALIDA:{column}", condition)
 
 
-def check_references(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """Add each reference's flag, and a reason that lists the failed ones; empty without any."""
+def flag_references(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
+    """Add each reference's flag. For an optional one, ``rows`` is read twice."""
     for reference in references:
         column, flag = reference.column, reference.flag
-        rows = lookup(rows, reference.known.selectExpr("*", f"true AS {flag}"), column)
+        join = lookup_if_named if reference.optional else lookup
+        rows = join(rows, reference.known.selectExpr("*", f"true AS {flag}"), column)
         exempt = f" OR {column} IS NULL" if reference.optional else ""
         rows = derive(rows, **{flag: f"{flag} IS NOT NULL{exempt}"})
-    rules = [missing_parent(each.column, f"NOT {each.flag}") for each in references]
-    return derive(rows, **{REASON: error_text(rules)})
+    return rows
+
+
+def with_reason(flagged: DataFrame, references: Sequence[Reference]) -> DataFrame:
+    """End the rows with the flags, and a reason that lists the failed ones; empty without any."""
+    flags = [each.flag for each in references]
+    reason = error_text(missing_parent(each.column, f"NOT {each.flag}") for each in references)
+    others = (quoted(name) for name in flagged.columns if name not in flags)
+    return flagged.selectExpr(*others, *flags, f"{reason} AS {REASON}")
 
 
 def resolved(checked: DataFrame) -> DataFrame:

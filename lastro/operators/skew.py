@@ -7,7 +7,7 @@ second way for them: it aggregates before it shuffles, or cuts the key into slic
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,6 @@ from lastro.runtime.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.lastro.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Input up to this size is little even for one task, so it isn't searched for hot keys.
-SMALL_INPUT_BYTES_SETTING = "spark.lastro.skew.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 4 * 1024 * 1024
-
 # The sample is drawn so that the smallest hot key is seen about this many times.
 _SIGHTINGS_OF_HOT_KEY = 100
 
@@ -50,9 +46,12 @@ class KeyedRows:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
 
-def by_key(rows: DataFrame, *keys: str) -> KeyedRows:
-    """Prepare ``rows`` for work per key. Null is a key like any other."""
-    shares = {} if is_small(rows) else _hot_shares(rows, key_hash(keys))
+def by_key(rows: DataFrame, *keys: str, hot: Mapping[int, float] | None = None) -> KeyedRows:
+    """Prepare ``rows`` for work per key. Null is a key like any other.
+
+    The ``hot`` keys are looked for in ``rows``, unless they are known from a cheaper source.
+    """
+    shares = hot_shares(rows, keys) if hot is None else hot
     if not shares:
         return KeyedRows(keys, rows.repartition(*keys))
     is_hot = one_of(key_hash(keys), sorted(shares))
@@ -60,24 +59,17 @@ def by_key(rows: DataFrame, *keys: str) -> KeyedRows:
     return KeyedRows(keys, ordinary, rows.where(is_hot), sum(shares.values()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are so few, by Spark's estimate, that a job to examine them wouldn't pay."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= int(limit)
-
-
-def _hot_shares(rows: DataFrame, value: str) -> dict[int, float]:
-    """The hot values with their shares of a sample: at most two per partition, by definition.
+def hot_shares(rows: DataFrame, keys: Sequence[str], among: str = "true") -> dict[int, float]:
+    """The hashes of the hot keys ``among`` some rows, with their shares of a sample.
 
-    The sample only chooses the way that a key takes. Both ways give the same rows.
+    By definition there are at most two per partition. The sample only chooses the way that a key
+    takes, and both ways give the same rows.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / least_rows)
-    sample = rows.selectExpr(f"{value} AS value").sample(fraction, seed=0)
-    counts = sample.groupBy("value").count()
-    frequent = counts.where(F.col("count") >= least_rows * fraction)
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    shares = frequent.select("value", share.alias("share"))
-    return dict(shares.where(F.col("share") >= 0.5 / shuffle_partitions(spark)).collect())
+    fraction, most_keys = min(1.0, _SIGHTINGS_OF_HOT_KEY / least_rows), 2 * shuffle_partitions(spark)
+    sample = rows.sample(fraction, seed=0).where(among).selectExpr(f"{key_hash(keys)} AS value")
+    frequent = sample.rollup("value").count().where(f"count >= {least_rows * fraction}D")
+    counts = dict(frequent.orderBy(F.desc("count")).head(most_keys + 1))
+    total = counts.pop(None, 0)
+    return {value: count / total for value, count in counts.items() if count * most_keys >= total}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,10 @@ from lastro.operators.changes import ACTION, BEFORE, changes_between
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.history import live_versions
 from lastro.plans import products, star
+from lastro.plans.silver_load import still_trusted
 from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize
+from lastro.sources.upsert import apply_changes
 from lastro.sources.warehouse import Warehouse, profile_tables
 
 CLIENT_DIM = "gold_dim_cliente"
@@ -44,12 +47,16 @@ CONTROL_TOTALS = {
 }
 
 # The fact is stored by month, so that a query on a period reads only that period.
-_PARTITIONS = {FACT: ("ano_transacao", "mes_transacao")}
+_PARTITION_COLUMNS = {FACT: ("ano_transacao", "mes_transacao")}
+
+# So is the monthly product, whose months a refresh replaces one by one.
+_PARTITIONING = {CLIENT_MONTHS: "100 * ano_transacao + mes_transacao"}
 
 
 def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRADING) -> None:
     """Replace the eight Gold tables from one state of Silver, and store two reports on them."""
-    silver = {entity: warehouse.silver(entity).read() for entity in ENTITIES}
+    trusted = for_each(warehouse.spark, ENTITIES, partial(still_trusted, warehouse))
+    silver = dict(zip(ENTITIES, trusted))
 
     clients = star.client_dimension(live_versions(silver[CLIENTS]))
     accounts = star.account_dimension(live_versions(silver[ACCOUNTS]), clients)
@@ -63,10 +70,9 @@ def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRAD
         },
     )
 
-    assessed = star.with_risk(silver[TRANSACTIONS], silver[RISK_EVENTS], grading)
-    assessed = star.with_refunds(assessed, silver[REFUNDS])
-    linked = star.link_dimensions(assessed, accounts, cards)
-    fact = store_gold(warehouse, FACT, star.transaction_fact(linked))
+    linked = star.link_cards(silver[TRANSACTIONS], cards)
+    linked = star.with_refunds(star.with_risk(linked, silver[RISK_EVENTS], grading), silver[REFUNDS])
+    fact = store_gold(warehouse, FACT, star.transaction_fact(star.link_owners(linked, accounts)))
 
     _store_all(
         warehouse,
@@ -116,9 +122,9 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def store_gold(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one Gold table, unless this run has done so already, and return what is stored."""
-    table = warehouse.gold(name)
+    table = warehouse.gold(name, _PARTITIONING.get(name))
     if not warehouse.has_stored(table):
-        table.replace(table.stage(_stamped(rows), _PARTITIONS.get(name, ())))
+        table.replace(table.stage(_stamped(rows), _PARTITION_COLUMNS.get(name, ())))
     return table.read()
 
 
@@ -126,15 +132,15 @@ def refresh_client_months(warehouse: Warehouse, months: DataFrame) -> DataFrame:
     """Make the stored monthly product equal ``months``, and return the rows that were restated.
 
     Late transactions, refunds and changes of owner can touch any month, so all months are
-    compared. Only the rows that differ are written.
+    compared. Only the months that differ are written.
     """
-    table, keys = warehouse.gold(CLIENT_MONTHS), products.CLIENT_MONTH_KEYS
-    fresh = _stamped(months)
+    table = warehouse.gold(CLIENT_MONTHS, _PARTITIONING[CLIENT_MONTHS])
+    fresh, keys = _stamped(months), products.CLIENT_MONTH_KEYS
     table.create(fresh.schema)
     changes = materialize(
         changes_between(table.read(), fresh, keys, [PROCESSED_AT], delete_missing=True)
     )
-    table.patch(changes, keys)
+    apply_changes(table, changes, keys)
     return changes.selectExpr(
         *keys,
         ACTION,

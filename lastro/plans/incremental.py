@@ -13,32 +13,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.entities import Entity
+from lastro.functions.months import month_of
 from lastro.functions.sql import literal
-from lastro.operators.changes import changes_between, deletions_of
+from lastro.operators.changes import IS_WRITTEN, changes_between, without_keys
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import candidates, lookup
 from lastro.operators.references import orphans
 from lastro.operators.rules import REASON
-from lastro.operators.skew import by_key, is_small
+from lastro.operators.skew import KeyedRows, by_key, hot_shares
 from lastro.plans import silver, validation
+from lastro.plans.bronze import to_bronze
 from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize
 from lastro.sources.csv_files import file_paths
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.increments import Increment
 from lastro.sources.tables import Table
-from lastro.sources.warehouse import Warehouse
+from lastro.sources.upsert import apply_changes
+from lastro.sources.warehouse import CURRENT, Warehouse
+
+_INSTANT = "_instant"
 
 
 def land_files(
     warehouse: Warehouse, entity: Entity, folder: DropFolder, files: DataFrame, increment: Increment
 ) -> None:
     """Append the records of those listed ``files`` that the Landing table doesn't hold yet."""
-    table = warehouse.landing(entity)
-    if table.exists:
-        landed = table.read().selectExpr("_source_file_path AS file_path").distinct()
-        files = files.join(landed, "file_path", "left_anti")
-    increment.append_once(table, folder.read(entity, file_paths(files)))
+    landing, landed = warehouse.landing(entity), warehouse.state(f"landed_files_{entity.name}")
+
+    def paths_of(records: DataFrame) -> DataFrame:
+        return records.selectExpr("_source_file_path AS file_path").distinct()
+
+    landing.create(folder.read(entity, paths=[]).schema)
+    _keep_in_step(landed, landing, increment, paths_of)
+    new_paths = file_paths(files.join(landed.read(), "file_path", "left_anti"))
+    increment.append_once(landing, folder.read(entity, new_paths))
+    increment.append_once(landed, paths_of(increment.rows_in(landing)))
 
 
 def validate_rows(
@@ -57,96 +67,143 @@ def validate_rows(
     if validated.exists:
         originals = _stored_originals(rows, entity, validated, quarantine)
         rows = union_all([rows, derive(originals, _is_new="false")])
-    judged = validation.judge(rows, entity, ["_is_new", *validation.COPY_ORDER])
+    judged = validation.judge(rows, entity, first_by=["_is_new"])
     judged = validation.for_storage(judged.where("_is_new").drop("_is_new"))
     valid, rejected = validated.stage_apart(judged, validation.IS_VALID)
-    increment.append_once(quarantine, rejected.rows)
+    increment.append_once(quarantine, rejected)
     increment.append_once(validated, valid.without(REASON))
 
 
-def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
-    """Put Bronze ``changes`` into the entity's version history.
+def valid_deliveries(
+    warehouse: Warehouse, entity: Entity, rows: DataFrame, increment: Increment
+) -> DataFrame:
+    """Remember raw ``rows``, and return all Bronze rows of the keys and instants that they touch.
 
-    Only the tail of a key's history is rebuilt, from the version before its earliest new change.
-    So changes that come in order cost the same however long the history has grown.
+    Which of several copies is the valid one doesn't depend on when they arrive, so a new row can
+    displace an old one. Copies share their event time, and only the months of those are read.
     """
-    table, key = warehouse.silver(entity), entity.key
+    seen = _seen_deliveries(warehouse, entity)
+    increment.append_once(seen, _with_instant(rows, entity))
+    nearby = seen.read(increment.partitions_in(seen))
+    related = candidates(nearby, increment.rows_in(seen), entity.key, _INSTANT)
+    keyed = by_key(related, entity.key, hot=hot_shares(nearby, [entity.key]))
+    valid = validation.without_copies(keyed, entity).rows()
+    return materialize(silver.deliveries(to_bronze(valid, entity), entity))
 
-    def history_of(*parts: DataFrame) -> DataFrame:
-        return silver.history(by_key(_united(entity, *parts), key), entity)
 
+def landed_deliveries(warehouse: Warehouse, entity: Entity, increment: Increment) -> DataFrame:
+    """The ``valid_deliveries`` for the records that ``land_files`` added in this increment."""
+    landing, seen = warehouse.landing(entity), _seen_deliveries(warehouse, entity)
+    _keep_in_step(seen, landing, increment, partial(_with_instant, entity=entity))
+    return valid_deliveries(warehouse, entity, increment.rows_in(landing), increment)
+
+
+def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
+    """Put stored Bronze ``changes`` into a history, in place of the versions of their instants.
+
+    Only the tail of a key's history is rebuilt, from the version before its earliest new change,
+    and partitions that ended before all of them aren't read.
+    """
+    table, key, time = warehouse.silver(entity), entity.key, entity.event_time
     if not table.exists:
-        table.replace(silver.stamped(history_of(changes)))
+        table.replace(silver.stamped(silver.history(by_key(changes, key), entity)))
         return
 
-    earliest = summarize(changes, [key], _earliest=f"min({entity.event_time})")
-    in_tail = "vigencia_fim IS NULL OR vigencia_fim >= _earliest - INTERVAL 1 MICROSECOND"
-    tail = materialize(lookup(table.read(), earliest, key, how="inner").where(in_tail))
+    just_before = f"min({time}) - INTERVAL 1 MICROSECOND"
+    since = changes.selectExpr(month_of(just_before)).first()[0]
+    if since is None:
+        return
+    recent = table.read([p for p in table.partitions if p == CURRENT or int(p) >= since])
+    reached = lookup(recent, summarize(changes, [key], _since=just_before), key, how="inner")
+    tail = materialize(reached.where("vigencia_fim IS NULL OR vigencia_fim >= _since"))
 
-    untouched = summarize(tail, [key], _untouched="min(versao_registro) - 1")
-    rebuilt = lookup(history_of(changes, tail), untouched, key)
+    hot = hot_shares(changes.select(key).union(tail.select(key)), [key])
+    versions = silver.history(by_key(_restated(entity, changes, tail), key, hot=hot), entity)
+    rebuilt = lookup(versions, summarize(tail, [key], _untouched="min(versao_registro) - 1"), key)
     renumbered = derive(rebuilt, versao_registro="versao_registro + coalesce(_untouched, 0)")
-    fresh, keys = silver.stamped(renumbered.drop("_untouched")), silver.merge_keys(entity)
-    table.patch(changes_between(tail, fresh, keys, [silver.PROCESSED_AT]), keys)
+    keys = silver.merge_keys(entity)
+    apply_changes(table, _changes(tail, silver.stamped(renumbered.drop("_untouched")), keys), keys)
 
 
 def upsert_events(
-    warehouse: Warehouse, entity: Entity, deliveries: DataFrame, known: silver.KnownKeys
+    warehouse: Warehouse,
+    entity: Entity,
+    deliveries: DataFrame,
+    known: silver.KnownKeys,
+    recheck: DataFrame | None = None,
 ) -> None:
-    """Let Bronze ``deliveries`` compete with the held rows of their ids.
+    """Let stored Bronze ``deliveries`` compete with the held rows of their ids.
 
-    Each winner goes to the entity's Silver table or to its orphans, and leaves the other table.
-    Orphans compete like any other row, so a losing delivery never takes the place of one.
+    A held row of the same instant gives way to them. Each winner goes to the entity's Silver table
+    or to its orphans, and leaves the other table. Orphans compete like any other row, so a losing
+    delivery never takes the place of one. The ids in ``recheck`` have their parents checked again.
     """
     spark, keys = warehouse.spark, [entity.key]
     trusted_table, orphan_table = warehouse.silver(entity), warehouse.orphans(entity)
+
+    def winners_of(rows: DataFrame, parents: silver.KnownKeys) -> DataFrame:
+        def keyed(prepare: silver.Step) -> KeyedRows:
+            return by_key(prepare(rows), *keys, hot=hot_shares(rows, keys))
+
+        return silver.checked_winners(keyed, entity, parents)
+
     if not trusted_table.exists:
-        winners = silver.latest(by_key(_united(entity, deliveries), *keys), entity)
-        staged, unresolved = silver.stage_events(trusted_table, winners, entity, known)
+        staged, unresolved = silver.stage_events(trusted_table, winners_of(deliveries, known), entity)
         orphan_table.replace(unresolved)
         trusted_table.replace(staged)
         return
     if not orphan_table.exists:
-        orphan_table.create(silver.check_parents(trusted_table.read(), entity, known).schema)
+        orphan_table.create(silver.stamped(winners_of(deliveries, known)).schema)
+    ids = union_all(rows.select(*keys) for rows in (deliveries, recheck) if rows is not None)
 
     def held_in(table: Table) -> DataFrame:
-        return materialize(candidates(table.read(), deliveries, *keys))
+        """An id may come again with any time, so all partitions are searched, by their ids alone."""
+        found_in = table.partitions_of(candidates(table.read(), ids, *keys))
+        return materialize(candidates(table.read(found_in), ids, *keys))
 
     was_trusted, was_orphan = for_each(spark, (trusted_table, orphan_table), held_in)
-    contenders = _united(entity, deliveries, was_trusted, was_orphan)
-    winners = silver.latest(by_key(contenders, *keys), entity)
-    named = partial(_parents_named_by, contenders, known)
-    checked = materialize(silver.stamped(silver.check_parents(winners, entity, named)))
-    is_trusted, is_orphan = silver.trusted(checked, entity), orphans(checked)
-
-    def arriving(before: DataFrame, now: DataFrame) -> DataFrame:
-        return changes_between(before, now, keys, [silver.PROCESSED_AT])
-
-    def leaving(before: DataFrame, now_elsewhere: DataFrame) -> DataFrame:
-        return deletions_of(before.join(now_elsewhere.select(*keys), keys), keys)
+    contenders = materialize(_restated(entity, deliveries, was_trusted, was_orphan))
+    checked = winners_of(contenders, lambda each: candidates(known(each), contenders, each.key))
+    checked = materialize(silver.stamped(checked))
+    trusted_changes, orphan_changes = together(
+        spark,
+        lambda: _changes(was_trusted, silver.trusted(checked, entity), keys),
+        lambda: _changes(was_orphan, orphans(checked), keys),
+    )
 
     # In this order a row is in its new table before it leaves the old one, so no stop loses it.
-    trusted_changes = [arriving(was_trusted, is_trusted), leaving(was_trusted, is_orphan)]
-    writes = [
-        (orphan_table, arriving(was_orphan, is_orphan)),
-        (trusted_table, union_all(trusted_changes)),
-        (orphan_table, leaving(was_orphan, is_trusted)),
-    ]
-    ready = together(spark, *(partial(table.stage_changes, changes) for table, changes in writes))
-    for (table, _), changes in zip(writes, ready):
-        table.patch(changes, keys)
+    apply_changes(orphan_table, orphan_changes.where(IS_WRITTEN), keys)
+    apply_changes(trusted_table, trusted_changes, keys)
+    apply_changes(orphan_table, orphan_changes.where(f"NOT {IS_WRITTEN}"), keys)
 
 
-def rows_in_doubt(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The held rows that new parent rows may move, for ``upsert_events`` to check again.
+def ids_in_doubt(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The held ids that new parent rows may move, for ``upsert_events`` to check again.
 
     These are the orphans, and the trusted rows whose parent has become an orphan.
     """
     in_doubt = [warehouse.orphans(entity).read()]
     for parent in (each.entity for each in entity.parents if each.entity.parents):
         lost = warehouse.orphans(parent).read()
-        in_doubt.append(materialize(candidates(warehouse.silver(entity).read(), lost, parent.key)))
-    return _united(entity, *in_doubt)
+        in_doubt.append(candidates(warehouse.silver(entity).read(), lost, parent.key))
+    return materialize(union_all(rows.select(entity.key) for rows in in_doubt))
+
+
+def _keep_in_step(table: Table, landing: Table, increment: Increment, extract: silver.Step) -> None:
+    """Build what is remembered of a Landing table anew if a full load has replaced that table."""
+    if table.labels.get("landing_origin") != landing.version.origin:
+        earlier = extract(increment.rows_before(landing))
+        table.replace(earlier, landing_origin=landing.version.origin)
+
+
+def _seen_deliveries(warehouse: Warehouse, entity: Entity) -> Table:
+    return warehouse.state(f"deliveries_{entity.name}", month_of(_INSTANT))
+
+
+def _with_instant(rows: DataFrame, entity: Entity) -> DataFrame:
+    instant = f"try_cast({entity.event_time} AS TIMESTAMP) AS {_INSTANT}"
+    sound = validation.well_formed(rows, entity)
+    return sound.selectExpr(*entity.columns, "_batch_id", *validation.COPY_ORDER, instant)
 
 
 def _stored_originals(
@@ -164,11 +221,13 @@ def _stored_originals(
     return materialize(candidates(nearby, rows, *content))
 
 
-def _parents_named_by(rows: DataFrame, known: silver.KnownKeys, parent: Entity) -> DataFrame:
-    """The known keys that ``rows`` need, so that a small increment shuffles no large parent."""
-    keys = known(parent)
-    return keys if is_small(keys) else candidates(keys, rows, parent.key)
+def _restated(entity: Entity, deliveries: DataFrame, *held: DataFrame) -> DataFrame:
+    """The deliveries, and the held rows of all other keys and instants."""
+    earlier = union_all(silver.deliveries(rows, entity) for rows in held)
+    remaining = without_keys(earlier, deliveries, [entity.key, entity.event_time])
+    return silver.deliveries(deliveries, entity).union(remaining)
 
 
-def _united(entity: Entity, *parts: DataFrame) -> DataFrame:
-    return union_all(silver.deliveries(part, entity) for part in parts)
+def _changes(before: DataFrame, now: DataFrame, keys: list[str]) -> DataFrame:
+    changes = changes_between(before, now, keys, [silver.PROCESSED_AT], delete_missing=True)
+    return materialize(changes)

@@ -7,16 +7,18 @@ validation, Bronze and Silver together, and only the feeds that a result depends
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.entities import (
     ACCOUNTS,
     CARDS,
+    CHANGE_LOGS,
     CLIENTS,
+    ENTITIES,
     OPERATION,
     REFUNDS,
     RISK_EVENTS,
@@ -25,11 +27,13 @@ from lastro.entities import (
 )
 from lastro.operators.lookups import candidates, lookup
 from lastro.operators.references import orphans
-from lastro.operators.skew import KeyedRows, by_key, is_small
+from lastro.operators.rules import passes
+from lastro.operators.skew import KeyedRows, by_key, hot_shares
 from lastro.plans import products, silver, star
 from lastro.plans.bronze import to_bronze
 from lastro.plans.landing import LandingRows
-from lastro.plans.validation import copies_matter, valid_rows, well_formed
+from lastro.plans.validation import field_rules, well_formed, without_copies
+from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import materialize
 from lastro.sources.feeds import Feeds
 
@@ -41,6 +45,7 @@ class Layers:
 
     def __init__(self, landing: LandingRows):
         self.landing = cache(landing)
+        self._hot_keys = cache(self._find_hot_keys)
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, as_of: date | None = None) -> Layers:
@@ -49,20 +54,24 @@ class Layers:
 
     def bronze(self, entity: Entity) -> DataFrame:
         """The valid rows, typed and fingerprinted."""
-        keyed = by_key(self.landing(entity), entity.key)
-        return to_bronze(keyed.transform(valid_rows, entity).rows(), entity)
+        return self.deliveries(entity).rows()
 
-    def deliveries(self, entity: Entity, named_by: DataFrame | None = None) -> KeyedRows:
-        """What Silver is built from: Bronze, with the copies left in if that changes nothing.
+    def deliveries(
+        self,
+        entity: Entity,
+        prepare: silver.Step = silver.unchanged,
+        named_by: DataFrame | None = None,
+    ) -> KeyedRows:
+        """Bronze, ready for work on its key. Bad rows leave and ``prepare`` runs before the shuffle.
 
         Keys don't interact. So where a result only needs the keys that the rows in ``named_by``
-        refer to, the others are left out before the shuffle.
+        refer to, the others are left out too.
         """
-        rows = self.landing(entity)
-        accept = valid_rows if is_small(rows) or copies_matter(rows) else well_formed
+        rows = well_formed(self.landing(entity), entity)
         if named_by is not None:
             rows = candidates(rows, named_by, entity.key)
-        return by_key(rows, entity.key).transform(accept, entity).transform(to_bronze, entity)
+        keyed = by_key(prepare(rows), entity.key, hot=self._hot_keys(entity))
+        return without_copies(keyed, entity).transform(to_bronze, entity)
 
     def history(self, entity: Entity) -> DataFrame:
         """The Silver rows of a change log."""
@@ -70,7 +79,7 @@ class Layers:
 
     def latest(self, entity: Entity, named_by: DataFrame | None = None) -> DataFrame:
         """Each key's winning row, before any reference is checked."""
-        return silver.latest(self.deliveries(entity, named_by), entity)
+        return silver.latest(self.deliveries(entity, named_by=named_by), entity)
 
     def live(self, entity: Entity) -> DataFrame:
         """The current, undeleted state of a change log's keys. It takes no history to find."""
@@ -80,16 +89,16 @@ class Layers:
         """The distinct keys that children may refer to, or at least those in ``named_by``."""
         if entity.is_change_log:
             return well_formed(self.landing(entity), entity).select(entity.key).distinct()
-        checked = self._checked(self.latest(entity, named_by), entity, {})
+        checked = self._checked(entity, {}, named_by)
         return silver.trusted(checked, entity).select(entity.key)
 
     def trusted(self, entity: Entity) -> DataFrame:
         """The Silver rows of an event entity."""
-        return silver.trusted(self._checked(self.latest(entity), entity, {}), entity)
+        return silver.trusted(self._checked(entity, {}), entity)
 
     def orphans(self, entity: Entity) -> DataFrame:
         """The winning rows of an event entity that miss a parent."""
-        return orphans(self._checked(self.latest(entity), entity, {}))
+        return orphans(self._checked(entity, {}))
 
     def client_dimension(self) -> DataFrame:
         """One row per live client."""
@@ -111,11 +120,14 @@ class Layers:
         named_by: DataFrame | None = None,
     ) -> DataFrame:
         """The trusted transactions, on request with the fact's risk, refunds and ``cliente_id``."""
+        wanted = {TRANSACTIONS: True, RISK_EVENTS: risk, REFUNDS: refunds, ACCOUNTS: owner}
+        self._sample(entity for entity in wanted if wanted[entity])
         parents = {ACCOUNTS: _owners(self.latest(ACCOUNTS))} if owner else {}
         return self._transactions(parents, risk, refunds, named_by)
 
     def fact(self) -> DataFrame:
         """The transaction fact. The joins that check its references also link its dimensions."""
+        self._sample(ENTITIES)
         clients = self.live(CLIENTS).selectExpr("cliente_id", f"true AS {star.CLIENT_IS_LIVE}")
         parents = {
             ACCOUNTS: lookup(_owners(self.latest(ACCOUNTS)), clients, "cliente_id"),
@@ -142,6 +154,7 @@ class Layers:
         return self._features(products.SPENDING_FEATURES, children=False)
 
     def _features(self, activity: tuple[str, ...], children: bool) -> DataFrame:
+        self._sample(ENTITIES if children else (*CHANGE_LOGS, TRANSACTIONS))
         held = ("conta_id", "cliente_id", "saldo", "limite_credito", OPERATION)
         accounts = materialize(self.latest(ACCOUNTS).select(*held))
         return products.client_features(
@@ -163,15 +176,22 @@ class Layers:
 
         Orphaned children need no check: they match nothing, or leave with their transaction.
         """
-        rows = self.latest(TRANSACTIONS, named_by)
-        if risk:
-            rows = star.with_risk(rows, self.latest(RISK_EVENTS))
-        if refunds:
-            rows = star.with_refunds(rows, self.latest(REFUNDS))
-        return silver.trusted(self._checked(rows, TRANSACTIONS, parents), TRANSACTIONS)
+        risk_events = self.latest(RISK_EVENTS) if risk else None
+        refund_events = self.latest(REFUNDS) if refunds else None
+
+        def with_children(rows: DataFrame) -> DataFrame:
+            rows = star.with_risk(rows, risk_events) if risk else rows
+            return star.with_refunds(rows, refund_events) if refunds else rows
+
+        checked = self._checked(TRANSACTIONS, parents, named_by, with_children)
+        return silver.trusted(checked, TRANSACTIONS)
 
     def _checked(
-        self, rows: DataFrame, entity: Entity, parents: Mapping[Entity, DataFrame]
+        self,
+        entity: Entity,
+        parents: Mapping[Entity, DataFrame],
+        named_by: DataFrame | None = None,
+        by_id: silver.Step = silver.unchanged,
     ) -> DataFrame:
         """Check the references; in ``parents``, where given, whose other columns come along."""
 
@@ -180,7 +200,15 @@ class Layers:
                 return parents[parent]
             return self.known_keys(parent, named_by=self.landing(entity))
 
-        return silver.check_parents(rows, entity, known)
+        bronze = partial(self.deliveries, entity, named_by=named_by)
+        return silver.checked_winners(bronze, entity, known, by_id)
+
+    def _sample(self, entities: Iterable[Entity]) -> None:
+        """Look for the hot keys of several feeds at once, not one after the other."""
+        for_each(self.landing(TRANSACTIONS).sparkSession, entities, self._hot_keys)
+
+    def _find_hot_keys(self, entity: Entity) -> dict[int, float]:
+        return hot_shares(self.landing(entity), [entity.key], among=passes(field_rules(entity)))
 
 
 def _owners(accounts: DataFrame) -> DataFrame:

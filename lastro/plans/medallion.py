@@ -21,7 +21,7 @@ from lastro.plans.gold import build_gold
 from lastro.plans.integrity import check_silver, enforce_integrity
 from lastro.plans.landing import LandingRows, load_landing
 from lastro.plans.quality import check_gold, enforce_gate
-from lastro.plans.silver import PROCESSED_AT, deliveries
+from lastro.plans.silver import PROCESSED_AT
 from lastro.plans.silver_load import GENERATIONS, load_silver, stored_keys
 from lastro.plans.validation import validate_landing
 from lastro.runtime.concurrency import for_each, together
@@ -148,13 +148,12 @@ def _type_increment(increment: Increment, warehouse: Warehouse, entity: Entity)
 
 
 def _merge_increment(increment: Increment, warehouse: Warehouse, entity: Entity) -> None:
-    rows = deliveries(increment.rows_in(warehouse.bronze(entity)), entity)
+    rows = incremental.landed_deliveries(warehouse, entity, increment)
     if entity.is_change_log:
         incremental.extend_history(warehouse, entity, rows)
         return
-    if warehouse.silver(entity).exists:
-        rows = rows.union(incremental.rows_in_doubt(warehouse, entity))
-    incremental.upsert_events(warehouse, entity, rows, partial(stored_keys, warehouse))
+    recheck = incremental.ids_in_doubt(warehouse, entity) if warehouse.silver(entity).exists else None
+    incremental.upsert_events(warehouse, entity, rows, partial(stored_keys, warehouse), recheck)
 
 
 def _conclude(run: Run, grading: Mapping[str, str]) -> Run:

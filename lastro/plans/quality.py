@@ -13,6 +13,7 @@ from lastro.functions.sql import array_of, literal, one_of
 from lastro.operators.checks import FAIL, PASS, WARNING, Check, raise_on_failure, run_checks
 from lastro.operators.frames import summarize, union_all
 from lastro.plans import gold
+from lastro.plans.silver_load import still_trusted
 from lastro.runtime.concurrency import together
 from lastro.sources.warehouse import Warehouse
 
@@ -95,7 +96,7 @@ def check_gold(warehouse: Warehouse) -> DataFrame:
         check = Check(name, "coalesce(sum(_rows), 0)", f"{column} is in {dimension}", severity)
         results.append(run_checks(missing, child, [check]))
 
-    totals = gold.reconcile(warehouse.silver(TRANSACTIONS).read(), tables[gold.FACT])
+    totals = gold.reconcile(still_trusted(warehouse, TRANSACTIONS), tables[gold.FACT])
     check = Check("reconciliacao_silver_gold", "sum(diferenca)", "no transaction is lost or added")
     results.append(run_checks(totals, gold.FACT, [check]))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,13 @@ from lastro.functions.measures import LATE_AFTER_HOURS, delay_seconds, is_late,
 from lastro.operators.dedup import keep_last
 from lastro.operators.frames import derive
 from lastro.operators.history import build_history
-from lastro.operators.references import IS_RESOLVED, Reference, check_references, resolved
+from lastro.operators.references import (
+    IS_RESOLVED,
+    Reference,
+    flag_references,
+    resolved,
+    with_reason,
+)
 from lastro.operators.rules import REASON
 from lastro.operators.skew import KeyedRows
 from lastro.plans.bronze import RECORD_HASH
@@ -25,10 +31,17 @@ DELIVERY_ORDER = ("_processing_date", "_batch_id", RECORD_HASH)
 # What yields the distinct keys of a parent entity.
 KnownKeys = Callable[[Entity], DataFrame]
 
+# Work that adds columns to rows.
+Step = Callable[[DataFrame], DataFrame]
 
-def deliveries(bronze: DataFrame, entity: Entity) -> DataFrame:
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def deliveries(bronze: DataFrame, entity: Entity, carried: Sequence[str] = ()) -> DataFrame:
     """The columns that Silver takes over from Bronze."""
-    return bronze.selectExpr(*entity.columns, *DELIVERY_ORDER)
+    return bronze.selectExpr(*entity.columns, *DELIVERY_ORDER, *carried)
 
 
 def history(bronze: KeyedRows, entity: Entity) -> DataFrame:
@@ -39,9 +52,7 @@ def history(bronze: KeyedRows, entity: Entity) -> DataFrame:
 
 def latest(bronze: KeyedRows, entity: Entity) -> DataFrame:
     """Each key's row with the latest event time. A later delivery of an older event loses."""
-    order = [entity.event_time, *DELIVERY_ORDER]
-    winners = keep_last(bronze.transform(deliveries, entity), [], order).rows()
-    return with_delay(winners) if entity is TRANSACTIONS else winners
+    return _winners(bronze, entity).rows()
 
 
 def with_delay(
@@ -60,8 +71,15 @@ def with_delay(
     return derive(derive(transactions, atraso_ingestao_horas=hours), late_arrival=late)
 
 
-def check_parents(rows: DataFrame, entity: Entity, known: KnownKeys) -> DataFrame:
-    """Check all references of an event entity. A parent that was deleted since still counts."""
+def checked_winners(
+    bronze: Callable[[Step], KeyedRows], entity: Entity, known: KnownKeys, by_id: Step = unchanged
+) -> DataFrame:
+    """The ``latest`` rows of an event entity with all references checked. Deleted parents count.
+
+    ``bronze`` must apply the step that it is given before it shuffles. That looks up the optional
+    parents, for only those rows that name one. ``by_id`` runs while the winners are still
+    partitioned by their id, so a join on it needs no further shuffle of them.
+    """
     references = [
         Reference(
             parent.entity.key,
@@ -71,21 +89,22 @@ def check_parents(rows: DataFrame, entity: Entity, known: KnownKeys) -> DataFram
         )
         for parent in entity.parents
     ]
-    return check_references(rows, references)
+    optional = [each for each in references if each.optional]
+    required = [each for each in references if not each.optional]
+    flagged = bronze(lambda rows: flag_references(rows, optional))
+    winners = _winners(flagged, entity, [name for each in optional for name in each.added_columns])
+    return with_reason(flag_references(winners.transform(by_id).rows(), required), references)
 
 
 def trusted(checked: DataFrame, entity: Entity) -> DataFrame:
-    """The rows that passed ``check_parents``, without its columns."""
+    """The ``checked_winners`` that passed, without the columns of the check."""
     return resolved(checked).drop(*(parent.flag for parent in entity.parents))
 
 
-def stage_events(
-    table: Table, winners: DataFrame, entity: Entity, known: KnownKeys
-) -> tuple[Staged, DataFrame]:
-    """Stage the trusted ``winners`` in a new Silver table, and set the orphans apart."""
-    checked = stamped(check_parents(winners, entity, known))
-    staged, unresolved = table.stage_apart(checked, IS_RESOLVED)
-    return staged.without(REASON, *(parent.flag for parent in entity.parents)), unresolved.rows
+def stage_events(table: Table, checked: DataFrame, entity: Entity) -> tuple[Staged, DataFrame]:
+    """Stage the trusted rows in a new Silver table, and set the orphans apart."""
+    staged, unresolved = table.stage_apart(stamped(checked), IS_RESOLVED)
+    return staged.without(REASON, *(parent.flag for parent in entity.parents)), unresolved
 
 
 def merge_keys(entity: Entity) -> list[str]:
@@ -96,3 +115,9 @@ def merge_keys(entity: Entity) -> list[str]:
 def stamped(rows: DataFrame) -> DataFrame:
     """Add the processing time. It is stored with a row, but never counts as a change."""
     return derive(rows, **{PROCESSED_AT: "current_timestamp()"})
+
+
+def _winners(bronze: KeyedRows, entity: Entity, carried: Sequence[str] = ()) -> KeyedRows:
+    order = [entity.event_time, *DELIVERY_ORDER]
+    winners = keep_last(bronze.transform(deliveries, entity, carried), [], order)
+    return winners.transform(with_delay) if entity is TRANSACTIONS else winners

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from lastro.entities import CHANGE_LOGS, CHILD_EVENTS, TRANSACTIONS, Entity
 from lastro.operators.references import orphans
-from lastro.operators.skew import KeyedRows, by_key
+from lastro.operators.skew import KeyedRows, by_key, hot_shares
 from lastro.plans import silver
 from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize, scratch_scope
@@ -20,8 +20,8 @@ from lastro.sources.warehouse import Warehouse
 
 MERGE_REPORT = "silver_merges"
 
-# What yields the Bronze rows of an entity, prepared for work on its key.
-BronzeRows = Callable[[Entity], KeyedRows]
+# What yields the Bronze rows of an entity, taken through a step and prepared for work on its key.
+BronzeRows = Callable[[Entity, silver.Step], KeyedRows]
 
 # Parents are stored before their children, so that a reader never finds a child without one.
 GENERATIONS = (CHANGE_LOGS, (TRANSACTIONS,), CHILD_EVENTS)
@@ -48,7 +48,7 @@ def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> DataF
     def compute(generation: Sequence[Entity], parents: list[_Computed]) -> list[_Computed]:
         known = partial(_known_keys, warehouse, {each.entity: each.rows for each in parents})
         pending = [each for each in generation if not warehouse.has_stored(warehouse.silver(each))]
-        return for_each(spark, pending, lambda each: _compute(warehouse, each, bronze(each), known))
+        return for_each(spark, pending, lambda each: _compute(warehouse, each, bronze, known))
 
     def merge(computed: list[_Computed]) -> list[MergeCounts]:
         return for_each(spark, computed, partial(_merge, warehouse))
@@ -71,19 +71,26 @@ def merge_into_silver(
     return upsert(warehouse.silver(entity), rows, silver.merge_keys(entity), [silver.PROCESSED_AT])
 
 
-def stored_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The keys in a stored Silver table that children may refer to.
+def still_trusted(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The stored Silver rows, less those that a merge kept although they have become orphans.
 
-    A merge keeps the row of an event that has since become an orphan, so those are taken out.
+    Those few are found by their keys first, so that the wide rows rarely need a shuffle.
     """
-    keys = _keys(warehouse.silver(entity).read(), entity)
+    rows, key = warehouse.silver(entity).read(), entity.key
     if entity.is_change_log:
-        return keys
-    return keys.join(warehouse.orphans(entity).read(), entity.key, "left_anti")
+        return rows
+    orphaned = warehouse.orphans(entity).read().select(key)
+    return rows.join(materialize(rows.select(key).join(orphaned, key, "left_semi")), key, "left_anti")
+
+
+def stored_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The keys in a stored Silver table that children may refer to."""
+    return _keys(still_trusted(warehouse, entity), entity)
 
 
-def _stored_bronze(warehouse: Warehouse, entity: Entity) -> KeyedRows:
-    return by_key(silver.deliveries(warehouse.bronze(entity).read(), entity), entity.key)
+def _stored_bronze(warehouse: Warehouse, entity: Entity, prepare: silver.Step) -> KeyedRows:
+    rows = silver.deliveries(warehouse.bronze(entity).read(), entity)
+    return by_key(prepare(rows), entity.key, hot=hot_shares(rows, [entity.key]))
 
 
 def _keys(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -98,21 +105,21 @@ def _known_keys(
 
 
 def _compute(
-    warehouse: Warehouse, entity: Entity, bronze: KeyedRows, known: silver.KnownKeys
+    warehouse: Warehouse, entity: Entity, bronze: BronzeRows, known: silver.KnownKeys
 ) -> _Computed:
     table = warehouse.silver(entity)
     if entity.is_change_log:
-        versions = silver.stamped(silver.history(bronze, entity))
+        versions = silver.stamped(silver.history(bronze(entity, silver.unchanged), entity))
         if table.exists:
             return _Computed(entity, materialize(versions))
         staged = table.stage(versions)
         return _Computed(entity, staged.rows, staged)
 
-    winners = silver.latest(bronze, entity)
+    checked = silver.checked_winners(partial(bronze, entity), entity, known)
     if table.exists:
-        checked = materialize(silver.stamped(silver.check_parents(winners, entity, known)))
+        checked = materialize(silver.stamped(checked))
         return _Computed(entity, silver.trusted(checked, entity), orphans=orphans(checked))
-    staged, unresolved = silver.stage_events(table, winners, entity, known)
+    staged, unresolved = silver.stage_events(table, checked, entity)
     return _Computed(entity, staged.rows, staged, unresolved)
 
 

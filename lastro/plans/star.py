@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from lastro.functions.hashing import tagged_hash
 from lastro.functions.risk import PUBLISHED_GRADING, worst_level
 from lastro.operators.frames import derive, summarize
-from lastro.operators.lookups import lookup
+from lastro.operators.lookups import lookup, lookup_if_named
 
 CLIENT_IS_LIVE = "_client_is_live"
 CARD_IS_LIVE = "_card_is_live"
@@ -141,22 +141,25 @@ def with_refunds(transactions: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
-def link_dimensions(
-    transactions: DataFrame, account_dim: DataFrame, card_dim: DataFrame
-) -> DataFrame:
-    """Add the client who owns the account today, and whether that client and the card are live.
+def link_cards(transactions: DataFrame, card_dim: DataFrame) -> DataFrame:
+    """Add whether the card is live, to stored transactions. Most of them have none."""
+    cards = card_dim.selectExpr("cartao_id", f"true AS {CARD_IS_LIVE}")
+    return lookup_if_named(transactions, cards, "cartao_id")
+
 
-    The joins carry no surrogate keys. Hashing them again costs less than shuffling them.
+def link_owners(transactions: DataFrame, account_dim: DataFrame) -> DataFrame:
+    """Add the client who owns the account today, and whether that client is live.
+
+    The join carries no surrogate keys. Hashing them again costs less than shuffling them.
     """
     owners = account_dim.selectExpr(
         "conta_id", "cliente_id", f"cliente_sk IS NOT NULL AS {CLIENT_IS_LIVE}"
     )
-    cards = card_dim.selectExpr("cartao_id", f"true AS {CARD_IS_LIVE}")
-    return lookup(lookup(transactions, owners, "conta_id"), cards, "cartao_id")
+    return lookup(transactions, owners, "conta_id")
 
 
 def transaction_fact(linked: DataFrame) -> DataFrame:
-    """The fact, from the output of ``with_risk``, ``with_refunds`` and ``link_dimensions``."""
+    """The fact, from transactions with their cards, risk, refunds and owners."""
     return with_calendar(linked).selectExpr(
         surrogate_key("transacao"),
         "transacao_id",

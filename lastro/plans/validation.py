@@ -11,10 +11,10 @@ from lastro.functions.hashing import fingerprint
 from lastro.functions.measures import percentage
 from lastro.functions.sql import literal, one_of
 from lastro.functions.text import is_blank, is_unreadable
-from lastro.operators.dedup import IS_REPEAT, first_per_group, mark_repeats
+from lastro.operators.dedup import IS_REPEAT, keep_first, mark_repeats
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.rules import REASON, Rule, error_list, error_text, passes
-from lastro.operators.skew import by_key
+from lastro.operators.skew import KeyedRows, by_key
 from lastro.plans.landing import LandingRows
 from lastro.runtime.concurrency import for_each
 from lastro.sources.warehouse import Warehouse
@@ -61,29 +61,27 @@ def well_formed(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.where(passes(field_rules(entity)))
 
 
-def valid_rows(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The rows that ``judge`` finds no error in, without working out the reasons of the rest."""
-    firsts = first_per_group(_hashed(rows, entity), [entity.key, *COPY_OF], COPY_ORDER)
-    return well_formed(firsts, entity)
+def without_copies(sound: KeyedRows, entity: Entity) -> KeyedRows:
+    """Of ``well_formed`` rows, those that ``judge`` finds no error in."""
+    return keep_first(sound.transform(with_payload_hash, entity), COPY_OF, _copy_order(entity))
 
 
-def copies_matter(rows: DataFrame) -> bool:
-    """Whether Silver would differ if it were built from ``well_formed`` rows, not valid ones.
+def judge(rows: DataFrame, entity: Entity, first_by: Sequence[str] = ()) -> DataFrame:
+    """Every row, with its payload hash and all its errors as a reason; empty if it is valid.
 
-    Silver reduces equal deliveries to one and forgets their file. So it can only tell a row from
-    its copy if their batch came on several days. Finding that out reads just these two columns.
+    The ``first_by`` columns have the first say in which of several copies is spared.
     """
-    batches = summarize(rows, ["_batch_id"], split="min(_processing_date) < max(_processing_date)")
-    return not batches.where("split").isEmpty()
-
-
-def judge(rows: DataFrame, entity: Entity, copy_order: Sequence[str] = COPY_ORDER) -> DataFrame:
-    """Every row, with its payload hash and all its errors as a reason; empty if it is valid."""
-    marked = mark_repeats(by_key(rows, entity.key).transform(_hashed, entity), COPY_OF, copy_order)
+    hashed = by_key(rows, entity.key).transform(with_payload_hash, entity)
+    marked = mark_repeats(hashed, COPY_OF, [*first_by, *_copy_order(entity)])
     rules = [*field_rules(entity), Rule(DUPLICATE, IS_REPEAT)]
     return derive(marked, **{REASON: error_text(rules)}).drop(IS_REPEAT)
 
 
+def with_payload_hash(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Add or replace the hash of the raw business values."""
+    return derive(rows, **{PAYLOAD_HASH: fingerprint(entity.columns)})
+
+
 def rejected_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     """The rows that belong in the quarantine."""
     return judge(rows, entity).where(f"NOT {IS_VALID}")
@@ -103,7 +101,7 @@ def validate_landing(warehouse: Warehouse, landing: LandingRows) -> None:
             judged = for_storage(judge(declared_columns(landing(entity), entity), entity))
             valid, rejected = validated.stage_apart(judged, IS_VALID)
             validated.replace(valid.without(REASON))
-            quarantine.replace(rejected.rows)
+            quarantine.replace(rejected)
 
     for_each(warehouse.spark, ENTITIES, validate)
 
@@ -170,5 +168,6 @@ def error_rates(judged: dict[Entity, DataFrame]) -> DataFrame:
     )
 
 
-def _hashed(rows: DataFrame, entity: Entity) -> DataFrame:
-    return derive(rows, **{PAYLOAD_HASH: fingerprint(entity.columns)})
+def _copy_order(entity: Entity) -> list[str]:
+    """Values that hold the hash's separator can differ between copies, so they break ties."""
+    return [*COPY_ORDER, *entity.columns[1:]]

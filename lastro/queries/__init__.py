@@ -1,6 +1,6 @@
 """Ready-made jobs and questions. Each takes a session and the folder of the feed tables.
 
 Those that store tables do so in a new scratch folder, so they can run at any time without touching
-a real warehouse. Where the tables are worth keeping, the argument ``storage`` names a place for
-them. The ``sql`` folder states the results again in DuckDB SQL, for the tests.
+a real warehouse. To keep what they store, name a warehouse as ``storage`` or a folder as
+``destination``. The ``sql`` folder states the results again in DuckDB SQL, for the tests.
 """

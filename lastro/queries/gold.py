@@ -81,14 +81,16 @@ def gold_build(spark: SparkSession, data_dir: str, storage: str | None = None) -
     return gold.control_totals(_built(spark, data_dir, storage))
 
 
-def gold_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_table_profile(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Build Gold, and list its tables with their rows and columns."""
-    return _built(spark, data_dir).audit(gold.TABLE_PROFILE).read()
+    return _built(spark, data_dir, storage).audit(gold.TABLE_PROFILE).read()
 
 
-def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_reconciliation(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Build Gold, and compare the distinct transactions of Silver and of the stored fact."""
-    return _built(spark, data_dir).audit(gold.RECONCILIATION).read()
+    return _built(spark, data_dir, storage).audit(gold.RECONCILIATION).read()
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
@@ -96,24 +98,26 @@ def gold_quality_gate(spark: SparkSession, data_dir: str, storage: str | None =
     return quality.check_gold(_built(spark, data_dir, storage)).drop(quality.CHECKED_AT)
 
 
-def quality_checks_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_checks_per_status(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """How many of the checks on Gold fail, warn and pass."""
-    return quality.checks_per_status(gold_quality_gate(spark, data_dir))
+    return quality.checks_per_status(gold_quality_gate(spark, data_dir, storage))
 
 
-def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_exceptions(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """The checks on Gold that don't pass, failures first."""
-    return quality.exceptions(gold_quality_gate(spark, data_dir))
+    return quality.exceptions(gold_quality_gate(spark, data_dir, storage))
 
 
 def client_month_refresh(
-    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD, storage: str | None = None
 ) -> DataFrame:
     """Store the monthly product of the first load, refresh it, and return what was restated.
 
     Whoever has already used a closed month can see from the result that its figures moved.
     """
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, storage)
 
     def product(as_of: date | None) -> DataFrame:
         return Layers.of(spark, data_dir, as_of).client_months()
@@ -126,7 +130,7 @@ def client_month_refresh(
     return gold.refresh_client_months(warehouse, current)
 
 
-def _built(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
+def _built(spark: SparkSession, data_dir: str, storage: str | None) -> Warehouse:
     warehouse = silver_warehouse(spark, data_dir, storage)
     gold.build_gold(warehouse)
     return warehouse

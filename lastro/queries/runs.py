@@ -29,10 +29,10 @@ def medallion_end_to_end(
 
 
 def medallion_incremental_load(
-    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD, storage: str | None = None
 ) -> DataFrame:
     """Load the batches up to a day, then only those that land later, and return the features."""
-    warehouse, folder = Warehouse(spark), DropFolder(spark)
+    warehouse, folder = Warehouse(spark, storage), DropFolder(spark)
     files = RestoredFiles(Feeds(spark, data_dir).archived_lines())
     later = {path for path in files.paths if path.split("/")[1:2] > [f"data={first_load}"]}
     for delivery in (set(files.paths) - later, later):

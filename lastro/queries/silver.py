@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ FIRST_LOAD = date(2026, 6, 30)
 
 
 def silver_warehouse(spark: SparkSession, data_dir: str, storage: str | None = None) -> Warehouse:
-    """A scratch warehouse with the Silver and orphan tables of all feed rows."""
+    """A warehouse with the Silver and orphan tables of all feed rows."""
     warehouse = Warehouse(spark, storage)
     load_silver(warehouse, Layers.of(spark, data_dir).deliveries)
     return warehouse
@@ -105,7 +106,8 @@ def orphan_child_events(
     trusted_ids = materialize(layers.known_keys(TRANSACTIONS, named))
 
     def quarantine(entity: Entity) -> DataFrame:
-        checked = silver.check_parents(layers.latest(entity), entity, lambda _: trusted_ids)
+        bronze = partial(layers.deliveries, entity)
+        checked = silver.checked_winners(bronze, entity, lambda _: trusted_ids)
         table = warehouse.orphans(entity)
         table.replace(silver.stamped(orphans(checked)))
         return event_listing(entity, table.read(), "_batch_id", REASON)
@@ -126,16 +128,18 @@ def orphan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silver_load(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
+def silver_load(
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD, storage: str | None = None
+) -> DataFrame:
     """Report every merge of three runs: the first load, the later batches, and a rerun.
 
     The rerun shows that the merge is idempotent: it must insert and update nothing.
     """
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, storage)
     reports = []
     for run, as_of in enumerate((first_load, None, None), start=1):
         report = load_silver(warehouse, Layers.of(spark, data_dir, as_of).deliveries)
-        reports.append(report.selectExpr(f"{run} AS run", "*"))
+        reports.append(report.selectExpr(f"{run} AS run", "*").drop("merge_keys"))
     return union_all(reports)
 
 
@@ -150,13 +154,13 @@ def silver_integrity_tests(
 
 
 def merge_transactions(
-    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD, storage: str | None = None
 ) -> DataFrame:
     """Merge the later batches into the stored transactions, and show what happened to each.
 
     A row is inserted, updated or unchanged. It is kept if only the stored table has it.
     """
-    rows = _merged(spark, data_dir, first_load, TRANSACTIONS, Layers.trusted)
+    rows = _merged(spark, data_dir, first_load, storage, TRANSACTIONS, Layers.trusted)
     return rows.select(
         "transacao_id",
         ACTION,
@@ -171,13 +175,13 @@ def merge_transactions(
 
 
 def merge_account_history(
-    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD, storage: str | None = None
 ) -> DataFrame:
     """Merge the later batches into the stored account history, and show each version's fate.
 
     A version is updated when a later one closes it, or when a late one shifts its number.
     """
-    rows = _merged(spark, data_dir, first_load, ACCOUNTS, Layers.history)
+    rows = _merged(spark, data_dir, first_load, storage, ACCOUNTS, Layers.history)
     return rows.select(
         "conta_id", ACTION, "operacao_cdc", "saldo", *VALIDITY_COLUMNS, "_batch_id", RECORD_HASH
     )
@@ -187,16 +191,17 @@ def _merged(
     spark: SparkSession,
     data_dir: str,
     first_load: date,
+    storage: str | None,
     entity: Entity,
     silver_rows: Callable[[Layers, Entity], DataFrame],
 ) -> DataFrame:
     def source(as_of: date | None) -> DataFrame:
         return silver.stamped(silver_rows(Layers.of(spark, data_dir, as_of), entity))
 
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, storage)
     _, current = together(
         spark,
         lambda: merge_into_silver(warehouse, entity, source(first_load)),
         lambda: materialize(source(None)),
     )
-    return merge_into_silver(warehouse, entity, current).rows_with_action()
+    return merge_into_silver(warehouse, entity, current).rows

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with a replay of the stored feeds.
 
-The rows come in several deliveries and out of order, and a job is stopped after each delivery.
+The rows come in several deliveries and out of order, and a job is stopped after each delivery. Run
+again on the same ``storage``, a query resumes its replay and delivers no row twice.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from lastro.streaming.layers import event_upsert_job, history_job, landing_job,
 from lastro.streaming.replay import replay, replay_files
 
 
-def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_files(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Load transaction files as they land, each once, and return the Landing table."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, storage)
     folder = DropFolder(spark)
     job = landing_job(warehouse, folder, TRANSACTIONS)
     replay_files(job, Feeds(spark, data_dir).archived_lines(), folder)
@@ -32,56 +35,67 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.landing(TRANSACTIONS).read().select(*TRANSACTIONS.columns, *lineage)
 
 
-def stream_validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_transactions(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Validate transactions as they arrive, and count the stored verdicts per batch."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, storage)
     job = partial(validation_job, warehouse, TRANSACTIONS)
-    replay(job, Feeds(spark, data_dir).landing(TRANSACTIONS))
+    replay(job, warehouse.inbox("validation"), Feeds(spark, data_dir).landing(TRANSACTIONS))
     return validation.count_verdicts(warehouse, TRANSACTIONS)
 
 
-def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_transactions(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Keep the trusted transactions current from repeated, corrected and late deliveries."""
-    warehouse, layers = Warehouse(spark), Layers.of(spark, data_dir)
+    warehouse, layers = Warehouse(spark, storage), Layers.of(spark, data_dir)
     parents = (ACCOUNTS, CARDS)
     keys = for_each(spark, parents, lambda parent: materialize(layers.known_keys(parent)))
     job = partial(event_upsert_job, warehouse, TRANSACTIONS, dict(zip(parents, keys)).get)
-    replay(job, layers.landing(TRANSACTIONS))
+    replay(job, warehouse.inbox("transactions"), layers.landing(TRANSACTIONS))
     return warehouse.silver(TRANSACTIONS).read().drop(silver.PROCESSED_AT)
 
 
-def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_history(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Keep the account history from changes that arrive out of order."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, storage)
     job = partial(history_job, warehouse, ACCOUNTS)
-    replay(job, Feeds(spark, data_dir).landing(ACCOUNTS))
+    replay(job, warehouse.inbox("accounts"), Feeds(spark, data_dir).landing(ACCOUNTS))
     return warehouse.silver(ACCOUNTS).read().drop(silver.PROCESSED_AT)
 
 
-def stream_hourly_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_freshness(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Per hour of intake, how many transaction rows came and how late they were."""
-    warehouse = Warehouse(spark)
-    replay(partial(monitors.freshness_job, warehouse), Feeds(spark, data_dir).landing(TRANSACTIONS))
+    warehouse = Warehouse(spark, storage)
+    job = partial(monitors.freshness_job, warehouse)
+    replay(job, warehouse.inbox("freshness"), Feeds(spark, data_dir).landing(TRANSACTIONS))
     return warehouse.audit(monitors.FRESHNESS).read()
 
 
-def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_alerts(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Alert on the severe risk events that come within an hour of their transaction.
 
     Either may arrive first, and a repeated delivery raises no second alert.
     """
-    warehouse, feeds = Warehouse(spark), Feeds(spark, data_dir)
+    warehouse, feeds = Warehouse(spark, storage), Feeds(spark, data_dir)
     job = partial(monitors.risk_alert_job, warehouse)
-    replay(job, feeds.landing(TRANSACTIONS), feeds.landing(RISK_EVENTS))
+    replay(job, warehouse.inbox("alerts"), feeds.landing(TRANSACTIONS), feeds.landing(RISK_EVENTS))
     return warehouse.gold(monitors.ALERTS).read()
 
 
-def stream_denied_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_denied_bursts(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
     """Find the runs of three or more denied attempts on an account.
 
     Attempts at most five minutes apart form a run, as when someone tries out a stolen card.
     """
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, storage)
     job = partial(monitors.denied_burst_job, warehouse)
-    replay(job, Feeds(spark, data_dir).landing(TRANSACTIONS))
+    replay(job, warehouse.inbox("denials"), Feeds(spark, data_dir).landing(TRANSACTIONS))
     return monitors.denied_bursts(warehouse)

@@ -19,7 +19,7 @@ def publish_catalog(
     """Create a database per area with a view per table, and list what those databases hold.
 
     A view shows its table as it is now, so publishing after the quality gate keeps readers on
-    the last good build. A table that was appended to or merged into is compacted first.
+    the last good build. No row is copied.
     """
     spark, listings = warehouse.spark, []
     for area in areas:
@@ -33,8 +33,11 @@ def publish_catalog(
 
 def _select(table: Table) -> str:
     """The statement that reads a table with nothing but Spark."""
-    folder = Location(table.spark, table.compact().qualified())
-    source = "range(0)" if folder.is_empty() else f"parquet.{quoted(folder.pattern)}"
+    source = "range(0)"
+    if table.read().inputFiles():
+        root = Location(table.spark, table.location.qualified())
+        folders = f"{root.pattern}/{{{','.join(table.version.folders)}}}"
+        source = f"parquet.{quoted(folders)} WITH ('mergeSchema' = 'true')"
     stored = table.spark.sql(f"SELECT * FROM {source}").columns
     columns = (
         f"CAST({quoted(column.name) if column.name in stored else 'NULL'}"

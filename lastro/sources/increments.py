@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lastro.sources.tables import Staged, Table
+from lastro.sources.tables import Staged, Table, partition_of
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,17 @@ class Increment:
         """Append ``rows``, unless an earlier attempt has."""
         if not self.is_in(table):
             staged = rows if isinstance(rows, Staged) else table.stage(rows)
-            table.append(staged, **self.label, **{f"{self.job}_folder": staged.folder})
+            table.append(staged, **self.label, **{f"{self.job}_folders": staged.folders})
 
     def rows_in(self, table: Table) -> DataFrame:
         """The rows that ``append_once`` has added to ``table``."""
-        return table.read_folder(table.labels[f"{self.job}_folder"])
+        return table.read_folders(table.labels[f"{self.job}_folders"])
+
+    def rows_before(self, table: Table) -> DataFrame:
+        """The rows of ``table`` without those that ``append_once`` may have added."""
+        own = table.labels[f"{self.job}_folders"] if self.is_in(table) else ()
+        return table.read_folders([folder for folder in table.version.folders if folder not in own])
+
+    def partitions_in(self, table: Table) -> set[str]:
+        """The partitions of ``table`` that ``append_once`` has added rows to."""
+        return set(map(partition_of, table.labels[f"{self.job}_folders"]))

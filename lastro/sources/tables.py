@@ -1,45 +1,40 @@
-"""Parquet tables that readers see wholly before or wholly after a write.
+"""Tables of plain Parquet that readers see wholly before or wholly after a write.
 
 Spark writes every change into a new folder. The change takes effect when a small numbered JSON
 file that lists the table's folders appears. A write that stops halfway leaves a folder that no
-such file lists, so nobody reads it. Nothing is changed in place, and nothing is removed.
+such file lists, so nobody reads it. Any Parquet reader gets the table from the listed folders.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lastro.functions.sql import literal, quoted
-from lastro.operators.changes import ACTION, BEFORE, DELETE, INSERT, join_on_keys
+from lastro.functions.sql import quoted
 from lastro.operators.frames import derive
 from lastro.runtime.files import Location
 
-# Beyond this number of parts or of patches, the smaller half of them is rewritten as one folder.
-MAX_FOLDERS = 32
+# The one partition of a table that has no partitioning.
+WHOLE = "all"
 
-# If by then the patches make up this share of the table's bytes, the whole table is rewritten.
-MAX_PATCH_SHARE = 0.2
-
-# In the rows of a merge: the version that they were staged for, and whether they delete their key.
-_WRITTEN_IN = "_written_in"
-_DELETES = "_deletes"
+_PART = "part"
+_SET_APART = "apart"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table's folders. A row in ``patches`` replaces or deletes the earlier rows of its key."""
+    """A table's folders. ``origin`` is the number of the version that last replaced them all."""
 
     number: int = 0
+    origin: int = 1
     schema: dict = field(default_factory=dict)
-    parts: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    keys: Sequence[str] = ()
+    partitioning: str | None = None
+    folders: Sequence[str] = ()
     labels: Mapping = field(default_factory=dict)
 
 
@@ -47,162 +42,134 @@ class Version:
 class Staged:
     """Rows that are written in a table's folder, but are not yet part of the table."""
 
-    folder: str
+    folders: Sequence[str]
     rows: DataFrame
 
     def without(self, *columns: str) -> Staged:
-        return Staged(self.folder, self.rows.drop(*columns))
-
-
-@dataclass(frozen=True)
-class StagedChanges:
-    """Staged inserts, and apart from them the updates and deletes, which alone burden a reader."""
-
-    inserts: Staged
-    others: Staged
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.inserts.rows.union(self.others.rows)
+        return Staged(self.folders, self.rows.drop(*columns))
 
 
 class Table:
     """A table as of when this object was made, plus the writes made through it.
 
-    If someone else has written in between, the next write raises ``FileExistsError`` and has no
-    effect. Labels are notes that take effect together with a write; ``stamp`` is added to each.
+    ``partitioning`` is an expression that names each row's partition in letters and digits. It is
+    fixed by the first write. If someone else has written in between, the next write raises
+    ``FileExistsError`` and has no effect. Labels are notes that take effect together with a write;
+    ``stamp`` is added to each.
     """
 
-    def __init__(self, location: Location, stamp: Mapping | None = None):
+    def __init__(
+        self, location: Location, stamp: Mapping | None = None, partitioning: str | None = None
+    ):
         self.location = location
         self.spark = location.spark
         self.name = location.path.rpartition("/")[2]
         self._stamp = stamp or {}
-        self._version = Version()
+        self.version = Version(partitioning=partitioning)
         if latest := (location / "versions").last_name("*.json"):
-            self._version = Version(**json.loads((location / "versions" / latest).read_text()))
+            self.version = Version(**json.loads((location / "versions" / latest).read_text()))
 
     @property
     def exists(self) -> bool:
-        return self._version.number > 0
+        return self.version.number > 0
 
     @property
     def labels(self) -> Mapping:
-        return self._version.labels
+        return self.version.labels
 
     @property
     def schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.location.path}")
-        return StructType.fromJson(self._version.schema)
-
-    def read(self) -> DataFrame:
-        """The rows of this version. Later writes don't affect the returned DataFrame."""
-        version = self._version
-        if len(version.parts) <= 1 and not version.patches:
-            return self._scan(version.parts, self.schema)
-
-        # Only the first part may be partitioned, and one scan can't take two layouts.
-        later = self._scan_with_changes([*version.parts[1:], *version.patches])
-        first = self._scan_with_changes(version.parts[:1])
-        rows = first.union(later.where(f"{_DELETES} IS NOT TRUE"))
-        if version.patches:
-            patched = self._scan_with_changes(version.patches).selectExpr(
-                *map(quoted, version.keys), f"{_WRITTEN_IN} AS _patched_in"
-            )
-            is_outdated = f"coalesce({_WRITTEN_IN}, 0) < _patched_in"
-            rows = join_on_keys(rows, patched, version.keys, "left_anti", also=is_outdated)
-        return rows.drop(_WRITTEN_IN, _DELETES)
-
-    def read_folder(self, folder: str) -> DataFrame:
-        """The rows of one write."""
-        return self._scan([folder], self.schema)
+        return StructType.fromJson(self.version.schema)
+
+    @property
+    def partition_of_row(self) -> str:
+        return f"string({self.version.partitioning or repr(WHOLE)})"
+
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(partition_of, self.version.folders))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong in."""
+        return set(rows.selectExpr(f"collect_set({self.partition_of_row})").first()[0])
+
+    def paths(self) -> list[str]:
+        """The folders that hold the table's rows, for any reader of Parquet."""
+        return [(self.location / folder).path for folder in self.version.folders]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Later writes don't affect the DataFrame."""
+        wanted = self.partitions if partitions is None else partitions
+        return self.read_folders([f for f in self.version.folders if partition_of(f) in wanted])
+
+    def read_folders(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        paths = [(self.location / folder).pattern for folder in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists:
-            self._commit(Version(schema=schema.jsonValue()), {})
+            self._commit(replace(self.version, schema=schema.jsonValue()), {})
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
-        """Write rows without effect on the table, so that they can be checked first."""
-        folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet((self.location / folder).path)
-        return Staged(folder, self._scan([folder], rows.schema))
-
-    def stage_apart(self, rows: DataFrame, condition: str) -> tuple[Staged, Staged]:
-        """Stage the rows that meet ``condition`` and the others, in one pass."""
-        both = self.stage(derive(rows, meets=f"({condition}) IS TRUE"), ["meets"])
-
-        def side(meets: str) -> Staged:
-            folder = f"{both.folder}/meets={meets}"
-            (self.location / folder).make_folder()
-            return Staged(folder, self._scan([folder], rows.schema))
-
-        return side("true"), side("false")
-
-    def stage_changes(self, changes: DataFrame) -> StagedChanges:
-        """Stage the output of ``changes_between`` for ``patch``."""
-        marked = changes.drop(BEFORE).selectExpr(
-            "*",
-            f"{self._version.number + 1}L AS {_WRITTEN_IN}",
-            f"{ACTION} = {literal(DELETE)} AS {_DELETES}",
-        )
-        return StagedChanges(*self.stage_apart(marked, f"{ACTION} = {literal(INSERT)}"))
+        """Write rows without effect on the table, so that they can be checked first.
+
+        ``partition_by`` lays out a table that is only ever replaced whole by some of its columns.
+        """
+        folder, schema = f"rows-{uuid.uuid4().hex}", rows.schema
+        target = self.location / folder
+        if self.version.partitioning is None or partition_by:
+            rows.write.partitionBy(*partition_by).parquet(target.path)
+            folders = [folder]
+        else:
+            derive(rows, part=self.partition_of_row).write.partitionBy(_PART).parquet(target.path)
+            folders = [f"{folder}/{name}" for name in target.names()]
+        return Staged(folders, self.read_folders(folders, schema))
+
+    def stage_apart(self, rows: DataFrame, condition: str) -> tuple[Staged, DataFrame]:
+        """Stage the rows that meet ``condition``, and store the others beside them in one pass."""
+        part = f"if({condition}, {self.partition_of_row}, '{_SET_APART}')"
+        [both] = self.stage(derive(rows, part=part), [_PART]).folders
+        folders = [f"{both}/{name}" for name in (self.location / both).names()]
+        meeting = [folder for folder in folders if partition_of(folder) != _SET_APART]
+        others = self.read_folders([f for f in folders if f not in meeting], rows.schema)
+        return Staged(meeting, self.read_folders(meeting, rows.schema)), others
 
     def replace(self, rows: DataFrame | Staged, **labels) -> None:
         """Make ``rows``, with their schema, the table's whole content."""
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        self._commit(Version(schema=staged.rows.schema.jsonValue(), parts=[staged.folder]), labels)
+        schema, origin = staged.rows.schema.jsonValue(), self.version.number + 1
+        fresh = replace(self.version, origin=origin, schema=schema, labels={})
+        self._commit(replace(fresh, folders=staged.folders), labels)
 
     def append(self, rows: DataFrame | Staged, **labels) -> None:
         """Add ``rows``. Columns that are new to the table are null in its earlier rows."""
+        self.replace_partitions((), rows, **labels)
+
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame | Staged, **labels
+    ) -> None:
+        """Drop some partitions and add ``rows``. The files of all other partitions stay."""
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        schema, parts = self._widened(staged.rows), self._extended(self._version.parts, staged)
-        self._commit(replace(self._version, schema=schema, parts=parts), labels)
-        self._limit_folders()
-
-    def patch(self, changes: DataFrame | StagedChanges, keys: Sequence[str], **labels) -> None:
-        """Apply the output of ``changes_between``. Only the changed rows are written."""
-        version = self._version
-        if version.patches and list(keys) != list(version.keys):
-            raise ValueError(f"{self.name} is keyed by {version.keys}; compact it to change that")
-        staged = changes if isinstance(changes, StagedChanges) else self.stage_changes(changes)
-        version = replace(
-            version,
-            schema=self._widened(staged.inserts.rows.drop(ACTION, _WRITTEN_IN, _DELETES)),
-            parts=self._extended(version.parts, staged.inserts),
-            patches=self._extended(version.patches, staged.others),
-            keys=list(keys),
-        )
-        self._commit(version, labels)
-        self._limit_folders()
+        kept = [f for f in self.version.folders if partition_of(f) not in partitions]
+        schema, folders = self._widened(staged.rows), [*kept, *staged.folders]
+        self._commit(replace(self.version, schema=schema, folders=folders), labels)
 
     def label(self, **labels) -> None:
         """Change labels and leave the rows as they are."""
-        self._commit(self._version, labels)
-
-    def compact(self) -> Location:
-        """Make the table one folder of plain Parquet, unless it is one, and return that folder."""
-        if len(self._version.parts) != 1 or self._version.patches:
-            self.replace(self.read(), **self.labels)
-        return self.location / self._version.parts[0]
+        self._commit(self.version, labels)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of unfinished writes, for a retention policy."""
-        used = {path.partition("/")[0] for path in (*self._version.parts, *self._version.patches)}
-        unused = set(self.location.names()) - used - {"versions"}
-        return [(self.location / name).path for name in sorted(unused)]
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [(self.location / folder).pattern for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
-
-    def _scan_with_changes(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders, self.schema.add(_WRITTEN_IN, "long").add(_DELETES, "boolean"))
-
-    def _extended(self, folders: Sequence[str], staged: Staged) -> Sequence[str]:
-        return folders if (self.location / staged.folder).is_empty() else [*folders, staged.folder]
+        """Folders of replaced rows and of unfinished writes, for a retention policy."""
+        used = set(self.version.folders)
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = set(self.location.names()) - partly_used - {"versions"}
+        found |= {f"{f}/{name}" for f in partly_used for name in (self.location / f).names()}
+        return [(self.location / folder).path for folder in sorted(found - used)]
 
     def _widened(self, rows: DataFrame) -> dict:
         """The table's schema plus the new columns of ``rows``. Types never change this way."""
@@ -214,28 +181,14 @@ class Table:
                 raise TypeError(f"{column.simpleString()} doesn't fit the stored {self.name}")
         return schema.jsonValue()
 
-    def _limit_folders(self) -> None:
-        """Keep reads cheap, at a cost that follows the recent writes and not the table's size."""
-        parts, patches = self._version.parts, self._version.patches
-        if max(len(parts), len(patches)) <= MAX_FOLDERS:
-            return
-        size = {folder: (self.location / folder).size() for folder in (*parts, *patches)}
-        if sum(map(size.get, patches)) > MAX_PATCH_SHARE * sum(size.values()):
-            self.compact()
-            return
-
-        def fewer(folders: Sequence[str]) -> Sequence[str]:
-            if len(folders) <= MAX_FOLDERS:
-                return folders
-            small = sorted(folders[1:], key=size.get)[: len(folders) // 2 + 1]
-            united = self.stage(self._scan_with_changes(small))
-            return [*(folder for folder in folders if folder not in small), united.folder]
-
-        self._commit(replace(self._version, parts=fewer(parts), patches=fewer(patches)), {})
-
     def _commit(self, version: Version, labels: Mapping) -> None:
         labels = {**version.labels, **self._stamp, **labels}
-        version = replace(version, number=self._version.number + 1, labels=labels)
+        version = replace(version, number=self.version.number + 1, labels=labels)
         file = self.location / f"versions/{version.number:010d}.json"
         file.write_new(json.dumps(asdict(version)))
-        self._version = version
+        self.version = version
+
+
+def partition_of(folder: str) -> str:
+    """The partition whose rows a table's folder holds."""
+    return folder.partition(f"/{_PART}=")[2] or WHOLE

@@ -1,4 +1,7 @@
-"""Merge rows into a table by key, such that merging them again changes nothing."""
+"""Merge rows into a table by key, such that merging them again changes nothing.
+
+Only the partitions that lose or change a row are written again. New rows are added to theirs.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +11,35 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.functions.sql import literal
+from lastro.functions.sql import literal, one_of
 from lastro.operators.changes import (
     ACTION,
+    BEFORE,
     INSERT,
+    IS_WRITTEN,
     KEPT,
-    UNCHANGED,
     UPDATE,
-    changes_between,
-    join_on_keys,
+    merged_rows,
+    without_keys,
 )
 from lastro.operators.checks import FAIL, PASS
 from lastro.operators.dedup import key_census
-from lastro.operators.frames import derive, report_frame
+from lastro.operators.frames import derive, report_frame, union_all
+from lastro.operators.lookups import candidates
 from lastro.runtime.concurrency import together
-from lastro.sources.tables import Staged, Table
+from lastro.runtime.scratch import materialize
+from lastro.sources.tables import WHOLE, Staged, Table
 
 _COUNTS_SCHEMA = (
     "table_name string, operation string, source_count bigint, inserted bigint, updated bigint,"
-    " target_count bigint, duplicated_target_keys bigint"
+    " target_count bigint, duplicated_target_keys bigint, merge_keys string"
 )
 
+_CAME_FROM = "_came_from"
+
 
 class RepeatedKeys(ValueError):
-    """The source has several rows for one key, so the merge would be ambiguous."""
+    """The source or the table has several rows for one key, so the merge would be ambiguous."""
 
 
 class MergeCounts(NamedTuple):
@@ -44,25 +52,15 @@ class MergeCounts(NamedTuple):
     updated: int
     target_count: int
     duplicated_target_keys: int
+    merge_keys: str
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What one merge did. ``stored`` is the table right after it."""
+    """What one merge did. ``rows`` is the table right after it, with the action on each row."""
 
     counts: MergeCounts
-    keys: Sequence[str]
-    source: DataFrame
-    changes: DataFrame
-    stored: DataFrame
-
-    def rows_with_action(self) -> DataFrame:
-        """Every stored row, with what the merge did to it."""
-        offered = self.source.selectExpr(*self.keys, f"{literal(UNCHANGED)} AS _otherwise")
-        rows = join_on_keys(self.stored, self.changes.select(*self.keys, ACTION), self.keys, "left")
-        rows = join_on_keys(rows, offered, self.keys, "left")
-        action = f"coalesce({ACTION}, _otherwise, {literal(KEPT)})"
-        return derive(rows, **{ACTION: action}).drop("_otherwise")
+    rows: DataFrame
 
 
 def upsert(
@@ -71,7 +69,9 @@ def upsert(
     """Insert new keys, update the rows that differ outside ``ignore``, and keep all others.
 
     The first load creates the table; rows that are staged in it are then not written again. Later
-    merges read ``source`` twice, so it should be stored rows.
+    merges read ``source`` several times, so it should be stored rows. A scan of the table's keys
+    finds the partitions to compare. Keys that repeat on either side raise ``RepeatedKeys``, and the
+    table stays as it was.
     """
     if not keys:
         raise ValueError(f"a merge into {table.name} needs at least one key column")
@@ -80,20 +80,46 @@ def upsert(
         return _first_load(table, staged, keys)
 
     rows = source.rows if isinstance(source, Staged) else source
-    source_count, changes = together(
+    source_count, matched = together(
         table.spark,
-        lambda: _count_unique(rows, keys, table),
-        lambda: table.stage_changes(changes_between(table.read(), rows, keys, ignore)),
+        lambda: _count_unique(rows, keys, f"the source of {table.name}"),
+        lambda: table.partitions_of(candidates(table.read(), rows, *keys)),
     )
-    table.patch(changes, keys)
-
-    stored = table.read()
-    actions = (f"count_if({ACTION} = {literal(action)})" for action in (INSERT, UPDATE))
-    changed, census = together(
-        table.spark, changes.rows.selectExpr(*actions).first, key_census(stored, keys).first
+    target = derive(table.read(matched | {WHOLE}), **{_CAME_FROM: table.partition_of_row})
+    merged = materialize(merged_rows(target, rows, keys, ignore))
+    unmatched = derive(table.read(table.partitions - matched - {WHOLE}), **{ACTION: literal(KEPT)})
+    inserted, updated, touched = merged.selectExpr(
+        f"count_if({ACTION} = {literal(INSERT)})",
+        f"count_if({ACTION} = {literal(UPDATE)})",
+        f"collect_set({_CAME_FROM}) FILTER (WHERE {ACTION} = {literal(UPDATE)})",
+    ).first()
+
+    after, rewritten = union_all([merged.drop(_CAME_FROM), unmatched]), [*touched, WHOLE]
+    written = merged.where(f"{IS_WRITTEN} OR {one_of(_CAME_FROM, rewritten)}")
+    target_count, staged = together(
+        table.spark,
+        lambda: _count_unique(after, keys, table.name),
+        lambda: table.stage(written.drop(_CAME_FROM, ACTION)) if inserted or updated else None,
     )
-    counts = MergeCounts(table.name, "MERGE", source_count, *changed, *census)
-    return MergeResult(counts, keys, rows, changes.rows, stored)
+    if staged:
+        table.replace_partitions(rewritten, staged)
+    else:
+        table.label()
+    counts = (source_count, inserted, updated, target_count, 0)
+    return MergeResult(MergeCounts(table.name, "MERGE", *counts, ", ".join(keys)), after)
+
+
+def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str], **labels) -> None:
+    """Apply the stored output of ``changes_between``, in one write."""
+    outdated = changes.where(f"{ACTION} <> {literal(INSERT)}").select(f"{BEFORE}.*")
+    unchanged, touched = together(table.spark, changes.isEmpty, lambda: table.partitions_of(outdated))
+    if unchanged:
+        table.label(**labels)
+        return
+    rewritten = touched | {WHOLE}
+    remaining = without_keys(table.read(rewritten), outdated, keys)
+    added = changes.where(IS_WRITTEN).drop(ACTION, BEFORE)
+    table.replace_partitions(rewritten, union_all([remaining, added]), **labels)
 
 
 def merge_report(spark: SparkSession, merges: Iterable[MergeCounts]) -> DataFrame:
@@ -104,15 +130,14 @@ def merge_report(spark: SparkSession, merges: Iterable[MergeCounts]) -> DataFram
 
 def _first_load(table: Table, source: Staged, keys: Sequence[str]) -> MergeResult:
     """The source's files become the table, so checking them checks both."""
-    count = _count_unique(source.rows, keys, table)
+    count = _count_unique(source.rows, keys, f"the source of {table.name}")
     table.replace(source)
-    counts = MergeCounts(table.name, "INITIAL_LOAD", count, count, 0, count, 0)
-    changes = derive(source.rows, **{ACTION: literal(INSERT)})
-    return MergeResult(counts, keys, source.rows, changes, table.read())
+    counts = MergeCounts(table.name, "INITIAL_LOAD", count, count, 0, count, 0, ", ".join(keys))
+    return MergeResult(counts, derive(source.rows, **{ACTION: literal(INSERT)}))
 
 
-def _count_unique(source: DataFrame, keys: Sequence[str], table: Table) -> int:
-    count, repeated = key_census(source, keys).first()
+def _count_unique(rows: DataFrame, keys: Sequence[str], holder: str) -> int:
+    count, repeated = key_census(rows, keys).first()
     if repeated:
-        raise RepeatedKeys(f"the source of {table.name} repeats {repeated} values of {list(keys)}")
+        raise RepeatedKeys(f"{holder} repeats {repeated} values of {', '.join(keys)}")
     return count

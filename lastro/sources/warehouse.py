@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.entities import Entity
+from lastro.functions.months import month_of, quarter_end_of
 from lastro.functions.sql import literal
 from lastro.operators.frames import union_all
 from lastro.runtime.files import Location
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 AREAS = ("landing", "bronze", "silver", "gold", "quarantine", "audit")
 
+# The partition of a history that holds every key's last version.
+CURRENT = "current"
+
 
 class Warehouse:
     """Tables under ``root/AREA/NAME``; without a root, in a new scratch folder for a trial run.
@@ -46,8 +50,8 @@ class Warehouse:
         for area in AREAS:
             (self.root / area).make_folder()
 
-    def table(self, area: str, name: str) -> Table:
-        return Table(self.root / area / name, self.stamp)
+    def table(self, area: str, name: str, partitioning: str | None = None) -> Table:
+        return Table(self.root / area / name, self.stamp, partitioning)
 
     def tables(self, area: str, prefix: str = "") -> list[Table]:
         """The area's tables whose names start with ``prefix``."""
@@ -81,24 +85,34 @@ class Warehouse:
     def rejected(self, entity: Entity) -> Table:
         return self.table("quarantine", f"quarantine_{entity.name}")
 
+    def released(self, entity: Entity) -> Table:
+        return self.table("quarantine", f"released_{entity.name}")
+
     def bronze(self, entity: Entity) -> Table:
         return self.table("bronze", f"bronze_{entity.name}")
 
     def silver(self, entity: Entity) -> Table:
-        return self.table("silver", f"silver_{entity.subject}")
+        """Events lie by month. Versions lie by the quarter of their end, or with the current."""
+        by_end = f"coalesce(string({quarter_end_of('vigencia_fim')}), {literal(CURRENT)})"
+        partitioning = by_end if entity.is_change_log else month_of(entity.event_time)
+        return self.table("silver", f"silver_{entity.subject}", partitioning)
 
     def orphans(self, entity: Entity) -> Table:
         return self.table("quarantine", f"quarantine_{entity.name}_referencia")
 
-    def gold(self, name: str) -> Table:
-        return self.table("gold", name)
+    def gold(self, name: str, partitioning: str | None = None) -> Table:
+        return self.table("gold", name, partitioning)
 
     def audit(self, name: str) -> Table:
         return self.table("audit", name)
 
-    def state(self, name: str) -> Table:
-        """A table in which a streaming job remembers what it has seen."""
-        return self.table("streams", name)
+    def state(self, name: str, partitioning: str | None = None) -> Table:
+        """A table in which a stream or an incremental load remembers what it has seen."""
+        return self.table("streams", name, partitioning)
+
+    def inbox(self, name: str) -> Location:
+        """Where the deliveries of a replayed stream lie."""
+        return self.root / "streams" / "inboxes" / name
 
     def new_model_path(self, name: str) -> str:
         """Where to store a newly trained model. The folders of a name sort by training time."""

@@ -6,6 +6,7 @@ gets an increment twice: it either merges by key, or labels its write with the i
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.runtime.scratch import materialize, scratch_scope
-from lastro.runtime.session import settings
 from lastro.sources.increments import Increment
 from lastro.sources.warehouse import Warehouse
 
@@ -39,11 +39,24 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         progress = self.warehouse.root / "streams" / self.name
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        with settings(self.stream.sparkSession, self.config):
-            return writer.trigger(**trigger).start(checkpointLocation=progress.path)
+        stream = _in_own_session(self.stream, self.config) if self.config else self.stream
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
+        return writer.trigger(**trigger).start(checkpointLocation=progress.path)
 
     def _process(self, rows: DataFrame, number: int) -> None:
         """The increment is read once. The rest are batch plans in the warehouse's own session."""
         with scratch_scope():
             self.apply(materialize(rows, self.warehouse.spark), Increment(self.name, number))
+
+
+def _in_own_session(stream: DataFrame, config: Mapping[str, str]) -> DataFrame:
+    """The same stream with other settings, which no job of its session gets to see."""
+    shared = stream.sparkSession
+    own, view = shared.newSession(), f"stream_{uuid.uuid4().hex}"
+    for name, value in (shared.conf.getAll | dict(config)).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

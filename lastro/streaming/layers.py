@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 
 from lastro.entities import Entity
 from lastro.plans import incremental, silver
-from lastro.plans.bronze import to_bronze
-from lastro.plans.validation import copies_matter, valid_rows, well_formed
-from lastro.runtime.scratch import materialize
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.increments import Increment
 from lastro.sources.warehouse import Warehouse
@@ -38,21 +35,18 @@ def event_upsert_job(
 ) -> StreamJob:
     """Keep each id's winning row in the entity's Silver table, or with its orphans."""
 
-    def apply(rows: DataFrame, _: Increment) -> None:
-        incremental.upsert_events(warehouse, entity, _bronze(rows, entity), known)
+    def apply(rows: DataFrame, increment: Increment) -> None:
+        valid = incremental.valid_deliveries(warehouse, entity, rows, increment)
+        incremental.upsert_events(warehouse, entity, valid, known)
 
-    return StreamJob(f"silver_{entity.name}", warehouse, well_formed(stream, entity), apply)
+    return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)
 
 
 def history_job(warehouse: Warehouse, entity: Entity, stream: DataFrame) -> StreamJob:
     """Keep the version history of a change log whose rows come in any order."""
 
-    def apply(rows: DataFrame, _: Increment) -> None:
-        incremental.extend_history(warehouse, entity, _bronze(rows, entity))
+    def apply(rows: DataFrame, increment: Increment) -> None:
+        valid = incremental.valid_deliveries(warehouse, entity, rows, increment)
+        incremental.extend_history(warehouse, entity, valid)
 
-    return StreamJob(f"silver_{entity.name}", warehouse, well_formed(stream, entity), apply)
-
-
-def _bronze(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Well-formed rows as Silver needs them."""
-    return to_bronze(materialize(valid_rows(rows, entity)) if copies_matter(rows) else rows, entity)
+    return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from lastro.entities import RISK_EVENTS, TRANSACTIONS, Entity
 from lastro.functions.measures import delay_seconds, is_late, to_hours
+from lastro.functions.months import month_of, months_around
 from lastro.functions.sql import one_of
 from lastro.operators.changes import changes_between
 from lastro.operators.frames import derive, summarize, union_all
@@ -13,10 +14,11 @@ from lastro.operators.intervals import join_within, merge_runs, runs_of
 from lastro.operators.lookups import candidates
 from lastro.plans.bronze import typed
 from lastro.plans.validation import well_formed
-from lastro.runtime.concurrency import for_each
+from lastro.runtime.concurrency import together
 from lastro.runtime.scratch import materialize
 from lastro.sources.increments import Increment
 from lastro.sources.tables import Staged, Table
+from lastro.sources.upsert import apply_changes
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.jobs import StreamJob
 
@@ -55,7 +57,7 @@ def freshness_job(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
 
     def apply(rows: DataFrame, _: Increment) -> None:
         table = warehouse.audit(FRESHNESS)
-        table.patch(changes_between(table.read(), rows, ["hora"]), ["hora"])
+        apply_changes(table, materialize(changes_between(table.read(), rows, ["hora"])), ["hora"])
 
     few_stores = {"spark.sql.shuffle.partitions": str(_FRESHNESS_STATE_STORES)}
     return StreamJob(FRESHNESS, warehouse, hourly, apply, output_mode="update", config=few_stores)
@@ -67,7 +69,8 @@ def risk_alert_job(
     """Append an alert for each severe event within ``seconds`` after its transaction.
 
     Either side may come first, by any margin. What was seen is therefore kept in tables, where a
-    join of two streams would need a watermark to bound its state. Only new rows are matched.
+    join of two streams would need a watermark to bound its state. Only new rows are matched, and
+    only with the months that they can reach.
     """
     causes = _sound(transactions, TRANSACTIONS).select(*_ALERT_TRANSACTION)
     events = _sound(risk_events, RISK_EVENTS).select(*_ALERT_EVENT)
@@ -78,22 +81,32 @@ def risk_alert_job(
         pairs = join_within(earlier, later, "transacao_id", *times, seconds)
         return pairs.select("evento_risco_id", *_ALERT_TRANSACTION, "nivel_risco", "data_evento")
 
-    warehouse.gold(ALERTS).create(alerts(causes, events).schema)
+    by_cause, by_event = month_of(TRANSACTIONS.event_time), month_of(RISK_EVENTS.event_time)
+    warehouse.gold(ALERTS, by_cause).create(alerts(causes, events).schema)
 
     def apply(rows: DataFrame, increment: Increment) -> None:
-        def remember(name: str, side: DataFrame) -> tuple[DataFrame, DataFrame]:
-            seen = warehouse.state(name)
+        seen_causes = warehouse.state(ALERT_TRANSACTIONS, by_cause)
+        seen_events = warehouse.state(ALERT_EVENTS, by_event)
+
+        def remember(seen: Table, side: DataFrame, reach: str) -> tuple[DataFrame, list[str]]:
             increment.append_once(seen, side.distinct())
-            return increment.rows_in(seen), seen.read()
-
-        sides = {
-            ALERT_TRANSACTIONS: rows.where("evento_risco_id IS NULL").select(*_ALERT_TRANSACTION),
-            ALERT_EVENTS: rows.where("evento_risco_id IS NOT NULL").select(*_ALERT_EVENT),
-        }
-        (new_causes, all_causes), (new_events, all_events) = for_each(
-            warehouse.spark, sides, lambda name: remember(name, sides[name])
+            return increment.rows_in(seen), side.selectExpr(reach).first()[0]
+
+        (new_causes, ahead), (new_events, behind) = together(
+            warehouse.spark,
+            lambda: remember(
+                seen_causes,
+                rows.where("evento_risco_id IS NULL").select(*_ALERT_TRANSACTION),
+                months_around(TRANSACTIONS.event_time, 0, seconds),
+            ),
+            lambda: remember(
+                seen_events,
+                rows.where("evento_risco_id IS NOT NULL").select(*_ALERT_EVENT),
+                months_around(RISK_EVENTS.event_time, seconds, 0),
+            ),
         )
-        pairs = materialize(alerts(new_causes, all_events).union(alerts(all_causes, new_events)))
+        pairs = alerts(new_causes, seen_events.read(ahead))
+        pairs = materialize(pairs.union(alerts(seen_causes.read(behind), new_events)))
         raised = warehouse.gold(ALERTS)
         increment.append_once(raised, _unseen(pairs, raised))
 
@@ -105,7 +118,8 @@ def denied_burst_job(
 ) -> StreamJob:
     """Keep each account's runs of denied attempts that lie at most ``gap_seconds`` apart.
 
-    Runs of every length are stored, because a late attempt may lengthen one or unite two.
+    Runs of every length are stored, because a late attempt may lengthen one or unite two. They lie
+    by their first and last month, so an increment reads only those that it can touch.
     """
     denied = _sound(transactions, TRANSACTIONS).where("status_transacao = 'NEGADA'")
     attempts = denied.select("conta_id", "transacao_id", "data_transacao")
@@ -113,17 +127,21 @@ def denied_burst_job(
     def runs(rows: DataFrame) -> DataFrame:
         return runs_of(rows, "conta_id", "data_transacao", gap_seconds)
 
-    warehouse.state(DENIED_ATTEMPTS).create(attempts.schema)
-    warehouse.gold(DENIED_RUNS).create(runs(attempts).schema)
+    by_span = f"{month_of('first')} || 'to' || {month_of('last')}"
+    warehouse.state(DENIED_ATTEMPTS, month_of("data_transacao")).create(attempts.schema)
+    warehouse.gold(DENIED_RUNS, by_span).create(runs(attempts).schema)
 
     def apply(rows: DataFrame, increment: Increment) -> None:
         seen, table = warehouse.state(DENIED_ATTEMPTS), warehouse.gold(DENIED_RUNS)
         new = _unseen(rows, seen)
         if not increment.is_in(table):
-            held = materialize(candidates(table.read(), new.rows, "conta_id"))
+            reach = months_around("data_transacao", gap_seconds, gap_seconds)
+            months = new.rows.selectExpr(reach).first()[0]
+            nearby = table.read([span for span in table.partitions if _covers_any(span, months)])
+            held = materialize(candidates(nearby, new.rows, "conta_id"))
             merged = merge_runs(held.unionByName(runs(new.rows)), "conta_id", gap_seconds)
             changes = changes_between(held, merged, _RUN_KEYS, delete_missing=True)
-            table.patch(changes, _RUN_KEYS, **increment.label)
+            apply_changes(table, materialize(changes), _RUN_KEYS, **increment.label)
         increment.append_once(seen, new)
 
     return StreamJob(DENIED_RUNS, warehouse, attempts, apply)
@@ -139,9 +157,15 @@ def _sound(raw: DataFrame, entity: Entity) -> DataFrame:
     return typed(well_formed(raw, entity), entity)
 
 
+def _covers_any(span: str, months: list[str]) -> bool:
+    first, last = map(int, span.split("to"))
+    return any(first <= int(month) <= last for month in months)
+
+
 def _unseen(rows: DataFrame, seen: Table) -> Staged:
     """Stage the distinct rows that aren't in ``seen`` yet.
 
-    The table is first cut down to its matches, which for a small increment takes no shuffle.
+    Their partitions are first cut down to the matches; for a small increment that is no shuffle.
     """
-    return seen.stage(rows.subtract(materialize(candidates(seen.read(), rows, *rows.columns))))
+    matches = candidates(seen.read(seen.partitions_of(rows)), rows, *rows.columns)
+    return seen.stage(rows.subtract(materialize(matches)))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from lastro.functions.sql import key_hash
 from lastro.operators.frames import derive
 from lastro.runtime.concurrency import for_each
-from lastro.runtime.scratch import SCRATCH_OPTIONS, scratch_folder, scratch_scope
+from lastro.runtime.files import Location, OwnFolder
+from lastro.runtime.scratch import SCRATCH_OPTIONS, scratch_scope
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.line_archive import RestoredFiles
 from lastro.streaming.jobs import StreamJob
@@ -20,42 +21,50 @@ DELIVERIES = 3
 class Replay:
     """All rows of a table, cut into deliveries that appear one by one in ``stream``.
 
-    The cut goes by a hash of the business columns. Deliveries are therefore of equal size however
-    uneven the batches were, and the rows of a key arrive in no particular order.
+    The cut goes by a hash of the whole row. Deliveries are therefore of equal size however uneven
+    the batches were, and the rows of a key, copies too, arrive in no particular order. The files
+    lie in ``inbox``. A replay that finds them there goes on where the last one stopped.
     """
 
-    def __init__(self, rows: DataFrame, deliveries: int):
-        spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, inbox: Location, deliveries: int):
         self._no_rows = rows.limit(0)
-        self._waiting = scratch_folder(spark, "waiting")
-        self._delivered = scratch_folder(spark, "delivered")
-        content = key_hash(name for name in rows.columns if not name.startswith("_"))
-        cut = derive(rows, delivery=f"pmod({content}, {deliveries})")
-        writer = cut.write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
-        writer.parquet(self._waiting.path, mode="append")
-        self.stream = spark.readStream.schema(rows.schema).parquet(
+        self._waiting, self._delivered = inbox / "waiting", inbox / "delivered"
+        if not self._waiting.exists():
+            draft = OwnFolder(inbox, "draft")
+            cut = derive(rows, delivery=f"pmod({key_hash(rows.columns)}, {deliveries})")
+            writer = cut.write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
+            writer.parquet(draft.path, mode="append")
+            draft.move_to(self._waiting)
+        self._delivered.make_folder()
+        self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(
             self._delivered.pattern, recursiveFileLookup=True
         )
 
     def deliver(self, number: int) -> None:
         """A delivery without rows is made too, so that a job always gets to create its tables."""
-        part = self._waiting / f"delivery={number}"
+        part, target = self._waiting / f"delivery={number}", self._delivered / str(number)
+        if target.exists():
+            return
         if not part.exists():
             self._no_rows.write.parquet(part.path)
-        part.move_to(self._delivered / str(number))
+        part.move_to(target)
 
 
 def replay(
-    make_job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int = DELIVERIES
+    make_job: Callable[..., StreamJob],
+    inbox: Location,
+    *tables: DataFrame,
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Give ``make_job`` a stream of each table. The job stops and resumes between deliveries."""
-    with scratch_scope():
-        replays = for_each(tables[0].sparkSession, tables, lambda rows: Replay(rows, deliveries))
-        job = make_job(*(each.stream for each in replays))
-        for number in range(deliveries):
-            for each in replays:
-                each.deliver(number)
-            job.catch_up()
+    replays = for_each(
+        inbox.spark, range(len(tables)), lambda at: Replay(tables[at], inbox / str(at), deliveries)
+    )
+    job = make_job(*(each.stream for each in replays))
+    for number in range(deliveries):
+        for each in replays:
+            each.deliver(number)
+        job.catch_up()
 
 
 def replay_files(

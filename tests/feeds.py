@@ -37,6 +37,12 @@ SECOND_FEED = {
         ingestion_at source_batch device_id ip_origem""",
     "eventos_risco_ext": """evento_risco_id transacao_id score_risco nivel_risco regra_acionada
         decisao data_hora_evento detalhes source_batch modelo_risco versao_modelo""",
+    "contas_ext": """conta_id cliente_id agencia numero_conta tipo_conta saldo limite_credito
+        status_conta data_abertura source_batch pix_habilitado""",
+    "cartoes_ext": """cartao_id conta_id numero_cartao_mascarado bandeira tipo_cartao limite_total
+        limite_disponivel status_cartao source_batch cartao_virtual""",
+    "estornos_ext": """estorno_id transacao_id valor_estorno motivo_estorno status_estorno
+        data_hora_estorno observacao source_batch origem_solicitacao""",
 }
 
 _ID_PREFIXES = {
@@ -66,7 +72,7 @@ _BATCHES = (
     (date(2026, 7, 10), "batch_002"),
     (date(2026, 7, 20), "batch 4+%"),
 )
-_TEXTS = ("Ana", "ana", " ", "", 'Zé, o "Grande"', "José", "José", "a\\b", "𝒳", "￥")
+_TEXTS = ("Ana", "ana", " ", "", 'Zé, o "Grande"', "José", "José", "a,\\\\b", "𝒳", "￥")
 _NUMBERS = (
     "12",
     " 12.5 ",
@@ -161,17 +167,6 @@ def archive_of(files: dict[str, str]) -> list[dict]:
     ]
 
 
-def with_one_date_per_batch(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
-    """Rename the batches so that it makes no difference which of a batch's copies comes first."""
-    return {
-        entity.name: [
-            each | {"_batch_id": f"{each['_batch_id']}{each['_processing_date']}"}
-            for each in tables[entity.name]
-        ]
-        for entity in ENTITIES
-    }
-
-
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Random rows from few values. One id of each kind holds about a third of the rows."""
     chance = random.Random(seed)
@@ -181,7 +176,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables[REFUNDS.name].append(row(REFUNDS, batch=9, valor_estorno="rejects the whole batch"))
     files = csv_files({name: rows[:60] for name, rows in tables.items()})
     files["estornos/data=2026-05-01/lote=odd/ragged.csv"] = (
-        "\n  \nestorno_id,Transacao_ID,,novo,novo\nE1\n\nE2,a,b,c,d,e\n"
+        "\n  \nestorno_id,Transacao_ID,,novo,novo\nE1\n\t\nE2,a,b,c,d,e\n"
         "estorno_id,Transacao_ID,,novo,novo\n"
     )
     files["transacoes/data=2026-05-01/lote=odd/only header.csv"] = "transacao_id\n"
@@ -260,7 +255,18 @@ def _second_feed_rows(table: str, chance: random.Random) -> list[dict]:
         "score_risco": ["0", "39.999", "40", "74.999", "75", "100", "100.01", "-0.1", "91%"],
         "nivel_risco": ["BAIXO", "ALTO", "CRITICO"],
         "decisao": [*["APROVAR", "REVISAR"] * 15, "BLOQUEAR", "bloquear"],
+        "cartao_id": ids(200),
+        "estorno_id": ids(200),
+        "tipo_conta": ["CORRENTE", "POUPANCA", "SALARIO"],
+        "status_conta": ["ATIVA", "ENCERRADA", "ativa"],
+        "bandeira": ["VISA", "ELO", "AMEX"],
+        "tipo_cartao": ["CREDITO", "MULTIPLO", "PRE"],
+        "status_cartao": ["ATIVO", "CANCELADO", "ATIVA"],
+        "status_estorno": ["PROCESSADO", "NEGADO", "APROVADO"],
+        "observacao": ['said "no",\r\ntwice', "ends in \\", '\\"', "a,\\\\b", "𝒳\r", '""'],
     }
+    amounts = ("saldo", "limite_credito", "limite_total", "limite_disponivel", "valor_estorno")
+    options |= dict.fromkeys(amounts, options["valor"])
 
     def value(column: str) -> str | None:
         blank = chance.random() < 0.04

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.entities import ENTITIES
 from lastro.operators.frames import report_frame
-from lastro.operators.skew import HOT_KEY_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
+from lastro.operators.skew import HOT_KEY_ROWS_SETTING
 from lastro.queries import sql
 
-OTHER_TABLES = ("landing_lines", "clientes_ext", "transacoes_ext", "eventos_risco_ext")
+OTHER_TABLES = ("landing_lines", *(f"{entity.subject}_ext" for entity in ENTITIES))
 
 # A key may be hot from five rows on, so that small tables take the way of large ones.
-EAGER_FOR_HOT_KEYS = {HOT_KEY_ROWS_SETTING: "5", SMALL_INPUT_BYTES_SETTING: "0"}
+EAGER_FOR_HOT_KEYS = {HOT_KEY_ROWS_SETTING: "5"}
 
 
 def connect(data_dir: str | Path, as_of: date | None = None):

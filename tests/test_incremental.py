@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 
 from lastro.entities import REFUNDS, TRANSACTIONS
-from lastro.plans import incremental
+from lastro.plans import gold, incremental, quality
 from lastro.plans.silver_load import load_silver, stored_keys
 from lastro.sources.tables import Table
 from tests.feeds import layers, row
@@ -34,16 +34,16 @@ def test_held_rows_change_tables_when_their_parents_do(
         parents = table(spark, "transacao_id string", [trusted_parent])
         incremental.upsert_events(warehouse, REFUNDS, rows.bronze(REFUNDS), lambda _: parents)
 
-    patch, writes = Table.patch, count(1)
+    commit, writes = Table._commit, count(1)
 
-    def patch_and_stop(*arguments):
-        patch(*arguments)
+    def commit_and_stop(*arguments):
+        commit(*arguments)
         if next(writes) == writes_before_stop:
             raise OSError("stopped")
 
     deliver(2, "A")
     assert held(warehouse) == [[("down", "batch_002")], [("up", "batch_002")]]
-    monkeypatch.setattr(Table, "patch", patch_and_stop)
+    monkeypatch.setattr(Table, "_commit", commit_and_stop)
     with pytest.raises(OSError, match="stopped"):
         deliver(1, "B")
     deliver(1, "B")
@@ -58,6 +58,19 @@ def test_a_row_that_a_full_load_kept_never_displaces_its_newer_orphan(spark, war
         load_silver(warehouse, layers(spark, arrived).deliveries)
     assert held(warehouse) == [[("revised", "batch_001")], [("revised", "batch_002")]]
 
-    in_doubt = incremental.rows_in_doubt(warehouse, REFUNDS)
-    incremental.upsert_events(warehouse, REFUNDS, in_doubt, partial(stored_keys, warehouse))
+    in_doubt, known = incremental.ids_in_doubt(warehouse, REFUNDS), partial(stored_keys, warehouse)
+    nothing = warehouse.silver(REFUNDS).read().limit(0)
+    incremental.upsert_events(warehouse, REFUNDS, nothing, known, recheck=in_doubt)
     assert held(warehouse) == [[], [("revised", "batch_002")]]
+
+
+def test_gold_leaves_out_a_kept_row_that_has_become_an_orphan(spark, warehouse):
+    transactions = [row(TRANSACTIONS, transacao_id="sound"), row(TRANSACTIONS)]
+    for later in ([], [row(TRANSACTIONS, 2, conta_id="unknown")]):
+        load_silver(warehouse, layers(spark, {TRANSACTIONS: transactions + later}).deliveries)
+    gold.build_gold(warehouse)
+
+    assert values(warehouse.silver(TRANSACTIONS).read(), "transacao_id") == [("TRX_1",), ("sound",)]
+    assert values(warehouse.gold(gold.FACT).read(), "transacao_id") == [("sound",)]
+    assert values(warehouse.audit(gold.RECONCILIATION).read()) == [(1, 1, 0)]
+    assert set(values(quality.check_gold(warehouse), "status")) == {("PASS",)}

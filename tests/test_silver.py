@@ -10,11 +10,12 @@ from lastro.operators.rules import REASON
 from lastro.plans import integrity, silver
 from lastro.plans.layers import Layers
 from lastro.plans.silver_load import load_silver
-from lastro.plans.validation import copies_matter
+from lastro.plans.validation import rejected_rows
+from lastro.runtime.session import settings
 from lastro.queries import silver as queries
 from tests import feeds
 from tests.feeds import layers, row
-from tests.support import assert_same_rows, at, expected, table, values
+from tests.support import EAGER_FOR_HOT_KEYS, assert_same_rows, at, expected, table, values
 
 
 def change(day: int, batch: int, operation: str = "U", **others) -> dict:
@@ -54,16 +55,19 @@ def test_the_latest_event_wins_over_the_latest_delivery(spark):
     assert values(trusted, "_batch_id") == [("batch_002",)]
 
 
-@pytest.mark.parametrize("days_per_batch", [1, 2])
-def test_copies_are_left_in_only_where_that_changes_nothing(
-    spark, tmp_path, hot_keys, days_per_batch
-):
-    tables = feeds.awkward_tables(seed=5)
-    if days_per_batch == 1:
-        tables = feeds.with_one_date_per_batch(tables)
-    data_dir = feeds.write_tables(tmp_path, tables)
+@pytest.mark.parametrize("config", [{}, EAGER_FOR_HOT_KEYS], ids=["ordinary", "hot"])
+@pytest.mark.parametrize("file", ["a.csv", "b.csv"])
+def test_a_quarantined_copy_never_becomes_a_version(spark, config, file):
+    rows = [row(CLIENTS, cpf="1", nome="A||B"), row(CLIENTS, cpf="1||A", nome="B", _source_file=file)]
+    with settings(spark, config):
+        data = layers(spark, {CLIENTS: [rows[1]] * 9 + rows})
+        assert values(rejected_rows(data.landing(CLIENTS), CLIENTS), "nome") == [("B",)] * 10
+        assert values(data.history(CLIENTS), "nome") == [("A||B",)]
+
+
+def test_copies_of_hot_keys_under_two_dates(spark, tmp_path, hot_keys):
+    data_dir = feeds.write_tables(tmp_path, feeds.awkward_tables(seed=5))
     data = Layers.of(spark, data_dir)
-    assert copies_matter(data.landing(TRANSACTIONS)) == (days_per_batch == 2)
     assert_same_rows(data.history(ACCOUNTS), expected(data_dir, "silver_contas"))
     assert_same_rows(data.trusted(TRANSACTIONS), expected(data_dir, "silver_transacoes"))
     assert_same_rows(data.trusted(REFUNDS), expected(data_dir, "silver_estornos"))

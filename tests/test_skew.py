@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from itertools import chain
+
 import pytest
 
 from lastro.entities import TRANSACTIONS
@@ -13,6 +16,7 @@ from lastro.operators.skew import by_key
 from lastro.plans.layers import Layers
 from lastro.queries.history import history_client_lookup
 from lastro.runtime.session import settings
+from tests import feeds
 from tests.support import table, values
 
 ROWS = 6000
@@ -139,5 +143,36 @@ def test_a_client_lookup_filters_in_the_scan(spark, small_dir):
 def test_the_fact_joins_each_dimension_once(spark, small_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(Layers.of(spark, small_dir).fact())
-    assert plan.count("FileScan") == 6
+    assert plan.count("FileScan") == 7, "transactions are read with a card and without one"
     assert plan.count("Join ") == 5
+
+
+def test_on_a_cluster_ordinary_transactions_are_shuffled_by_id_once(spark, awkward_dir, hot_keys):
+    def steps(node) -> list[tuple[str, str]]:
+        """Each step of a plan, with the text of all that lies below it."""
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        return [(node.simpleString(99), node.toString()), *chain(*map(steps, children))]
+
+    as_on_a_cluster = {
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "5000",
+    }
+    with settings(spark, as_on_a_cluster):
+        layers = Layers.of(spark, awkward_dir)
+        assert layers.deliveries(TRANSACTIONS).hot is not None
+        plan = steps(layers.fact()._jdf.queryExecution().executedPlan().initialPlan())
+    shuffles = [
+        (re.search(r"(\w+_id)#", step)[1], below)
+        for step, below in plan
+        if step.startswith("Exchange") and "transacoes.parquet" in below
+    ]
+    ordinary = [(key, below) for key, below in shuffles if "NOT xxhash64(transacao_id" in below]
+    assert [key for key, _ in ordinary] == ["conta_id", "transacao_id", "cartao_id"]
+    by_card = [below for key, below in shuffles if key == "cartao_id"]
+    assert all("IsNotNull(cartao_id)" in below and "IsNull(" not in below for below in by_card)
+
+
+def test_rows_that_are_rejected_anyway_make_no_key_hot(spark, hot_keys):
+    rows = [feeds.row(TRANSACTIONS, transacao_id=str(n) if n % 2 else None) for n in range(200)]
+    assert feeds.layers(spark, {TRANSACTIONS: rows}).deliveries(TRANSACTIONS).hot is None

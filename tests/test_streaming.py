@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from lastro.entities import ACCOUNTS, REFUNDS, RISK_EVENTS, TRANSACTIONS
 from lastro.plans import silver, validation
 from lastro.plans.layers import Layers
+from lastro.runtime.session import settings
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.feeds import Feeds
 from lastro.sources.tables import Table
@@ -38,7 +41,7 @@ class Inbox:
 
 @pytest.fixture(scope="module")
 def tables():
-    return feeds.with_one_date_per_batch(feeds.awkward_tables(seed=11))
+    return feeds.awkward_tables(seed=11)
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +75,7 @@ def stream_with_stops(spark, tmp_path, tables, monkeypatch):
             for entity, inbox in inboxes.items():
                 inbox.deliver(*tables[entity.name][part::3])
             monkeypatch.setattr(Table, "_commit", commit_and_break_once if part == 1 else commit)
-            assert any(catch_up() for _ in range(3))
+            assert any(catch_up() for _ in range(5))
         assert broken
 
     return run
@@ -93,16 +96,11 @@ def test_transactions_and_their_orphans(spark, warehouse, data_dir, stream_with_
     assert_same_rows(warehouse.orphans(TRANSACTIONS).read().select(*orphans[0]), orphans)
 
 
-def test_a_long_stream_ends_the_same_when_its_folders_are_united(
-    spark, warehouse, data_dir, monkeypatch
-):
-    monkeypatch.setattr("lastro.sources.tables.MAX_FOLDERS", 2)
-    monkeypatch.setattr("lastro.sources.tables.MAX_PATCH_SHARE", 1)
+def test_a_longer_stream_ends_the_same(spark, warehouse, data_dir):
     layers = Layers.of(spark, data_dir)
     job = partial(event_upsert_job, warehouse, TRANSACTIONS, layers.known_keys)
-    replay(job, layers.landing(TRANSACTIONS), deliveries=6)
+    replay(job, warehouse.inbox("long"), layers.landing(TRANSACTIONS), deliveries=6)
     trusted = warehouse.silver(TRANSACTIONS).read().drop(silver.PROCESSED_AT)
-    assert len({file.rpartition("/")[0] for file in trusted.inputFiles()}) <= 4
     assert_same_rows(trusted, expected(data_dir, "silver_transacoes"))
     orphans = expected(data_dir, "orphan_transactions")
     assert_same_rows(warehouse.orphans(TRANSACTIONS).read().select(*orphans[0]), orphans)
@@ -114,6 +112,32 @@ def test_history(warehouse, data_dir, stream_with_stops):
     assert_same_rows(history, expected(data_dir, "silver_contas"))
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["valid_copy_first", "valid_copy_last"])
+@pytest.mark.parametrize("entity", [ACCOUNTS, TRANSACTIONS], ids=lambda entity: entity.name)
+def test_a_copy_under_a_later_date_never_wins(spark, warehouse, tmp_path, entity, order):
+    valid, rival = feeds.row(entity), feeds.row(entity, batch=5)
+    copy = valid | {"_processing_date": date(2026, 7, 9)}
+    inbox, known = Inbox(spark, tmp_path, entity), feeds.layers(spark, {}).known_keys
+    if entity.is_change_log:
+        job = history_job(warehouse, entity, inbox.stream)
+    else:
+        job = event_upsert_job(warehouse, entity, known, inbox.stream)
+    for rows in [[valid], [copy, rival]][::order]:
+        inbox.deliver(*rows)
+        job.catch_up()
+    assert values(warehouse.silver(entity).read(), "_processing_date") == [(date(2026, 7, 5),)]
+
+
+def test_a_job_with_its_own_settings_leaves_the_session_alone(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, TRANSACTIONS)
+    inbox.deliver(feeds.row(TRANSACTIONS))
+    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        job = monitors.freshness_job(warehouse, inbox.stream)
+        with patch.object(spark.conf, "set", side_effect=AssertionError):
+            job.catch_up()
+    assert len((warehouse.root / f"streams/{monitors.FRESHNESS}/state/0").names()) == 8
+
+
 def test_freshness(warehouse, data_dir, stream_with_stops):
     stream_with_stops(partial(monitors.freshness_job, warehouse), TRANSACTIONS)
     hours = warehouse.audit(monitors.FRESHNESS).read()
@@ -149,6 +173,70 @@ def test_a_late_attempt_unites_two_runs(spark, warehouse, tmp_path):
     ]
 
 
+@pytest.fixture
+def folders_read(monkeypatch) -> set[str]:
+    """The table folders that scans are planned on, as TABLE/FOLDER."""
+    read, seen = Table.read_folders, set()
+
+    def read_and_note(table, folders, *arguments):
+        seen.update(f"{table.name}/{folder}" for folder in folders)
+        return read(table, folders, *arguments)
+
+    monkeypatch.setattr(Table, "read_folders", read_and_note)
+    return seen
+
+
+def months_in(folders: set[str]) -> set[str]:
+    return {month for folder in folders for month in folder.partition("part=")[2].split("to")}
+
+
+def test_a_very_late_event_is_matched_without_reading_other_months(
+    spark, warehouse, tmp_path, folders_read
+):
+    causes, events = Inbox(spark, tmp_path, TRANSACTIONS), Inbox(spark, tmp_path, RISK_EVENTS)
+    job = monitors.risk_alert_job(warehouse, causes.stream, events.stream)
+    times = ("2025-11-05 10:00:00", "2026-01-31 23:30:00", "2026-06-05 10:00:00")
+    causes.deliver(*(feeds.row(TRANSACTIONS, data_transacao=time) for time in times))
+    events.deliver(feeds.row(RISK_EVENTS, nivel_risco="ALTO", data_evento=times[2]))
+    job.catch_up()
+    folders_read.clear()
+    events.deliver(feeds.row(RISK_EVENTS, nivel_risco="ALTO", data_evento="2026-02-01 00:30:00"))
+    job.catch_up()
+    assert months_in(folders_read) == {"202601", "202602"}
+    alerts = warehouse.gold(monitors.ALERTS).read()
+    assert values(alerts, "data_transacao") == [(at(time),) for time in times[1:]]
+
+
+def test_a_very_late_attempt_joins_its_run_without_reading_other_months(
+    spark, warehouse, tmp_path, folders_read
+):
+    def denied(*times: str) -> list[dict]:
+        return [feeds.row(TRANSACTIONS, status_transacao="NEGADA", data_transacao=t) for t in times]
+
+    inbox = Inbox(spark, tmp_path, TRANSACTIONS)
+    job = monitors.denied_burst_job(warehouse, inbox.stream)
+    inbox.deliver(*denied("2025-11-05", "2026-01-31 23:58:00", "2026-02-01", "2026-06-05"))
+    job.catch_up()
+    folders_read.clear()
+    inbox.deliver(*denied("2026-01-31 23:53:00"))
+    job.catch_up()
+    assert months_in(folders_read) == {"202601", "202602"}
+    assert values(monitors.denied_bursts(warehouse), "fim", "tentativas") == [(at("2026-02-01"), 3)]
+
+
+def test_landing_learns_of_earlier_files_without_reading_their_records(
+    spark, warehouse, tmp_path, folders_read
+):
+    drop, batch = tmp_path / "drop", "estornos/data=2026-07-01/lote=b1"
+    job = landing_job(warehouse, DropFolder(spark, str(drop)), REFUNDS)
+    for name in "ab":
+        folders_read.clear()
+        feeds.write_files(drop, {f"{batch}/{name}.csv": f"estorno_id\n{name}\n"})
+        job.catch_up()
+    earlier, _ = warehouse.landing(REFUNDS).version.folders
+    assert f"landing_estornos/{earlier}" not in folders_read
+
+
 def test_a_running_job_picks_up_files_with_new_headers(spark, warehouse, tmp_path):
     drop, batch = tmp_path / "drop", "estornos/data=2026-07-01/lote=b1"
     job = landing_job(warehouse, DropFolder(spark, str(drop)), REFUNDS)

@@ -5,15 +5,14 @@ import random
 import pytest
 
 from lastro.operators.changes import ACTION, changes_between
-from lastro.sources import tables
-from lastro.sources.upsert import RepeatedKeys, upsert
+from lastro.sources.upsert import RepeatedKeys, apply_changes, upsert
 from tests.support import table, values
 
 
 @pytest.fixture
 def stored(warehouse):
     """Opens the same table anew, as another job would."""
-    return lambda: warehouse.table("silver", "things")
+    return lambda partitioning=None: warehouse.table("silver", "things", partitioning)
 
 
 @pytest.fixture
@@ -60,23 +59,25 @@ def test_a_partitioned_table_keeps_its_column_order(stored, things):
     assert values(stored().read()) == [("a", "y", 2), ("b", "z", 2)]
 
 
-def test_a_merge_inserts_updates_and_keeps(stored, things):
+@pytest.mark.parametrize("partitioning", [None, "coalesce(length(id), 0)", "seen"])
+def test_a_merge_inserts_updates_and_keeps(stored, things, partitioning):
     first = things(["same", None, 1], ["changed", None, 1], ["gone", "x", 1], [None, "x", 1])
     second = things(["same", None, 2], ["changed", "y", 2], ["new", "z", 2], [None, "x", 2])
-    created = upsert(stored(), first, ["id"], ignore=["seen"])
+    created = upsert(stored(partitioning), first, ["id"], ignore=["seen"])
     merged = upsert(stored(), second, ["id"], ignore=["seen"])
     again = upsert(stored(), second, ["id"], ignore=["seen"])
 
-    assert created.counts == ("things", "INITIAL_LOAD", 4, 4, 0, 4, 0)
-    assert merged.counts == ("things", "MERGE", 4, 1, 1, 5, 0)
-    assert again.counts == ("things", "MERGE", 4, 0, 0, 5, 0)
-    assert values(merged.rows_with_action(), "id", ACTION, "seen") == [
+    assert created.counts == ("things", "INITIAL_LOAD", 4, 4, 0, 4, 0, "id")
+    assert merged.counts == ("things", "MERGE", 4, 1, 1, 5, 0, "id")
+    assert again.counts == ("things", "MERGE", 4, 0, 0, 5, 0, "id")
+    assert values(merged.rows, "id", ACTION, "seen") == [
         (None, "UNCHANGED", 1),
         ("changed", "UPDATE", 2),
         ("gone", "KEPT", 1),
         ("new", "INSERT", 2),
         ("same", "UNCHANGED", 1),
     ]
+    assert values(stored().read()) == values(merged.rows.drop(ACTION))
 
 
 def test_a_merge_refuses_ambiguous_sources(stored, things):
@@ -95,27 +96,35 @@ def test_columns_may_be_added_but_not_retyped(stored, things):
         stored().append(things(["c", "x", 1]).selectExpr("id", "seen AS value"))
 
 
-def test_small_folders_are_united_and_the_large_one_stays(spark, stored, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    stored().replace(spark.range(500).selectExpr("string(id)", "'old' AS value", "0 AS seen"))
-    large = set(stored().read().inputFiles())
-    for number in range(5):
-        stored().append(things(["new", "new", number]), last=number)
-    files = stored().read().inputFiles()
-    assert large < set(files)
-    assert len({file.rpartition("/")[0] for file in files}) <= 3
-    assert values(stored().read().where("id = 'new'"), "seen") == [(n,) for n in range(5)]
-    assert stored().labels == {"last": 4}
+def test_a_merge_refuses_a_table_whose_keys_repeat(stored, things):
+    stored("seen").replace(things(["a", "x", 1], ["a", "y", 2]))
+    with pytest.raises(RepeatedKeys, match="things repeats 1 values of id"):
+        upsert(stored(), things(["b", "x", 3]), ["id"])
+    assert values(stored().read(), "id") == [("a",), ("a",)]
 
 
-@pytest.mark.parametrize("patch_share", [0, 1], ids=["rewritten", "united"])
-def test_many_patches_read_like_a_dictionary(stored, things, monkeypatch, patch_share):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    monkeypatch.setattr(tables, "MAX_PATCH_SHARE", patch_share)
+def test_a_merge_leaves_the_files_of_other_partitions_alone(spark, stored, things):
+    def files(*months: str) -> set[str]:
+        return set(stored().read(months).inputFiles())
+
+    rows = [["a", "old", 1], ["b", "old", 2], ["c", "old", 2], ["d", "old", 3], ["e", "old", 4]]
+    upsert(stored("seen"), things(*rows), ["id"])
+    others, changed = files("1", "3", "4"), files("2")
+    upsert(stored(), things(["a", "old", 1], ["b", "moved", 3], ["f", "new", 4]), ["id"])
+
+    assert others < files("1", "3", "4")
+    assert not changed & files("2")
+    assert [folder[-7:] for folder in stored().unused_folders()] == ["/part=2"]
+    wanted = sorted(map(tuple, [rows[0], ["b", "moved", 3], *rows[2:], ["f", "new", 4]]))
+    assert values(stored().read()) == values(spark.read.parquet(*stored().paths())) == wanted
+
+
+@pytest.mark.parametrize("partitioning", [None, "value"])
+def test_changes_lead_from_any_state_to_any_other(stored, things, partitioning):
     chance = random.Random(3)
-    stored().create(things().schema)
-    for _ in range(7):
-        state = [(key, chance.choice("xy"), 0) for key in sorted(chance.sample("abcdef", 3))]
+    stored(partitioning).create(things().schema)
+    for size in (3, 4, 2, 0, 3):
+        state = [(key, chance.choice("xyz"), 0) for key in sorted(chance.sample("abcde", size))]
         changes = changes_between(stored().read(), things(*state), ["id"], delete_missing=True)
-        stored().patch(changes, ["id"])
+        apply_changes(stored(), changes, ["id"])
         assert values(stored().read()) == state
