@@ -14,6 +14,8 @@ from lastro.functions.risk import CRITICAL_AS_HIGH, PUBLISHED_GRADING
 from lastro.operators.checks import ChecksFailed
 from lastro.plans import landing, medallion, rehearsal_day, strict, validation
 from lastro.plans.reports import STORED_REPORTS, stored_report
+from lastro.plans.reprocessing import reprocess_quarantine
+from lastro.plans.silver_load import load_silver
 from lastro.runtime.session import build_session
 from lastro.sources.catalog import publish_catalog
 from lastro.sources.drop_folder import DropFolder
@@ -63,6 +65,14 @@ def rejected(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return validation.list_rejections(Warehouse(spark, options.storage), _ENTITIES[options.entity])
 
 
+def reprocess(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Release the quarantined rows that only need respelling, and merge them into Silver."""
+    warehouse = Warehouse(spark, options.storage)
+    verdicts = reprocess_quarantine(warehouse)
+    load_silver(warehouse)
+    return verdicts
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on the stored tables of all layers."""
     return Warehouse(spark, options.storage).sql(options.statement)
@@ -79,9 +89,10 @@ def catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite each table of some areas as one folder, and print the folders that it has left."""
+    """Rewrite each table of some areas in few files, and print the folders that it has left."""
     for table in _stored_tables(spark, options):
-        table.compact()
+        if len(table.paths()) > len(table.partitions):
+            table.replace_partitions(table.partitions, table.read())
         for folder in table.unused_folders():
             print(folder)
 
@@ -152,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add(inspect, "drop_folder").add_argument("aspect", choices=_INSPECTIONS)
     add(report, "storage").add_argument("name", choices=STORED_REPORTS)
     add(rejected, "storage").add_argument("entity", choices=_ENTITIES)
+    add(reprocess, "storage")
     add(sql, "storage", "statement")
     add(tables, "storage").add_argument("areas", **some_areas)
     add(compact, "storage", result=False).add_argument("areas", **some_areas)

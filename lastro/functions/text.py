@@ -8,6 +8,9 @@ EMAIL_PATTERN = r"(?U)\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 VISIBLE_CHARACTER_PATTERN = r"(?U)\S"
 SERIAL_NUMBER_PATTERN = r"\A[1-9][0-9]*\z"
 
+_AMOUNT_TRIMMINGS_PATTERN = r"(?s)\AR\$ *|\.(?=.*,)"
+_DAY_FIRST_PATTERN = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})"
+
 
 def is_blank(text: str) -> str:
     """Null, empty or only spaces."""
@@ -44,6 +47,21 @@ def percent_decoded(text: str) -> str:
     return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
+def ascii_upper(text: str) -> str:
+    """A to Z in upper case; accented letters stay as they are."""
+    return f"translate({text}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
+def with_decimal_point(text: str) -> str:
+    """An amount written like R$ 1.234,56, as 1234.56."""
+    return f"replace(regexp_replace({text}, {literal(_AMOUNT_TRIMMINGS_PATTERN)}, ''), ',', '.')"
+
+
+def with_year_first(text: str) -> str:
+    """A text that starts like 17/03/1991, starting with 1991-03-17 instead."""
+    return f"regexp_replace({text}, {literal(_DAY_FIRST_PATTERN)}, '$3-$2-$1')"
+
+
 def ascii_lower(text: str) -> str:
     """A to Z in lower case; accented letters stay as they are."""
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -12,13 +12,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.functions.sql import literal, one_of
+from lastro.functions.sql import literal, name_list, one_of
 from lastro.functions.text import is_email, is_unreadable, is_white_space
 from lastro.operators.dedup import IS_REPEAT, mark_repeats
-from lastro.operators.frames import derive, union_all
+from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.rules import Rule, error_text
 from lastro.operators.skew import by_key
 from lastro.runtime.concurrency import for_each, together
+from lastro.runtime.files import Location
 from lastro.runtime.scratch import materialize
 from lastro.sources.csv_files import WRITE_OPTIONS
 from lastro.sources.second_feed import read_dataset
@@ -27,6 +28,8 @@ ERRORS = "_validation_errors"
 IS_VALID = "_is_valid"
 POSITION = ("_source_file", "_row_number")
 
+_ERROR_SEPARATOR = "; "
+
 
 @dataclass(frozen=True)
 class Number:
@@ -187,7 +190,7 @@ def judge_strictly(rows: DataFrame, dataset: Dataset, run_date: date) -> DataFra
     rules = strict_rules(dataset, rows.columns, run_date)
     if dataset.key in rows.columns:
         rows = mark_repeats(by_key(rows, dataset.key), ["_source_batch"], POSITION)
-    judged = derive(rows, **{ERRORS: error_text(rules, "; ")}).drop(IS_REPEAT)
+    judged = derive(rows, **{ERRORS: error_text(rules, _ERROR_SEPARATOR)}).drop(IS_REPEAT)
     return derive(judged, **{IS_VALID: f"{ERRORS} = ''"})
 
 
@@ -208,15 +211,28 @@ def validate_strictly(rows: DataFrame, dataset: Dataset, output: str, run_date:
 
 
 def validate_folder(spark: SparkSession, root: str, output: str, run_date: date) -> DataFrame:
-    """Validate the files of all six datasets under ``root``, and count the rows of each."""
-
-    def validate(dataset: Dataset) -> DataFrame:
-        rows = read_dataset(spark, root, dataset.name)
-        return validate_strictly(rows, dataset, output, run_date).selectExpr(
-            f"{literal(dataset.name)} AS dataset",
-            "count(*) AS registros_origem",
-            f"count_if({IS_VALID}) AS registros_validos",
-            f"count_if(NOT {IS_VALID}) AS registros_quarentena",
+    """Validate the files of all six datasets under ``root``, and replace their twelve outputs.
+
+    Nothing is written unless every dataset has a file. The result counts the rows, errors and
+    characters of each batch in the stored outputs, so anything that was lost on the way would show.
+    """
+    landed = for_each(spark, DATASETS, lambda dataset: read_dataset(spark, root, dataset.name))
+
+    def validate(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        schema = validate_strictly(rows, dataset, output, run_date).schema
+        folder = Location(spark, output)
+        valid = spark.read.schema(schema).parquet((folder / "valid" / dataset.name).pattern)
+        rejected = spark.read.options(multiLine=True, **WRITE_OPTIONS).csv(
+            (folder / "rejected" / dataset.name).pattern, schema
+        )
+        values = name_list(name for name in rows.columns if not name.startswith("_"))
+        return summarize(
+            valid.union(rejected),
+            ["_dataset_name", "_source_batch"],
+            registros_validos=f"count_if({IS_VALID})",
+            registros_quarentena=f"count_if(NOT {IS_VALID})",
+            quantidade_erros=f"sum(if({IS_VALID}, 0, size(split({ERRORS}, '{_ERROR_SEPARATOR}'))))",
+            quantidade_caracteres=f"sum(char_length(concat_ws('', {values})))",
         )
 
-    return union_all(for_each(spark, DATASETS, validate))
+    return union_all(for_each(spark, zip(DATASETS, landed), lambda pair: validate(*pair)))

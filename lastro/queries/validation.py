@@ -17,10 +17,15 @@ from lastro.entities import (
     Entity,
 )
 from lastro.functions.risk import score_level
+from lastro.functions.text import percent_decoded
+from lastro.operators.frames import derive
 from lastro.plans import strict, validation
+from lastro.plans.bronze import load_bronze
+from lastro.plans.reprocessing import reprocess_quarantine
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.scratch import scratch_folder
 from lastro.sources.feeds import Feeds
+from lastro.sources.second_feed import publish_dataset
 from lastro.sources.warehouse import Warehouse
 
 RUN_DATE = date(2026, 7, 21)
@@ -79,23 +84,80 @@ def quarantine_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.error_rates(dict(zip(ENTITIES, judged)))
 
 
+def quarantine_reprocess(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
+    """Mend the spelling of quarantined values, release the rows that then pass, and list them all.
+
+    It mends outer spaces, lower-case codes, amounts like R$ 1.234,56 and dates like 17/03/1991. A
+    ``storage`` that has no Bronze tables yet is first loaded from the feeds.
+    """
+    warehouse = Warehouse(spark, storage)
+    if not all(warehouse.bronze(entity).exists for entity in ENTITIES):
+        validation.validate_landing(warehouse, Feeds(spark, data_dir).landing)
+        load_bronze(warehouse)
+    return reprocess_quarantine(warehouse)
+
+
 def strict_validate_clients(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, destination: str | None = None
 ) -> DataFrame:
     """Judge the second feed's clients, e-mail addresses and birth dates included."""
-    return _verdicts(spark, data_dir, "clientes_ext", strict.CLIENTS, run_date)
+    return _verdicts(spark, data_dir, destination, strict.CLIENTS, run_date=run_date)
+
 
+def strict_validate_accounts(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Judge the second feed's accounts: numeric ids and balances, and no negative credit limit."""
+    return _verdicts(spark, data_dir, destination, strict.ACCOUNTS)
+
+
+def strict_validate_cards(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Judge the second feed's cards: numeric ids, and no negative total or unused limit."""
+    return _verdicts(spark, data_dir, destination, strict.CARDS)
 
-def strict_validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def strict_validate_transactions(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Judge the second feed's transactions, currency and least amount included."""
-    return _verdicts(spark, data_dir, "transacoes_ext", strict.TRANSACTIONS, RUN_DATE)
+    return _verdicts(spark, data_dir, destination, strict.TRANSACTIONS)
+
+
+def strict_validate_refunds(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Judge the second feed's refunds: at least a cent, a known status and a readable time."""
+    return _verdicts(spark, data_dir, destination, strict.REFUNDS)
 
 
-def strict_validate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_validate_risk_scores(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Judge the second feed's risk decisions, and grade the score of each valid one."""
     level = score_level("try_cast(score_risco AS DOUBLE)")
     graded = f"if({strict.IS_VALID}, {level}, NULL) AS nivel_calculado"
-    return _verdicts(spark, data_dir, "eventos_risco_ext", strict.RISK_EVENTS, RUN_DATE, graded)
+    return _verdicts(spark, data_dir, destination, strict.RISK_EVENTS, graded)
+
+
+def strict_validate_landing(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, destination: str | None = None
+) -> DataFrame:
+    """Validate all six datasets of the second feed from their CSV files, and count each batch.
+
+    ``python -m lastro validate-strict`` runs the same job on any folder.
+    """
+    feeds, files = Feeds(spark, data_dir), scratch_folder(spark, "second-feed").path
+
+    def publish(dataset: strict.Dataset) -> None:
+        publish_dataset(feeds.table(_table_of(dataset)), files, dataset.name)
+
+    for_each(spark, strict.DATASETS, publish)
+    counts = strict.validate_folder(spark, files, _output(spark, destination), run_date)
+    return derive(counts, _source_batch=percent_decoded("_source_batch"))
 
 
 def _rejected(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -105,13 +167,21 @@ def _rejected(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 def _verdicts(
     spark: SparkSession,
     data_dir: str,
-    table: str,
+    destination: str | None,
     dataset: strict.Dataset,
-    run_date: date,
     *extra_columns: str,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
-    rows = Feeds(spark, data_dir).table(table)
-    judged = strict.validate_strictly(rows, dataset, scratch_folder(spark, "strict").path, run_date)
+    rows = Feeds(spark, data_dir).table(_table_of(dataset))
+    judged = strict.validate_strictly(rows, dataset, _output(spark, destination), run_date)
     return judged.selectExpr(
         *strict.POSITION, dataset.key, strict.ERRORS, strict.IS_VALID, *extra_columns
     )
+
+
+def _table_of(dataset: strict.Dataset) -> str:
+    return f"{dataset.name.removesuffix('_cdc')}_ext"
+
+
+def _output(spark: SparkSession, destination: str | None) -> str:
+    return destination or scratch_folder(spark, "strict").path

@@ -2,28 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lastro.functions.sql import literal
-from lastro.operators.frames import derive
+from lastro.operators.frames import derive, summarize
+from lastro.runtime.concurrency import for_each
 from lastro.runtime.files import Location
 from lastro.runtime.session import configure
-from lastro.sources.csv_files import CsvFiles, file_paths
+from lastro.sources.csv_files import WRITE_OPTIONS, CsvFiles, file_paths
 
 _DATASET_FILE_PATTERN = r"\A[^/]+/[^/]+/[^/]+\.csv\z"
 
+# This sender doubles inner quotes, and its free text holds line breaks.
+_DIALECT = {"multiLine": True, "escape": '"'}
+
+# The columns after this one were added to the feed later.
+_LAST_ORIGINAL_COLUMN = "source_batch"
+
 
 def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All batches of a dataset as text, each record with its batch, file and position.
 
-    This sender doubles inner quotes, and its free text holds line breaks.
+    A dataset without any file raises ``FileNotFoundError``.
     """
-    files = CsvFiles(Location(configure(spark), root), depth=3, multiLine=True, escape='"')
+    files = CsvFiles(Location(configure(spark), root), depth=3, **_DIALECT)
     listing = files.listing(files.root / name)
     paths = file_paths(listing.where(f"file_path RLIKE {literal(_DATASET_FILE_PATTERN)}"))
-    records = files.records(paths, numbered=True)
+    if not paths:
+        raise FileNotFoundError(f"no batch of {name} in {root}")
     return derive(
-        records.withColumnRenamed("_source_file_path", "_source_file"),
-        _source_dataset=literal(name),
+        files.records(paths, numbered=True).withColumnRenamed("_source_file_path", "_source_file"),
+        _dataset_name=literal(name),
         _source_batch="split_part(_source_file, '/', 2)",
     )
+
+
+def publish_dataset(rows: DataFrame, root: str, name: str) -> None:
+    """Write rows as the files of a new dataset, which keep the order of file and position.
+
+    A batch lacks those of the later columns that it never fills. Its folder has its name, with
+    percent escapes for whatever a path can't hold.
+    """
+    columns = [column for column in rows.columns if not column.startswith("_")]
+    later = columns[columns.index(_LAST_ORIGINAL_COLUMN) + 1 :]
+    filled = {column: f"count({column})" for column in (_LAST_ORIGINAL_COLUMN, *later)}
+
+    def publish(batch: Row) -> None:
+        own = rows.where(F.col("_source_batch") == batch._source_batch)
+        ordered = own.orderBy("_source_file", "_row_number")
+        present = [column for column in columns if column not in later or batch[column]]
+        folder = re.sub(r"\A[_.]", lambda c: f"%{ord(c[0]):X}", quote(batch._source_batch, safe=""))
+        writer = ordered.select(*present).write.options(**WRITE_OPTIONS, **_DIALECT)
+        writer.csv(f"{root}/{name}/{folder}")
+
+    for_each(rows.sparkSession, summarize(rows, ["_source_batch"], **filled).collect(), publish)

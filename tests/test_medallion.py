@@ -62,13 +62,13 @@ def test_files_become_client_features(spark, awkward_dir, tmp_path, query):
 def test_an_interrupted_incremental_load_ends_like_a_first_one(
     spark, warehouse, tmp_path, break_once
 ):
-    tables = feeds.with_one_date_per_batch(feeds.awkward_tables(seed=3))
+    tables = feeds.awkward_tables(seed=3)
     files = feeds.csv_files(tables)
     archive = feeds.write_tables(tmp_path, {"landing_lines": feeds.archive_of(files)})
     data_dir = feeds.write_tables(tmp_path, landed_by_hand(archive))
     folder = DropFolder(spark, str(tmp_path / "drop"))
 
-    feeds.write_files(tmp_path / "drop", {p: text for p, text in files.items() if "/a.csv" in p})
+    feeds.write_files(tmp_path / "drop", {p: text for p, text in files.items() if "/b [" in p})
     medallion.run_medallion(folder, warehouse)
     feeds.write_files(tmp_path / "drop", files)
     broken = ("landing_estornos", "validated_transacoes", "silver_eventos_risco")
@@ -95,10 +95,10 @@ def test_an_incremental_load_logs_its_own_rows_and_releases_orphans(
     folder = DropFolder(spark, feeds.write_files(tmp_path / "drop", feeds.csv_files(tables)))
     replace = Table.replace
 
-    def replace_all_but_the_refunds(table, *arguments):
+    def replace_all_but_the_refunds(table, *arguments, **labels):
         if table.name == "silver_estornos":
             raise OSError("stopped between the orphans and their Silver table")
-        replace(table, *arguments)
+        replace(table, *arguments, **labels)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped between"):
         patched.setattr(Table, "replace", replace_all_but_the_refunds)
@@ -173,9 +173,12 @@ def test_the_commands_of_an_operator(spark, warehouse, tmp_path, capsys):
     assert cli.main(["rejected", storage, "transacoes"]) == 0
     assert "|TIPO_NUMERICO_INVALIDO:valor|bad " in capsys.readouterr().out
 
+    assert cli.main(["reprocess", storage]) == 0
+    assert ("bad",) in values(warehouse.silver(TRANSACTIONS).read(), "transacao_id")
+
     tables["transacoes"].append(feeds.row(TRANSACTIONS, 2, transacao_id="negative", valor="-1"))
     feeds.write_files(tmp_path / "drop", feeds.csv_files(tables))
     assert cli.main(["load", drop, storage]) == 1
     assert cli.main(["gate", storage]) == 1
     assert cli.main(["report", storage, "kpis", "--output", str(tmp_path / "kpis")]) == 0
-    assert values(spark.read.parquet(str(tmp_path / "kpis")), "quantidade_transacoes") == [(2,)]
+    assert values(spark.read.parquet(str(tmp_path / "kpis")), "quantidade_transacoes") == [(3,)]

@@ -1,13 +1,28 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 
+import numpy as np
+import pytest
+
 from lastro.plans import strict
-from tests.feeds import write_files
-from tests.support import table, values
+from lastro.queries.validation import strict_validate_landing
+from lastro.sources.second_feed import publish_dataset, read_dataset
+from tests.feeds import awkward_tables, write_files, write_tables
+from tests.support import expected, table, values
 
 TODAY = date(2026, 7, 21)
 
+RULES_OF = {
+    "clientes_ext": "strict_validate_clients",
+    "contas_ext": "strict_validate_accounts",
+    "cartoes_ext": "strict_validate_cards",
+    "transacoes_ext": "strict_validate_transactions",
+    "eventos_risco_ext": "strict_validate_risk_scores",
+    "estornos_ext": "strict_validate_refunds",
+}
+
 # These files are made up for the test, the card numbers included.
 FILES = {
     "contas_cdc/batch_001/contas_cdc.csv": (
@@ -29,6 +44,9 @@ FILES = {
         'a,t,0.01,"said ""no"",\ntwice",NEGADO,2026-07-01\n'
         "b,t,0,FRAUDE,APROVADO,ontem\n"
     ),
+    "clientes_cdc/batch_001/empty.csv": "cliente_id\n",
+    "transacoes/batch_001/empty.csv": "transacao_id\n",
+    "eventos_risco/batch_001/empty.csv": "evento_risco_id\n",
     "estornos/notes.txt": "not a batch\n",
 }
 
@@ -38,10 +56,11 @@ def test_a_folder_is_split_into_valid_and_rejected_rows(spark, tmp_path):
     for _ in range(2):
         summary = strict.validate_folder(spark, root, output, TODAY)
 
-    assert values(summary.where("registros_origem > 0")) == [
-        ("cartoes_cdc", 1, 0, 1),
-        ("contas_cdc", 4, 2, 2),
-        ("estornos", 2, 1, 1),
+    assert values(summary.drop("quantidade_caracteres")) == [
+        ("cartoes_cdc", "batch_001", 0, 1, 1),
+        ("contas_cdc", "batch_001", 1, 1, 1),
+        ("contas_cdc", "batch_002", 1, 1, 4),
+        ("estornos", "batch_001", 1, 1, 3),
     ]
     assert values(spark.read.parquet(f"{output}/valid/estornos"), "motivo_estorno") == [
         ('said "no",\ntwice',)
@@ -63,6 +82,49 @@ def test_a_folder_is_split_into_valid_and_rejected_rows(spark, tmp_path):
     ]
 
 
+def test_the_whole_job_counts_what_the_rules_find_once_empty_text_is_null(spark, tmp_path):
+    tables, (sent, landed) = awkward_tables(seed=2), (tmp_path / "sent", tmp_path / "landed")
+    as_landed = {
+        name: [{column: value or None for column, value in each.items()} for each in tables[name]]
+        for name in RULES_OF
+    }
+    for folder, content in ((sent, tables), (landed, as_landed)):
+        folder.mkdir()
+        write_tables(folder, content)
+
+    wanted = defaultdict(lambda: np.zeros(4, int))
+    for dataset, (name, rules) in zip(strict.DATASETS, RULES_OF.items()):
+        errors = {each["_row_number"]: each[strict.ERRORS] for each in expected(landed, rules)}
+        for each in as_landed[name]:
+            count = len(errors[each["_row_number"]].split())
+            characters = sum(len(each[column] or "") for column in each if column[0] != "_")
+            wanted[dataset.name, each["_source_batch"]] += count == 0, count > 0, count, characters
+    found = strict_validate_landing(spark, str(sent))
+    assert values(found) == sorted((*batch, *counts) for batch, counts in wanted.items())
+
+
+def test_a_dataset_without_files_stops_the_job_before_any_write(spark, tmp_path):
+    files = {path: text for path, text in FILES.items() if not path.startswith("transacoes")}
+    root, output = write_files(tmp_path / "landing", files), tmp_path / "output"
+    with pytest.raises(FileNotFoundError, match="transacoes"):
+        strict.validate_folder(spark, root, str(output), TODAY)
+    assert not output.exists()
+
+
+def test_published_files_keep_the_order_and_leave_out_unused_later_columns(spark, tmp_path):
+    schema = "id string, source_batch string, new string, _source_batch string, _source_file string"
+    lines = [["c", None, None, "b1", "y", 1], ["b", None, None, "b1", "x", 10]]
+    lines += [["a", None, None, "b1", "x", 2], ["d", "b2", "filled", "b2", "z", 1]]
+    publish_dataset(table(spark, f"{schema}, _row_number int", *lines), str(tmp_path), "things")
+    found = read_dataset(spark, str(tmp_path), "things")
+    assert [line[2:] for line in values(found, *strict.POSITION, "id", "_source_file_columns")] == [
+        ("a", 2),
+        ("b", 2),
+        ("c", 2),
+        ("d", 3),
+    ]
+
+
 def test_an_absent_required_column_rejects_every_row(spark):
     rows = table(
         spark, "transacao_id string, score_risco string, decisao string", ["t", "5", "APROVAR"]
