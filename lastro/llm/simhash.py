@@ -53,10 +53,19 @@ def drop_near_copies(
     max_distance: int = DEFAULT_MAX_DISTANCE,
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: one that has the smallest id."""
-    _, firsts = _groups(documents, shingle_words, max_distance)
+    grouped, firsts = _groups(documents, shingle_words, max_distance)
     key = unused_name(documents, "_key")
-    distinct = documents.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(firsts, distinct[key] == firsts["first"], "left_semi").drop(key)
+    first_rows = grouped.join(firsts, F.col("key") == F.col("first"), "left_semi")
+    kept = materialize(first_rows.groupBy(F.col("key").alias(key)).count())
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return documents.withColumn(key, row_key()).join(keys, key, "left_semi")
+
+    # Only the rare first rows that occur several times take a second shuffle.
+    single, repeated = rows_of(kept.where("count = 1")), kept.where("count > 1")
+    if repeated.isEmpty():
+        return single.drop(key)
+    return single.union(rows_of(repeated).dropDuplicates([key])).drop(key)
 
 
 def simhash(content: bytes, shingle_words: int = DEFAULT_SHINGLE_WORDS) -> int:
