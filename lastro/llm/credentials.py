@@ -33,7 +33,8 @@ class Detector:
 
     A ``strong`` match needs no other part. With ``value_group``, it is strong only if that group
     has ``least_value`` characters, and otherwise is a weak one of the kind ``short_KIND``.
-    A ``last_resort`` match counts only where no other match covers it.
+    A ``last_resort`` match counts only where no other match covers it. A ``hint`` is a pattern that
+    every text with a match has, and that is faster to look for because it starts at a rare character.
     """
 
     kind: str
@@ -43,6 +44,7 @@ class Detector:
     value_group: int | None = None
     least_value: int = 0
     last_resort: bool = False
+    hint: str | None = None
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -58,6 +60,7 @@ DETECTORS = (
         strong=True,
         value_group=2,
         least_value=12,
+        hint=r"(?i)[:=](?<=(?:[\x20\"']|word|wd|secret|token|key).)",
     ),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True),
     Detector("hex", SECRET, "[0-9a-f]{16,}", strong=True),
@@ -67,7 +70,12 @@ DETECTORS = (
         rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|account|key|user)_?id){_IS_SET_TO}"
         r"[A-Za-z0-9_.@-]{3,}",
     ),
-    Detector("url_password", SECRET, r"(?<=:)(?<=://[\w.%+-]{1,64}:)[^\s:/@]{1,128}(?=@)"),
+    Detector(
+        "url_password",
+        SECRET,
+        r"(?<=:)(?<=://[\w.%+-]{1,64}:)[^\s:/@]{1,128}(?=@)",
+        hint=r"://[\w.%+-]{1,64}:",
+    ),
     Detector(
         "endpoint",
         ENDPOINT,
@@ -81,6 +89,7 @@ DETECTORS = (
         rf"(?<![A-Za-z0-9+/_.-])(?={_KEY_CHARACTER}{{20}})(?={_KEY_CHARACTER}*[0-9])"
         rf"(?={_KEY_CHARACTER}*[a-z])(?={_KEY_CHARACTER}*[A-Z]){_KEY_CHARACTER}+={{0,2}}",
         last_resort=True,
+        hint=rf"[0-9](?:{_KEY_CHARACTER}{{10}}|(?<={_KEY_CHARACTER}{{10}}))",
     ),
     Detector("scope_end", SCOPE_END, r"\n(?=[ \t\r]*\n|\[[^\]\n]{1,80}\]\r?\n)"),
 )
@@ -105,7 +114,7 @@ def redact_credentials(
 ) -> DataFrame:
     """The documents with ``marker`` in place of each finding, or each run of overlapping ones.
 
-    Texts without findings, null ones too, stay exactly as they are.
+    Texts without findings, null ones too, stay exactly as they are. Only suspect texts are shuffled.
     """
     earlier = Window.partitionBy("key").orderBy("byte_start", "detector")
     covered = F.max("byte_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -130,7 +139,8 @@ def redact_credentials(
     # Bytes are cut without a scan from the start, and the lambda makes Spark encode them only once.
     redacted = F.transform(F.array(whole_text().cast("binary")), rebuilt)[0]
     text = F.when(plan.isNull(), F.col("text")).otherwise(redacted)
-    return attach(documents, plans, name).withColumn("text", text).drop(name)
+    suspects = attach(documents.where(_is_suspect()), plans, name)
+    return suspects.withColumn("text", text).drop(name).union(documents.where(~_is_suspect()))
 
 
 def _findings(documents: DataFrame, reach: int) -> DataFrame:
@@ -167,11 +177,16 @@ def _findings(documents: DataFrame, reach: int) -> DataFrame:
     return judged.where("strong OR size(partners) > 0")
 
 
+def _is_suspect() -> Column:
+    """Whether a text has a strong part or a secret. Every link includes a secret."""
+    text, telling = F.col("text"), [d for d in DETECTORS if d.strong or d.role == SECRET]
+    tests = ((text.rlike(d.hint) if d.hint else F.lit(True)) & text.rlike(d.pattern) for d in telling)
+    return F.coalesce(reduce(or_, tests), F.lit(False))
+
+
 def _parts(documents: DataFrame) -> DataFrame:
     """Every match with its place in code points and in bytes, and the number of its scope."""
-    # Every link includes a secret, so other texts can't have a finding.
-    telling = (F.col("text").rlike(d.pattern) for d in DETECTORS if d.strong or d.role == SECRET)
-    suspects = documents.where(reduce(or_, telling)).select(row_key(), whole_text())
+    suspects = documents.where(_is_suspect()).select(row_key(), whole_text())
     matches = F.concat(*(_matches(number, d) for number, d in enumerate(DETECTORS)))
     measured = suspects.select("key", F.inline(matches)).where("length > 0").distinct()
 
