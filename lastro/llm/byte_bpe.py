@@ -28,6 +28,9 @@ from lastro.llm.pretokens import plain_encoding, stitched_pieces, sure_lengths
 from lastro.llm.tokens import ID_BYTES, PieceCache, pack_ids, unpack_ids
 from lastro.llm.workers import map_batches, prepare_workers
 
+# Encoding and decoding take a worker each, so the cache is kept to some 30 MB.
+_CACHED_PIECES = 170_000
+
 _UNKNOWN_ID_BYTES = "\ufffd".encode()
 
 
@@ -117,7 +120,7 @@ def _scan_chunks(documents: DataFrame, chunk_length: int, overlap: int) -> DataF
 @lru_cache(maxsize=1)
 def _piece_cache(vocabulary: Vocabulary) -> PieceCache:
     whole_piece = plain_encoding(r"[\s\S]+", vocabulary.ranks())
-    return PieceCache(lambda piece: pack_ids(whole_piece.encode_ordinary(piece)))
+    return PieceCache(lambda piece: pack_ids(whole_piece.encode_ordinary(piece)), _CACHED_PIECES)
 
 
 @lru_cache(maxsize=1)

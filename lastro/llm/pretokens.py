@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import cache
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import regex
@@ -63,17 +63,22 @@ def _disputed_characters() -> tuple[re.Pattern, dict[str, str]]:
 
     tiktoken skips what its pattern doesn't match, which shows the members of its classes.
     """
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, _END_OF_LETTERS))))
+    everything = np.arange(_END_OF_LETTERS, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     stand_ins = {"\uffff": "?"}
     for pattern, member in ((r"\p{L}+", "x"), (r"\p{N}+", "0")):
         sieve = plain_encoding(pattern, single_bytes)
-        theirs = set(sieve.decode(sieve.encode_ordinary(everything)))
-        ours = set("".join(regex.findall(pattern, everything)))
-        stand_ins = dict.fromkeys(ours - theirs, "?") | stand_ins | dict.fromkeys(theirs - ours, member)
+        theirs = _code_points(sieve.decode(sieve.encode_ordinary(everything)))
+        ours = _code_points("".join(regex.findall(pattern, everything)))
+        stand_ins = dict.fromkeys(map(chr, np.setdiff1d(ours, theirs)), "?") | stand_ins
+        stand_ins |= dict.fromkeys(map(chr, np.setdiff1d(theirs, ours)), member)
     return re.compile(f"[{min(stand_ins)}-{max(stand_ins)}](?<=[{_ranges(stand_ins)}])"), stand_ins
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _ranges(characters: Iterable[str]) -> str:
     runs = groupby(enumerate(sorted(characters)), lambda pair: ord(pair[1]) - pair[0])
     return "".join(f"{run[0][1]}-{run[-1][1]}" for run in (list(members) for _, members in runs))
