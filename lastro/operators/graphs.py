@@ -51,10 +51,12 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     open_nodes = sources.selectExpr("node", "0L AS distance", "node AS source", "true AS improved")
     settled, remaining = [], Iterations()
-    while (least := open_nodes.where("improved").selectExpr("min(distance)").first()[0]) is not None:
+    while True:
+        improved = open_nodes.where("improved").withColumnRenamed("node", "end")
+        if (least := improved.selectExpr("min(distance)").first()[0]) is None:
+            break
         settled.append(open_nodes.where(f"distance <= {least}"))
         ways = remaining.advance(lookup(ways, settled[-1].select("node"), "node", how="left_anti"))
-        improved = open_nodes.where("improved").withColumnRenamed("node", "end")
         offers = lookup(ways, improved, "end", how="inner")
         candidates = derive(open_nodes.where(f"distance > {least}"), improved="false").union(
             offers.selectExpr("node", "distance + length", "source", "true")

@@ -148,7 +148,8 @@ def upsert_events(
         return silver.checked_winners(keyed, entity, parents)
 
     if not trusted_table.exists:
-        staged, unresolved = silver.stage_events(trusted_table, winners_of(deliveries, known), entity)
+        checked = winners_of(deliveries, known)
+        staged, unresolved = silver.stage_events(trusted_table, checked, entity)
         orphan_table.replace(unresolved)
         trusted_table.replace(staged)
         return
@@ -157,7 +158,7 @@ def upsert_events(
     ids = union_all(rows.select(*keys) for rows in (deliveries, recheck) if rows is not None)
 
     def held_in(table: Table) -> DataFrame:
-        """An id may come again with any time, so all partitions are searched, by their ids alone."""
+        """An id may come again with any time, so the ids of all partitions are searched."""
         found_in = table.partitions_of(candidates(table.read(), ids, *keys))
         return materialize(candidates(table.read(found_in), ids, *keys))
 

@@ -62,7 +62,7 @@ class Layers:
         prepare: silver.Step = silver.unchanged,
         named_by: DataFrame | None = None,
     ) -> KeyedRows:
-        """Bronze, ready for work on its key. Bad rows leave and ``prepare`` runs before the shuffle.
+        """Bronze, partitioned by its key. Bad rows leave and ``prepare`` runs before the shuffle.
 
         Keys don't interact. So where a result only needs the keys that the rows in ``named_by``
         refer to, the others are left out too.

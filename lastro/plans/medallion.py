@@ -152,7 +152,8 @@ def _merge_increment(increment: Increment, warehouse: Warehouse, entity: Entity)
     if entity.is_change_log:
         incremental.extend_history(warehouse, entity, rows)
         return
-    recheck = incremental.ids_in_doubt(warehouse, entity) if warehouse.silver(entity).exists else None
+    is_first = not warehouse.silver(entity).exists
+    recheck = None if is_first else incremental.ids_in_doubt(warehouse, entity)
     incremental.upsert_events(warehouse, entity, rows, partial(stored_keys, warehouse), recheck)
 
 

@@ -73,8 +73,8 @@ def mend(rejected: DataFrame, entity: Entity) -> DataFrame:
         is_named = " OR ".join(f"array_contains({ERRORS}, {literal(error)})" for error in errors)
         values[name] = f"if({is_named or 'false'}, {value}, {name})"
     original = f"struct({', '.join(entity.columns)}, {PAYLOAD_HASH}, {REASON})"
-    mended = validation.with_payload_hash(derive(rejected, **values, **{ORIGINAL: original}), entity)
-    return derive(mended, **{REASON: error_text(rules)})
+    mended = derive(rejected, **values, **{ORIGINAL: original})
+    return derive(validation.with_payload_hash(mended, entity), **{REASON: error_text(rules)})
 
 
 def _reject_copies(mended: DataFrame, valid: DataFrame) -> DataFrame:

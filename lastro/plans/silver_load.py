@@ -79,8 +79,8 @@ def still_trusted(warehouse: Warehouse, entity: Entity) -> DataFrame:
     rows, key = warehouse.silver(entity).read(), entity.key
     if entity.is_change_log:
         return rows
-    orphaned = warehouse.orphans(entity).read().select(key)
-    return rows.join(materialize(rows.select(key).join(orphaned, key, "left_semi")), key, "left_anti")
+    orphaned = rows.select(key).join(warehouse.orphans(entity).read(), key, "left_semi")
+    return rows.join(materialize(orphaned), key, "left_anti")
 
 
 def stored_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:

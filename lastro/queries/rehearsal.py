@@ -1,6 +1,6 @@
 """Batches and samples derived from the feeds, to rehearse a load with.
 
-A batch is published in the drop folder ``destination``, where it replaces the one of an earlier run.
+A batch is published in the drop folder ``destination``, in place of that of an earlier run.
 """
 
 from __future__ import annotations
@@ -63,7 +63,8 @@ def derive_opening_batch(
 ) -> DataFrame:
     """Publish new accounts that belong to the new clients of the same day, and return them."""
     accounts, clients = for_each(spark, (ACCOUNTS, CLIENTS), partial(_changes, spark, data_dir))
-    return _published(activity.opened_by_new_clients(accounts, clients, SEED), ACCOUNTS, destination)
+    batch = activity.opened_by_new_clients(accounts, clients, SEED)
+    return _published(batch, ACCOUNTS, destination)
 
 
 def derive_transaction_batch(

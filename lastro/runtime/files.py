@@ -79,7 +79,7 @@ class Location:
             stream.close()
 
     def first_line(self, wanted: Callable[[str], object]) -> str | None:
-        """The first ``wanted`` line of a text file, which may be compressed. The rest isn't read."""
+        """The first ``wanted`` line of a plain or compressed text file. The rest isn't read."""
         system, path = self._hadoop()
         codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(system.getConf()).getCodec(path)

@@ -112,8 +112,8 @@ def upsert(
 def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str], **labels) -> None:
     """Apply the stored output of ``changes_between``, in one write."""
     outdated = changes.where(f"{ACTION} <> {literal(INSERT)}").select(f"{BEFORE}.*")
-    unchanged, touched = together(table.spark, changes.isEmpty, lambda: table.partitions_of(outdated))
-    if unchanged:
+    empty, touched = together(table.spark, changes.isEmpty, lambda: table.partitions_of(outdated))
+    if empty:
         table.label(**labels)
         return
     rewritten = touched | {WHOLE}

@@ -82,7 +82,8 @@ def test_rows_that_now_pass_are_released_once(loaded):
     ]
     in_bronze = values(loaded.bronze(ACCOUNTS).read(), RECORD_HASH)
     assert set(values(verdicts, RECORD_HASH)) == {(None,), *in_bronze}
-    assert values(reprocessing.reprocess_quarantine(loaded)) == values(verdicts.where("NOT liberado"))
+    again = reprocessing.reprocess_quarantine(loaded)
+    assert values(again) == values(verdicts.where("NOT liberado"))
     assert_released_once(loaded)
 
 

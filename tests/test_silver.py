@@ -58,9 +58,10 @@ def test_the_latest_event_wins_over_the_latest_delivery(spark):
 @pytest.mark.parametrize("config", [{}, EAGER_FOR_HOT_KEYS], ids=["ordinary", "hot"])
 @pytest.mark.parametrize("file", ["a.csv", "b.csv"])
 def test_a_quarantined_copy_never_becomes_a_version(spark, config, file):
-    rows = [row(CLIENTS, cpf="1", nome="A||B"), row(CLIENTS, cpf="1||A", nome="B", _source_file=file)]
+    valid = row(CLIENTS, cpf="1", nome="A||B")
+    same_hash = row(CLIENTS, cpf="1||A", nome="B", _source_file=file)
     with settings(spark, config):
-        data = layers(spark, {CLIENTS: [rows[1]] * 9 + rows})
+        data = layers(spark, {CLIENTS: [same_hash] * 10 + [valid]})
         assert values(rejected_rows(data.landing(CLIENTS), CLIENTS), "nome") == [("B",)] * 10
         assert values(data.history(CLIENTS), "nome") == [("A||B",)]
 
