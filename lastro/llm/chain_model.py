@@ -43,7 +43,8 @@ def fit_chain(
 
     def cost(point: np.ndarray) -> tuple[float, np.ndarray]:
         theta = basis @ point
-        good, pairs, log_total = forward_backward(inputs @ theta[:-4], theta[-4:].reshape(2, 2), opens)
+        evidence, transitions = inputs @ theta[:-4], theta[-4:].reshape(2, 2)
+        good, pairs, log_total = forward_backward(evidence, transitions, opens)
         expected = np.concatenate([good @ inputs, pairs.ravel()])
         value = log_total - seen @ theta + penalty * theta @ theta / 2
         return value, (expected - seen + penalty * theta) @ basis

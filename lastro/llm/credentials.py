@@ -34,7 +34,7 @@ class Detector:
     A ``strong`` match needs no other part. With ``value_group``, it is strong only if that group
     has ``least_value`` characters, and otherwise is a weak one of the kind ``short_KIND``.
     A ``last_resort`` match counts only where no other match covers it. A ``hint`` is a pattern that
-    every text with a match has, and that is faster to look for because it starts at a rare character.
+    every text with a match has, and that is faster to find because it starts at a rare character.
     """
 
     kind: str
@@ -114,13 +114,13 @@ def redact_credentials(
 ) -> DataFrame:
     """The documents with ``marker`` in place of each finding, or each run of overlapping ones.
 
-    Texts without findings, null ones too, stay exactly as they are. Only suspect texts are shuffled.
+    Texts without findings, null ones too, stay as they are. Only suspect texts are shuffled.
     """
     earlier = Window.partitionBy("key").orderBy("byte_start", "detector")
     covered = F.max("byte_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     findings = _findings(documents, reach).withColumn("covered", covered)
     opens_run = F.col("covered").isNull() | (F.col("byte_start") > F.col("covered"))
-    clean = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("byte_start").alias("end"))
+    clean = F.expr("struct(coalesce(covered, 0) AS start, byte_start AS end)")
     plans = findings.groupBy("key").agg(
         F.struct(
             F.sort_array(F.collect_list(F.when(opens_run, clean))).alias("clean"),
@@ -179,8 +179,9 @@ def _findings(documents: DataFrame, reach: int) -> DataFrame:
 
 def _is_suspect() -> Column:
     """Whether a text has a strong part or a secret. Every link includes a secret."""
-    text, telling = F.col("text"), [d for d in DETECTORS if d.strong or d.role == SECRET]
-    tests = ((text.rlike(d.hint) if d.hint else F.lit(True)) & text.rlike(d.pattern) for d in telling)
+    telling = (d for d in DETECTORS if d.strong or d.role == SECRET)
+    text = F.col("text")
+    tests = ((text.rlike(d.hint) if d.hint else True) & text.rlike(d.pattern) for d in telling)
     return F.coalesce(reduce(or_, tests), F.lit(False))
 
 
@@ -206,9 +207,9 @@ def _parts(documents: DataFrame) -> DataFrame:
             "covered": F.coalesce(F.max("end").over(before), F.lit(0)),
         }
     )
-    return scoped.where(f"role <> '{SCOPE_END}' AND NOT (last_resort AND end <= covered)").select(
-        "key", "scope", "detector", "kind", "role", "strong", "start", "end", "byte_start", "byte_end"
-    )
+    parts = scoped.where(f"role <> '{SCOPE_END}' AND NOT (last_resort AND end <= covered)")
+    places = ["start", "end", "byte_start", "byte_end"]
+    return parts.select("key", "scope", "detector", "kind", "role", "strong", *places)
 
 
 def _matches(number: int, detector: Detector) -> Column:

@@ -19,8 +19,8 @@ from lastro.llm.workers import map_batches
 # Letters of ASCII and Latin-1 in UTF-8, and then perhaps punctuation.
 _PLAIN_WORD = re.compile(rb"([A-Za-z]*(?:\xc3[^\x97\xb7][A-Za-z]*)*)(?<=.)([!#$%&*,.:;?]*)")
 
-# Byte-level vocabularies spell the bytes from 0x7F to 0xA0 as the letters from U+0121 on.
-_BYTE_SYMBOLS = {0xAD: 0x143} | {0x7F + at: 0x121 + at for at in range(34)}
+# Byte-level vocabularies spell the bytes 0x7F to 0xA0, then 0xAD, as the letters from U+0121 on.
+_BYTE_SYMBOLS = {byte: point for point, byte in enumerate([*range(0x7F, 0xA1), 0xAD], 0x121)}
 
 _PROBE = " It's  One,\ttwo\r\n\n34 5\x0b.\x0c. Été straße!! ÍÀ? añí.,%#$&*:; ".encode()
 
@@ -92,7 +92,9 @@ def _encoder(definition: bytes) -> Callable[[bytes], bytes]:
         letters = plain[1].decode().lower().encode()
         if letters != word:
             return cache[letters] + cache[plain[2]]
-        symbols = word.decode() if word.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
+        symbols = word.decode("latin-1")
+        if not symbols.isascii():
+            symbols = symbols.translate(_BYTE_SYMBOLS)
         return pack_ids([token.id for token in merge(symbols)])
 
     def by_word(content: bytes) -> bytes:

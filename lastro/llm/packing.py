@@ -126,8 +126,9 @@ def pack_pool(pieces: Iterable[Piece], limits: Limits) -> list[list[Piece]]:
         wasteful = limits.max_padding is not None and room[0] > limits.max_padding
         if wasteful and room[1] and room[2] and waiting.any():
             longest = (demands[0] * waiting).argmax()
-            sequence.append(pool[longest].part(0, int(room[0]), int(room[2])))
-            pool[longest] = pool[longest].part(sequence[-1].length, limits.tokens, limits.loss_tokens)
+            head = pool[longest].part(0, int(room[0]), int(room[2]))
+            sequence.append(head)
+            pool[longest] = pool[longest].part(head.length, limits.tokens, limits.loss_tokens)
             demands[:, longest] = _demand(pool[longest])
         sequences.append(sequence)
     return sequences

@@ -48,7 +48,8 @@ def stitched_pieces(text: str, chunks: Iterable[dict]) -> list[str]:
             position = ends[-1]
     if scanned is text:
         return pieces + SPLIT_PATTERN.findall(text, position)
-    return pieces + [text[slice(*found.span())] for found in SPLIT_PATTERN.finditer(scanned, position)]
+    rest = SPLIT_PATTERN.finditer(scanned, position)
+    return pieces + [text[found.start() : found.end()] for found in rest]
 
 
 def _scannable(text: str) -> str:
@@ -65,6 +66,7 @@ def _disputed_characters() -> tuple[re.Pattern, dict[str, str]]:
     """
     everything = np.arange(_END_OF_LETTERS, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # A noncharacter stands in the table in any case, so that the pattern is never empty.
     stand_ins = {"\uffff": "?"}
     for pattern, member in ((r"\p{L}+", "x"), (r"\p{N}+", "0")):
         sieve = plain_encoding(pattern, single_bytes)

@@ -97,7 +97,8 @@ class ProjectedTree:
 
     def _project(self, vectors: np.ndarray, last: np.ndarray) -> np.ndarray:
         shape = (vectors.shape[1] + 1, self.projections)
-        return np.column_stack([vectors, last]) @ np.random.default_rng(self.seed).normal(size=shape)
+        directions = np.random.default_rng(self.seed).normal(size=shape)
+        return np.column_stack([vectors, last]) @ directions
 
 
 def chi_square_quantile(degrees: int, probability: float) -> float:
@@ -107,7 +108,10 @@ def chi_square_quantile(degrees: int, probability: float) -> float:
         low, high = high, 2 * high
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if _chi_square_cdf(degrees, middle) < probability else (low, middle)
+        if _chi_square_cdf(degrees, middle) < probability:
+            low = middle
+        else:
+            high = middle
     return high
 
 

@@ -79,10 +79,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPLICATED_LINES_SQL = r"""
 WITH texts AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_id, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents),
 lines AS (
-    SELECT row_id, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM texts),
+    SELECT row_id, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM texts),
 keyed AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
@@ -92,7 +94,8 @@ judged AS (
         AND doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY line_key) AS dropped
     FROM keyed)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY row_id, doc_id
 """
 
@@ -170,7 +173,8 @@ WITH quantised AS (
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM quantised q JOIN quantised c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """

@@ -72,7 +72,8 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     companions = stored.where(_IS_COMPANION).dropDuplicates(["id"])
 
     homes = _homes(stored)
-    sizes = homes.groupBy("capture_id").agg(F.ceil(F.count("*") / companions_per_row).alias("parts"))
+    parts = F.ceil(F.count("*") / companions_per_row).alias("parts")
+    sizes = homes.groupBy("capture_id").agg(parts)
     placed = homes.join(materialize(sizes.where("parts > 1")), "capture_id", "left")
     nested = (
         companions.join(placed, "id", "left")
@@ -110,9 +111,9 @@ def _homes(stored: DataFrame) -> DataFrame:
 
 
 def _all_of(record_type: str) -> Column:
-    """The records of one type in a group, by id."""
+    """The records of one type in a group, by their distinct ids."""
     members = F.collect_list(F.when(F.col("record_type") == record_type, F.struct("id", "record")))
-    by_id = F.array_sort(members, lambda a, b: (a.id > b.id).cast("int") - (a.id < b.id).cast("int"))
+    by_id = F.array_sort(members, lambda a, b: F.when(a.id < b.id, -1).otherwise(1))
     return by_id.getField("record")
 
 

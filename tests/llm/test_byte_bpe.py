@@ -24,7 +24,7 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def sequential(vocabulary):
     encoding = tiktoken.Encoding(
-        "whole", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={}
+        "all", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={}
     )
     return lambda text: pack_ids(encoding.encode_ordinary(text or ""))
 

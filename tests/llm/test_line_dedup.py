@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import compress
 
 import pytest
 
@@ -26,7 +27,8 @@ def one_by_one(rows) -> Counter:
     for id, text in sorted(rows, key=lambda row: math.inf if row[0] is None else row[0]):
         lines = (text or "").split("\n")
         keys = [line.encode().strip().lower().decode() for line in lines]
-        kept = [l for l, key in zip(lines, keys) if len(key) < 10 or owners.setdefault(key, id) == id]
+        stays = (len(key) < 10 or owners.setdefault(key, id) == id for key in keys)
+        kept = list(compress(lines, stays))
         results[id, text and "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
     return results
 

@@ -100,7 +100,9 @@ def test_odd_rows(spark):
     examples = document_examples(rows, tokenizer_file(queries.WORD_TOKENIZER), end_id=1)
     sequences = records(pack_examples(examples, queries.DOCUMENT_LIMITS, pool_pieces=5))
     assert placed_tokens(sequences, queries.DOCUMENT_LIMITS) == Counter(
-        (id, at, token, 1) for id, text in ODD_DOCUMENTS for at, token in enumerate([*encode(text), 1])
+        (id, at, token, 1)
+        for id, text in ODD_DOCUMENTS
+        for at, token in enumerate([*encode(text), 1])
     )
     assert queries.pack_documents(rows.limit(0)).isEmpty()
 

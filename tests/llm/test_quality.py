@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from itertools import product
 from zlib import crc32
 
@@ -102,7 +101,8 @@ def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     assert all(row["held_out"] == (crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     tested = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
     for label in (0, 1):
-        assert np.mean([r["predicted"] == label for r in tested if truth[r["doc_id"]] == label]) > 0.9
+        right = [row["predicted"] == label for row in tested if truth[row["doc_id"]] == label]
+        assert np.mean(right) > 0.9
 
 
 def test_held_out_labels_never_reach_the_model(spark, small_dir, tmp_path):

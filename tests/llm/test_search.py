@@ -111,7 +111,8 @@ def test_copies_tie_to_the_smaller_id(spark, search):
 )
 def test_odd_rows(spark, search, zeros):
     unusable = [(None, [9, 9]), (3, None), (4, [1, None]), (5, [math.nan, 1]), (6, [math.inf, 1])]
-    usable = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (2, [-1, 0, 5]), (2, [4, 4]), (7, [0, 0]), (8, [])]
+    usable = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (2, [-1, 0, 5]), (2, [4, 4])]
+    usable += [(7, [0, 0]), (8, [])]
     table = vectors(spark, unusable + usable, clashing=True)
     found = search(table.where("vec_id IN (0, 3, 4, 5, 6)"), table, 10)
     wanted = [(1, 3.0), *zeros, (2, -1.0)]

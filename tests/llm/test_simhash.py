@@ -67,11 +67,13 @@ def fingerprints() -> set[int]:
 
 
 @pytest.mark.parametrize(
-    ("distance", "crowded_from"), [(0, None), (1, None), (2, None), (2, 3), (2, 1), (3, None), (6, None)]
+    ("distance", "crowded_from"),
+    [(0, None), (1, None), (2, None), (2, 3), (2, 1), (3, None), (6, None)],
 )
-def test_all_close_pairs_are_found_in_crowded_buckets_too(spark, fingerprints, distance, crowded_from):
+def test_all_close_pairs_are_found(spark, fingerprints, distance, crowded_from):
     rows = frame(spark, {"fingerprint": pa.int64()}, zip(fingerprints))
-    assert set(counted(close_pairs(rows, distance, crowded_from))) == all_close(fingerprints, distance)
+    found = close_pairs(rows, distance, crowded_from)
+    assert set(counted(found)) == all_close(fingerprints, distance)
 
 
 def test_groups_join_across_tasks(spark, fingerprints):

@@ -89,7 +89,8 @@ def test_files_roll_over_and_compress_each_record_on_its_own(spark, tmp_path):
 
     captures = assemble_captures(read_records(spark, str(folder)))
     found = counted(captures, "requests[0].start_line", "string(response.payload)")
-    assert found == Counter((f"GET /%C3%A9%20{n}%0D%0AX:%20y HTTP/1.1", html) for n, _, html in rows)
+    request = "GET /%C3%A9%20{}%0D%0AX:%20y HTTP/1.1"
+    assert found == Counter((request.format(n), html) for n, _, html in rows)
     with pytest.raises(FileExistsError):
         write_archives(pages(spark, rows), str(folder))
 
