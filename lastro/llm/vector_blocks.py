@@ -1,8 +1,8 @@
 """Top-k search by inner product in tiles, for any number of queries and of vectors.
 
 Both are hashed by id into blocks of bounded size, so copies of one vector are spread like any
-other rows. A task takes one block of queries through a few blocks of vectors, and what it has found
-in one block prunes the next. Nothing is broadcast or collected.
+other rows. A tile takes some blocks of queries through some blocks of vectors, and what a query has
+found in one block prunes the next. Nothing is broadcast or collected.
 
 Rows have an integer ``vec_id`` and an array ``embedding``; other columns are ignored. A row takes
 no part if its id or vector is null, or a component is null or not finite. Of rows that share an id,
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lastro.llm.workers import prepare_workers
+from lastro.runtime.session import shuffle_partitions
 
 Arrays = dict[str, np.ndarray]
 
@@ -37,11 +38,22 @@ _COMPONENTS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Tiling:
-    """How many queries and vectors make a block, and how many vector blocks a task searches."""
+    """How many queries and vectors make a block, and how many blocks a tile may hold of each."""
 
     query_rows: int = 1024
     vector_rows: int = 8192
-    blocks_per_task: int = 4
+    query_blocks: int = 32
+    vector_blocks: int = 8
+
+    def grid(self, query_blocks: int, vector_blocks: int, tasks: int) -> tuple[int, int]:
+        """Into how many bands the query blocks are dealt, and into how many lanes the others.
+
+        A block is shuffled once per tile, so tiles are as large as is allowed and leaves ``tasks``.
+        """
+        lanes = min(vector_blocks, math.ceil(math.sqrt(tasks)))
+        lanes = max(lanes, math.ceil(vector_blocks / self.vector_blocks))
+        bands = min(query_blocks, math.ceil(tasks / lanes))
+        return max(bands, math.ceil(query_blocks / self.query_blocks)), lanes
 
 
 class Leaders:
@@ -99,31 +111,32 @@ def search_in_tiles(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    prepare_workers(vectors.sparkSession)
+    spark = vectors.sparkSession
+    prepare_workers(spark)
     components = (rows.schema["embedding"].dataType.elementType for rows in (queries, vectors))
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in components) else "double"
     queries, vectors = _usable(queries, number), _usable(vectors, number)
     query_blocks, query_width = _extent(queries, tiling.query_rows)
     vector_blocks, vector_width = _extent(vectors, tiling.vector_rows)
     width = max(query_width, vector_width)
-    lanes = math.ceil(vector_blocks / tiling.blocks_per_task)
+    bands, lanes = tiling.grid(query_blocks, vector_blocks, shuffle_partitions(spark))
 
     def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        if not asked.num_rows:
-            return Leaders(np.empty(0, np.int64), np.empty((0, 1), _dtype(number)), k).table()
-        block = _unpack(asked["arrays"][0])
-        leaders = Leaders(block["ids"], block["vectors"], k)
+        leaders = [Leaders(b["ids"], b["vectors"], k) for b in map(_unpack, asked["arrays"])]
         for at in np.argsort(indexed["block"].to_numpy()):
-            method.search(_unpack(indexed["arrays"][at]), leaders)
-        return leaders.table()
+            block = _unpack(indexed["arrays"][at])
+            for each in leaders:
+                method.search(block, each)
+        nobody = Leaders(np.empty(0, np.int64), np.empty((0, 1), _dtype(number)), k)
+        return pa.concat_tables(each.table() for each in leaders or [nobody])
 
     asked = _blocks(queries, query_blocks, width, number).select(
-        F.col("block").alias("query_block"), _each_of(lanes).alias("lane"), "arrays"
+        (F.col("block") % bands).alias("band"), _each_of(lanes).alias("lane"), "arrays"
     )
     indexed = _blocks(vectors, vector_blocks, width, number, method).select(
-        _each_of(query_blocks).alias("query_block"), (F.col("block") % lanes).alias("lane"), "*"
+        _each_of(bands).alias("band"), (F.col("block") % lanes).alias("lane"), "*"
     )
-    tiles = asked.groupBy("query_block", "lane").cogroup(indexed.groupBy("query_block", "lane"))
+    tiles = asked.groupBy("band", "lane").cogroup(indexed.groupBy("band", "lane"))
     found = tiles.applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

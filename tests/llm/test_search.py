@@ -13,7 +13,7 @@ from lastro.llm.vector_blocks import Leaders, Tiling
 from tests.llm.support import by_sql, counted, frame, schema_of, stored
 from tests.support import values
 
-SMALL_TILES = Tiling(query_rows=16, vector_rows=200, blocks_per_task=3)
+SMALL_TILES = Tiling(query_rows=16, vector_rows=200, query_blocks=2, vector_blocks=3)
 
 
 def vectors(spark, rows, number=pa.float64(), clashing=False):
@@ -65,6 +65,12 @@ def test_the_stopping_test_spares_most_leaves_of_clustered_vectors(monkeypatch):
     assert len(found & wanted) >= 0.95 * len(wanted)
 
 
+def test_tiles_grow_with_the_data_up_to_their_bound():
+    assert Tiling().grid(1, 1, tasks=200) == (1, 1)
+    assert Tiling().grid(50, 120, tasks=200) == (14, 15)
+    assert Tiling().grid(3200, 8000, tasks=200) == (100, 1000)
+
+
 def test_recall_over_many_tiles_with_unequal_lengths(spark):
     points = clusters(1500, 24) * np.random.default_rng(3).lognormal(size=(1500, 1))
     rows = list(enumerate(points.tolist()))
