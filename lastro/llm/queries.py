@@ -33,6 +33,9 @@ END_OF_DOCUMENT = 1
 # Every token of a document bears loss, and documents may be cut to save padding.
 DOCUMENT_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048, max_padding=16)
 
+# Every packing task ends with a partly filled sequence, which mustn't count for much.
+_LEAST_DOCUMENTS_PER_TASK = 500
+
 _IS_HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 3 = 1, false)"
 
 
@@ -210,7 +213,8 @@ def token_round_trip(
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per piece: its place in its document and in its sequence, a checksum, its ids."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    examples = document_examples(documents, tokenizer, END_OF_DOCUMENT)
+    tasks = max(1, documents.count() // _LEAST_DOCUMENTS_PER_TASK)
+    examples = document_examples(documents.coalesce(tasks), tokenizer, END_OF_DOCUMENT)
     return packed_pieces(pack_examples(examples, DOCUMENT_LIMITS)).select(
         F.col("example_id").alias("doc_id"),
         "start",

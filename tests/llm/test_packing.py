@@ -107,6 +107,14 @@ def test_odd_rows(spark):
     assert queries.pack_documents(rows.limit(0)).isEmpty()
 
 
+def test_many_tiny_partitions_add_no_padding(spark):
+    rows = documents(spark, [(n, prose(n, words=n)) for n in range(100)]).repartition(40)
+    [(sequences, tokens)] = counted(
+        queries.pack_documents(rows), "count(DISTINCT sequence_id)", "sum(length)"
+    )
+    assert sequences <= tokens / 2032 + 1
+
+
 def test_examples_without_ids_give_nothing(spark):
     rows = [(1, None), (2, b""), (3, pack_ids([7]))]
     examples = frame(spark, {"example_id": pa.int64(), "ids": pa.binary()}, rows, clashing=True)
