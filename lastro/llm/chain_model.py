@@ -6,7 +6,7 @@ Many chains lie end to end in one array of positions, and ``opens`` marks where
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,10 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, inputs: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """The probability that each position is good, given its whole chain."""
-        return forward_backward(inputs @ self.weights, self.transitions, opens)[0]
+    def marginals(self, inputs: Iterable[np.ndarray], opens: np.ndarray) -> np.ndarray:
+        """The probability that each position is good, from the inputs in consecutive slices."""
+        evidence = np.concatenate([part @ self.weights for part in inputs])
+        return forward_backward(evidence, self.transitions, opens)[0]
 
 
 def fit_chain(

@@ -24,6 +24,8 @@ from lastro.llm.workers import map_batches, prepare_workers
 
 GOOD_FROM = 0.5
 
+_LINES_AT_ONCE = 20_000
+
 
 def train_quality_model(
     documents: DataFrame,
@@ -81,7 +83,7 @@ def score_quality(documents: DataFrame, model: ChainModel, name: str = "quality"
         lines = describe_lines(texts)
         starts = _starts(lines.counts)
         opens = _marks(starts, len(lines.lengths))
-        good = model.marginals(_inputs(lines.features, opens), opens)
+        good = model.marginals(_sliced_inputs(lines.features, opens), opens)
         weights = lines.lengths + 1
         scores = np.add.reduceat(good * weights, starts) / np.add.reduceat(weights, starts)
         borders = pa.array(np.append(starts, len(good)), pa.int32())
@@ -108,6 +110,13 @@ def _inputs(features: np.ndarray, opens: np.ndarray) -> np.ndarray:
     return np.hstack([np.ones((len(features), 1)), features, weighted, before, after])
 
 
+def _sliced_inputs(features: np.ndarray, opens: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``_inputs`` in slices, as they take far more memory than a short line does."""
+    for first in range(0, len(opens), _LINES_AT_ONCE):
+        around = slice(max(first - 1, 0), first + _LINES_AT_ONCE + 1)
+        yield _inputs(features[around], opens[around])[first - around.start :][:_LINES_AT_ONCE]
+
+
 def _starts(counts: np.ndarray) -> np.ndarray:
     return np.cumsum(counts) - counts
 

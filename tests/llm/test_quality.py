@@ -73,6 +73,13 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, model):
     assert found["quality"]["score"] == pytest.approx(np.average(good, weights=weights))
 
 
+def test_every_line_of_a_very_long_text_is_judged_alike(spark, model):
+    text = "\n".join([prose(1, words=3), prose(2, words=2).upper(), ""] * 15_000)
+    [found] = records(score_quality(documents(spark, [(1, text)]), model))
+    good = np.reshape(found["quality"]["lines"], (-1, 3))[1000:-1000]
+    assert np.allclose(good, good[0], rtol=1e-4, atol=0)
+
+
 def test_odd_rows(spark, model):
     rows = documents(spark, [*ODD_DOCUMENTS, (9, junk(9))], clashing=True)
     scores = counted(score_quality(rows, model), "coalesce(text, '')", "quality.score")
