@@ -62,7 +62,7 @@ def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Each ``page`` with ``payload`` and ``digest``, and the ``original`` if that is shared."""
     payloads = pages.selectExpr(
         """struct(page_id IS NULL AS unnamed, bigint(page_id) AS id,
-            coalesce(url, 'about:blank') AS url) AS page""",
+            coalesce(make_valid_utf8(url), 'about:blank') AS url) AS page""",
         "binary(coalesce(html, '')) AS payload",
     ).withColumn("digest", F.sha2("payload", 256))
     shared = (
