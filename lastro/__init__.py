@@ -1,3 +1,3 @@
 """Lastro: the data platform of a retail bank, from CSV batches to a star schema, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -115,18 +115,19 @@ def client_month_refresh(
 ) -> DataFrame:
     """Store the monthly product of the first load, refresh it, and return what was restated.
 
-    Whoever has already used a closed month can see from the result that its figures moved.
+    Whoever has already used a closed month can see from the result that its figures moved. A
+    product that ``storage`` holds already takes the place of the first load.
     """
     warehouse = Warehouse(spark, storage)
 
     def product(as_of: date | None) -> DataFrame:
         return Layers.of(spark, data_dir, as_of).client_months()
 
-    _, current = together(
-        spark,
-        lambda: gold.store_gold(warehouse, gold.CLIENT_MONTHS, product(first_load)),
-        lambda: materialize(product(None)),
-    )
+    def store_first() -> None:
+        if not warehouse.gold(gold.CLIENT_MONTHS).exists:
+            gold.store_gold(warehouse, gold.CLIENT_MONTHS, product(first_load))
+
+    _, current = together(spark, store_first, lambda: materialize(product(None)))
     return gold.refresh_client_months(warehouse, current)
 
 

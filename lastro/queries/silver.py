@@ -133,11 +133,12 @@ def silver_load(
 ) -> DataFrame:
     """Report every merge of three runs: the first load, the later batches, and a rerun.
 
-    The rerun shows that the merge is idempotent: it must insert and update nothing.
+    The rerun shows that the merge is idempotent: it must insert and update nothing. A ``storage``
+    that holds Silver already isn't set back to the first load; all three runs then take all rows.
     """
     warehouse = Warehouse(spark, storage)
-    reports = []
-    for run, as_of in enumerate((first_load, None, None), start=1):
+    reports, first = [], None if warehouse.tables("silver") else first_load
+    for run, as_of in enumerate((first, None, None), start=1):
         report = load_silver(warehouse, Layers.of(spark, data_dir, as_of).deliveries)
         reports.append(report.selectExpr(f"{run} AS run", "*").drop("merge_keys"))
     return union_all(reports)
@@ -198,10 +199,10 @@ def _merged(
     def source(as_of: date | None) -> DataFrame:
         return silver.stamped(silver_rows(Layers.of(spark, data_dir, as_of), entity))
 
+    def load_first() -> None:
+        if not warehouse.silver(entity).exists:
+            merge_into_silver(warehouse, entity, source(first_load))
+
     warehouse = Warehouse(spark, storage)
-    _, current = together(
-        spark,
-        lambda: merge_into_silver(warehouse, entity, source(first_load)),
-        lambda: materialize(source(None)),
-    )
+    _, current = together(spark, load_first, lambda: materialize(source(None)))
     return merge_into_silver(warehouse, entity, current).rows

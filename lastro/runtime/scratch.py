@@ -17,7 +17,10 @@ from lastro.runtime.files import Location, OwnFolder
 
 # These files are soon gone. Without dictionaries they are written a third faster, and their size
 # tells the planner more truly what a broadcast would take.
-SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 

@@ -98,7 +98,7 @@ def test_warnings_pass_the_gate_and_every_other_check_can_close_it(spark, wareho
         quality.enforce_gate(warehouse)
 
 
-def test_a_refresh_reports_what_it_restates(spark, awkward_dir):
+def test_a_refresh_reports_what_it_restates(spark, awkward_dir, tmp_path):
     old, new = (
         {
             tuple(each[key] for key in products.CLIENT_MONTH_KEYS): each
@@ -115,7 +115,11 @@ def test_a_refresh_reports_what_it_restates(spark, awkward_dir):
     actions |= dict.fromkeys(old.keys() - new.keys(), "DELETE")
     actions |= dict.fromkeys(new.keys() - old.keys(), "INSERT")
     assert len(set(actions.values())) == 3
-    assert values(queries.client_month_refresh(spark, awkward_dir)) == sorted(
+    restated, again = (
+        queries.client_month_refresh(spark, awkward_dir, storage=str(tmp_path)) for _ in range(2)
+    )
+    assert again.isEmpty()
+    assert values(restated) == sorted(
         (*key, action, *figures(old, key), *figures(new, key)) for key, action in actions.items()
     )
 

@@ -159,13 +159,16 @@ def merged_by_hand(data_dir, entity) -> list[dict]:
     [(queries.merge_transactions, TRANSACTIONS), (queries.merge_account_history, ACCOUNTS)],
     ids=["transactions", "account history"],
 )
-def test_a_later_load_is_merged_row_by_row(spark, awkward_dir, query, entity):
-    rows, wanted = query(spark, awkward_dir), merged_by_hand(awkward_dir, entity)
+def test_a_later_load_is_merged_row_by_row(spark, awkward_dir, tmp_path, query, entity):
+    rows, again = (query(spark, awkward_dir, storage=str(tmp_path)) for _ in range(2))
+    wanted = merged_by_hand(awkward_dir, entity)
     assert len({each["acao"] for each in wanted}) == (3 if entity.is_change_log else 4)
     assert_same_rows(rows, [{name: each[name] for name in rows.columns} for each in wanted])
+    assert set(values(again, "acao")) <= {("UNCHANGED",), ("KEPT",)}
+    assert values(again.drop("acao")) == values(rows.drop("acao"))
 
 
-def test_three_loads_report_their_merges(spark, awkward_dir):
+def test_three_loads_report_their_merges(spark, awkward_dir, warehouse):
     wanted = []
     for entity in ENTITIES:
         actions = [each["acao"] for each in merged_by_hand(awkward_dir, entity)]
@@ -177,4 +180,8 @@ def test_three_loads_report_their_merges(spark, awkward_dir):
             (2, name, "MERGE", total - kept, inserted, updated, total, 0, "PASS"),
             (3, name, "MERGE", total - kept, 0, 0, total, 0, "PASS"),
         ]
-    assert values(queries.silver_load(spark, awkward_dir)) == sorted(wanted)
+    report = queries.silver_load(spark, awkward_dir, storage=warehouse.root.path)
+    assert values(report) == sorted(wanted)
+    without_lastro = spark.read.parquet(*warehouse.silver(ACCOUNTS).paths())
+    history = without_lastro.drop(silver.PROCESSED_AT)
+    assert_same_rows(history, expected(awkward_dir, "silver_contas"))
