@@ -8,6 +8,7 @@ too late, and every step can be repeated after a stop.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from lastro.entities import Entity
 from lastro.functions.months import month_of
 from lastro.functions.sql import literal
 from lastro.operators.changes import IS_WRITTEN, changes_between, without_keys
+from lastro.operators.dedup import IS_REPEAT
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import candidates, lookup
 from lastro.operators.references import orphans
@@ -35,6 +37,13 @@ from lastro.sources.warehouse import CURRENT, Warehouse
 _INSTANT = "_instant"
 
 
+class Deliveries(NamedTuple):
+    """Stored Bronze rows for Silver, and the ``copies`` that it must give up if it holds them."""
+
+    valid: DataFrame
+    copies: DataFrame
+
+
 def land_files(
     warehouse: Warehouse, entity: Entity, folder: DropFolder, files: DataFrame, increment: Increment
 ) -> None:
@@ -74,10 +83,10 @@ def validate_rows(
     increment.append_once(validated, valid.without(REASON))
 
 
-def valid_deliveries(
+def judged_deliveries(
     warehouse: Warehouse, entity: Entity, rows: DataFrame, increment: Increment
-) -> DataFrame:
-    """Remember raw ``rows``, and return all Bronze rows of the keys and instants that they touch.
+) -> Deliveries:
+    """Remember raw ``rows``, and judge all deliveries of the keys and instants that they touch.
 
     Which of several copies is the valid one doesn't depend on when they arrive, so a new row can
     displace an old one. Copies share their event time, and only the months of those are read.
@@ -87,24 +96,26 @@ def valid_deliveries(
     nearby = seen.read(increment.partitions_in(seen))
     related = candidates(nearby, increment.rows_in(seen), entity.key, _INSTANT)
     keyed = by_key(related, entity.key, hot=hot_shares(nearby, [entity.key]))
-    valid = validation.without_copies(keyed, entity).rows()
-    return materialize(silver.deliveries(to_bronze(valid, entity), entity))
+    marked = to_bronze(validation.mark_copies(keyed, entity), entity)
+    judged = materialize(silver.deliveries(marked, entity, [IS_REPEAT]))
+    return Deliveries(judged.where(f"NOT {IS_REPEAT}").drop(IS_REPEAT), judged.where(IS_REPEAT))
 
 
-def landed_deliveries(warehouse: Warehouse, entity: Entity, increment: Increment) -> DataFrame:
-    """The ``valid_deliveries`` for the records that ``land_files`` added in this increment."""
+def landed_deliveries(warehouse: Warehouse, entity: Entity, increment: Increment) -> Deliveries:
+    """The ``judged_deliveries`` for the records that ``land_files`` added in this increment."""
     landing, seen = warehouse.landing(entity), _seen_deliveries(warehouse, entity)
     _keep_in_step(seen, landing, increment, partial(_with_instant, entity=entity))
-    return valid_deliveries(warehouse, entity, increment.rows_in(landing), increment)
+    return judged_deliveries(warehouse, entity, increment.rows_in(landing), increment)
 
 
-def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
-    """Put stored Bronze ``changes`` into a history, in place of the versions of their instants.
+def extend_history(warehouse: Warehouse, entity: Entity, deliveries: Deliveries) -> None:
+    """Put new changes into the entity's version history.
 
     Only the tail of a key's history is rebuilt, from the version before its earliest new change,
     and partitions that ended before all of them aren't read.
     """
     table, key, time = warehouse.silver(entity), entity.key, entity.event_time
+    changes = deliveries.valid
     if not table.exists:
         table.replace(silver.stamped(silver.history(by_key(changes, key), entity)))
         return
@@ -118,7 +129,7 @@ def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
     tail = materialize(reached.where("vigencia_fim IS NULL OR vigencia_fim >= _since"))
 
     hot = hot_shares(changes.select(key).union(tail.select(key)), [key])
-    versions = silver.history(by_key(_restated(entity, changes, tail), key, hot=hot), entity)
+    versions = silver.history(by_key(_restated(entity, deliveries, tail), key, hot=hot), entity)
     rebuilt = lookup(versions, summarize(tail, [key], _untouched="min(versao_registro) - 1"), key)
     renumbered = derive(rebuilt, versao_registro="versao_registro + coalesce(_untouched, 0)")
     keys = silver.merge_keys(entity)
@@ -128,15 +139,15 @@ def extend_history(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
 def upsert_events(
     warehouse: Warehouse,
     entity: Entity,
-    deliveries: DataFrame,
+    deliveries: Deliveries,
     known: silver.KnownKeys,
     recheck: DataFrame | None = None,
 ) -> None:
-    """Let stored Bronze ``deliveries`` compete with the held rows of their ids.
+    """Let ``deliveries`` compete with the held rows of their ids.
 
-    A held row of the same instant gives way to them. Each winner goes to the entity's Silver table
-    or to its orphans, and leaves the other table. Orphans compete like any other row, so a losing
-    delivery never takes the place of one. The ids in ``recheck`` have their parents checked again.
+    Each winner goes to the entity's Silver table or to its orphans, and leaves the other table.
+    Orphans compete like any other row, so a losing delivery never takes the place of one. The ids
+    in ``recheck`` have their parents checked again.
     """
     spark, keys = warehouse.spark, [entity.key]
     trusted_table, orphan_table = warehouse.silver(entity), warehouse.orphans(entity)
@@ -148,14 +159,14 @@ def upsert_events(
         return silver.checked_winners(keyed, entity, parents)
 
     if not trusted_table.exists:
-        checked = winners_of(deliveries, known)
+        checked = winners_of(deliveries.valid, known)
         staged, unresolved = silver.stage_events(trusted_table, checked, entity)
         orphan_table.replace(unresolved)
         trusted_table.replace(staged)
         return
     if not orphan_table.exists:
-        orphan_table.create(silver.stamped(winners_of(deliveries, known)).schema)
-    ids = union_all(rows.select(*keys) for rows in (deliveries, recheck) if rows is not None)
+        orphan_table.create(silver.stamped(winners_of(deliveries.valid, known)).schema)
+    ids = union_all(rows.select(*keys) for rows in (deliveries.valid, recheck) if rows is not None)
 
     def held_in(table: Table) -> DataFrame:
         """An id may come again with any time, so the ids of all partitions are searched."""
@@ -222,11 +233,12 @@ def _stored_originals(
     return materialize(candidates(nearby, rows, *content))
 
 
-def _restated(entity: Entity, deliveries: DataFrame, *held: DataFrame) -> DataFrame:
-    """The deliveries, and the held rows of all other keys and instants."""
+def _restated(entity: Entity, deliveries: Deliveries, *held: DataFrame) -> DataFrame:
+    """The valid deliveries, and the held rows that haven't turned out to be copies."""
+    identity = [entity.key, *silver.DELIVERY_ORDER]
     earlier = union_all(silver.deliveries(rows, entity) for rows in held)
-    remaining = without_keys(earlier, deliveries, [entity.key, entity.event_time])
-    return silver.deliveries(deliveries, entity).union(remaining)
+    remaining = without_keys(earlier, deliveries.copies.select(*identity).distinct(), identity)
+    return silver.deliveries(deliveries.valid, entity).union(remaining)
 
 
 def _changes(before: DataFrame, now: DataFrame, keys: list[str]) -> DataFrame:

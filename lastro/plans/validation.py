@@ -66,13 +66,18 @@ def without_copies(sound: KeyedRows, entity: Entity) -> KeyedRows:
     return keep_first(sound.transform(with_payload_hash, entity), COPY_OF, _copy_order(entity))
 
 
-def judge(rows: DataFrame, entity: Entity, first_by: Sequence[str] = ()) -> DataFrame:
-    """Every row, with its payload hash and all its errors as a reason; empty if it is valid.
+def mark_copies(keyed: KeyedRows, entity: Entity, first_by: Sequence[str] = ()) -> DataFrame:
+    """Every row with its payload hash, and whether it is a copy.
 
     The ``first_by`` columns have the first say in which of several copies is spared.
     """
-    hashed = by_key(rows, entity.key).transform(with_payload_hash, entity)
-    marked = mark_repeats(hashed, COPY_OF, [*first_by, *_copy_order(entity)])
+    hashed = keyed.transform(with_payload_hash, entity)
+    return mark_repeats(hashed, COPY_OF, [*first_by, *_copy_order(entity)])
+
+
+def judge(rows: DataFrame, entity: Entity, first_by: Sequence[str] = ()) -> DataFrame:
+    """Every row, with its payload hash and all its errors as a reason; empty if it is valid."""
+    marked = mark_copies(by_key(rows, entity.key), entity, first_by)
     rules = [*field_rules(entity), Rule(DUPLICATE, IS_REPEAT)]
     return derive(marked, **{REASON: error_text(rules)}).drop(IS_REPEAT)
 

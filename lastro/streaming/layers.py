@@ -36,8 +36,8 @@ def event_upsert_job(
     """Keep each id's winning row in the entity's Silver table, or with its orphans."""
 
     def apply(rows: DataFrame, increment: Increment) -> None:
-        valid = incremental.valid_deliveries(warehouse, entity, rows, increment)
-        incremental.upsert_events(warehouse, entity, valid, known)
+        deliveries = incremental.judged_deliveries(warehouse, entity, rows, increment)
+        incremental.upsert_events(warehouse, entity, deliveries, known)
 
     return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)
 
@@ -46,7 +46,7 @@ def history_job(warehouse: Warehouse, entity: Entity, stream: DataFrame) -> Stre
     """Keep the version history of a change log whose rows come in any order."""
 
     def apply(rows: DataFrame, increment: Increment) -> None:
-        valid = incremental.valid_deliveries(warehouse, entity, rows, increment)
-        incremental.extend_history(warehouse, entity, valid)
+        deliveries = incremental.judged_deliveries(warehouse, entity, rows, increment)
+        incremental.extend_history(warehouse, entity, deliveries)
 
     return StreamJob(f"silver_{entity.name}", warehouse, stream, apply)

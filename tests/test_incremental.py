@@ -32,7 +32,8 @@ def test_held_rows_change_tables_when_their_parents_do(
     def deliver(day: int, trusted_parent: str) -> None:
         rows = layers(spark, {REFUNDS: [refund("down", "A", day), refund("up", "B", day)]})
         parents = table(spark, "transacao_id string", [trusted_parent])
-        incremental.upsert_events(warehouse, REFUNDS, rows.bronze(REFUNDS), lambda _: parents)
+        deliveries = incremental.Deliveries(rows.bronze(REFUNDS), rows.bronze(REFUNDS).limit(0))
+        incremental.upsert_events(warehouse, REFUNDS, deliveries, lambda _: parents)
 
     commit, writes = Table._commit, count(1)
 
@@ -59,7 +60,8 @@ def test_a_row_that_a_full_load_kept_never_displaces_its_newer_orphan(spark, war
     assert held(warehouse) == [[("revised", "batch_001")], [("revised", "batch_002")]]
 
     in_doubt, known = incremental.ids_in_doubt(warehouse, REFUNDS), partial(stored_keys, warehouse)
-    nothing = warehouse.silver(REFUNDS).read().limit(0)
+    no_rows = warehouse.silver(REFUNDS).read().limit(0)
+    nothing = incremental.Deliveries(no_rows, no_rows)
     incremental.upsert_events(warehouse, REFUNDS, nothing, known, recheck=in_doubt)
     assert held(warehouse) == [[], [("revised", "batch_002")]]
 

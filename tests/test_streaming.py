@@ -128,6 +128,16 @@ def test_a_copy_under_a_later_date_never_wins(spark, warehouse, tmp_path, entity
     assert values(warehouse.silver(entity).read(), "_processing_date") == [(date(2026, 7, 5),)]
 
 
+def test_a_stream_keeps_the_versions_that_a_batch_load_stored(spark, warehouse, tmp_path):
+    loaded = feeds.layers(spark, {}).history(ACCOUNTS)
+    warehouse.silver(ACCOUNTS).replace(silver.stamped(loaded))
+    inbox = Inbox(spark, tmp_path, ACCOUNTS)
+    inbox.deliver(feeds.row(ACCOUNTS, batch=2, saldo="20"))
+    history_job(warehouse, ACCOUNTS, inbox.stream).catch_up()
+    history = warehouse.silver(ACCOUNTS).read()
+    assert values(history, "versao_registro", "saldo") == [(1, 10), (2, 20)]
+
+
 def test_a_job_with_its_own_settings_leaves_the_session_alone(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, TRANSACTIONS)
     inbox.deliver(feeds.row(TRANSACTIONS))
