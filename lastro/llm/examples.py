@@ -34,7 +34,7 @@ def document_examples(documents: DataFrame, tokenizer: str | Path, end_id: int)
     definition, end = Path(tokenizer).read_bytes(), pack_ids([end_id])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode = _encoder(definition)
+        encode = text_encoder(definition)
         for batch in batches:
             ids = [encode(content) + end for content in batch["text"].to_pylist()]
             yield {"example_id": batch["doc_id"], "ids": ids}
@@ -51,7 +51,7 @@ def instruction_examples(pairs: DataFrame, tokenizer: str | Path, end_id: int) -
     definition, end = Path(tokenizer).read_bytes(), pack_ids([end_id])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode = _encoder(definition)
+        encode = text_encoder(definition)
         for batch in batches:
             prompts = [encode(content or b"") for content in batch["prompt"].to_pylist()]
             answers = [encode(content or b"") + end for content in batch["response"].to_pylist()]
@@ -72,8 +72,8 @@ def instruction_examples(pairs: DataFrame, tokenizer: str | Path, end_id: int) -
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> Callable[[bytes], bytes]:
-    """From UTF-8 to packed ids.
+def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
+    """The function from UTF-8 to packed ids that a tokenizer file defines.
 
     A tokenizer that lower-cases and drops white space is asked once per word, and a run of plain
     letters goes straight to its model. A probe tells whether it is of that kind.

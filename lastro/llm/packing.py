@@ -7,8 +7,9 @@ rows, in pools of bounded size, so no token is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.tokens import ID_BYTES, token_slice
+from lastro.llm.documents import doc_id, whole_text
+from lastro.llm.examples import text_encoder
+from lastro.llm.tokens import ID_BYTES, pack_ids, token_slice
 from lastro.llm.workers import in_batches, map_batches
 
 SEQUENCE_SCHEMA = """sequence_id bigint, ids binary, loss_mask binary, segments array<struct<
@@ -80,23 +83,27 @@ def pack_examples(
     ignored. Each task chooses among ``pool_pieces`` pieces at a time, the earlier of equal ones
     first, and may end with one sequence that is far from full. Sequence ids are unique, with gaps.
     """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-        pieces = (
-            piece
-            for batch in batches
-            for example in zip(*(column.to_pylist() for column in batch.columns))
-            for piece in _cut_to_fit(*example, limits)
-        )
-        first_id = TaskContext.get().partitionId() << 32
-        numbered = enumerate(_pack_in_pools(pieces, limits, pool_pieces), first_id)
-        return in_batches((_sequence_row(*pair) for pair in numbered), lambda row: len(row["ids"]))
-
     mask = F.col("loss_mask") if "loss_mask" in examples.columns else F.lit(None).cast("binary")
     rows = examples.select(F.col("example_id").cast("bigint"), "ids", mask.alias("loss_mask"))
-    # A task that runs again must see its rows in the same order. The hash also mixes the pools.
-    ordered = rows.sortWithinPartitions(F.xxhash64("example_id"), *rows.columns)
-    return map_batches(ordered, pack, SEQUENCE_SCHEMA)
+    return _pack(rows, iter, limits, pool_pieces)
+
+
+def pack_texts(
+    documents: DataFrame,
+    tokenizer: str | Path,
+    end_id: int,
+    limits: Limits = Limits(),
+    pool_pieces: int = 2048,
+) -> DataFrame:
+    """``pack_examples`` of ``document_examples``, in one worker, which takes half the memory."""
+    definition, end = Path(tokenizer).read_bytes(), pack_ids([end_id])
+
+    def tokenise(rows: Iterator[tuple]) -> Iterator[tuple]:
+        encode = text_encoder(definition)
+        return ((example_id, encode(text) + end, None) for example_id, text in rows)
+
+    texts = documents.select(doc_id(), whole_text().cast("binary").alias("text"))
+    return _pack(texts, tokenise, limits, pool_pieces)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
@@ -134,6 +141,26 @@ def pack_pool(pieces: Iterable[Piece], limits: Limits) -> list[list[Piece]]:
     return sequences
 
 
+def _pack(
+    rows: DataFrame,
+    to_examples: Callable[[Iterator[tuple]], Iterator[tuple]],
+    limits: Limits,
+    pool_pieces: int,
+) -> DataFrame:
+    """``to_examples`` turns the rows, whose id comes first, into ids, tokens and loss masks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+        values = (row for b in batches for row in zip(*(each.to_pylist() for each in b.columns)))
+        pieces = (piece for each in to_examples(values) for piece in _cut_to_fit(*each, limits))
+        first_id = TaskContext.get().partitionId() << 32
+        numbered = enumerate(_pack_in_pools(pieces, limits, pool_pieces), first_id)
+        return in_batches((_sequence_row(*pair) for pair in numbered), lambda row: len(row["ids"]))
+
+    # A task that runs again must see its rows in the same order. The hash also mixes the pools.
+    ordered = rows.sortWithinPartitions(F.xxhash64(rows.columns[0]), *rows.columns)
+    return map_batches(ordered, pack, SEQUENCE_SCHEMA)
+
+
 def _demand(piece: Piece) -> tuple[int, int, int]:
     return piece.length, 1, piece.loss_tokens
 

@@ -12,9 +12,8 @@ from lastro.llm.byte_bpe import Vocabulary, decode_ids, encode_documents
 from lastro.llm.chain_model import ChainModel
 from lastro.llm.credentials import find_credentials
 from lastro.llm.documents import whole_text
-from lastro.llm.examples import document_examples
 from lastro.llm.line_dedup import dedup_lines
-from lastro.llm.packing import Limits, pack_examples, packed_pieces
+from lastro.llm.packing import Limits, pack_texts, packed_pieces
 from lastro.llm.projected_search import approximate_neighbours
 from lastro.llm.quality import GOOD_FROM, score_quality, train_quality_model
 from lastro.llm.segment_search import exact_top_k
@@ -214,8 +213,8 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     """One row per piece: its place in its document and in its sequence, a checksum, its ids."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     tasks = max(1, documents.count() // _LEAST_DOCUMENTS_PER_TASK)
-    examples = document_examples(documents.coalesce(tasks), tokenizer, END_OF_DOCUMENT)
-    return packed_pieces(pack_examples(examples, DOCUMENT_LIMITS)).select(
+    sequences = pack_texts(documents.coalesce(tasks), tokenizer, END_OF_DOCUMENT, DOCUMENT_LIMITS)
+    return packed_pieces(sequences).select(
         F.col("example_id").alias("doc_id"),
         "start",
         "length",

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lastro.llm import queries
 from lastro.llm.examples import document_examples, instruction_examples
-from lastro.llm.packing import Limits, Piece, pack_examples, pack_pool, packed_pieces
+from lastro.llm.packing import Limits, Piece, pack_examples, pack_pool, pack_texts, packed_pieces
 from lastro.llm.tokens import pack_ids, tokenizer_file, unpack_ids
 from tests.llm.support import ODD_DOCUMENTS, counted, documents, frame, prose, schema_of, stored
 from tests.support import records
@@ -97,8 +97,8 @@ def test_cached_words_give_the_ids_of_the_tokenizer(spark, name):
 
 def test_odd_rows(spark):
     rows, encode = documents(spark, ODD_DOCUMENTS, clashing=True), encoder()
-    examples = document_examples(rows, tokenizer_file(queries.WORD_TOKENIZER), end_id=1)
-    sequences = records(pack_examples(examples, queries.DOCUMENT_LIMITS, pool_pieces=5))
+    tokenizer = tokenizer_file(queries.WORD_TOKENIZER)
+    sequences = records(pack_texts(rows, tokenizer, 1, queries.DOCUMENT_LIMITS, pool_pieces=5))
     assert placed_tokens(sequences, queries.DOCUMENT_LIMITS) == Counter(
         (id, at, token, 1)
         for id, text in ODD_DOCUMENTS
