@@ -104,6 +104,7 @@ def upsert(
     if staged:
         table.replace_partitions(rewritten, staged)
     else:
+        # The stamp tells a resumed run that this merge is done.
         table.label()
     counts = (source_count, inserted, updated, target_count, 0)
     return MergeResult(MergeCounts(table.name, "MERGE", *counts, ", ".join(keys)), after)
