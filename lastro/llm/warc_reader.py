@@ -34,13 +34,18 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     An HTTP message is parted into ``start_line``, ``headers`` and ``payload``, which stays as it
     was sent. The named fields of a metadata record are its ``headers``. A damaged file raises an
-    error with its name. One task reads a file: as a stream if it is compressed, or else at once.
+    error with its name. One task parses a file, as a stream, so a file need not fit in memory.
     """
 
-    def pieces(names: str, **options) -> DataFrame:
-        path = Location(spark, folder).pattern
-        files = spark.read.text(path, pathGlobFilter=names, recursiveFileLookup=True, **options)
-        return files.selectExpr("_metadata.file_path AS file", "binary(value) AS piece")
+    def pieces(names: str) -> DataFrame:
+        # The separator only cuts the stream into rows of a handy size; the parser puts it back.
+        reader = spark.read.options(pathGlobFilter=names, recursiveFileLookup=True)
+        files = reader.text(Location(spark, folder).pattern, lineSep=RECORD_START.decode())
+        return files.selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "binary(value) AS piece",
+        )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         rows = (row for b in batches for row in zip(b["file"].to_pylist(), b["piece"].to_pylist()))
@@ -48,9 +53,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         records = (record for file, own in files for record in _records(file, own))
         return in_batches(records, lambda record: len(record["payload"]) + 1024)
 
-    # The separator only cuts the stream into rows of a handy size; the parser puts it back.
-    streamed = pieces("*.warc.gz", lineSep=RECORD_START.decode())
-    return map_batches(streamed.union(pieces("*.warc", wholetext=True)), parse, RECORD_SCHEMA)
+    # Spark reads a plain file in splits, which may begin inside a block. They are put in order.
+    plain = pieces("*.warc").withColumn("place", F.monotonically_increasing_id())
+    rejoined = plain.repartition("file").sortWithinPartitions("file", "split", "place")
+    return map_batches(pieces("*.warc.gz").union(rejoined.drop("place")), parse, RECORD_SCHEMA)
 
 
 def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> DataFrame:

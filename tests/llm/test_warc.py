@@ -14,6 +14,7 @@ from lastro.llm import queries
 from lastro.llm.warc_reader import assemble_captures, read_records
 from lastro.llm.warc_records import DamagedArchive, record_bytes, split_records
 from lastro.llm.warc_writer import write_archives
+from lastro.runtime.session import settings
 from tests.llm.support import by_sql, counted, frame, schema_of
 from tests.support import records
 
@@ -72,6 +73,16 @@ def test_a_capture_with_a_mass_of_companions_goes_on_in_further_rows(spark, tmp_
     assert max(len(row["metadata"]) for row in rows) < 100
 
 
+@pytest.mark.parametrize("split_bytes", [257, 1000])
+def test_a_plain_file_is_read_in_splits_wherever_they_begin(spark, tmp_path, split_bytes):
+    blocks = [LOOKALIKE.encode() * (n % 4) + bytes(range(256))[-n:] for n in range(60)]
+    content = b"".join(record_bytes({"WARC-Type": "resource"}, block) for block in blocks)
+    (tmp_path / "a.warc").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = records(read_records(spark, str(tmp_path)))
+    assert [each["payload"] for each in found] == blocks
+
+
 def test_a_damaged_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("response", "r")[:30])
     with pytest.raises(Exception, match="cut.warc: the last record is cut off"):
