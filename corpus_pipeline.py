@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, whatever further ones they have. Every
+stage reads whole texts, accepts nulls in any column, and turns no documents into no rows.
 """
 
 from __future__ import annotations
@@ -20,28 +21,44 @@ from lastro.sources.feeds import Feeds
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model, fitted to the folder's labels, rejects."""
+    """Drop the documents that the model, fitted to the folder's labels, rejects.
+
+    A null or empty text is judged as one empty line. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a document with a smaller id has. Every document stays."""
+    """Remove the lines that a document with a smaller id has. Every document stays.
+
+    Null and empty texts are unchanged, repeated rows keep the same lines, and a null id comes last.
+    """
     counts = unused_name(docs, "_lines")
     return _recounted(dedup_lines(docs, name=counts).drop(counts))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words are one group."""
+    """Keep the smallest id of each group of near copies.
+
+    Null texts and those without words are one group. Of repeated rows one stays, and a row without
+    an id stays only if its group has no other.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every credential. Every document stays."""
+    """Put a marker in place of every credential. Every document stays.
+
+    Null and empty texts are unchanged, and repeated rows are redacted alike.
+    """
     return _recounted(redact_credentials(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the documents: one row per piece, with its ids and its place."""
+    """Tokenise and pack the documents: one row per piece, with its ids and its place.
+
+    A null or empty text is its end marker alone. Every row is packed, whatever its id.
+    """
     return pack_documents(docs)
 
 
