@@ -184,7 +184,7 @@ FROM scored QUALIFY rank <= 5
 
 def top_quantised_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 5 highest inner products for every 50th id, with components in steps of 1/256."""
-    steps = F.expr("transform(embedding, x -> if(abs(x) < 1e15, floor(256 * x), NULL))")
+    steps = F.expr("transform(embedding, x -> if(abs(x) < 1e15, floor(256 * double(x)), NULL))")
     vectors = _embeddings(spark, data_dir).withColumn("embedding", steps)
     return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
@@ -238,5 +238,4 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = Feeds(spark, data_dir).table("embeddings")
-    return vectors.select("vec_id", F.col("embedding").cast("array<double>"))
+    return Feeds(spark, data_dir).table("embeddings").select("vec_id", "embedding")

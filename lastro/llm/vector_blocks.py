@@ -2,7 +2,8 @@
 
 Both are hashed by id into blocks of bounded size, so copies of one vector are spread like any
 other rows. A tile takes some blocks of queries through some blocks of vectors, and what a query has
-found in one block prunes the next. Nothing is broadcast or collected.
+found in one block prunes the next. A block goes to many tiles, so it travels in the narrowest type
+that holds it exactly, and each tile indexes it anew. Nothing is broadcast or collected.
 
 Rows have an integer ``vec_id`` and an array ``embedding``; other columns are ignored. A row takes
 no part if its id or vector is null, or a component is null or not finite. Of rows that share an id,
@@ -21,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import FloatType, IntegralType
 
 from lastro.llm.workers import prepare_workers
 from lastro.runtime.session import shuffle_partitions
@@ -121,10 +122,11 @@ def search_in_tiles(
     width = max(query_width, vector_width)
     bands, lanes = tiling.grid(query_blocks, vector_blocks, shuffle_partitions(spark))
 
-    def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        leaders = [Leaders(b["ids"], b["vectors"], k) for b in map(_unpack, asked["arrays"])]
-        for at in np.argsort(indexed["block"].to_numpy()):
-            block = _unpack(indexed["arrays"][at])
+    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        blocks = (_unpack(packed, number) for packed in asked["arrays"])
+        leaders = [Leaders(block["ids"], block["vectors"], k) for block in blocks]
+        for at in np.argsort(offered["block"].to_numpy()):
+            block = method.index(_unpack(offered["arrays"][at], number))
             for each in leaders:
                 method.search(block, each)
         nobody = Leaders(np.empty(0, np.int64), np.empty((0, 1), _dtype(number)), k)
@@ -133,18 +135,27 @@ def search_in_tiles(
     asked = _blocks(queries, query_blocks, width, number).select(
         (F.col("block") % bands).alias("band"), _each_of(lanes).alias("lane"), "arrays"
     )
-    indexed = _blocks(vectors, vector_blocks, width, number, method).select(
+    offered = _blocks(vectors, vector_blocks, width, number).select(
         _each_of(bands).alias("band"), (F.col("block") % lanes).alias("lane"), "*"
     )
-    tiles = asked.groupBy("band", "lane").cogroup(indexed.groupBy("band", "lane"))
+    tiles = asked.groupBy("band", "lane").cogroup(offered.groupBy("band", "lane"))
     found = tiles.applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def narrowest(values: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type of their kind that changes none of them."""
+    kinds = (np.int8, np.int16, np.int32) if values.dtype.kind == "i" else (np.float16, np.float32)
+    with np.errstate(over="ignore"):
+        narrowed = (values.astype(kind) for kind in kinds)
+        return next((each for each in narrowed if np.array_equal(each, values)), values)
+
+
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     """A null or non-finite component makes the squared length null, infinite or not a number."""
-    typed = rows.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS ARRAY<{number}>) AS vector")
+    kind = "float" if rows.schema["embedding"].dataType.elementType == FloatType() else number
+    typed = rows.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS ARRAY<{kind}>) AS vector")
     squared = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
     limit = _GREATEST_SQUARED_LENGTH if number == "bigint" else math.inf
     return typed.where(F.col("id").isNotNull() & (squared < limit))
@@ -159,17 +170,14 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _blocks(
-    rows: DataFrame, count: int, width: int, number: str, method: BlockSearch | None = None
-) -> DataFrame:
+def _blocks(rows: DataFrame, count: int, width: int, number: str) -> DataFrame:
     def pack(key: tuple, members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         vectors = np.zeros((members.num_rows, width), _dtype(number))
         lengths = pc.list_value_length(members["vector"]).to_numpy()
         vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(members["vector"]).to_numpy()
-        block = {"ids": members["id"].to_numpy(), "vectors": vectors}
         content = io.BytesIO()
-        np.savez(content, **(method.index(block) if method else block))
+        np.savez(content, ids=members["id"].to_numpy(), vectors=narrowest(vectors))
         return pa.table({"block": pa.array([key[0]], pa.int32()), "arrays": [content.getvalue()]})
 
     distinct = rows.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -177,8 +185,9 @@ def _blocks(
     return numbered.groupBy("block").applyInArrow(pack, "block int, arrays binary")
 
 
-def _unpack(packed: pa.BinaryScalar) -> Arrays:
-    return dict(np.load(io.BytesIO(packed.as_py())))
+def _unpack(packed: pa.BinaryScalar, number: str) -> Arrays:
+    arrays = np.load(io.BytesIO(packed.as_py()))
+    return {"ids": arrays["ids"], "vectors": arrays["vectors"].astype(_dtype(number))}
 
 
 def _dtype(number: str) -> type:

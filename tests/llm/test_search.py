@@ -9,7 +9,7 @@ import pytest
 from lastro.llm import projected_search, queries
 from lastro.llm.projected_search import ProjectedTree, approximate_neighbours, chi_square_quantile
 from lastro.llm.segment_search import exact_top_k, segment_statistics
-from lastro.llm.vector_blocks import Leaders, Tiling
+from lastro.llm.vector_blocks import Leaders, Tiling, narrowest
 from tests.llm.support import by_sql, counted, frame, schema_of, stored
 from tests.support import values
 
@@ -71,6 +71,31 @@ def test_tiles_grow_with_the_data_up_to_their_bound():
     assert Tiling().grid(3200, 8000, tasks=200) == (100, 1000)
 
 
+@pytest.mark.parametrize(
+    ("numbers", "kind"),
+    [
+        ([-128, 127], np.int8),
+        ([0, 128], np.int16),
+        ([-(2**31), 1], np.int32),
+        ([2**31, 1], np.int64),
+        ([0.5, -3.0], np.float16),
+        ([float(np.float32(0.1)), 2.0**100], np.float32),
+        ([0.1, 1e200], np.float64),
+        ([5e-324], np.float64),
+    ],
+)
+def test_blocks_are_narrowed_only_where_no_number_changes(numbers, kind):
+    narrowed = narrowest(np.array(numbers))
+    assert (narrowed.dtype, narrowed.tolist()) == (kind, numbers)
+
+
+@pytest.mark.parametrize("search", [approximate_neighbours, exact_top_k])
+def test_single_precision_vectors_are_scored_in_double_precision(spark, search):
+    rows = list(enumerate((clusters(8, 16) * 1e30).astype(np.float32).tolist()))
+    table = vectors(spark, rows, pa.float32())
+    assert values(search(table.where("vec_id % 4 = 0"), table, 7)) == brute_force(rows, 4, 7)
+
+
 def test_recall_over_many_tiles_with_unequal_lengths(spark):
     points = clusters(1500, 24) * np.random.default_rng(3).lognormal(size=(1500, 1))
     rows = list(enumerate(points.tolist()))
