@@ -22,6 +22,7 @@ from lastro.operators.lookups import lookup
 from lastro.operators.sequences import number_as_read
 from lastro.runtime.files import Location
 from lastro.runtime.scratch import materialize
+from lastro.runtime.session import shuffle_partitions
 
 DEFAULT_SHARD_BYTES = 64 * 1024 * 1024
 
@@ -69,10 +70,17 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write each shard as one Parquet file in a new ``folder``, and return the stored rows."""
-    target = Location(sharded.sparkSession, folder)
-    sharded.repartition("shard").write.parquet(target.path, partitionBy="shard")
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(target.pattern)
+    """Write each shard as one Parquet file in a new ``folder``, and return the stored rows.
+
+    There are at least as many tasks as shards, and a shard's bits, read backwards, number its task.
+    So a task rarely writes more than one or two shards, however large the table.
+    """
+    spark = sharded.sparkSession
+    target = Location(spark, folder)
+    tasks = max(sharded.select("shard").distinct().count(), shuffle_partitions(spark))
+    dealt = sharded.repartitionById(tasks, F.pmod(_shard_number(), F.lit(tasks)).cast("int"))
+    dealt.write.parquet(target.path, partitionBy="shard")
+    return spark.read.schema(sharded.schema).parquet(target.pattern)
 
 
 def _directory(entries: DataFrame, max_bytes: int) -> list[_Level]:
@@ -125,5 +133,11 @@ def _overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
     )
 
 
+def _shard_number() -> Column:
+    """No shard's bits begin another's, so they differ backwards too. Overflow shards are hashed."""
+    backwards = F.expr("bigint(conv('0' || reverse(substr(shard, 2)), 2, 10))")
+    return F.when(F.col("shard").contains("-"), F.xxhash64("shard")).otherwise(backwards)
+
+
 def _prefix(depth: int) -> Column:
     return F.shiftright("hash", _HASH_BITS - depth)

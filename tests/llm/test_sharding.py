@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -57,6 +58,14 @@ def test_a_key_with_a_third_of_the_rows_overflows_within_the_limit(spark):
     assert 12 < sum("-" in name for name, _, _ in shards) < 50
 
 
+def test_the_writing_tasks_grow_with_the_shards(spark, tmp_path):
+    sharded = assign_shards(spark.range(3000), "id", F.lit(1), max_bytes=70)
+    files = write_shards(sharded, str(tmp_path / "shards")).inputFiles()
+    per_task = Counter(re.search(r"/part-(\d+)", file)[1] for file in files)
+    assert len(files) >= 60
+    assert max(per_task.values()) <= 2
+
+
 def test_odd_rows(spark, tmp_path):
     rows = documents(spark, ODD_DOCUMENTS, clashing=True).withColumn("Shard", F.lit(1))
     sharded = assign_shards(rows, "doc_id", F.octet_length("text"), max_bytes=1500)
