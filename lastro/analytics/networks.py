@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lastro.functions.text import ascii_lower, digits, is_blank, is_serial_number
 from lastro.operators.frames import derive, summarize
 from lastro.operators.graphs import connected_components, nearest_sources
-from lastro.operators.lookups import lookup
+from lastro.operators.lookups import lookup, repeated_lookup
 from lastro.runtime.scratch import Iterations, materialize
 
 TAX_NUMBER_DIGITS = 11
@@ -72,7 +72,8 @@ def propagate_risk(fact: DataFrame, iterations: int = 10, own_share: float = 0.5
 
     An account starts at its share of high-risk or refunded payments. Then, in turns, a merchant
     takes the mean of its accounts, and an account mixes its start with the mean of its merchants.
-    Both means are weighted by the number of payments.
+    Both means are weighted by the number of payments. The pairs of account and merchant are
+    shuffled once for each direction, not in every iteration.
     """
     if iterations < 1:
         raise ValueError("risk must be propagated at least once")
@@ -88,15 +89,19 @@ def propagate_risk(fact: DataFrame, iterations: int = 10, own_share: float = 0.5
     mixed = f"{own_share}D * {prior} + {1 - own_share}D * {mean}"
     states = Iterations(keep=2)
 
-    def pass_on(scores: DataFrame, sender: str, receiver: str, score: str) -> DataFrame:
-        received = lookup(pairs, scores.select(sender, "score"), sender, how="inner")
+    def average(received: DataFrame, receiver: str, score: str) -> DataFrame:
         averaged = summarize(received, [receiver], payments="sum(payments)", score=score)
         return states.advance(averaged)
 
     accounts = summarize(pairs, ["conta_id"], score=prior)
-    for _ in range(iterations):
-        merchants = pass_on(accounts, "conta_id", "estabelecimento_id", mean)
-        accounts = pass_on(merchants, "estabelecimento_id", "conta_id", mixed)
+    with (
+        repeated_lookup(pairs, "conta_id") as from_accounts,
+        repeated_lookup(pairs, "estabelecimento_id") as from_merchants,
+    ):
+        for _ in range(iterations):
+            received = from_accounts(accounts.drop("payments"))
+            merchants = average(received, "estabelecimento_id", mean)
+            accounts = average(from_merchants(merchants.drop("payments")), "conta_id", mixed)
     accounts = accounts.selectExpr("'CONTA'", "*")
     merchants = merchants.selectExpr("'ESTABELECIMENTO'", "*")
     return accounts.union(merchants).toDF("tipo", "chave", "quantidade_transacoes", "score")

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.sql import key_hash
+from lastro.functions.sql import array_of, key_hash, one_of
+from lastro.operators.skew import hot_shares
+from lastro.runtime.session import shuffle_partitions
+
+# Fewer rows than this don't repay a task of their own in every lookup.
+_LEAST_ROWS_PER_TASK = 50_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -34,6 +44,38 @@ def lookup_if_named(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return named.unionByName(rows.where(f"{key} IS NULL"), allowMissingColumns=True)
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of stored, distinct ``rows`` in one table after another.
+
+    The rows are shuffled and sorted once, and stay on the executors for the length of the block;
+    what an executor loses is rebuilt from storage. After that only the tables move. The rows of a
+    hot key are dealt into slices, each of which meets a copy of the key's row in the table.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    slices = "1"
+    if shares := hot_shares(rows, [key]):
+        counts = array_of(math.ceil(2 * share * partitions) for share in shares.values())
+        by_hash = f"map_from_arrays({array_of(shares)}, {counts})"
+        slices = f"if({one_of(key_hash([key]), shares)}, {by_hash}[{key_hash([key])}], 1)"
+
+    tasks = min(partitions, rows.count() // _LEAST_ROWS_PER_TASK + 2)
+    sliced = rows.selectExpr("*", f"pmod(xxhash64(*), {slices}) AS _slice")
+    laid_out = sliced.repartition(tasks, key, "_slice").sortWithinPartitions(key, "_slice")
+    laid_out.persist(StorageLevel.DISK_ONLY)
+
+    def look_up(table: DataFrame) -> DataFrame:
+        copies = table.selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS _slice")
+        return laid_out.join(copies, [key, "_slice"]).drop("_slice")
+
+    try:
+        # The planner only knows how the rows lie once they have been computed.
+        laid_out.count()
+        yield look_up
+    finally:
+        laid_out.unpersist()
+
+
 def candidates(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Cut many ``rows`` down to those whose ``keys`` are in ``wanted``, where null equals null.
 

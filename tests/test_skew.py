@@ -11,7 +11,7 @@ from lastro.entities import TRANSACTIONS
 from lastro.operators import sequences
 from lastro.operators.dedup import IS_REPEAT, keep_last, mark_repeats
 from lastro.operators.frames import derive, summarize
-from lastro.operators.lookups import candidates, lookup
+from lastro.operators.lookups import candidates, lookup, repeated_lookup
 from lastro.operators.skew import by_key
 from lastro.plans.layers import Layers
 from lastro.queries.history import history_client_lookup
@@ -35,7 +35,7 @@ def skewed(spark):
 
 def executed_plan(rows) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial")[0]
 
 
 def largest_task(rows) -> int:
@@ -126,6 +126,21 @@ def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark):
         assert "skew=true" in executed_plan(total)
 
 
+def test_repeated_lookups_shuffle_only_the_tables_and_spread_the_hot_key(
+    spark, skewed, hot_keys, monkeypatch
+):
+    monkeypatch.setattr("lastro.operators.lookups._LEAST_ROWS_PER_TASK", 100)
+    too_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, too_large), repeated_lookup(skewed, "key") as look_up:
+        for step in (1, 2):
+            keys = spark.range(0, 500, step).selectExpr("if(id = 0, 'hot', string(id)) AS key")
+            found = look_up(keys)
+            assert values(found, "id", "key") == values(skewed.join(keys, "key"), "id", "key")
+            assert executed_plan(found).count("ENSURE_REQUIREMENTS") == 1
+        placed = found.selectExpr("key", "spark_partition_id() AS task").where("key = 'hot'")
+        assert max(count for _, count in values(placed.groupBy("task").count())) < 0.6 * ROWS / 3
+
+
 def test_candidates_match_null_and_are_not_multiplied(spark, skewed):
     wanted = table(spark, "key string", [None], ["7"], ["7"], ["absent"])
     found = candidates(skewed, wanted, "key")
