@@ -19,6 +19,11 @@ from lastro.llm.workers import map_batches
 # Letters of ASCII and Latin-1 in UTF-8, and then perhaps punctuation.
 _PLAIN_WORD = re.compile(rb"([A-Za-z]*(?:\xc3[^\x97\xb7][A-Za-z]*)*)(?<=.)([!#$%&*,.:;?]*)")
 
+_PUNCTUATION_AFTER_LETTER = re.compile(rb"[!#$%&*,.:;?](?<=[a-z].)")
+
+# The first bytes of the combining accents. Some join a small letter but not its capital.
+_ACCENT_STARTS = (b"\xcc", b"\xcd")
+
 # Byte-level vocabularies spell the bytes 0x7F to 0xA0, then 0xAD, as the letters from U+0121 on.
 _BYTE_SYMBOLS = {byte: point for point, byte in enumerate([*range(0x7F, 0xA1), 0xAD], 0x121)}
 
@@ -76,17 +81,22 @@ def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
     """The function from UTF-8 to packed ids that a tokenizer file defines.
 
     A tokenizer that lower-cases and drops white space is asked once per word, and a run of plain
-    letters goes straight to its model. A probe tells whether it is of that kind.
+    letters goes straight to its model. A probe tells whether it is of that kind. Capitals and
+    punctuation are taken off beforehand where that changes no id, so more words hit the cache.
     """
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     merge = tokenizer.model.tokenize
+    added = (token.content.encode() for token in tokenizer.get_added_tokens_decoder().values())
+    case_matters = [*_ACCENT_STARTS, *map(bytes.lower, added)]
 
     def whole(content: bytes) -> bytes:
         return pack_ids(tokenizer.encode(content.decode(), add_special_tokens=False).ids)
 
     def one_word(word: bytes) -> bytes:
+        if word.isalpha() and word.islower():
+            return pack_ids([token.id for token in merge(word.decode())])
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return whole(word)
         letters = plain[1].decode().lower().encode()
@@ -98,6 +108,9 @@ def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
         return pack_ids([token.id for token in merge(symbols)])
 
     def by_word(content: bytes) -> bytes:
+        lowered = content.lower()
+        if not any(mark in lowered for mark in case_matters):
+            content = _PUNCTUATION_AFTER_LETTER.sub(rb" \g<0>", lowered)
         return cache.encode(content.split())
 
     cache = PieceCache(one_word)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lastro.llm import queries
-from lastro.llm.examples import document_examples, instruction_examples
+from lastro.llm.examples import document_examples, instruction_examples, text_encoder
 from lastro.llm.packing import Limits, Piece, pack_examples, pack_pool, pack_texts, packed_pieces
 from lastro.llm.tokens import pack_ids, tokenizer_file, unpack_ids
 from tests.llm.support import ODD_DOCUMENTS, counted, documents, frame, prose, schema_of, stored
@@ -139,3 +139,17 @@ def test_the_query(spark, medium_dir):
         filled[each["sequence_id"]] += each["length"]
     assert done == {id: len(own) for id, own in ids.items()}
     assert max(filled.values()) <= 2048 < 1.01 * sum(filled.values()) / len(filled)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "One, TWO.three?!' IT'S.'s a.-b 3.5",
+        "End.<|endoftext|>Start",
+        "End.<|ENDOFTEXT|>Start",
+        "J\u030c, W\u030a. T\u0344!",
+    ],
+)
+def test_taking_off_capitals_and_punctuation_changes_no_id(text):
+    encode = text_encoder(tokenizer_file(queries.WORD_TOKENIZER).read_bytes())
+    assert encode(text.encode()) == pack_ids(encoder()(text))
