@@ -7,7 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.sql import literal, one_of, quoted
+from lastro.functions.sql import key_hash, literal, one_of, quoted
+from lastro.operators.frames import summarize
 
 ACTION = "acao"
 BEFORE = "_before"
@@ -28,6 +29,38 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.alias("own").join(unwanted, F.expr(same_key), "left_anti")
 
 
+def unequal_keys(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()
+) -> DataFrame:
+    """The ``key_hash`` of every key that doesn't have one and the same row on both sides.
+
+    It is ``contested`` unless a single row of the target is all that has it. Only hashes are
+    shuffled: two rows of a key count as the same if 96 bits of checksum agree.
+    """
+    compared = [name for name in source.columns if name in keys or name not in ignore]
+
+    def checksums(rows: DataFrame, in_source: int) -> DataFrame:
+        types = dict(rows.dtypes)
+        values = ", ".join(_hashed_parts(name, types.get(name)) for name in compared)
+        return rows.selectExpr(
+            f"{key_hash(keys)} AS key_hash",
+            f"{in_source} AS in_source",
+            f"xxhash64({values}) AS long_sum",
+            f"hash({values}) AS short_sum",
+        )
+
+    per_key = summarize(
+        checksums(source, 1).union(checksums(target, 0)),
+        ["key_hash"],
+        new="sum(in_source)",
+        old="sum(1 - in_source)",
+        long_sums="bit_xor(long_sum)",
+        short_sums="bit_xor(short_sum)",
+    )
+    unequal = per_key.where("new <> 1 OR old <> 1 OR long_sums <> 0 OR short_sums <> 0")
+    return unequal.selectExpr("key_hash", "new > 0 OR old > 1 AS contested")
+
+
 def merged_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()
 ) -> DataFrame:
@@ -91,6 +124,14 @@ def _matched(
     return _side(source, "new").join(_side(target, "old"), same_key, how), action
 
 
+def _hashed_parts(name: str, data_type: str | None) -> str:
+    """Spark's hashes skip nulls, nested ones too, so where those stand is hashed as well."""
+    if data_type is None:
+        return "true"
+    shape = f", to_json({quoted(name)})" if "<" in data_type else ""
+    return f"{quoted(name)} IS NULL, {quoted(name)}{shape}"
+
+
 def _pair(name: str, target: DataFrame) -> tuple[str, str]:
     return f"new.{quoted(name)}", f"old.{quoted(name)}" if name in target.columns else "NULL"
 

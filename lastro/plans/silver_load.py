@@ -21,7 +21,7 @@ from lastro.sources.warehouse import Warehouse
 MERGE_REPORT = "silver_merges"
 
 # What yields the Bronze rows of an entity, taken through a step and prepared for work on its key.
-BronzeRows = Callable[[Entity, silver.Step], KeyedRows]
+BronzeRows = Callable[[Entity, silver.Preparation], KeyedRows]
 
 # Parents are stored before their children, so that a reader never finds a child without one.
 GENERATIONS = (CHANGE_LOGS, (TRANSACTIONS,), CHILD_EVENTS)
@@ -29,13 +29,18 @@ GENERATIONS = (CHANGE_LOGS, (TRANSACTIONS,), CHILD_EVENTS)
 
 @dataclass(frozen=True)
 class _Computed:
-    """An entity's Silver rows, written but not merged. For a new table they are staged in it."""
+    """An entity's Silver rows, ready to be merged. For a new table they are staged in it."""
 
     entity: Entity
     rows: DataFrame
     staged: Staged | None = None
     orphans: DataFrame | None = None
 
+    def ids(self) -> DataFrame:
+        """The key column from storage. Events for an existing table haven't been written yet."""
+        ids = self.rows.select(self.entity.key)
+        return ids if self.staged or self.entity.is_change_log else materialize(ids)
+
 
 def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> DataFrame:
     """Merge all six entities into Silver, replace their orphans, and return the stored report.
@@ -46,7 +51,7 @@ def load_silver(warehouse: Warehouse, bronze: BronzeRows | None = None) -> DataF
     spark, bronze = warehouse.spark, bronze or partial(_stored_bronze, warehouse)
 
     def compute(generation: Sequence[Entity], parents: list[_Computed]) -> list[_Computed]:
-        known = partial(_known_keys, warehouse, {each.entity: each.rows for each in parents})
+        known = partial(_known_keys, warehouse, {each.entity: each.ids() for each in parents})
         pending = [each for each in generation if not warehouse.has_stored(warehouse.silver(each))]
         return for_each(spark, pending, lambda each: _compute(warehouse, each, bronze, known))
 
@@ -88,7 +93,7 @@ def stored_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return _keys(still_trusted(warehouse, entity), entity)
 
 
-def _stored_bronze(warehouse: Warehouse, entity: Entity, prepare: silver.Step) -> KeyedRows:
+def _stored_bronze(warehouse: Warehouse, entity: Entity, prepare: silver.Preparation) -> KeyedRows:
     rows = silver.deliveries(warehouse.bronze(entity).read(), entity)
     return by_key(prepare(rows), entity.key, hot=hot_shares(rows, [entity.key]))
 
@@ -111,13 +116,13 @@ def _compute(
     if entity.is_change_log:
         versions = silver.stamped(silver.history(bronze(entity, silver.unchanged), entity))
         if table.exists:
-            return _Computed(entity, materialize(versions))
+            return _Computed(entity, materialize(versions, compact=True))
         staged = table.stage(versions)
         return _Computed(entity, staged.rows, staged)
 
-    checked = silver.checked_winners(partial(bronze, entity), entity, known)
+    checked = silver.sifted_winners(partial(bronze, entity), entity, known)
     if table.exists:
-        checked = materialize(silver.stamped(checked))
+        checked = silver.stamped(checked)
         return _Computed(entity, silver.trusted(checked, entity), orphans=orphans(checked))
     staged, unresolved = silver.stage_events(table, checked, entity)
     return _Computed(entity, staged.rows, staged, unresolved)

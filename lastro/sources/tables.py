@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from lastro.functions.sql import quoted
 from lastro.operators.frames import derive
 from lastro.runtime.files import Location
+from lastro.runtime.scratch import COMPACT_OPTIONS
 
 # The one partition of a table that has no partitioning.
 WHOLE = "all"
@@ -25,6 +26,9 @@ WHOLE = "all"
 _PART = "part"
 _SET_APART = "apart"
 
+# A task holds one row group in memory for each partition that it is writing.
+_WRITE_OPTIONS = {**COMPACT_OPTIONS, "parquet.block.size": str(16 << 20)}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -123,10 +127,11 @@ class Table:
         folder, schema = f"rows-{uuid.uuid4().hex}", rows.schema
         target = self.location / folder
         if self.version.partitioning is None or partition_by:
-            rows.write.partitionBy(*partition_by).parquet(target.path)
+            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(target.path)
             folders = [folder]
         else:
-            derive(rows, part=self.partition_of_row).write.partitionBy(_PART).parquet(target.path)
+            writer = derive(rows, part=self.partition_of_row).write.options(**_WRITE_OPTIONS)
+            writer.partitionBy(_PART).parquet(target.path)
             folders = [f"{folder}/{name}" for name in target.names()]
         return Staged(folders, self.read_folders(folders, schema))
 
@@ -159,6 +164,10 @@ class Table:
         schema, folders = self._widened(staged.rows), [*kept, *staged.folders]
         self._commit(replace(self.version, schema=schema, folders=folders), labels)
 
+    def check_types(self, rows: DataFrame) -> None:
+        """Raise ``TypeError`` if a column of ``rows`` is stored with another type."""
+        self._widened(rows)
+
     def label(self, **labels) -> None:
         """Change labels and leave the rows as they are."""
         self._commit(self.version, labels)
