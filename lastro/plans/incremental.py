@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from lastro.entities import Entity
 from lastro.functions.months import month_of
-from lastro.functions.sql import literal
+from lastro.functions.sql import key_hash, literal
 from lastro.operators.changes import IS_WRITTEN, changes_between, without_keys
 from lastro.operators.dedup import IS_REPEAT
 from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import candidates, lookup
 from lastro.operators.references import orphans
 from lastro.operators.rules import REASON
-from lastro.operators.skew import KeyedRows, by_key, hot_shares
+from lastro.operators.sieves import Sieve
+from lastro.operators.skew import KeyedRows, Sifted, by_key, hot_shares
 from lastro.plans import silver, validation
 from lastro.plans.bronze import to_bronze
 from lastro.runtime.concurrency import for_each, together
@@ -93,11 +94,15 @@ def judged_deliveries(
     """
     seen = _seen_deliveries(warehouse, entity)
     increment.append_once(seen, _with_instant(rows, entity))
-    nearby = seen.read(increment.partitions_in(seen))
-    related = candidates(nearby, increment.rows_in(seen), entity.key, _INSTANT)
-    keyed = by_key(related, entity.key, hot=hot_shares(nearby, [entity.key]))
+    nearby, new = seen.read(increment.partitions_in(seen)), increment.rows_in(seen)
+    hashed = key_hash([entity.key, _INSTANT])
+    counted = summarize(nearby, [f"{hashed} AS hashed"], _rows="count(*)")
+    repeated = Sieve.of(counted.where("_rows > 1"), "hashed").stored()
+    again, single = repeated.split(new, hashed)
+    related = candidates(repeated.caught(nearby, hashed), again, entity.key, _INSTANT)
+    keyed = by_key(Sifted(related, single), entity.key, hot=hot_shares(nearby, [entity.key]))
     marked = to_bronze(validation.mark_copies(keyed, entity), entity)
-    judged = materialize(silver.deliveries(marked, entity, [IS_REPEAT]))
+    judged = materialize(silver.deliveries(marked, entity, [IS_REPEAT]), compact=True)
     return Deliveries(judged.where(f"NOT {IS_REPEAT}").drop(IS_REPEAT), judged.where(IS_REPEAT))
 
 
@@ -153,10 +158,10 @@ def upsert_events(
     trusted_table, orphan_table = warehouse.silver(entity), warehouse.orphans(entity)
 
     def winners_of(rows: DataFrame, parents: silver.KnownKeys) -> DataFrame:
-        def keyed(prepare: silver.Step) -> KeyedRows:
+        def keyed(prepare: silver.Preparation) -> KeyedRows:
             return by_key(prepare(rows), *keys, hot=hot_shares(rows, keys))
 
-        return silver.checked_winners(keyed, entity, parents)
+        return silver.sifted_winners(keyed, entity, parents)
 
     if not trusted_table.exists:
         checked = winners_of(deliveries.valid, known)
@@ -170,16 +175,22 @@ def upsert_events(
 
     def held_in(table: Table) -> DataFrame:
         """An id may come again with any time, so the ids of all partitions are searched."""
-        found_in = table.partitions_of(candidates(table.read(), ids, *keys))
-        return materialize(candidates(table.read(found_in), ids, *keys))
+        hashed = key_hash(keys)
+        shared = Sieve.of(candidates(table.read().select(*keys), ids, *keys), hashed).stored()
+        found_in = table.partitions_of(shared.caught(table.read(), hashed))
+        likely = shared.caught(table.read(found_in), hashed)
+        return materialize(candidates(likely, shared.caught(ids, hashed), *keys), compact=True)
 
     was_trusted, was_orphan = for_each(spark, (trusted_table, orphan_table), held_in)
-    contenders = materialize(_restated(entity, deliveries, was_trusted, was_orphan))
-    checked = winners_of(contenders, lambda each: candidates(known(each), contenders, each.key))
-    checked = materialize(silver.stamped(checked))
+    defenders = materialize(_still_held(entity, deliveries, was_trusted, was_orphan), compact=True)
+    contenders = silver.deliveries(deliveries.valid, entity).union(defenders)
+    checked = winners_of(
+        contenders, lambda each: materialize(candidates(known(each), contenders, each.key))
+    )
+    checked = silver.stamped(checked)
     trusted_changes, orphan_changes = together(
         spark,
-        lambda: _changes(was_trusted, silver.trusted(checked, entity), keys),
+        lambda: _mostly_inserts(was_trusted, silver.trusted(checked, entity), keys),
         lambda: _changes(was_orphan, orphans(checked), keys),
     )
 
@@ -233,14 +244,24 @@ def _stored_originals(
     return materialize(candidates(nearby, rows, *content))
 
 
-def _restated(entity: Entity, deliveries: Deliveries, *held: DataFrame) -> DataFrame:
+def _restated(entity: Entity, deliveries: Deliveries, held: DataFrame) -> DataFrame:
     """The valid deliveries, and the held rows that haven't turned out to be copies."""
+    return silver.deliveries(deliveries.valid, entity).union(_still_held(entity, deliveries, held))
+
+
+def _still_held(entity: Entity, deliveries: Deliveries, *held: DataFrame) -> DataFrame:
     identity = [entity.key, *silver.DELIVERY_ORDER]
     earlier = union_all(silver.deliveries(rows, entity) for rows in held)
-    remaining = without_keys(earlier, deliveries.copies.select(*identity).distinct(), identity)
-    return silver.deliveries(deliveries.valid, entity).union(remaining)
+    return without_keys(earlier, deliveries.copies.select(*identity).distinct(), identity)
+
+
+def _mostly_inserts(before: DataFrame, now: DataFrame, keys: list[str]) -> DataFrame:
+    """The changes from few rows to many. A row whose key is surely new takes no join."""
+    rivals, new = Sieve.of(before, key_hash(keys)).stored().split(now, key_hash(keys))
+    inserts = changes_between(before.limit(0), new, keys, [silver.PROCESSED_AT])
+    return _changes(before, rivals, keys).unionByName(inserts)
 
 
 def _changes(before: DataFrame, now: DataFrame, keys: list[str]) -> DataFrame:
     changes = changes_between(before, now, keys, [silver.PROCESSED_AT], delete_missing=True)
-    return materialize(changes)
+    return materialize(changes, compact=True)

@@ -46,7 +46,8 @@ class StreamJob:
     def _process(self, rows: DataFrame, number: int) -> None:
         """The increment is read once. The rest are batch plans in the warehouse's own session."""
         with scratch_scope():
-            self.apply(materialize(rows, self.warehouse.spark), Increment(self.name, number))
+            stored = materialize(rows, self.warehouse.spark, compact=True)
+            self.apply(stored, Increment(self.name, number))
 
 
 def _in_own_session(stream: DataFrame, config: Mapping[str, str]) -> DataFrame:

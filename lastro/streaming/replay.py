@@ -10,7 +10,7 @@ from lastro.functions.sql import key_hash
 from lastro.operators.frames import derive
 from lastro.runtime.concurrency import for_each
 from lastro.runtime.files import Location, OwnFolder
-from lastro.runtime.scratch import SCRATCH_OPTIONS, scratch_scope
+from lastro.runtime.scratch import COMPACT_OPTIONS, SCRATCH_OPTIONS, scratch_scope
 from lastro.sources.drop_folder import DropFolder
 from lastro.sources.line_archive import RestoredFiles
 from lastro.streaming.jobs import StreamJob
@@ -32,7 +32,7 @@ class Replay:
         if not self._waiting.exists():
             draft = OwnFolder(inbox, "draft")
             cut = derive(rows, delivery=f"pmod({key_hash(rows.columns)}, {deliveries})")
-            writer = cut.write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
+            writer = cut.write.options(**SCRATCH_OPTIONS, **COMPACT_OPTIONS).partitionBy("delivery")
             writer.parquet(draft.path, mode="append")
             draft.move_to(self._waiting)
         self._delivered.make_folder()

@@ -90,3 +90,19 @@ def test_a_merge_notices_a_null_that_changes_places(spark, warehouse):
     nested = "if(id = 1, array(a, b), array(b, a))"
     moved = derive(rows, a="if(id = 1, b, a)", b="if(id = 1, a, b)", both=nested)
     assert upsert(warehouse.table("silver", "nulls"), moved, ["id"]).counts.updated == 2
+
+
+def test_an_increment_shuffles_neither_new_nor_untouched_events(busy, warehouse, shuffled):
+    def apply(number: int, rows) -> None:
+        increment = Increment("job", number)
+        deliveries = incremental.judged_deliveries(warehouse, TRANSACTIONS, rows, increment)
+        incremental.upsert_events(warehouse, TRANSACTIONS, deliveries, busy.known_keys)
+
+    first = busy.landing(TRANSACTIONS)
+    ids = "if(transacao_id = 'TRX_1', transacao_id, transacao_id || 'b')"
+    apply(0, first)
+    with shuffled() as total:
+        apply(1, derive(first, transacao_id=ids, _batch_id="'batch_999'"))
+    stored = warehouse.silver(TRANSACTIONS).read()
+    assert [count for _, count in values(stored.groupBy("_batch_id").count())] == [ROWS - 1, ROWS]
+    assert 0 < total["bytes"] < 2 * ROWS * HASH_BYTES
