@@ -71,8 +71,7 @@ def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRAD
     )
 
     linked = star.link_cards(silver[TRANSACTIONS], cards)
-    linked = star.with_risk(linked, silver[RISK_EVENTS], grading)
-    linked = star.with_refunds(linked, silver[REFUNDS])
+    linked = star.with_events(linked, silver[RISK_EVENTS], silver[REFUNDS], grading)
     fact = store_gold(warehouse, FACT, star.transaction_fact(star.link_owners(linked, accounts)))
 
     _store_all(

@@ -106,3 +106,17 @@ def test_an_increment_shuffles_neither_new_nor_untouched_events(busy, warehouse,
     stored = warehouse.silver(TRANSACTIONS).read()
     assert [count for _, count in values(stored.groupBy("_batch_id").count())] == [ROWS - 1, ROWS]
     assert 0 < total["bytes"] < 2 * ROWS * HASH_BYTES
+
+
+def test_transactions_with_live_cards_and_no_events_join_nothing(spark, busy, shuffled):
+    cards = table(spark, "cartao_id string", ["live"])
+    card = "CASE transacao_id WHEN 'TRX_1' THEN 'gone' WHEN 'TRX_2' THEN NULL ELSE 'live' END"
+    rows = derive(busy.landing(TRANSACTIONS), cartao_id=card)
+    events = [materialize(busy.latest(entity)) for entity in CHILD_EVENTS]
+    with shuffled() as total:
+        linked = materialize(star.with_events(star.link_cards(rows, cards), *events))
+    assert 0 < total["rows"] < ROWS / 10
+    assert linked.count() == ROWS
+    unusual = linked.where(f"{star.CARD_IS_LIVE} IS NULL OR nivel_risco <> 'SEM_RISCO'")
+    found = values(unusual, "transacao_id", "quantidade_eventos_risco", "possui_estorno")
+    assert found == [("TRX_1", 1, True), ("TRX_2", 0, False)]
