@@ -92,6 +92,16 @@ def test_a_merge_notices_a_null_that_changes_places(spark, warehouse):
     assert upsert(warehouse.table("silver", "nulls"), moved, ["id"]).counts.updated == 2
 
 
+def test_validation_leaves_rows_without_copies_in_place(busy, warehouse, shuffled):
+    wide = derive(busy.landing(TRANSACTIONS), estabelecimento_id="sha2(transacao_id, 256)")
+    with shuffled() as total:
+        validation.validate_landing(
+            warehouse, lambda entity: wide if entity is TRANSACTIONS else busy.landing(entity)
+        )
+    assert warehouse.validated(TRANSACTIONS).read().count() == ROWS
+    assert 0 < total["bytes"] < ROWS * HASH_BYTES / 2
+
+
 def test_an_increment_shuffles_neither_new_nor_untouched_events(busy, warehouse, shuffled):
     def apply(number: int, rows) -> None:
         increment = Increment("job", number)
