@@ -84,6 +84,18 @@ def test_a_stored_hash_takes_far_less_than_its_text(warehouse, hashes):
     assert 0 < sum(file.stat().st_size for file in files) < ROWS * HASH_BYTES * 0.7
 
 
+def test_a_merge_shuffles_only_the_rows_that_change(warehouse, hashes, shuffled):
+    rows = derive(hashes, more="sha2(value, 256)")
+    upsert(warehouse.table("silver", "hashes"), rows.where("id > 0"), ["id"])
+    source = derive(rows.where("id <> 1"), more="if(id = 2, NULL, more)")
+    with shuffled() as total:
+        merged = upsert(warehouse.table("silver", "hashes"), source, ["id"])
+    assert 0 < total["bytes"] < 2 * ROWS * HASH_BYTES
+    assert merged.counts[2:6] == (ROWS - 1, 1, 1, ROWS)
+    affected = merged.rows.where(f"{ACTION} <> 'UNCHANGED'")
+    assert values(affected, "id", ACTION) == [(0, "INSERT"), (1, "KEPT"), (2, "UPDATE")]
+
+
 def test_a_merge_notices_a_null_that_changes_places(spark, warehouse):
     rows = table(spark, "id int, a string, b string", [1, "x", None], [2, "x", None])
     upsert(warehouse.table("silver", "nulls"), derive(rows, both="array(a, b)"), ["id"])
