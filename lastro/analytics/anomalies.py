@@ -11,10 +11,11 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 
 from lastro.functions.measures import signed_log
-from lastro.functions.sql import literal, rows_of
-from lastro.operators.frames import derive, summarize
+from lastro.functions.sql import array_of, literal, rows_of
+from lastro.operators.frames import derive, summarize, union_all
 from lastro.operators.lookups import lookup
 from lastro.runtime.concurrency import for_each
+from lastro.runtime.scratch import materialize
 from lastro.sources.warehouse import Warehouse
 
 INPUTS = (
@@ -33,6 +34,10 @@ TRAITS = {
     "estabelecimento": "estabelecimento_id",
 }
 
+# This trait has so few values that an account's uses of them fit into the account's own row.
+_TIME_OF_DAY = "horario"
+_TIMES_OF_DAY = 8
+
 # The habits of all accounts weigh as much as this many of an account's own transactions.
 PRIOR_WEIGHT = 5
 
@@ -94,18 +99,14 @@ def score_anomalies(transactions: DataFrame, habits: Habits, learned_from: bool)
     sums = (f"coalesce(double(sum({c})), 0) AS {c}" for c in habits.accounts.columns[1:])
     overall = habits.accounts.selectExpr(*sums).first()
 
-    rows = lookup(transactions, habits.accounts, "conta_id").fillna(0, habits.accounts.columns[1:])
+    rows = _with_habits(transactions, habits).fillna(0, habits.accounts.columns[1:])
     rows = derive(rows, surpresa_valor=_amount_surprise(overall.asDict(), itself))
     for trait, value in TRAITS.items():
-        is_trait = f"trait = {literal(trait)}"
-        own_uses = habits.account_traits.where(is_trait).drop("trait")
-        rows = lookup(derive(rows, value=value), own_uses, "conta_id", "value")
-        rows = lookup(rows, habits.traits.where(is_trait).drop("trait"), "value")
-        usual = f"coalesce(all_uses, 1) / {literal(max(overall[f'with_{trait}'], 1.0))}"
-        uses = f"coalesce(own_uses, 0) - {itself} + {PRIOR_WEIGHT} * {usual}"
+        usual = f"coalesce(all_{trait}, 1) / {literal(max(overall[f'with_{trait}'], 1.0))}"
+        uses = f"coalesce(own_{trait}, 0) - {itself} + {PRIOR_WEIGHT} * {usual}"
         chances = f"with_{trait} - {itself} + {PRIOR_WEIGHT}"
-        surprise = f"if(value IS NULL, 0D, ln(({chances}) / ({uses})))"
-        rows = derive(rows, **{f"surpresa_{trait}": surprise}).drop("own_uses", "all_uses")
+        surprise = f"if({value} IS NULL, 0D, ln(({chances}) / ({uses})))"
+        rows = derive(rows, **{f"surpresa_{trait}": surprise})
 
     surprises = {trait: f"surpresa_{trait}" for trait in ("valor", *TRAITS)}
     ranked = (
@@ -122,6 +123,37 @@ def score_anomalies(transactions: DataFrame, habits: Habits, learned_from: bool)
     )
 
 
+def _with_habits(transactions: DataFrame, habits: Habits) -> DataFrame:
+    """Add the account's sums, and for each trait the uses ``own_TRAIT`` and ``all_TRAIT``.
+
+    Rows without a trait bypass its joins. The wide sums come last, so that no shuffle carries them.
+    """
+
+    def uses(table: DataFrame, trait: str) -> DataFrame:
+        names = {"own_uses": f"own_{trait}", "all_uses": f"all_{trait}"}
+        return table.where(f"trait = {literal(trait)}").drop("trait").withColumnsRenamed(names)
+
+    def by_time(count: str) -> str:
+        counts = (f"max(if(value = '{at}', {count}, NULL))" for at in range(_TIMES_OF_DAY))
+        return f"array({', '.join(counts)})"
+
+    rows = transactions
+    for trait, value in TRAITS.items():
+        if trait != _TIME_OF_DAY:
+            # Stored on their own, the values of a trait that has few are seen to fit a broadcast.
+            totals = materialize(uses(habits.traits, trait))
+            named = lookup(derive(rows.where(f"{value} IS NOT NULL"), value=value), totals, "value")
+            named = lookup(named, uses(habits.account_traits, trait), "conta_id", "value")
+            rows = union_all([named.drop("value"), rows.where(f"{value} IS NULL")])
+
+    own, everyone, at = f"own_{_TIME_OF_DAY}", f"all_{_TIME_OF_DAY}", f"int({TRAITS[_TIME_OF_DAY]})"
+    times = summarize(uses(habits.account_traits, _TIME_OF_DAY), ["conta_id"], _times=by_time(own))
+    [all_times] = uses(habits.traits, _TIME_OF_DAY).selectExpr(by_time(everyone)).first()
+    totals = f"CAST({array_of(all_times)} AS ARRAY<BIGINT>)"
+    rows = lookup(rows, habits.accounts.join(times, "conta_id", "left"), "conta_id")
+    return derive(rows, **{own: f"get(_times, {at})", everyone: f"get({totals}, {at})"})
+
+
 def _amount_surprise(overall: dict[str, float], itself: int) -> str:
     def moment(total: str, own: str) -> str:
         prior = literal(PRIOR_WEIGHT * overall[total] / max(overall["amounts"], 1.0))

@@ -53,6 +53,7 @@ def learn_transaction_anomalies(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
     """How atypical each transaction is for its account, and in which respect."""
-    transactions = materialize(Layers.of(spark, data_dir).transactions().select(*anomalies.INPUTS))
+    inputs = Layers.of(spark, data_dir).transactions().select(*anomalies.INPUTS)
+    transactions = materialize(inputs, compact=True)
     habits = anomalies.learn_habits(transactions).store(Warehouse(spark, storage))
     return anomalies.score_anomalies(transactions, habits, learned_from=True)

@@ -142,3 +142,12 @@ def test_transactions_with_live_cards_and_no_events_join_nothing(spark, busy, sh
     unusual = linked.where(f"{star.CARD_IS_LIVE} IS NULL OR nivel_risco <> 'SEM_RISCO'")
     found = values(unusual, "transacao_id", "quantidade_eventos_risco", "possui_estorno")
     assert found == [("TRX_1", 1, True), ("TRX_2", 0, False)]
+
+
+def test_scoring_shuffles_a_transaction_without_channel_or_merchant_once(busy, warehouse, shuffled):
+    missing = {"canal_transacao": "string(NULL)", "estabelecimento_id": "string(NULL)"}
+    rows = materialize(derive(busy.latest(TRANSACTIONS), **missing).select(*anomalies.INPUTS))
+    habits = anomalies.learn_habits(rows).store(warehouse)
+    with shuffled() as total:
+        materialize(anomalies.score_anomalies(rows, habits, learned_from=True))
+    assert ROWS <= total["rows"] < 1.1 * ROWS
