@@ -104,6 +104,12 @@ def test_a_merge_notices_a_null_that_changes_places(spark, warehouse):
     assert upsert(warehouse.table("silver", "nulls"), moved, ["id"]).counts.updated == 2
 
 
+def test_a_first_load_checks_long_keys_without_shuffling_them(warehouse, hashes, shuffled):
+    with shuffled() as total:
+        upsert(warehouse.table("silver", "hashes"), hashes, ["id", "value"])
+    assert 0 < total["bytes"] < ROWS * HASH_BYTES / 2
+
+
 def test_validation_leaves_rows_without_copies_in_place(busy, warehouse, shuffled):
     wide = derive(busy.landing(TRANSACTIONS), estabelecimento_id="sha2(transacao_id, 256)")
     with shuffled() as total:
