@@ -157,3 +157,11 @@ def test_scoring_shuffles_a_transaction_without_channel_or_merchant_once(busy, w
     with shuffled() as total:
         materialize(anomalies.score_anomalies(rows, habits, learned_from=True))
     assert ROWS <= total["rows"] < 1.1 * ROWS
+
+
+def test_spending_features_leave_unused_columns_out_of_the_shuffle(busy, shuffled):
+    wide = derive(busy.landing(TRANSACTIONS), estabelecimento_id="sha2(transacao_id, 256)")
+    layers = Layers(lambda entity: wide if entity is TRANSACTIONS else busy.landing(entity))
+    with shuffled() as total:
+        assert values(layers.spending_features(), "quantidade_transacoes") == [(ROWS,)]
+    assert 0 < total["bytes"] < ROWS * HASH_BYTES / 2
