@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from lastro.entities import CHANGE_LOGS, CHILD_EVENTS, TRANSACTIONS, Entity
 from lastro.operators.references import orphans
 from lastro.operators.skew import KeyedRows, by_key, hot_shares
 from lastro.plans import silver
+from lastro.plans.bronze import with_record_hash
 from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize, scratch_scope
 from lastro.sources.tables import Staged
@@ -94,8 +95,10 @@ def stored_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 
 def _stored_bronze(warehouse: Warehouse, entity: Entity, prepare: silver.Preparation) -> KeyedRows:
+    """A hash doubles the size of a shuffled row, so those rows get theirs again afterwards."""
     rows = silver.deliveries(warehouse.bronze(entity).read(), entity)
-    return by_key(prepare(rows), entity.key, hot=hot_shares(rows, [entity.key]))
+    keyed = by_key(prepare(rows), entity.key, hot=hot_shares(rows, [entity.key]))
+    return replace(keyed, ordinary=with_record_hash(keyed.ordinary, entity))
 
 
 def _keys(rows: DataFrame, entity: Entity) -> DataFrame:

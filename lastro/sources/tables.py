@@ -26,8 +26,13 @@ WHOLE = "all"
 _PART = "part"
 _SET_APART = "apart"
 
-# A task holds one row group in memory for each partition that it is writing.
-_WRITE_OPTIONS = {**COMPACT_OPTIONS, "parquet.block.size": str(16 << 20)}
+_WRITE_OPTIONS = {
+    **COMPACT_OPTIONS,
+    # A task holds one row group in memory for each partition that it is writing.
+    "parquet.block.size": str(16 << 20),
+    # Ids and times that outgrow a dictionary are stored as differences from the row before.
+    "parquet.writer.version": "v2",
+}
 
 
 @dataclass(frozen=True)

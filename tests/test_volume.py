@@ -10,10 +10,10 @@ from pathlib import Path
 import pytest
 
 from lastro.analytics import anomalies
-from lastro.entities import CHILD_EVENTS, TRANSACTIONS
+from lastro.entities import ACCOUNTS, CHILD_EVENTS, TRANSACTIONS
 from lastro.operators.changes import ACTION
 from lastro.operators.frames import derive
-from lastro.plans import incremental, star, validation
+from lastro.plans import incremental, silver, silver_load, star, validation
 from lastro.plans.layers import Layers
 from lastro.runtime.scratch import materialize
 from lastro.runtime.session import settings
@@ -64,6 +64,16 @@ def hashes(spark):
     return spark.range(ROWS).selectExpr("id", "sha2(string(id), 256) AS value")
 
 
+def stored_bytes(stored) -> int:
+    files = Path(stored.location.path.removeprefix("file:")).rglob("*.parquet")
+    return sum(file.stat().st_size for file in files)
+
+
+def repeated(rows, **columns: str):
+    """``ROWS`` made-up variants of one row, whose ``columns`` follow from their number ``n``."""
+    return materialize(derive(derive(rows, n=f"explode(sequence(1, {ROWS}))"), **columns).drop("n"))
+
+
 def test_events_that_come_once_are_trusted_without_shuffling_them(busy, shuffled):
     with shuffled() as total:
         assert materialize(busy.trusted(TRANSACTIONS)).count() == ROWS
@@ -165,3 +175,29 @@ def test_spending_features_leave_unused_columns_out_of_the_shuffle(busy, shuffle
     with shuffled() as total:
         assert values(layers.spending_features(), "quantidade_transacoes") == [(ROWS,)]
     assert 0 < total["bytes"] < ROWS * HASH_BYTES / 2
+
+
+def test_validation_shuffles_only_the_changes_that_have_a_copy(busy, shuffled):
+    changes = repeated(busy.landing(ACCOUNTS), saldo="string(greatest(n, 2))")
+    changes = derive(changes, agencia="sha2(saldo, 256)")
+    with shuffled() as total:
+        judged = materialize(validation.judge(changes, ACCOUNTS, sift=True))
+    assert judged.count() == ROWS
+    assert values(judged.where(f"NOT {validation.IS_VALID}"), "saldo") == [("2",)]
+    assert 0 < total["bytes"] < ROWS * HASH_BYTES / 2
+
+
+def test_stored_changes_are_shuffled_without_their_hashes(busy, warehouse, shuffled):
+    changes = repeated(busy.landing(ACCOUNTS), conta_id="'CTA_' || n")
+    stored = warehouse.bronze(ACCOUNTS)
+    stored.replace(Layers(lambda _: changes).bronze(ACCOUNTS))
+    with shuffled() as total:
+        rows = materialize(silver_load._stored_bronze(warehouse, ACCOUNTS, silver.unchanged).rows())
+    assert values(rows) == values(stored.read(), *rows.columns)
+    assert 0 < total["bytes"] < ROWS * HASH_BYTES / 2
+
+
+def test_rising_times_are_stored_as_differences(spark, warehouse):
+    stored = warehouse.table("silver", "times")
+    stored.replace(spark.range(0, ROWS, numPartitions=1).selectExpr("timestamp_seconds(id) AS at"))
+    assert 0 < stored_bytes(stored) < ROWS
