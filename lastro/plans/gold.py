@@ -91,18 +91,22 @@ def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRAD
     )
 
 
-def reconcile(transactions: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row with the distinct transactions in Silver and in the fact, and their difference."""
+def reconcile(transactions: DataFrame, fact: DataFrame, /, **further: str) -> DataFrame:
+    """One row with the distinct transactions in Silver and in the fact, and their difference.
+
+    ``further`` aggregates share the shuffle. They see each ``transacao_id`` with its ``fact_rows``.
+    """
     ids = transactions.selectExpr("transacao_id", "true AS silver").union(
         fact.selectExpr("transacao_id", "false AS silver")
     )
-    per_id = summarize(ids, ["transacao_id"], in_silver="max(silver)", in_gold="max(NOT silver)")
+    sides = {"in_silver": "max(silver)", "fact_rows": "count_if(NOT silver)"}
     return summarize(
-        per_id,
+        summarize(ids, ["transacao_id"], **sides),
         [],
         transacoes_silver="count_if(in_silver)",
-        transacoes_gold="count_if(in_gold)",
-        diferenca="count_if(in_silver) - count_if(in_gold)",
+        transacoes_gold="count_if(fact_rows > 0)",
+        diferenca="count_if(in_silver) - count_if(fact_rows > 0)",
+        **further,
     )
 
 

@@ -52,8 +52,7 @@ TABLE_CHECKS = {
     gold.CARD_DIM: [*_keyed_by("cartao"), *_not_null("conta_id")],
     gold.MERCHANT_DIM: _keyed_by("estabelecimento"),
     gold.FACT: [
-        *_keyed_by("transacao"),
-        *_not_null("conta_id", "data_transacao", "valor"),
+        *_not_null("transacao_id", "transacao_sk", "conta_id", "data_transacao", "valor"),
         Check("valor_transacao_nao_negativo", "count_if(valor < 0)", "valor is never negative"),
         _domain("nivel_risco", TRANSACTION_LEVELS),
     ],
@@ -69,6 +68,13 @@ TABLE_CHECKS = {
     ],
 }
 
+# Both need all transaction ids grouped, so they are read from one reconciliation.
+TRANSACTION_CHECKS = (
+    Check("unicidade_transacao_id", "sum(repeats)", "transacao_id is unique"),
+    Check("reconciliacao_silver_gold", "sum(diferenca)", "no transaction is lost or added"),
+)
+_REPEATS = "coalesce(sum(fact_rows), 0) - count_if(fact_rows > 0 AND transacao_id IS NOT NULL)"
+
 # Name, child table, column, dimension and severity. Dimensions leave out deleted clients and
 # accounts, which older rows rightly still name; so missing ones are only a warning.
 PARENT_CHECKS = (
@@ -96,9 +102,9 @@ def check_gold(warehouse: Warehouse) -> DataFrame:
         check = Check(name, "coalesce(sum(_rows), 0)", f"{column} is in {dimension}", severity)
         results.append(run_checks(missing, child, [check]))
 
-    totals = gold.reconcile(still_trusted(warehouse, TRANSACTIONS), tables[gold.FACT])
-    check = Check("reconciliacao_silver_gold", "sum(diferenca)", "no transaction is lost or added")
-    results.append(run_checks(totals, gold.FACT, [check]))
+    trusted = still_trusted(warehouse, TRANSACTIONS)
+    totals = gold.reconcile(trusted, tables[gold.FACT], repeats=_REPEATS)
+    results.append(run_checks(totals, gold.FACT, TRANSACTION_CHECKS))
 
     table = warehouse.gold(RESULTS)
     table.replace(

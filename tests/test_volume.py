@@ -13,12 +13,13 @@ from lastro.analytics import anomalies
 from lastro.entities import ACCOUNTS, CHILD_EVENTS, TRANSACTIONS
 from lastro.operators.changes import ACTION
 from lastro.operators.frames import derive
-from lastro.plans import incremental, silver, silver_load, star, validation
+from lastro.plans import gold, incremental, quality, silver, silver_load, star, validation
 from lastro.plans.layers import Layers
 from lastro.runtime.scratch import materialize
 from lastro.runtime.session import settings
 from lastro.sources.increments import Increment
 from lastro.sources.upsert import upsert
+from lastro.sources.warehouse import Warehouse
 from tests import feeds
 from tests.support import assert_same_rows, expected, table, values
 
@@ -201,3 +202,19 @@ def test_rising_times_are_stored_as_differences(spark, warehouse):
     stored = warehouse.table("silver", "times")
     stored.replace(spark.range(0, ROWS, numPartitions=1).selectExpr("timestamp_seconds(id) AS at"))
     assert 0 < stored_bytes(stored) < ROWS
+
+
+@pytest.fixture(scope="module")
+def busy_gold(spark, busy) -> Warehouse:
+    warehouse = Warehouse(spark)
+    silver_load.load_silver(warehouse, busy.deliveries)
+    gold.build_gold(warehouse)
+    return warehouse
+
+
+def test_the_gate_shuffles_the_ids_of_the_fact_once(busy_gold, shuffled, monkeypatch):
+    monkeypatch.setattr(quality, "still_trusted", lambda held, entity: held.silver(entity).read())
+    with shuffled() as total:
+        results = quality.check_gold(busy_gold)
+    assert values(quality.checks_per_status(results)) == [("PASS", 33)]
+    assert 2 * ROWS <= total["rows"] < 2.1 * ROWS
