@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from lastro.entities import CHANGE_LOGS, CHILD_EVENTS, TRANSACTIONS, Entity
 from lastro.operators.references import orphans
+from lastro.operators.sieves import possibly_in
 from lastro.operators.skew import KeyedRows, by_key, hot_shares
 from lastro.plans import silver
 from lastro.plans.bronze import with_record_hash
@@ -85,7 +86,8 @@ def still_trusted(warehouse: Warehouse, entity: Entity) -> DataFrame:
     rows, key = warehouse.silver(entity).read(), entity.key
     if entity.is_change_log:
         return rows
-    orphaned = rows.select(key).join(warehouse.orphans(entity).read(), key, "left_semi")
+    quarantined = warehouse.orphans(entity).read()
+    orphaned = possibly_in(rows.select(key), quarantined, key).join(quarantined, key, "left_semi")
     return rows.join(materialize(orphaned), key, "left_anti")
 
 

@@ -218,3 +218,13 @@ def test_the_gate_shuffles_the_ids_of_the_fact_once(busy_gold, shuffled, monkeyp
         results = quality.check_gold(busy_gold)
     assert values(quality.checks_per_status(results)) == [("PASS", 33)]
     assert 2 * ROWS <= total["rows"] < 2.1 * ROWS
+
+
+def test_orphans_are_found_in_silver_without_shuffling_its_ids(busy, warehouse, shuffled):
+    rows = busy.landing(TRANSACTIONS)
+    warehouse.silver(TRANSACTIONS).replace(rows)
+    warehouse.orphans(TRANSACTIONS).replace(rows.where("transacao_id = 'TRX_7'"))
+    with shuffled() as total:
+        trusted = silver_load.still_trusted(warehouse, TRANSACTIONS)
+    assert values(rows.subtract(trusted), "transacao_id") == [("TRX_7",)]
+    assert 0 < total["rows"] < ROWS / 10
