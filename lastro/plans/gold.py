@@ -77,8 +77,8 @@ def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRAD
     _store_all(
         warehouse,
         {
-            CLIENT_MONTHS: products.with_client_key(products.client_months(fact), clients),
-            RISK_INDICATORS: products.with_client_key(products.risk_indicators(fact), clients),
+            CLIENT_MONTHS: products.keyed_product(products.client_months, fact),
+            RISK_INDICATORS: products.keyed_product(products.risk_indicators, fact),
             CLIENT_FEATURES: products.client_features(clients, accounts, cards, fact),
         },
     )

@@ -13,7 +13,7 @@ from lastro.analytics import anomalies
 from lastro.entities import ACCOUNTS, CHILD_EVENTS, TRANSACTIONS
 from lastro.operators.changes import ACTION
 from lastro.operators.frames import derive
-from lastro.plans import gold, incremental, quality, silver, silver_load, star, validation
+from lastro.plans import gold, incremental, products, quality, silver, silver_load, star, validation
 from lastro.plans.layers import Layers
 from lastro.runtime.scratch import materialize
 from lastro.runtime.session import settings
@@ -228,3 +228,14 @@ def test_orphans_are_found_in_silver_without_shuffling_its_ids(busy, warehouse,
         trusted = silver_load.still_trusted(warehouse, TRANSACTIONS)
     assert values(rows.subtract(trusted), "transacao_id") == [("TRX_7",)]
     assert 0 < total["rows"] < ROWS / 10
+
+
+@pytest.mark.parametrize("product", [products.client_months, products.risk_indicators])
+def test_a_product_of_the_stored_fact_is_shuffled_once(busy_gold, shuffled, product):
+    fact = derive(busy_gold.gold(gold.FACT).read().drop("cliente_sk"), cliente_id="transacao_id")
+    fact = fact.selectExpr("*", star.surrogate_key("cliente", exists="cliente_id <> 'TRX_1'"))
+    with shuffled() as total:
+        keyed = materialize(products.keyed_product(product, fact))
+    looked_up = products.with_client_key(product(fact), fact.where("cliente_sk IS NOT NULL"))
+    assert (keyed.columns, values(keyed)) == (looked_up.columns, values(looked_up))
+    assert total["rows"] == ROWS
