@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from lastro.analytics import anomalies
-from lastro.entities import ACCOUNTS, CHILD_EVENTS, TRANSACTIONS
+from lastro.entities import ACCOUNTS, CARDS, CHILD_EVENTS, CLIENTS, TRANSACTIONS
 from lastro.operators.changes import ACTION
 from lastro.operators.frames import derive
 from lastro.plans import gold, incremental, products, quality, silver, silver_load, star, validation
@@ -239,3 +239,14 @@ def test_a_product_of_the_stored_fact_is_shuffled_once(busy_gold, shuffled, prod
     looked_up = products.with_client_key(product(fact), fact.where("cliente_sk IS NOT NULL"))
     assert (keyed.columns, values(keyed)) == (looked_up.columns, values(looked_up))
     assert total["rows"] == ROWS
+
+
+def test_dimensions_are_linked_without_shuffling_surrogate_keys(busy, shuffled):
+    client, account = {"cliente_id": "'CLI_' || n"}, {"conta_id": "'CTA_' || n"}
+    clients = star.client_dimension(repeated(busy.live(CLIENTS), **client))
+    accounts = star.account_dimension(repeated(busy.live(ACCOUNTS), **account, **client), clients)
+    cards = repeated(busy.live(CARDS), cartao_id="'CAR_' || n", **account)
+    with shuffled() as total:
+        linked = materialize(star.card_dimension(cards, accounts))
+    assert values(linked.selectExpr("count(conta_sk)", "count(cliente_sk)")) == [(ROWS, ROWS)]
+    assert 0 < total["bytes"] < 2 * ROWS * HASH_BYTES
