@@ -17,6 +17,7 @@ from lastro.plans import products, star
 from lastro.plans.silver_load import still_trusted
 from lastro.runtime.concurrency import for_each, together
 from lastro.runtime.scratch import materialize
+from lastro.runtime.session import partitions_at_least
 from lastro.sources.upsert import apply_changes
 from lastro.sources.warehouse import Warehouse, profile_tables
 
@@ -52,6 +53,9 @@ _PARTITION_COLUMNS = {FACT: ("ano_transacao", "mes_transacao")}
 # So is the monthly product, whose months a refresh replaces one by one.
 _PARTITIONING = {CLIENT_MONTHS: "100 * ano_transacao + mes_transacao"}
 
+# A task sorts this many transactions in about 300 MB.
+_FACT_ROWS_PER_TASK = 1_000_000
+
 
 def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRADING) -> None:
     """Replace the eight Gold tables from one state of Silver, and store two reports on them."""
@@ -72,7 +76,10 @@ def build_gold(warehouse: Warehouse, grading: Mapping[str, str] = PUBLISHED_GRAD
 
     linked = star.link_cards(silver[TRANSACTIONS], cards)
     linked = star.with_events(linked, silver[RISK_EVENTS], silver[REFUNDS], grading)
-    fact = store_gold(warehouse, FACT, star.transaction_fact(star.link_owners(linked, accounts)))
+    linked = star.in_account_order(star.link_owners(linked, accounts))
+    tasks = warehouse.silver(TRANSACTIONS).read().count() // _FACT_ROWS_PER_TASK + 1
+    with partitions_at_least(warehouse.spark, tasks):
+        fact = store_gold(warehouse, FACT, star.transaction_fact(linked))
 
     _store_all(
         warehouse,

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lastro.analytics import anomalies
@@ -16,7 +18,7 @@ from lastro.operators.frames import derive
 from lastro.plans import gold, incremental, products, quality, silver, silver_load, star, validation
 from lastro.plans.layers import Layers
 from lastro.runtime.scratch import materialize
-from lastro.runtime.session import settings
+from lastro.runtime.session import partitions_at_least, settings
 from lastro.sources.increments import Increment
 from lastro.sources.upsert import upsert
 from lastro.sources.warehouse import Warehouse
@@ -250,3 +252,29 @@ def test_dimensions_are_linked_without_shuffling_surrogate_keys(busy, shuffled):
         linked = materialize(star.card_dimension(cards, accounts))
     assert values(linked.selectExpr("count(conta_sk)", "count(cliente_sk)")) == [(ROWS, ROWS)]
     assert 0 < total["bytes"] < 2 * ROWS * HASH_BYTES
+
+
+def test_the_files_of_the_fact_hold_each_account_in_one_run(busy_gold, warehouse):
+    for stored in busy_gold.tables("silver"):
+        rows = stored.read()
+        if stored.name == "silver_transacoes":
+            rows = derive(rows, conta_id="'CTA_' || pmod(hash(transacao_id), 100)")
+        warehouse.table("silver", stored.name).replace(rows)
+    for stored in busy_gold.tables("quarantine"):
+        warehouse.table("quarantine", stored.name).replace(stored.read())
+    gold.build_gold(warehouse)
+    files = Path(warehouse.gold(gold.FACT).location.path.removeprefix("file:")).rglob("*.parquet")
+    accounts = [pq.ParquetFile(file).read(["conta_id"])[0].to_pylist() for file in files]
+    assert sum(map(len, accounts)) == ROWS
+    assert [len(list(groupby(ids))) for ids in accounts] == [len(set(ids)) for ids in accounts]
+
+
+@pytest.mark.parametrize("wanted, made", [(3, 8), (11, 11)])
+def test_a_block_can_only_widen_its_own_shuffles(spark, wanted, made):
+    def partitions() -> int:
+        return spark.range(9).selectExpr("id % 2").distinct().rdd.getNumPartitions()
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with partitions_at_least(spark, wanted):
+            assert partitions() == made
+        assert partitions() == 8
