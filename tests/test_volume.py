@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lastro.analytics import anomalies
-from lastro.entities import ACCOUNTS, CARDS, CHILD_EVENTS, CLIENTS, TRANSACTIONS
+from lastro.entities import ACCOUNTS, CARDS, CHILD_EVENTS, CLIENTS, REFUNDS, TRANSACTIONS
 from lastro.operators.changes import ACTION
 from lastro.operators.frames import derive
 from lastro.plans import gold, incremental, products, quality, silver, silver_load, star, validation
@@ -278,3 +279,23 @@ def test_a_block_can_only_widen_its_own_shuffles(spark, wanted, made):
         with partitions_at_least(spark, wanted):
             assert partitions() == made
         assert partitions() == 8
+
+
+def test_child_events_are_checked_without_shuffling_all_transactions(spark, busy, shuffled):
+    refunds = [feeds.row(REFUNDS, estorno_id=name, transacao_id=name) for name in ("TRX_1", "lost")]
+    bronze = partial(feeds.layers(spark, {REFUNDS: refunds}).deliveries, REFUNDS)
+    known = busy.landing(TRANSACTIONS).select("transacao_id")
+    with shuffled() as total:
+        checked = materialize(silver.sifted_winners(bronze, REFUNDS, lambda _: known))
+    assert values(checked, "estorno_id", "transacao_valida") == [("TRX_1", True), ("lost", False)]
+    assert 0 < total["rows"] < ROWS / 10
+
+
+def test_repeated_events_with_known_parents_are_not_looked_up(busy, shuffled):
+    once = busy.landing(TRANSACTIONS).limit(1)
+    twice = repeated(once, transacao_id=f"'TRX_' || (n % {ROWS // 2})")
+    layers = Layers(lambda entity: twice if entity is TRANSACTIONS else busy.landing(entity))
+    with shuffled() as total:
+        trusted = materialize(layers.trusted(TRANSACTIONS))
+    assert trusted.count() == ROWS / 2
+    assert ROWS <= total["rows"] < 2.1 * ROWS
