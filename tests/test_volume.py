@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from lastro.analytics import anomalies
 from lastro.entities import ACCOUNTS, CARDS, CHILD_EVENTS, CLIENTS, REFUNDS, TRANSACTIONS
@@ -47,7 +48,12 @@ def shuffled(spark):
         tracker = context.statusTracker()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         for number in {number for job in jobs for number in job.stageIds}:
-            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            try:
+                stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            except Py4JJavaError as error:
+                # A long session forgets skipped stages first, and those have shuffled nothing.
+                assert error.java_exception.getMessage() == f"No stage with id {number}"
+                continue
             total.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
 
     return measure
@@ -299,3 +305,15 @@ def test_repeated_events_with_known_parents_are_not_looked_up(busy, shuffled):
         trusted = materialize(layers.trusted(TRANSACTIONS))
     assert trusted.count() == ROWS / 2
     assert ROWS <= total["rows"] < 2.1 * ROWS
+
+
+def test_owners_are_checked_by_the_join_that_attaches_them(spark, busy, shuffled):
+    rows = derive(busy.landing(TRANSACTIONS), conta_id="transacao_id")
+    owners = rows.where("conta_id <> 'TRX_1'").selectExpr("conta_id", "conta_id AS cliente_id")
+    known = {ACCOUNTS: owners, CARDS: busy.known_keys(CARDS)}
+    bronze = partial(Layers(lambda _: rows).deliveries, TRANSACTIONS)
+    with shuffled() as total:
+        checked = materialize(silver.sifted_winners(bronze, TRANSACTIONS, known.get))
+    unowned = checked.where("NOT conta_valida OR cliente_id IS NULL")
+    assert values(unowned, "transacao_id", "conta_valida", "cliente_id") == [("TRX_1", False, None)]
+    assert ROWS <= total["rows"] < 3.1 * ROWS
